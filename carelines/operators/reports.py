@@ -74,14 +74,14 @@ def power_table(results: DataFrame, min_cell_count: int = MIN_CELL_COUNT) -> Dat
     A hidden count is taken at its upper limit.
     """
     hidden = {count: is_small(count, min_cell_count) for count in PERSON_COUNTS}
-    information = "(target_outcomes + comparator_outcomes) * treated * (1 - treated)"
+    information = "(target_outcomes + comparator_outcomes) * target_share * comparator_share"
     return (
         results.withColumn("has_hidden", reduce(or_, hidden.values()))
         .withColumns({count: F.when(small, min_cell_count).otherwise(F.col(count)) for count, small in hidden.items()})
         .selectExpr(
             "*",
             *(f"{arm}_days / {DAYS_PER_YEAR}D AS {arm}_years" for arm in ARMS),
-            "try_divide(target_subjects, target_subjects + comparator_subjects) AS treated",
+            *(f"try_divide({arm}_subjects, target_subjects + comparator_subjects) AS {arm}_share" for arm in ARMS),
         )
         .selectExpr(
             *RESULT_KEY,

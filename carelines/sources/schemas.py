@@ -61,6 +61,7 @@ _ESTIMATE = """
 DELIVERY_SCHEMAS = {
     "database": "database_id string",
     "analysis": "analysis_id int, description string",
+    "censoring_report": "table_name string, column_name string, censored bigint, share double",
     "covariate_analysis": "covariate_analysis_id int, covariate_analysis_name string",
     "exposure_of_interest": "exposure_id bigint, exposure_name string",
     "outcome_of_interest": "outcome_id bigint, outcome_name string",

@@ -1,5 +1,7 @@
 """Running the plain SQL statements and comparing tables without regard to row order."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -41,3 +43,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), f"{name} is null in different rows"
         np.testing.assert_allclose(actual[name], expected[name], rtol=tolerance, atol=tolerance, err_msg=name)
+
+
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
