@@ -73,15 +73,15 @@ def pair_members(new_users: DataFrame, comparison: DataFrame) -> DataFrame:
     return new_users.join(arms, "cohort_id").withColumn("in_both", arms_of_person > 1)
 
 
-def comparison_covariates(members: DataFrame, comparison: DataFrame, database: Database) -> DataFrame:
+def comparison_covariates(members: DataFrame, database: Database) -> DataFrame:
     """The features for each pair's propensity model: one row per member of one arm only and covariate.
 
     Condition and drug groups follow the pair's excluded and included concepts, which keep the treatments
-    themselves out of the model. Covariates too rare to learn from are dropped.
+    themselves out of the model. Covariates too rare to learn from are dropped. `members` should be stored.
     """
     index = members.where("NOT in_both").selectExpr(*PAIR, "subject_id", "treatment", "cohort_start_date AS index_date")
     features = materialise(default_covariates(index, database))
-    listed = comparison.selectExpr(
+    listed = database.comparison.selectExpr(
         *PAIR, "stack(2, true, excluded_concept_ids, false, included_concept_ids) AS (excluded, ids)"
     ).select(*PAIR, "excluded", F.explode(listed_ids("ids")).alias("concept_id"))
     verdicts = (

@@ -1,18 +1,17 @@
 """Cohorts that begin with a prescription: entry events, inclusion rules, eras and exits.
 
-All cohorts share one scan of the prescriptions, reduced on the map side to one row per cohort, person and
-day. No rule joins entries to the records before them: "any diagnosis since observation began" compares with
-the period's first diagnosis, and "no barred drug" with a running latest date. The work for a person thus
-grows with the calendar and never with the square of their records.
+All cohorts share one scan of the prescriptions, reduced on the map side to one row per person, day and kind
+of product. No rule joins entries to the records before them: each compares the entry with a first date in
+its observation period. The work for a person thus grows with the calendar, never with their records squared.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelines.functions.persons import is_eligible
-from carelines.operators.cohorts import DIAGNOSIS_SET
+from carelines.operators.cohorts import COHORT_COLUMNS, DIAGNOSIS_SET
 from carelines.operators.definitions import NEW_USER
-from carelines.operators.intervals import merge_spans, with_era_start
+from carelines.operators.intervals import era_stretch, merge_spans, with_era_start
 from carelines.operators.staging import lookup
 from carelines.operators.vocabulary import named
 
@@ -26,48 +25,67 @@ NEW_USER_RULES = (
     "coalesce(first_fracture > entry_date, true)",
 )
 
-_MEMBER = ("cohort_id", "subject_id")
+_MEMBER = ("subject_id", "cohort_id")
 
 
 def cohort_drugs(definitions: DataFrame, concept_sets: DataFrame) -> DataFrame:
-    """The lookup of the products that each drug cohort is made of, or that bar from it."""
+    """The lookup of products with their `roles`: the drug cohorts that they are part of or that they bar from.
+
+    Products with the same roles are interchangeable, and `stand_in` names one of them.
+    """
     cohort = ("cohort_id", f"kind = '{NEW_USER}' AS new_user", "gap_days")
-    own = definitions.selectExpr(*cohort, "false AS barred", "inline(criteria)").drop("unit_days")
+    own = definitions.selectExpr(*cohort, "false AS barred", "inline(criteria)")
     barred = definitions.selectExpr(*cohort, "true AS barred", "barred_set AS set_name").where("new_user")
-    return lookup(own.unionByName(barred, allowMissingColumns=True).join(concept_sets, "set_name").drop("set_name"))
+    return lookup(
+        own.unionByName(barred, allowMissingColumns=True)
+        .join(concept_sets, "set_name")
+        .groupBy("concept_id")
+        .agg(F.expr("sort_array(collect_set(struct(cohort_id, new_user, gap_days, barred, min_supply))) AS roles"))
+        .withColumn("stand_in", F.min("concept_id").over(Window.partitionBy("roles")))
+    )
 
 
-def cohort_exposures(drug_exposure: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Each prescription once per cohort that it bears on, from `day` to `last_day`. Also works on a stream.
+def _coded_exposures(drug_exposure: DataFrame) -> DataFrame:
+    """Each prescription from `day` to `last_day`, once under its mapped product and once under the sender's code."""
+    return drug_exposure.selectExpr(
+        "person_id AS subject_id",
+        "drug_exposure_id",
+        "days_supply",
+        "drug_exposure_start_date AS day",
+        """greatest(drug_exposure_start_date, coalesce(
+               drug_exposure_end_date, drug_exposure_start_date + coalesce(days_supply, 1))) AS last_day""",
+        "posexplode(array(drug_concept_id, drug_source_concept_id)) AS (by_source, concept_id)",
+    )
 
-    The sender's own code is good enough to keep an era going, but it neither opens a cohort nor bars from one.
-    """
+
+def _in_roles(coded: DataFrame, drugs: DataFrame) -> DataFrame:
+    """Each row once per role. The sender's code keeps an era going, but neither opens nor bars from a cohort."""
     return (
-        drug_exposure.selectExpr(
-            "person_id AS subject_id",
-            "drug_exposure_id",
-            "days_supply",
-            "drug_exposure_start_date AS day",
-            """greatest(drug_exposure_start_date, coalesce(
-                   drug_exposure_end_date, drug_exposure_start_date + coalesce(days_supply, 1))) AS last_day""",
-            "stack(2, true, drug_concept_id, false, drug_source_concept_id) AS (mapped, concept_id)",
-        )
-        .join(drugs, "concept_id")
-        .where("mapped OR NOT barred")
+        coded.join(drugs, "concept_id")
+        .selectExpr(*coded.columns, "inline(roles)")
+        .where("by_source = 0 OR NOT barred")
+        .selectExpr("*", "coalesce(by_source = 0 AND days_supply >= min_supply, false) AS can_enter")
     )
 
 
-def drug_eras(exposures: DataFrame) -> DataFrame:
+def cohort_exposures(drug_exposure: DataFrame, drugs: DataFrame) -> DataFrame:
+    """Each prescription under every cohort whose eras it adds to, possibly twice. Also works on a stream."""
+    return _in_roles(_coded_exposures(drug_exposure), drugs).where("NOT barred")
+
+
+def drug_eras(drug_exposure: DataFrame, drugs: DataFrame) -> DataFrame:
     """Eras of continuous use per cohort and person, bridging pauses of up to the cohort's gap_days."""
-    days = (
-        exposures.where("NOT barred")
-        .groupBy(*_MEMBER, "gap_days", "day")
-        .agg(F.expr("max(last_day) AS last_day"), F.expr("count(DISTINCT drug_exposure_id) AS exposures"))
+    exposures = cohort_exposures(drug_exposure, drugs)
+    stretches = exposures.groupBy(*_MEMBER, "gap_days", F.expr(era_stretch("day", "gap_days"))).agg(
+        F.expr("min(day) AS day"),
+        F.expr("max(last_day) AS last_day"),
+        F.expr("count(DISTINCT drug_exposure_id) AS exposures"),
     )
     return (
-        with_era_start(days, _MEMBER, "day", "last_day", "gap_days")
+        with_era_start(stretches, _MEMBER, "day", "last_day", "gap_days")
         .groupBy(*_MEMBER, "era_start")
         .agg(F.expr("max(last_day) AS era_end"), F.expr("sum(exposures) AS exposures"))
+        .select("cohort_id", "subject_id", "era_start", "era_end", "exposures")
     )
 
 
@@ -93,30 +111,51 @@ def period_history(
     )
 
 
-def entry_events(exposures: DataFrame, periods: DataFrame) -> DataFrame:
+def entry_events(drug_exposure: DataFrame, drugs: DataFrame, periods: DataFrame) -> DataFrame:
     """The days with a large enough supply, once per observation period that contains them, numbered.
 
-    Each carries the columns of its period, the end of its era and the latest day with a barred drug.
+    Each carries the columns of its period, the end of its era and, as last_barred, a date that falls in its
+    period if a barred drug was prescribed there by the time of the entry.
     """
-    so_far = Window.partitionBy(*_MEMBER).orderBy("entry_date").rowsBetween(Window.unboundedPreceding, 0)
-    days = (
-        exposures.groupBy(*_MEMBER, "new_user", "gap_days", F.expr("day AS entry_date"))
-        .agg(
-            F.expr("max(IF(barred, NULL, last_day)) AS last_day"),
-            F.expr("bool_or(mapped AND days_supply >= min_supply) AS can_enter"),
-            F.expr("bool_or(barred) AS barred"),
-        )
+    return _entries(drug_exposure, drugs, periods, "day")
+
+
+def decisive_entries(drug_exposure: DataFrame, drugs: DataFrame, history: DataFrame) -> DataFrame:
+    """As many of the `entry_events` as it takes to build the cohorts, which is a fraction of them.
+
+    A refill adds nothing to an earlier entry of the same era and period, unless the diagnosis lies between.
+    """
+    return _entries(drug_exposure, drugs, history, era_stretch("day", "gap_days"), "day >= first_diagnosis")
+
+
+def _entries(drug_exposure: DataFrame, drugs: DataFrame, periods: DataFrame, *told_apart_by: str) -> DataFrame:
+    """Entry events, of which those that agree in `told_apart_by` are pooled into their earliest."""
+    person_days = (
+        _coded_exposures(drug_exposure)
+        .join(drugs, "concept_id")
+        .groupBy("subject_id", "day", "by_source", F.expr("stand_in AS concept_id"))
+        .agg(F.expr("max(last_day) AS last_day"), F.expr("max(days_supply) AS days_supply"))
         .repartition("subject_id")
+        .join(
+            periods.withColumnRenamed("subject_id", "observed_id"),
+            F.expr("subject_id = observed_id AND day BETWEEN period_start AND period_end"),
+            "left",
+        )
+    )
+    pool = (F.expr(f"IF(barred, NULL, {value}) AS pool_{number}") for number, value in enumerate(told_apart_by))
+    so_far = Window.partitionBy(*_MEMBER).orderBy("entry_date")
+    days = (
+        _in_roles(person_days, drugs)
+        .groupBy("cohort_id", *periods.columns, "new_user", "gap_days", "barred", "can_enter", *pool)
+        .agg(F.expr("min(day) AS entry_date"), F.expr("max(last_day) AS last_day"))
         .withColumn("last_barred", F.expr("max(IF(barred, entry_date, NULL))").over(so_far))
-        .where("last_day IS NOT NULL")
+        .where("NOT barred")
     )
     in_order = Window.partitionBy(*_MEMBER).orderBy("entry_date", "period_start", F.desc("period_end"))
     return (
         with_era_start(days, _MEMBER, "entry_date", "last_day", "gap_days")
         .withColumn("era_end", F.max("last_day").over(Window.partitionBy(*_MEMBER, "era_start")))
-        .where("can_enter")
-        .join(periods, "subject_id")
-        .where("entry_date BETWEEN period_start AND period_end")
+        .where("can_enter AND period_start IS NOT NULL")
         .withColumn("ordinal", F.row_number().over(in_order))
     )
 
@@ -142,12 +181,13 @@ def _qualified_spans(masks: DataFrame) -> DataFrame:
 
 def drug_class_cohorts(masks: DataFrame) -> DataFrame:
     """Treatment spans: every qualified entry lasts to the end of its era or period, and overlaps merge."""
-    return merge_spans(_qualified_spans(masks.where("NOT new_user")), _MEMBER, "cohort_start_date", "cohort_end_date")
+    spans = _qualified_spans(masks.where("NOT new_user"))
+    return merge_spans(spans, _MEMBER, "cohort_start_date", "cohort_end_date").select(*COHORT_COLUMNS)
 
 
 def new_user_cohorts(masks: DataFrame) -> DataFrame:
     """Persons whose very first entry qualifies, with period_end for follow-up beyond the treatment."""
-    return _qualified_spans(masks.where("new_user AND ordinal = 1"))
+    return _qualified_spans(masks.where("new_user AND ordinal = 1")).select(*COHORT_COLUMNS, "period_end")
 
 
 def mask_counts(masks: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from carelines.functions.statistics import ratio_with_bounds, two_sided_p
 from carelines.operators.populations import ARMS, exits
 from carelines.operators.staging import fan_out
 
-ESTIMATES = ("log_rr", "se_log_rr", "rr", "ci95_lb", "ci95_ub", "p")
+ESTIMATES = ("rr", "ci95_lb", "ci95_ub", "p", "log_rr", "se_log_rr")
 PERSON_COUNTS = ("target_subjects", "comparator_subjects", "target_outcomes", "comparator_outcomes")
 
 SUBGROUPS = {

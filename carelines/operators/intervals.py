@@ -1,6 +1,6 @@
 """Chaining date spans into eras.
 
-Spans are reduced to one per key and start day before any window sees them. A window partition is then
+Spans are reduced to at most one per key and day before any window sees them. A window partition is then
 bounded by the calendar, however many records one person has.
 """
 
@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def era_stretch(start: str, gap: str) -> str:
+    """SQL that numbers stretches of the calendar so short that all spans starting in one share an era."""
+    return f"floor(unix_date({start}) / ({gap} + 1L))"
+
+
 def with_era_start(days: DataFrame, keys: Sequence[str], start: str, end: str, gap: str = "0") -> DataFrame:
-    """Add `era_start` to spans that are unique per key and start.
+    """Add `era_start` to spans, of which a key should have only a few per day.
 
     A span continues the era if it starts at most `gap` days (a column or a number) after the latest end so
     far. With no gap, spans must share a day.
@@ -28,9 +33,11 @@ def with_era_start(days: DataFrame, keys: Sequence[str], start: str, end: str, g
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: str = "0") -> DataFrame:
     """One row per key and era, with the era's bounds in `start` and `end`. A gap column must be a key."""
-    days = spans.groupBy(*keys, start).agg(F.expr(f"max({end}) AS {end}"))
+    stretches = spans.groupBy(*keys, F.expr(era_stretch(start, gap))).agg(
+        F.expr(f"min({start}) AS {start}"), F.expr(f"max({end}) AS {end}")
+    )
     return (
-        with_era_start(days, keys, start, end, gap)
+        with_era_start(stretches, keys, start, end, gap)
         .groupBy(*keys, F.expr(f"era_start AS {start}"))
         .agg(F.expr(f"max({end}) AS {end}"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelines.operators.definitions import DrugClass, class_property
+from carelines.operators.intervals import era_stretch
 
 LINE_KEY = ("line", "class_id", "subject_id")
 
@@ -20,6 +21,12 @@ BREAK_DAYS = 365
 
 # The whole treatment and the first line count their own class only; later lines count every class.
 _CLASS_COUNTS = "line >= 2 OR prescribed_class = class_id"
+_DATE_COUNTS = f"""exposure_date >= line_start AND CASE variant
+    WHEN {BEFORE_SWITCH} THEN exposure_date < line_end
+    WHEN {BEFORE_COMBINATION} THEN exposure_date <= line_end ELSE true END"""
+
+# The person comes first because Spark sorts fastest when the first column tells most rows apart.
+_OF_LINE = ("subject_id", "line", "class_id")
 _PRODUCT = ("drug_concept_id", "days_supply", "duration")
 _RANKS_PER_ROW = 10_000
 
@@ -67,32 +74,34 @@ def _supplies(prescriptions: DataFrame) -> DataFrame:
     )
 
 
-def _line_days(lines: DataFrame, prescriptions: DataFrame) -> DataFrame:
-    """Each line once per day with prescriptions: their number, their doses and the one that ranks first."""
+def _line_supplies(lines: DataFrame, prescriptions: DataFrame, pooled_days: int = 0) -> DataFrame:
+    """Each line's prescriptions in pools whose dates are at most `pooled_days` apart.
+
+    A pool has its first_date, the number of its prescriptions, their doses and the `newest` of them.
+    """
     days = (
         _supplies(prescriptions)
         .groupBy("subject_id", "exposure_date", "prescribed_class")
         .agg(
             F.expr("count(*) AS prescriptions"),
             F.expr("sum(days_supply) AS doses"),
-            F.max(F.struct(*_PRODUCT)).alias("foremost"),
+            F.max(F.struct("exposure_date", *_PRODUCT)).alias("newest"),
         )
     )
+    pool = F.expr(era_stretch("exposure_date", str(pooled_days)))
     return (
         days.repartition("subject_id")
         .join(lines, "subject_id")
         .where(_CLASS_COUNTS)
-        .where(
-            f"""exposure_date >= line_start AND CASE variant
-                WHEN {BEFORE_SWITCH} THEN exposure_date < line_end
-                WHEN {BEFORE_COMBINATION} THEN exposure_date <= line_end ELSE true END"""
-        )
-        .groupBy(*LINE_KEY, "exposure_date", "variant", "line_start", "last_visit")
+        .where(_DATE_COUNTS)
+        .groupBy(*_OF_LINE, "variant", "line_start", "last_visit", pool)
         .agg(
+            F.expr("min(exposure_date) AS first_date"),
             F.expr("sum(prescriptions) AS prescriptions"),
             F.expr("sum(doses) AS doses"),
-            F.expr("max(foremost) AS foremost"),
+            F.expr("max(newest) AS newest"),
         )
+        .withColumn("exposure_date", F.col("newest.exposure_date"))
     )
 
 
@@ -103,12 +112,12 @@ def line_prescriptions(lines: DataFrame, prescriptions: DataFrame) -> DataFrame:
     same day, plus a place among identical copies; long runs of copies are numbered by many tasks.
     """
     ahead = (Window.unboundedPreceding, -1)
-    later_days = Window.partitionBy(*LINE_KEY).orderBy(F.desc("exposure_date")).rowsBetween(*ahead)
-    same_day = Window.partitionBy(*LINE_KEY, "exposure_date").orderBy(*map(F.desc, _PRODUCT)).rowsBetween(*ahead)
+    later_days = Window.partitionBy(*_OF_LINE).orderBy(F.desc("exposure_date")).rowsBetween(*ahead)
+    same_day = Window.partitionBy(*_OF_LINE, "exposure_date").orderBy(*map(F.desc, _PRODUCT)).rowsBetween(*ahead)
     supplies = _supplies(prescriptions)
     copies = supplies.groupBy(*supplies.columns).agg(F.expr("count(*) AS copies"))
     return (
-        _line_days(lines, prescriptions)
+        _line_supplies(lines, prescriptions)
         .withColumn("newer", F.sum("prescriptions").over(later_days))
         .join(copies, ["subject_id", "exposure_date"])
         .where(_CLASS_COUNTS)
@@ -133,18 +142,18 @@ def treatment_ends(lines: DataFrame, prescriptions: DataFrame, classes: Sequence
     Pauses do not end the lines of long-acting classes. Where a person began several classes together and one
     of them was broken off, only the broken ones are kept.
     """
-    in_order = Window.partitionBy(*LINE_KEY).orderBy("exposure_date")
+    in_order = Window.partitionBy(*_OF_LINE).orderBy("exposure_date")
     pauses = F.expr(f"coalesce(datediff(next_date, exposure_date) > {BREAK_DAYS}, false)")
     return (
-        _line_days(lines.where("line >= 1"), prescriptions)
-        .withColumns({"next_date": F.lead("exposure_date").over(in_order), "doses": F.sum("doses").over(in_order)})
+        _line_supplies(lines.where("line >= 1"), prescriptions, BREAK_DAYS)
+        .withColumns({"next_date": F.lead("first_date").over(in_order), "doses": F.sum("doses").over(in_order)})
         .withColumn("broken", pauses & ~class_property(classes, "long_acting", "boolean"))
         .where("broken OR next_date IS NULL")
         .withColumn("ending_no", F.row_number().over(in_order))
         .where("ending_no = 1")
-        .withColumn("any_broken", F.max("broken").over(Window.partitionBy("line", "subject_id")))
+        .withColumn("any_broken", F.max("broken").over(Window.partitionBy("subject_id", "line")))
         .where("broken OR NOT any_broken")
-        .selectExpr("*", "date_add(exposure_date, int(foremost.duration)) AS treatment_end")
+        .selectExpr("*", "date_add(exposure_date, int(newest.duration)) AS treatment_end")
         .selectExpr(
             *LINE_KEY,
             "variant",
@@ -161,9 +170,9 @@ def treatment_ends(lines: DataFrame, prescriptions: DataFrame, classes: Sequence
 def whole_treatments(lines: DataFrame, prescriptions: DataFrame) -> DataFrame:
     """Per first drug class and person, the `days` from the start to the end of its last supply ever."""
     return (
-        _line_days(lines.where("line = 0"), prescriptions)
+        _line_supplies(lines.where("line = 0"), prescriptions, BREAK_DAYS)
         .groupBy("class_id", "subject_id")
-        .agg(F.expr("max_by(datediff(exposure_date, line_start) + foremost.duration, exposure_date) AS days"))
+        .agg(F.expr("max_by(datediff(exposure_date, line_start) + newest.duration, exposure_date) AS days"))
     )
 
 

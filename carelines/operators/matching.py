@@ -78,7 +78,7 @@ def match_variable_ratio(
 def matched_rows(population: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that are in `pairs`, with the row_id of their pair's target as stratum_id."""
     strata = pairs.selectExpr(*keys, "target_row_id AS stratum_id", "stack(2, target_row_id, comparator_row_id) AS row_id")
-    return population.join(strata, [*keys, "row_id"])
+    return population.join(strata.hint("merge"), [*keys, "row_id"])
 
 
 def _positions(population: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -31,29 +31,21 @@ ATTRITION_STEPS = {
 }
 
 
-def with_outcome_history(new_users: DataFrame, outcome_rows: DataFrame) -> DataFrame:
-    """Add `history`, a map with a short entry for each outcome cohort that the new user was ever in."""
+def with_outcome_history(members: DataFrame, outcome_rows: DataFrame) -> DataFrame:
+    """Add `history`, a map with a short entry for each outcome cohort that the member was ever in."""
     dates = outcome_rows.selectExpr("cohort_id AS outcome_id", "subject_id", "cohort_start_date AS day").distinct()
+    entry = """struct(
+        bool_or(day < cohort_start_date) AS prior,
+        min(IF(day > cohort_start_date, datediff(day, cohort_start_date), NULL)) AS first_day,
+        count_if(day > cohort_start_date AND day <= cohort_end_date) AS on_treatment,
+        count_if(day > cohort_start_date AND day <= period_end) AS observed)"""
+    entries = "collect_list(struct(outcome_id, outcome)) FILTER (WHERE outcome_id IS NOT NULL)"
     return (
-        new_users.repartition("subject_id")
-        .join(dates, "subject_id", "left")
-        .groupBy(*new_users.columns, "outcome_id")
-        .agg(
-            F.expr(
-                """struct(
-                    bool_or(day < cohort_start_date) AS prior,
-                    min(IF(day > cohort_start_date, datediff(day, cohort_start_date), NULL)) AS first_day,
-                    count_if(day > cohort_start_date AND day <= cohort_end_date) AS on_treatment,
-                    count_if(day > cohort_start_date AND day <= period_end) AS observed) AS outcome"""
-            )
-        )
-        .groupBy(*new_users.columns)
-        .agg(
-            F.expr(
-                """map_from_entries(
-                    collect_list(struct(outcome_id, outcome)) FILTER (WHERE outcome_id IS NOT NULL)) AS history"""
-            )
-        )
+        members.join(dates, "subject_id", "left")
+        .groupBy(*members.columns, "outcome_id")
+        .agg(F.expr(f"{entry} AS outcome"))
+        .groupBy(*members.columns)
+        .agg(F.expr(f"map_from_entries({entries}) AS history"))
     )
 
 

@@ -12,12 +12,11 @@ from carelines.functions.privacy import MIN_CELL_COUNT, censor, is_small
 from carelines.functions.text import count_text, estimate_text, lower_first
 from carelines.operators.comparisons import QUESTION
 from carelines.operators.definitions import NEW_USER, of_kind
-from carelines.operators.hazards import PERSON_COUNTS
+from carelines.operators.hazards import ESTIMATES, PERSON_COUNTS
 from carelines.operators.populations import ARMS, DAYS_PER_YEAR, INTENT_TO_TREAT, ON_TREATMENT, POPULATION_KEY
 
 RESULT_KEY = ("database_id", *POPULATION_KEY)
 ESTIMATE_KEY = (*RESULT_KEY, "subgroup")
-REPORTED_ESTIMATES = ("rr", "ci95_lb", "ci95_ub", "p", "log_rr", "se_log_rr")
 
 # The normal quantiles for 80% power and for a two-sided level of 5%, added up.
 _POWER_Z = 2.8015852
@@ -141,7 +140,7 @@ def filter_results(
 
 def blind(results: DataFrame) -> DataFrame:
     """Null every effect estimate, calibrated or not, so that diagnostics can be judged without knowing it."""
-    revealing = [name for name in results.columns if name.removeprefix("calibrated_") in REPORTED_ESTIMATES]
+    revealing = [name for name in results.columns if name.removeprefix("calibrated_") in ESTIMATES]
     return results.withColumns(dict.fromkeys(revealing, F.expr("double(NULL)")))
 
 
@@ -165,7 +164,7 @@ def search_by_exposure(
             *QUESTION,
             "IF(exposure_id = target_id, 'target', 'comparator') AS arm",
             *subjects,
-            *REPORTED_ESTIMATES,
+            *ESTIMATES,
         )
     )
     return censor(blind(found) if blinded else found, subjects, min_cell_count)

@@ -69,13 +69,22 @@ class Cohorts:
     def diagnosed(self) -> DataFrame:
         return cohorts.first_diagnoses(self.conditions, self.concept_sets)
 
-    def exposures(self, *kinds: str) -> DataFrame:
-        drugs = drug_cohorts.cohort_drugs(self.defined(*kinds), self.concept_sets)
-        return drug_cohorts.cohort_exposures(self.database.drug_exposure, drugs)
+    @cached_property
+    def history(self) -> DataFrame:
+        return drug_cohorts.period_history(self.periods, self.conditions, self.persons, self.concept_sets)
 
-    def masks(self, *kinds: str) -> DataFrame:
-        history = drug_cohorts.period_history(self.periods, self.conditions, self.persons, self.concept_sets)
-        return drug_cohorts.inclusion_masks(drug_cohorts.entry_events(self.exposures(*kinds), history))
+    def drugs(self, *kinds: str) -> DataFrame:
+        return drug_cohorts.cohort_drugs(self.defined(*kinds), self.concept_sets)
+
+    @cached_property
+    def masks(self) -> DataFrame:
+        """Every entry event of every drug cohort, with the rules that it passes."""
+        entries = drug_cohorts.entry_events(self.database.drug_exposure, self.drugs(DRUG_CLASS, NEW_USER), self.history)
+        return drug_cohorts.inclusion_masks(entries)
+
+    def _decisive_masks(self, kind: str) -> DataFrame:
+        entries = drug_cohorts.decisive_entries(self.database.drug_exposure, self.drugs(kind), self.history)
+        return drug_cohorts.inclusion_masks(entries)
 
     @cached_property
     def targets(self) -> DataFrame:
@@ -83,11 +92,11 @@ class Cohorts:
 
     @cached_property
     def treatment_spans(self) -> DataFrame:
-        return drug_cohorts.drug_class_cohorts(self.masks(DRUG_CLASS))
+        return drug_cohorts.drug_class_cohorts(self._decisive_masks(DRUG_CLASS))
 
     @cached_property
     def new_users(self) -> DataFrame:
-        return drug_cohorts.new_user_cohorts(self.masks(NEW_USER))
+        return drug_cohorts.new_user_cohorts(self._decisive_masks(NEW_USER))
 
     def outcome_episodes(self, outcomes: DataFrame, episode_days: int = cohorts.OUTCOME_EPISODE_DAYS) -> DataFrame:
         concepts = cohorts.outcome_concepts(outcomes, self.concept_sets)
@@ -207,12 +216,11 @@ class Treatments:
 
 
 class Comparisons:
-    """The drug pairs of the settings with their outcomes, members and covariates."""
+    """The drug pairs of the settings with their outcomes and members."""
 
-    def __init__(self, source: Cohorts, comparison: DataFrame | None = None):
+    def __init__(self, source: Cohorts):
         self.cohorts = source
         self.database = source.database
-        self.comparison = source.database.comparison if comparison is None else comparison
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Comparisons:
@@ -220,23 +228,21 @@ class Comparisons:
 
     @cached_property
     def questions(self) -> DataFrame:
-        return lookup(comparisons.comparison_outcomes(self.comparison, self.database.cohort_definition))
+        """Every pair with each outcome that it is compared on."""
+        return lookup(comparisons.comparison_outcomes(self.database.comparison, self.database.cohort_definition))
 
     @cached_property
     def members(self) -> DataFrame:
-        return materialise(comparisons.pair_members(self.cohorts.new_users, self.comparison))
+        return comparisons.pair_members(self.cohorts.new_users, self.database.comparison)
+
+    @cached_property
+    def outcome_rows(self) -> DataFrame:
+        return self.cohorts.outcomes.unionByName(self.cohorts.negative_controls)
 
     @cached_property
     def followed_members(self) -> DataFrame:
-        """The members with their history of outcomes and negative controls."""
-        outcome_rows = self.cohorts.outcomes.unionByName(self.cohorts.negative_controls)
-        followed = populations.with_outcome_history(self.cohorts.new_users, outcome_rows)
-        return comparisons.pair_members(followed, self.comparison)
+        return populations.with_outcome_history(self.members, self.outcome_rows)
 
     @cached_property
     def exits(self) -> DataFrame:
         return populations.population_exits(materialise(self.followed_members), self.questions)
-
-    @cached_property
-    def covariates(self) -> DataFrame:
-        return comparisons.comparison_covariates(self.members, self.comparison, self.database)

@@ -41,13 +41,13 @@ def target_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_entry_events(spark: SparkSession, folder: str) -> DataFrame:
     """The observed prescription days that can open a drug cohort, numbered per cohort and person."""
     study = Cohorts.at(spark, folder)
-    entries = drug_cohorts.entry_events(study.exposures(DRUG_CLASS, NEW_USER), study.periods)
+    entries = drug_cohorts.entry_events(study.database.drug_exposure, study.drugs(DRUG_CLASS, NEW_USER), study.periods)
     return entries.select("cohort_id", "subject_id", "ordinal", "entry_date", "period_start", "period_end")
 
 
 def inclusion_masks(spark: SparkSession, folder: str) -> DataFrame:
     """Which of its cohort's inclusion rules each entry event passes, as a bit per rule."""
-    masks = Cohorts.at(spark, folder).masks(DRUG_CLASS, NEW_USER)
+    masks = Cohorts.at(spark, folder).masks
     return masks.select("cohort_id", "subject_id", "ordinal", "entry_date", "period_end", "rule_mask", "qualified")
 
 
@@ -58,7 +58,8 @@ def inclusion_rule_stats(spark: SparkSession, folder: str, output: str | None =
 
 def drug_eras(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's eras of continuous use of the drugs of every drug cohort."""
-    return drug_cohorts.drug_eras(Cohorts.at(spark, folder).exposures(DRUG_CLASS, NEW_USER))
+    study = Cohorts.at(spark, folder)
+    return drug_cohorts.drug_eras(study.database.drug_exposure, study.drugs(DRUG_CLASS, NEW_USER))
 
 
 def drug_class_cohorts(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,8 @@ def comparison_outcomes(spark: SparkSession, folder: str, output: str | None = N
 
 def comparison_covariates(spark: SparkSession, folder: str) -> DataFrame:
     """The sparse feature matrix from which each pair's propensity model learns."""
-    return Comparisons.at(spark, folder).covariates
+    study = Comparisons.at(spark, folder)
+    return comparisons.comparison_covariates(materialise(study.members), study.database)
 
 
 def study_population(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,10 +78,10 @@ def propensity_scores(spark: SparkSession, folder: str, output: str | None = Non
     return EffectAnalyses(Cohorts.at(spark, folder), Outputs.at(spark, output).work).scores
 
 
-def propensity_penalty_search(spark: SparkSession, folder: str) -> DataFrame:
+def propensity_penalty_search(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Cross-validate the propensity model's penalty for each pair."""
-    study = Comparisons.at(spark, folder)
-    return propensity.penalty_search(materialise(propensity.member_features(study.members, study.covariates)))
+    analyses = EffectAnalyses(Cohorts.at(spark, folder), Outputs.at(spark, output).work)
+    return propensity.penalty_search(analyses.features)
 
 
 def crude_hazard_ratios(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,9 @@ can be rebuilt from its own rows, and nothing that an earlier run wrote has to b
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ CSV_READ_OPTIONS = {
 }
 
 _VERSION = "version"
-_DESCRIPTION = "_table.json"
+_CONTENTS = "_table.json"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -47,21 +48,29 @@ class MissingTable(LookupError):
 
 
 @dataclass(frozen=True)
-class _Version:
-    """One finished write. `partitions` is None if it replaced the whole table."""
+class _Contents:
+    """Which versions make up a table: the last write of all of it, and for each replaced partition its own."""
 
-    number: int
-    schema: dict
-    keys: list[str]
-    partitions: list[list] | None
+    schema: dict = field(default_factory=dict)
+    whole: int = 0
+    keys: Sequence[str] = ()
+    replaced: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def versions(self) -> list[int]:
+        return sorted({self.whole, *self.replaced.values()} - {0})
+
+
+def _label(partition: Partition) -> str:
+    return "/".join(map(str, partition))
 
 
 class Store:
     """A folder of Parquet tables. A table may have one writer at a time."""
 
     file_format = "parquet"
-    write_options: dict = {}
-    read_options: dict = {}
+    write_options: Mapping[str, object] = {}
+    read_options: Mapping[str, object] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -69,7 +78,8 @@ class Store:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        return self._add_version(name, rows, partition_by, [], None)
+        number = self._next_number(name)
+        return self._save(name, number, rows, partition_by, _Contents(rows.schema.jsonValue(), whole=number))
 
     def replace(
         self,
@@ -84,8 +94,12 @@ class Store:
         Other partitions are neither read nor rewritten, and a listed partition without rows ends up empty.
         `split_by` adds folder levels inside each partition.
         """
-        listed = [list(partition) for partition in partitions]
-        return self._add_version(name, rows, [*keys, *split_by], list(keys), listed)
+        before, number = self._contents(name), self._next_number(name)
+        if before.keys and list(before.keys) != list(keys):
+            raise ValueError(f"{name} is replaced by {before.keys}, not by {list(keys)}")
+        replaced = before.replaced | {_label(partition): number for partition in partitions}
+        contents = _Contents(rows.schema.jsonValue(), before.whole, keys, replaced)
+        return self._save(name, number, rows, [*keys, *split_by], contents)
 
     def complete(
         self,
@@ -95,30 +109,28 @@ class Store:
         partitions: Iterable[Partition],
         per_job: int = 16,
     ) -> DataFrame:
-        """Build and store only those `partitions` that the table lacks, and return the whole table.
+        """Build and store only those `partitions` that no earlier call stored, and return the whole table.
 
         They are stored `per_job` at a time, which is also the most work that a stop can lose.
         """
-        versions = self._current(name)
-        stored = self._owners(versions)
-        missing = [partition for partition in map(tuple, partitions) if partition not in stored]
+        stored = self._contents(name)
+        missing = [partition for partition in partitions if _label(partition) not in stored.replaced]
         if not missing:
-            return self._load(name, versions) if versions else self.replace(name, build([]), keys, [])
-        for first in range(0, len(missing), per_job):
-            some = missing[first : first + per_job]
-            table = self.replace(name, build(some), keys, some)
+            return self._load(name, stored) if stored.schema else self.replace(name, build([]), keys, [])
+        for some in batched(missing, per_job):
+            table = self.replace(name, build(list(some)), keys, some)
         return table
 
     def read(self, name: str) -> DataFrame:
         """The table as of now. Later writes do not change the frame that is returned."""
-        versions = self._current(name)
-        if not versions:
+        contents = self._contents(name)
+        if not contents.schema:
             raise MissingTable(f"{self.root.path} holds no finished table {name!r}; run the job that writes it")
-        return self._load(name, versions)
+        return self._load(name, contents)
 
     def version(self, name: str) -> int:
         """The number of the table's newest finished write, 0 if there is none."""
-        return next((number for number in self._numbers(name) if self._finished(name, number)), 0)
+        return next((number for number in self._numbers(name) if self._folder(name, number).holds("_SUCCESS")), 0)
 
     def exists(self, name: str) -> bool:
         return self.version(name) > 0
@@ -128,62 +140,46 @@ class Store:
 
     def paths(self, name: str) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        return [self._folder(name, version.number).path for version in self._current(name)]
+        return [self._folder(name, number).path for number in self._contents(name).versions]
 
     def superseded_paths(self, name: str) -> list[str]:
         """The folders that the table no longer uses, for the owner's retention policy to remove."""
-        used = {version.number for version in self._current(name)}
-        older = [number for number in self._numbers(name) if number < max(used, default=0)]
-        return [self._folder(name, number).path for number in sorted(set(older) - used)]
+        newest, used = self.version(name), self._contents(name).versions
+        unused = (number for number in sorted(self._numbers(name)) if number < newest and number not in used)
+        return [self._folder(name, number).path for number in unused]
 
-    def _add_version(
-        self, name: str, rows: DataFrame, layout: Sequence[str], keys: list[str], partitions: list | None
-    ) -> DataFrame:
-        folder = self._folder(name, max(self._numbers(name), default=0) + 1)
-        description = {"schema": rows.schema.jsonValue(), "keys": keys, "partitions": partitions}
-        folder.write_text(_DESCRIPTION, json.dumps(description))
+    def _save(self, name: str, number: int, rows: DataFrame, layout: Sequence[str], contents: _Contents) -> DataFrame:
+        folder = self._folder(name, number)
+        folder.write_text(_CONTENTS, json.dumps(asdict(contents)))
         writer = rows.write.format(self.file_format).options(**self.write_options).option(_MARK_SUCCESS, True)
         writer.partitionBy(*layout).mode("append").save(folder.path)
-        return self.read(name)
+        return self._load(name, contents)
 
-    def _load(self, name: str, versions: list[_Version]) -> DataFrame:
-        newest = versions[-1]
-        schema = StructType.fromJson(newest.schema)
+    def _load(self, name: str, contents: _Contents) -> DataFrame:
+        schema = StructType.fromJson(contents.schema)
         columns = schema.fieldNames()
         rows = (
             self.spark.read.format(self.file_format)
             .schema(schema.add(_VERSION, "integer"))
             .options(basePath=(self.root / name).path, **self.read_options)
-            .load([self._folder(name, version.number).path for version in versions])
+            .load([self._folder(name, number).path for number in contents.versions])
         )
-        if newest.partitions is not None:
-            owners = {"/".join(map(str, key)): number for key, number in self._owners(versions).items()}
-            owner = F.from_json(F.lit(json.dumps(owners)), "map<string,int>")[F.concat_ws("/", *newest.keys)]
-            whole = versions[0].number if versions[0].partitions is None else 0
-            rows = rows.where(F.col(_VERSION) == F.coalesce(owner, F.lit(whole)))
+        if contents.replaced:
+            versions = F.from_json(F.lit(json.dumps(contents.replaced)), "map<string, int>")
+            current = F.coalesce(versions[F.concat_ws("/", *contents.keys)], F.lit(contents.whole))
+            rows = rows.where(F.col(_VERSION) == current)
         return rows.selectExpr(*(f"`{column}`" for column in columns))
 
-    def _current(self, name: str) -> list[_Version]:
-        """The finished versions since the table was last replaced as a whole, oldest first."""
-        versions = []
-        for number in self._numbers(name):
-            if self._finished(name, number):
-                description = json.loads(self._folder(name, number).read_text(_DESCRIPTION))
-                versions.insert(0, _Version(number, **description))
-                if versions[0].partitions is None:
-                    break
-        return versions
-
-    @staticmethod
-    def _owners(versions: list[_Version]) -> dict[Partition, int]:
-        return {tuple(key): version.number for version in versions for key in version.partitions or ()}
+    def _contents(self, name: str) -> _Contents:
+        number = self.version(name)
+        return _Contents(**json.loads(self._folder(name, number).read_text(_CONTENTS))) if number else _Contents()
 
     def _numbers(self, name: str) -> list[int]:
         entries = (entry.partition("=") for entry in (self.root / name).names())
         return sorted((int(number) for label, _, number in entries if label == _VERSION), reverse=True)
 
-    def _finished(self, name: str, number: int) -> bool:
-        return self._folder(name, number).holds("_SUCCESS")
+    def _next_number(self, name: str) -> int:
+        return max(self._numbers(name), default=0) + 1
 
     def _folder(self, name: str, number: int) -> Folder:
         return self.root / name / f"{_VERSION}={number}"

@@ -1,6 +1,6 @@
 """Tables that are kept up to date from feeds of records.
 
-Claims arrive years late and none may be lost, so no job sets a watermark. State is kept in RocksDB, off the
-heap, and is limited to ids, counts and dates. Every sink can take a batch twice, so a job that is started
-again from its checkpoint neither loses nor doubles rows.
+Claims arrive years late and none may be lost, so no job sets a watermark. What has to be remembered per person
+is Spark state, kept off the heap in RocksDB; what has to be remembered per record is read from the stored table.
+Every sink can take a batch twice, so a job that starts again from its checkpoint neither loses nor doubles rows.
 """

@@ -4,50 +4,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelines.operators.definitions import DRUG_CLASS
-from carelines.operators.drug_cohorts import cohort_drugs, cohort_exposures
+from carelines.operators.drug_cohorts import cohort_exposures
 from carelines.operators.intervals import merge_spans
 from carelines.operators.prescriptions import prescription_cohorts
-from carelines.operators.staging import lookup
+from carelines.operators.staging import lookup, stack
 from carelines.plans.study import Cohorts
 from carelines.sources.keyed_table import KeyedTable
 from carelines.sources.store import Store
-from carelines.streaming.feeds import FeedJob, cached
+from carelines.streaming.feeds import FeedJob
+from carelines.streaming.sightings import FirstSightings
+
+_STATUS = """CASE WHEN stranger THEN 'unknown_person'
+                  WHEN drug_exposure_end_date < drug_exposure_start_date THEN 'reversed_dates'
+                  WHEN days_supply < 0 THEN 'negative_supply' ELSE 'accepted' END"""
 
 
 class ExposureIngest(FeedJob):
-    """Stores each prescription once: sound ones in `accepted_exposures`, the rest in a quarantine with a reason."""
+    """Stores each prescription once: sound ones as accepted, the others in a quarantine with their reason.
+
+    Both parts of a batch are written in one step, each to a folder of its own.
+    """
 
-    name = "accepted_exposures"
-    quarantine = "quarantined_exposures"
+    name = "ingested_exposures"
 
     def __init__(self, store: Store, person: DataFrame):
         super().__init__(store)
         self.person = person
+        self.table = FirstSightings(store, self.name, ["drug_exposure_id"], split_by=["destination"])
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return feed.dropDuplicates(["drug_exposure_id"])
+        return feed
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            strangers = batch.select("person_id").distinct().join(self.person, "person_id", "left_anti")
-            judged = batch.join(lookup(strangers.withColumn("unknown", F.lit(True))), "person_id", "left").selectExpr(
-                *batch.columns,
-                """CASE WHEN unknown THEN 'unknown_person'
-                        WHEN drug_exposure_end_date < drug_exposure_start_date THEN 'reversed_dates'
-                        WHEN days_supply < 0 THEN 'negative_supply' ELSE 'accepted' END AS status""",
-                f"{batch_id}L AS batch_id",
-            )
-            self.store.replace(self.name, judged.where("status = 'accepted'"), ["batch_id"], [(batch_id,)])
-            self.store.replace(self.quarantine, judged.where("status != 'accepted'"), ["batch_id"], [(batch_id,)])
+        strangers = batch.select("person_id").distinct().join(self.person, "person_id", "left_anti")
+        judged = (
+            batch.join(lookup(strangers.selectExpr("*", "true AS stranger")), "person_id", "left")
+            .selectExpr(*batch.columns, f"{_STATUS} AS status")
+            .selectExpr("*", "IF(status = 'accepted', status, 'quarantine') AS destination")
+        )
+        self.table.add(judged, batch_id)
+
+    def accepted(self) -> DataFrame:
+        return self.table.read().where("destination = 'accepted'").drop("destination")
+
+    def quarantine(self) -> DataFrame:
+        return self.table.read().where("destination = 'quarantine'").drop("destination")
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name).unionByName(self.store.read(self.quarantine)).drop("batch_id")
+        return self.accepted().unionByName(self.quarantine())
 
 
 class MonthlyPrescriptions(FeedJob):
     """Exact counts of distinct prescriptions and persons per drug class and month.
 
-    A stream cannot count distinct values, so it counts the first sighting of each prescription and person.
+    Distinct counts cannot be added up, but first sightings can: each batch adds the prescriptions and persons
+    that are new to their class and month.
     """
 
     name = "monthly_prescription_counts"
@@ -55,26 +66,32 @@ class MonthlyPrescriptions(FeedJob):
     def __init__(self, store: Store, study: Cohorts):
         super().__init__(store)
         self.study = study
-        self.table = KeyedTable(store, self.name, ["class_id", "month_start"])
+        self.sightings = FirstSightings(store, "monthly_sightings", ["month_start", "class_id", "is_person", "id"])
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return (
-            prescription_cohorts(feed, self.study.defined(DRUG_CLASS), self.study.concept_sets)
-            .selectExpr(
-                "class_id",
-                "trunc(start_date, 'month') AS month_start",
-                "stack(2, false, drug_exposure_id, true, subject_id) AS (is_person, id)",
-            )
-            .dropDuplicates()
-            .groupBy(*self.table.key)
-            .agg(F.expr("count_if(NOT is_person) AS prescriptions"), F.expr("count_if(is_person) AS persons"))
+        return prescription_cohorts(feed, self.study.defined(DRUG_CLASS), self.study.concept_sets).selectExpr(
+            "class_id",
+            "trunc(start_date, 'month') AS month_start",
+            "stack(2, false, drug_exposure_id, true, subject_id) AS (is_person, id)",
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch)
+        before = [self.store.read(self.name)] if self.store.exists(self.name) else []
+        if any(not counts.where(f"last_batch = {batch_id}").isEmpty() for counts in before):
+            return
+        added = self.sightings.add(batch, batch_id).selectExpr(
+            "class_id",
+            "month_start",
+            "bigint(NOT is_person) AS prescriptions",
+            "bigint(is_person) AS persons",
+            f"{batch_id}L AS last_batch",
+        )
+        totals = stack([*before, added]).groupBy("class_id", "month_start")
+        sums = (F.sum(count).alias(count) for count in ("prescriptions", "persons"))
+        self.store.write(self.name, totals.agg(*sums, F.expr("max(last_batch) AS last_batch")))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.store.read(self.name).drop("last_batch")
 
 
 class DrugEras(FeedJob):
@@ -92,7 +109,7 @@ class DrugEras(FeedJob):
         self.table = KeyedTable(store, self.name, ["cohort_id", "subject_id"])
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        exposures = cohort_exposures(feed, cohort_drugs(self.study.defined(DRUG_CLASS), self.study.concept_sets))
+        exposures = cohort_exposures(feed, self.study.drugs(DRUG_CLASS))
         return exposures.selectExpr(*self.table.key, "gap_days", "day AS era_start", "last_day AS era_end")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

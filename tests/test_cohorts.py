@@ -63,7 +63,8 @@ def test_eras_bridge_exactly_the_gap(spark):
         [(0, None, 28), (100, None, None), (200, 190, 5)],
     ]
     records = [exposure(DRUG_A, *values, number) for number, own in enumerate(by_person, 1) for values in own]
-    eras = drug_cohorts.drug_eras(cohorts_of(spark, drug_exposure=records * 2).exposures("drug_class"))
+    study = cohorts_of(spark, drug_exposure=records * 2)
+    eras = drug_cohorts.drug_eras(study.database.drug_exposure, study.drugs("drug_class"))
     assert rows(eras.drop("cohort_id")) == [
         (1, 0, 50, 2),
         *[(2, 0, 9, 1), (2, 40, 50, 1)],
@@ -93,7 +94,7 @@ def test_rules_look_from_the_start_of_observation_through_the_entry_day(spark):
             condition(FRACTURE, 0, 4),
         ],
     )
-    masks = study.masks("new_user").where(f"cohort_id = {STARTS_A}")
+    masks = study.masks.where(f"cohort_id = {STARTS_A}")
     assert rows(masks, "subject_id", "rule_mask") == [(1, 0b111), (2, 0b110), (3, 0b101), (4, 0b010)]
 
 

@@ -53,7 +53,8 @@ def deliver(spark, tmp_path):
 
 
 def test_each_prescription_is_stored_once_with_its_status(spark, deliver, tmp_path):
-    send = partial(deliver, partial(ExposureIngest, person=small_database(spark).person), "drug_exposure")
+    make_job = partial(ExposureIngest, person=small_database(spark).person)
+    send = partial(deliver, make_job, "drug_exposure")
     sound, backwards = exposure(DRUG_A, 900, supply=None), exposure(DRUG_A, 5, 4, supply=-1)
     send(sound, sound, backwards, exposure(DRUG_A, 6, 2, person_id=9))
     stored = send(sound, backwards, {**sound, "drug_exposure_id": 1}, exposure(DRUG_A, -900, supply=-1))
@@ -63,7 +64,7 @@ def test_each_prescription_is_stored_once_with_its_status(spark, deliver, tmp_pa
         (6, "unknown_person"),
         *[(900, "accepted")] * 2,
     ]
-    assert Store(spark, str(tmp_path / "store")).read(ExposureIngest.quarantine).count() == 3
+    assert make_job(Store(spark, str(tmp_path / "store"))).quarantine().count() == 3
 
 
 def test_a_late_prescription_updates_its_own_month(spark, deliver):
