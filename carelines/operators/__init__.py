@@ -1 +1,8 @@
 """The steps of a study as functions from DataFrames to DataFrames."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few helpers that run inside tasks travel with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carelines.functions.persons import FEMALE, is_eligible
 from carelines.operators.definitions import NEGATIVE_CONTROL, OUTCOME, TARGET, criteria_concepts, of_kind
 from carelines.operators.intervals import merge_spans
-from carelines.operators.staging import lookup
+from carelines.operators.joins import lookup
 from carelines.operators.vocabulary import descendants, named
 
 COHORT_COLUMNS = ("cohort_id", "subject_id", "cohort_start_date", "cohort_end_date")

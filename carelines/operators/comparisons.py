@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelines.functions.text import listed_ids, unreadable_pieces
+from carelines.layout import PAIR, QUESTION
 from carelines.operators.covariates import ANALYSIS, CODE, CONDITION_GROUP, DRUG_GROUP, default_covariates
 from carelines.operators.definitions import NEGATIVE_CONTROL, of_kind
-from carelines.operators.staging import lookup, materialise
+from carelines.operators.joins import lookup
+from carelines.operators.staging import materialise
 from carelines.operators.vocabulary import descendants
 from carelines.sources.database import Database
 
-PAIR = ("target_id", "comparator_id")
-QUESTION = (*PAIR, "outcome_id")
-
 # A covariate must be held by at least one in this many members of a pair.
 RAREST_COVARIATE = 1000
 

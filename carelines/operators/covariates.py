@@ -4,14 +4,15 @@ An index is any frame with subject_id and index_date whose rows are distinct; it
 along. It is read more than once, so it should be a stored table. A covariate id is 1000 * code + analysis.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelines.functions.statistics import percentiles
 from carelines.operators import records
-from carelines.operators.staging import fan_out, prefilter, stack
+from carelines.operators.joins import broadcast_if_small, prefilter
+from carelines.operators.staging import fan_out, union_all
 from carelines.sources.database import Database
 
 GENDER, AGE_GROUP, RACE, ETHNICITY, CONDITION_GROUP, DRUG_GROUP = 1, 3, 4, 5, 210, 410
@@ -75,8 +76,10 @@ def default_covariates(index: DataFrame, database: Database) -> DataFrame:
     events = records.conditions(database.condition_occurrence, f"{CONDITION_GROUP} AS analysis").unionByName(
         records.drugs(database.drug_exposure, f"{DRUG_GROUP} AS analysis")
     )
-    ancestors = database.concept_ancestor.selectExpr("descendant_concept_id AS concept_id", "ancestor_concept_id AS code")
-    groups = in_prior_year(index, events.where("concept_id != 0")).join(ancestors.where("code != 0"), "concept_id")
+    ancestors = database.concept_ancestor.where("ancestor_concept_id != 0").selectExpr(
+        "descendant_concept_id AS concept_id", "ancestor_concept_id AS code"
+    )
+    groups = in_prior_year(index, events.where("concept_id != 0")).join(broadcast_if_small(ancestors), "concept_id")
     columns = (*index.columns, "1000 * code + analysis AS covariate_id")
     return demographics.selectExpr(*columns).unionByName(groups.selectExpr(*columns).distinct())
 
@@ -104,12 +107,12 @@ def binary_covariate_summary(
 
 def continuous_covariates(index: DataFrame, database: Database) -> DataFrame:
     """Each index row with four measures: age, and distinct conditions, drugs and procedures in the prior year."""
-    domains: Mapping[str, DataFrame] = {
+    domains = {
         "conditions": records.conditions(database.condition_occurrence),
         "drugs": records.drugs(database.drug_exposure),
         "procedures": records.procedures(database.procedure_occurrence),
     }
-    events = stack(rows.withColumn("domain", F.lit(number)) for number, rows in enumerate(domains.values()))
+    events = union_all(rows.withColumn("domain", F.lit(number)) for number, rows in enumerate(domains.values()))
     care = (
         in_prior_year(index, events.where("concept_id != 0"))
         .distinct()

@@ -12,7 +12,7 @@ from carelines.functions.persons import is_eligible
 from carelines.operators.cohorts import COHORT_COLUMNS, DIAGNOSIS_SET
 from carelines.operators.definitions import NEW_USER
 from carelines.operators.intervals import era_stretch, merge_spans, with_era_start
-from carelines.operators.staging import lookup
+from carelines.operators.joins import lookup
 from carelines.operators.vocabulary import named
 
 PRIOR_FRACTURE_SET = "prior_fracture"

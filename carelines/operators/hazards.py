@@ -8,15 +8,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelines.functions.arms import max_per_arm, sum_per_arm
 from carelines.functions.persons import FEMALE
 from carelines.functions.privacy import MIN_CELL_COUNT, censor
 from carelines.functions.statistics import ratio_with_bounds, two_sided_p
-from carelines.operators.populations import ARMS, exits
+from carelines.layout import PERSON_COUNTS
+from carelines.operators.populations import exits
 from carelines.operators.staging import fan_out
 
-ESTIMATES = ("rr", "ci95_lb", "ci95_ub", "p", "log_rr", "se_log_rr")
-PERSON_COUNTS = ("target_subjects", "comparator_subjects", "target_outcomes", "comparator_outcomes")
-
 SUBGROUPS = {
     "female": f"gender_concept_id = {FEMALE}",
     "age_75_plus": "year(cohort_start_date) - year_of_birth >= 75",
@@ -47,15 +46,15 @@ def hazard_ratios(exit_counts: DataFrame, keys: Sequence[str], strata: Sequence[
 
     group = Window.partitionBy(*keys)
     still_followed = Window.partitionBy(*keys, *strata).orderBy(F.desc("survival_time"))
-    sums = {}
-    for arm, treatment in ARMS.items():
-        subjects = F.expr(f"sum(IF(treatment = {treatment}, subjects, 0))")
-        sums[f"{arm}_at_risk"] = subjects.over(still_followed)
-        sums[f"{arm}_subjects"] = subjects.over(group)
-        sums[f"{arm}_outcomes"] = F.expr(f"sum(IF(treatment = {treatment}, outcomes, 0))").over(group)
     days = (
         fan_out(exit_counts, *keys)
-        .withColumns({**sums, "day_no": F.row_number().over(still_followed)})
+        .select(
+            "*",
+            *sum_per_arm("subjects", "subjects", group),
+            *sum_per_arm("outcomes", "outcomes", group),
+            *sum_per_arm("subjects", "at_risk", still_followed),
+            F.row_number().over(still_followed).alias("day_no"),
+        )
         .where("outcomes > 0 OR day_no = 1")
     )
     schema = days.selectExpr(*keys, *PERSON_COUNTS, "double(NULL) AS log_rr", "double(NULL) AS se_log_rr").schema
@@ -93,7 +92,7 @@ def matched_hazard_ratios(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     pairs = matched.groupBy(*keys, "stratum_id").agg(
         F.expr("sum(IF(treatment = 1, survival_time, -survival_time)) AS target_longer_by"),
-        *(F.expr(f"bool_or(treatment = {code} AND outcome_count > 0) AS {arm}_outcome") for arm, code in ARMS.items()),
+        *max_per_arm("outcome_count > 0", "outcome"),
     )
     a, b = "nullif(target_first, 0)", "nullif(comparator_first, 0)"
     return with_inference(

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelines.functions.statistics import logit
+from carelines.operators.joins import lookup
 from carelines.operators.scores import scored
-from carelines.operators.staging import lookup, materialise, stack
+from carelines.operators.staging import materialise, union_all
 
 CALIPER = 0.2
 MAX_RATIO = 4
@@ -61,7 +62,7 @@ def match_variable_ratio(
     matched_set = Window.partitionBy(*keys, "target_row_id")
     total = F.expr("1 / (1 + exp(-target_logit))") + F.expr("sum(1 / (1 + exp(-comparator_logit)))").over(matched_set)
     return (
-        stack(passes)
+        union_all(passes)
         .withColumn("set_score", total / (1 + F.count("*").over(matched_set)))
         .selectExpr(
             *keys,
@@ -77,7 +78,9 @@ def match_variable_ratio(
 
 def matched_rows(population: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that are in `pairs`, with the row_id of their pair's target as stratum_id."""
-    strata = pairs.selectExpr(*keys, "target_row_id AS stratum_id", "stack(2, target_row_id, comparator_row_id) AS row_id")
+    strata = pairs.selectExpr(
+        *keys, "target_row_id AS stratum_id", "stack(2, target_row_id, comparator_row_id) AS row_id"
+    )
     return population.join(strata.hint("merge"), [*keys, "row_id"])
 
 
@@ -105,9 +108,8 @@ def _closest_pairs(rows: DataFrame, keys: Sequence[str], calipers: DataFrame) ->
     ordered = (
         rows.repartitionByRange(*keys, *_IN_ORDER)
         .sortWithinPartitions(*keys, *_IN_ORDER)
-        .selectExpr(
-            "*", "monotonically_increasing_id() AS block", "0L AS level", "row_id AS partner_id", "logit AS partner_logit"
-        )
+        .withColumn("block", F.monotonically_increasing_id())
+        .selectExpr("*", "0L AS level", "row_id AS partner_id", "logit AS partner_logit")
     )
     nearby = materialise(ordered.mapInPandas(settle_blocks, ordered.schema))
     unsettled = nearby.where("partner_id = row_id")

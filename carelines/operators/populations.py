@@ -6,20 +6,13 @@ therefore joined to their outcomes once, and only multiplied by the outcomes aft
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelines.functions.arms import sum_per_arm
 from carelines.functions.privacy import MIN_CELL_COUNT, censor
-from carelines.operators.comparisons import PAIR, QUESTION
+from carelines.layout import ARMS, INTENT_TO_TREAT, ON_TREATMENT, PAIR, POPULATION_KEY, QUESTION
 
-ON_TREATMENT, INTENT_TO_TREAT, MATCHED_INTENT_TO_TREAT = 1, 2, 3
-ANALYSES = {
-    ON_TREATMENT: "On treatment, stratified by propensity score",
-    INTENT_TO_TREAT: "Intent to treat, stratified by propensity score",
-    MATCHED_INTENT_TO_TREAT: "Intent to treat, matched one to one on propensity score",
-}
-POPULATION_KEY = (*QUESTION, "analysis_id")
-ARMS = {"target": 1, "comparator": 0}
 DAYS_PER_YEAR = 365.25
 
 # The steps of building a population, each with the test that a member has to pass.
@@ -144,13 +137,10 @@ def arm_incidence(exit_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def arm_totals(population: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Subjects, days at risk and outcomes of both arms side by side, one row per group."""
-    measures = {"subjects": "1", "days": "survival_time", "outcomes": "int(outcome_count > 0)"}
     return population.groupBy(*keys).agg(
-        *(
-            F.expr(f"sum(IF(treatment = {treatment}, {value}, 0)) AS {arm}_{measure}")
-            for measure, value in measures.items()
-            for arm, treatment in ARMS.items()
-        )
+        *sum_per_arm("1", "subjects"),
+        *sum_per_arm("survival_time", "days"),
+        *sum_per_arm("int(outcome_count > 0)", "outcomes"),
     )
 
 
@@ -160,31 +150,20 @@ def attrition_table(members: DataFrame, questions: DataFrame, min_cell_count: in
     The number dropped is withheld next to a hidden count, which it would give away.
     """
     of_interest = questions.where("of_interest")
-    tests = list(ATTRITION_STEPS.values())
-    passed = [" AND ".join(tests[: step + 1]) for step in range(len(tests))]
-    remaining = {
-        arm: F.array(*(F.expr(f"count_if(treatment = {treatment} AND {test})") for test in passed))
-        for arm, treatment in ARMS.items()
-    }
-    counts = (
-        _candidates(members, of_interest)
-        .groupBy(*POPULATION_KEY)
-        .agg(*(left.alias(f"{arm}_left") for arm, left in remaining.items()))
-    )
+    steps_passed = f"array_position(array({', '.join(ATTRITION_STEPS.values())}, false), false) - 1 AS steps_passed"
+    counts = _candidates(members, of_interest).groupBy(*POPULATION_KEY, "treatment", F.expr(steps_passed)).count()
     asked = of_interest.selectExpr(*QUESTION, f"explode(array({ON_TREATMENT}, {INTENT_TO_TREAT})) AS analysis_id")
-    steps = (
-        asked.unionByName(counts, allowMissingColumns=True)
-        .groupBy(*POPULATION_KEY)
-        .agg(*(F.expr(f"max({arm}_left) AS {arm}_left") for arm in ARMS))
+    remaining = (
+        counts.unionByName(asked, allowMissingColumns=True)
         .select("*", F.posexplode(F.lit(list(ATTRITION_STEPS))).alias("step", "description"))
-        .withColumns({f"{arm}_persons": F.expr(f"zeroifnull({arm}_left[step])") for arm in ARMS})
-        .withColumns({f"{arm}_before": F.expr(f"IF(step > 0, zeroifnull({arm}_left[step - 1]), NULL)") for arm in ARMS})
-    )
-    shown = censor(steps, [f"{arm}_{count}" for arm in ARMS for count in ("persons", "before")], min_cell_count)
-    return shown.selectExpr(
-        *POPULATION_KEY,
-        "step + 1 AS sequence_number",
-        "description",
-        *(f"{arm}_persons" for arm in ARMS),
-        *(f"IF(least({arm}_before, {arm}_persons) >= 0, {arm}_before - {arm}_persons, NULL) AS {arm}_dropped" for arm in ARMS),
+        .groupBy(*POPULATION_KEY, F.expr("step + 1 AS sequence_number"), "description")
+        .agg(*sum_per_arm("IF(steps_passed > step, count, 0)", "persons"))
     )
+    in_order = Window.partitionBy(*POPULATION_KEY).orderBy("sequence_number")
+
+    def dropped(persons: str) -> Column:
+        before, after = F.lag(persons).over(in_order), F.col(persons)
+        return F.when((before >= 0) & (after >= 0), before - after)
+
+    shown = censor(remaining, [f"{arm}_persons" for arm in ARMS], min_cell_count)
+    return shown.withColumns({f"{arm}_dropped": dropped(f"{arm}_persons") for arm in ARMS})

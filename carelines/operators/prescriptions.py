@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelines.functions.persons import birth_date, completed_years, gender_label
 from carelines.operators.definitions import DRUG_CLASS, criteria_concepts, of_kind
-from carelines.operators.staging import lookup
+from carelines.operators.joins import lookup, salted_join
 
 
 def prescription_cohorts(drug_exposure: DataFrame, definitions: DataFrame, concept_sets: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def person_demographics(observed: DataFrame, prescriptions: DataFrame) -> DataFr
 def prescriptions_with_age(prescriptions: DataFrame, observed: DataFrame) -> DataFrame:
     """The prescriptions of `observed_persons`, with gender, calendar months and exact age at the start."""
     return (
-        prescriptions.join(observed, "subject_id")
+        salted_join(prescriptions, observed, "subject_id")
         .withColumn("age", completed_years("birth_date", "start_date"))
         .selectExpr(
             "class_id",

@@ -14,10 +14,12 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelines.operators.comparisons import PAIR
+from carelines.layout import PAIR
 from carelines.operators.covariates import with_covariate_names
+from carelines.operators.joins import lookup
 from carelines.operators.scores import with_preference
-from carelines.operators.staging import concurrently, in_partitions, local_frame, lookup, materialise
+from carelines.operators.staging import checkpointed, concurrently, local_frame, materialise
+from carelines.sources.store import in_partitions
 
 PENALTY = 0.005
 CANDIDATE_PENALTIES = (0.1, 0.02, 0.005, 0.001)
@@ -71,7 +73,9 @@ def propensity_scores(features: DataFrame, models: DataFrame) -> DataFrame:
     return with_preference(materialise(scores), PAIR)
 
 
-def penalty_search(features: DataFrame, penalties: Sequence[float] = CANDIDATE_PENALTIES, folds: int = FOLDS) -> DataFrame:
+def penalty_search(
+    features: DataFrame, penalties: Sequence[float] = CANDIDATE_PENALTIES, folds: int = FOLDS
+) -> DataFrame:
     """The cross-validated log loss of each penalty, and the one chosen, for pairs with both arms in two folds."""
     folded = features.selectExpr("*", f"{_fold(folds)} AS fold")
     sizes = (
@@ -103,8 +107,9 @@ def _log_odds(features: DataFrame, models: DataFrame, keys: Sequence[str]) -> Da
 
     The sum is taken in decimals, so equal covariates give exactly equal scores in any order of rows.
     """
-    terms = features.selectExpr("*", "explode(covariate_ids) AS covariate_id").join(lookup(models), [*keys, "covariate_id"])
-    return terms.groupBy(*terms.drop("covariate_ids", "covariate_id", "coefficient").columns).agg(
+    held = features.selectExpr("*", "explode(covariate_ids) AS covariate_id").drop("covariate_ids")
+    terms = held.join(lookup(models), [*keys, "covariate_id"])
+    return terms.groupBy(*terms.drop("covariate_id", "coefficient").columns).agg(
         F.expr("double(sum(CAST(coefficient AS decimal(18, 10)))) AS log_odds")
     )
 
@@ -121,9 +126,9 @@ def _fit(features: DataFrame, sizes: DataFrame, penalties: Sequence[float], fold
     encoded = encoder.transform(features.withColumn("words", words))
 
     def design_of(pair) -> DataFrame:
-        rows = in_partitions(encoded, PAIR, [pair]).select("subject_id", "treatment", "features")
+        rows = in_partitions(encoded, PAIR, [pair[:2]]).select("subject_id", "treatment", "features")
         tasks = math.ceil(pair.members / _MEMBERS_PER_TASK)
-        return rows.repartition(tasks, "subject_id").sortWithinPartitions("subject_id").checkpoint()
+        return checkpointed(rows.repartition(tasks, "subject_id").sortWithinPartitions("subject_id"))
 
     def fit(pair, design: DataFrame, fold: int, penalty: float) -> list[tuple]:
         model = LogisticRegression(

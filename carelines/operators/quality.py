@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from carelines.operators import records
 from carelines.operators.intervals import merge_spans
-from carelines.operators.staging import local_frame, stack
+from carelines.operators.joins import broadcast_if_small
+from carelines.operators.staging import local_frame, union_all
 from carelines.sources.database import Database
 from carelines.sources.schemas import RECORD_TABLES
 
@@ -56,7 +57,7 @@ def _event_days(database: Database) -> DataFrame:
     drugs = _tally(database, "drug_exposure", "drug_exposure_end_date < drug_exposure_start_date")
     conditions = _tally(database, "condition_occurrence", "condition_end_date < condition_start_date")
     procedures = _tally(database, "procedure_occurrence")
-    events = stack(
+    events = union_all(
         [
             records.drugs(drugs, "table_no", *counts),
             records.conditions(conditions, "table_no", *counts),
@@ -65,8 +66,9 @@ def _event_days(database: Database) -> DataFrame:
     )
     periods = records.periods(database.observation_period).where("period_start <= period_end")
     observed = merge_spans(periods, ["subject_id"], "period_start", "period_end")
+    known = broadcast_if_small(database.concept.selectExpr("concept_id", "true AS known_concept"))
     return (
-        events.join(database.concept.selectExpr("concept_id", "true AS known_concept"), "concept_id", "left")
+        events.join(known, "concept_id", "left")
         .groupBy("table_no", "subject_id", "day")
         .agg(
             *(F.expr(f"sum({count}) AS {count}") for count in counts),

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelines.operators.staging import lookup
+from carelines.operators.joins import lookup
 
 _ACCURACY = 10_000
 _MARGIN = 2 / _ACCURACY

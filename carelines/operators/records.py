@@ -1,6 +1,7 @@
 """The record tables in one shape, so that operators need not know which table an event came from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def conditions(condition_occurrence: DataFrame, *more: str) -> DataFrame:
@@ -33,6 +34,21 @@ def periods(observation_period: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def outermost(distinct_periods: DataFrame) -> DataFrame:
+    """The periods that lie within no other period of their person.
+
+    A nested period observes no other day, looks back less far and ends no later, so it decides nothing about a
+    cohort. Leaving it out keeps a person with very many periods from multiplying their events.
+    """
+    in_order = Window.partitionBy("subject_id").orderBy("period_start", F.desc("period_end"))
+    latest_end = F.max("period_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        distinct_periods.withColumn("latest_end", latest_end)
+        .where("latest_end IS NULL OR period_end > latest_end")
+        .drop("latest_end")
+    )
+
+
 def persons(person: DataFrame) -> DataFrame:
     """The person table keyed by subject_id."""
     return person.withColumnRenamed("person_id", "subject_id")

@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 
 from carelines.functions.privacy import MIN_CELL_COUNT, censor, is_small
 from carelines.functions.text import count_text, estimate_text, lower_first
-from carelines.operators.comparisons import QUESTION
+from carelines.layout import (
+    ARMS,
+    ESTIMATE_KEY,
+    ESTIMATES,
+    INTENT_TO_TREAT,
+    ON_TREATMENT,
+    PERSON_COUNTS,
+    POPULATION_KEY,
+    QUESTION,
+    RESULT_KEY,
+    SUBJECT_COUNTS,
+)
 from carelines.operators.definitions import NEW_USER, of_kind
-from carelines.operators.hazards import ESTIMATES, PERSON_COUNTS
-from carelines.operators.populations import ARMS, DAYS_PER_YEAR, INTENT_TO_TREAT, ON_TREATMENT, POPULATION_KEY
-
-RESULT_KEY = ("database_id", *POPULATION_KEY)
-ESTIMATE_KEY = (*RESULT_KEY, "subgroup")
+from carelines.operators.populations import DAYS_PER_YEAR
 
 # The normal quantiles for 80% power and for a two-sided level of 5%, added up.
 _POWER_Z = 2.8015852
@@ -67,10 +74,10 @@ def main_results_table(results: DataFrame, questions: DataFrame) -> DataFrame:
     )
 
 
-def power_table(results: DataFrame, min_cell_count: int = MIN_CELL_COUNT) -> DataFrame:
+def power_table(results: DataFrame, min_cell_count: int = MIN_CELL_COUNT, carry: Sequence[str] = ()) -> DataFrame:
     """Person-years, outcomes per 1000 of them, and mdrr, the smallest ratio that each result could detect.
 
-    A hidden count is taken at its upper limit.
+    A hidden count is taken at its upper limit. The columns in `carry` are kept.
     """
     hidden = {count: is_small(count, min_cell_count) for count in PERSON_COUNTS}
     information = "(target_outcomes + comparator_outcomes) * target_share * comparator_share"
@@ -88,10 +95,25 @@ def power_table(results: DataFrame, min_cell_count: int = MIN_CELL_COUNT) -> Dat
             *(f"{arm}_years" for arm in ARMS),
             *(f"try_divide(1000D * {arm}_outcomes, {arm}_years) AS {arm}_rate" for arm in ARMS),
             f"exp(try_divide({_POWER_Z}D, sqrt({information}))) AS mdrr",
+            *carry,
         )
     )
 
 
+def power_report(results: DataFrame, min_cell_count: int = MIN_CELL_COUNT) -> DataFrame:
+    """The counts and `power_table` as text for print. What rests on a hidden count is marked as a bound."""
+    counts = {f"{count}_text": count_text(count, min_cell_count) for count in PERSON_COUNTS}
+    power = power_table(results.withColumns(counts), min_cell_count, list(counts))
+    few = {arm: f"startswith({arm}_outcomes_text, '<')" for arm in ARMS}
+    return power.withColumn("mdrr", estimate_text("mdrr")).selectExpr(
+        *RESULT_KEY,
+        *(f"{count}_text AS {count}" for count in PERSON_COUNTS),
+        *(f"format_number({arm}_years, 0) AS {arm}_years" for arm in ARMS),
+        *(f"IF({few[arm]}, '<', '') || format_number({arm}_rate, 2) AS {arm}_rate" for arm in ARMS),
+        f"IF(mdrr != 'NA' AND ({' OR '.join(few.values())}), '>', '') || mdrr AS mdrr",
+    )
+
+
 def subgroup_table(site_estimate: DataFrame, min_cell_count: int = MIN_CELL_COUNT) -> DataFrame:
     """Subgroup effects on treatment and by intent to treat, side by side.
 
@@ -103,20 +125,19 @@ def subgroup_table(site_estimate: DataFrame, min_cell_count: int = MIN_CELL_COUN
         for label, analysis in analyses.items()
         for name, column in (("rrr", "rr"), ("p", "p"))
     }
-    subjects = [f"{arm}_subjects" for arm in ARMS]
     question = ("database_id", *QUESTION)
     return (
         site_estimate.where(f"subgroup IS NOT NULL AND analysis_id IN ({ON_TREATMENT}, {INTENT_TO_TREAT})")
         .groupBy(*question, "subgroup")
         .agg(
             F.expr("bit_or(shiftleft(1, analysis_id)) AS analyses"),
-            *(F.expr(f"min_by({count}, analysis_id) AS {count}") for count in subjects),
+            *(F.expr(f"min_by({count}, analysis_id) AS {count}") for count in SUBJECT_COUNTS),
             *(F.expr(f"{effect} AS {name}") for name, effect in effects.items()),
         )
         .withColumn("answered_with", F.bit_or("analyses").over(Window.partitionBy(*question)))
         .where("analyses = answered_with")
-        .withColumns({count: count_text(count, min_cell_count) for count in subjects})
-        .selectExpr(*question, "subgroup", "replace(subgroup, 'Subgroup: ') AS label", *subjects, *effects)
+        .withColumns({count: count_text(count, min_cell_count) for count in SUBJECT_COUNTS})
+        .selectExpr(*question, "subgroup", "replace(subgroup, 'Subgroup: ') AS label", *SUBJECT_COUNTS, *effects)
     )
 
 
@@ -138,6 +159,13 @@ def filter_results(
     return results.where(reduce(and_ if joined_by == "and" else or_, tests)) if tests else results
 
 
+def involving(results: DataFrame, exposure_ids: Sequence[int]) -> DataFrame:
+    """The results in which every one of the exposures is an arm, no matter which."""
+    for exposure_id in exposure_ids:
+        results = results.where((F.col("target_id") == exposure_id) | (F.col("comparator_id") == exposure_id))
+    return results
+
+
 def blind(results: DataFrame) -> DataFrame:
     """Null every effect estimate, calibrated or not, so that diagnostics can be judged without knowing it."""
     revealing = [name for name in results.columns if name.removeprefix("calibrated_") in ESTIMATES]
@@ -152,7 +180,6 @@ def search_by_exposure(
     min_cell_count: int = MIN_CELL_COUNT,
 ) -> DataFrame:
     """For each new-user cohort, the on-treatment results of interest in which it is one of the two arms."""
-    subjects = [f"{arm}_subjects" for arm in ARMS]
     found = (
         results.where(f"analysis_id = {ON_TREATMENT}")
         .join(questions.where("of_interest"), list(QUESTION), "left_semi")
@@ -163,11 +190,11 @@ def search_by_exposure(
             "database_id",
             *QUESTION,
             "IF(exposure_id = target_id, 'target', 'comparator') AS arm",
-            *subjects,
+            *SUBJECT_COUNTS,
             *ESTIMATES,
         )
     )
-    return censor(blind(found) if blinded else found, subjects, min_cell_count)
+    return censor(blind(found) if blinded else found, SUBJECT_COUNTS, min_cell_count)
 
 
 def censoring_report(published: DataFrame, counts: Sequence[str]) -> DataFrame:

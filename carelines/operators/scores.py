@@ -7,13 +7,14 @@ are reduced to a few numbers that are joined back, so no study is sorted or held
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelines.functions.arms import sum_per_arm
 from carelines.functions.statistics import preference
-from carelines.operators.populations import ARMS
+from carelines.operators.joins import lookup
 from carelines.operators.quantiles import interpolated, ranks_near, value_at
-from carelines.operators.staging import fan_out, lookup
+from carelines.operators.staging import fan_out
 
 STRATA = 5
 EQUIPOISE = (0.3, 0.7)
@@ -62,6 +63,18 @@ def stratify(population: DataFrame, keys: Sequence[str], strata: int = STRATA) -
     return with_strata(population, keys, strata).where("stratum_id IS NOT NULL")
 
 
+def with_stratum_weights(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the `weight` that gives the comparators of each stratum as much say as its targets.
+
+    `counts` has a few rows of `subjects` per stratum_id and treatment. There is no weight outside the strata,
+    nor in a stratum that lacks an arm.
+    """
+    sizes = sum_per_arm("subjects", "size", Window.partitionBy(*keys, "stratum_id"))
+    comparable = "stratum_id IS NOT NULL AND target_size > 0 AND comparator_size > 0"
+    weight = f"IF({comparable}, IF(treatment = 1, 1D, target_size / comparator_size), NULL) AS weight"
+    return counts.select("*", *sizes).selectExpr(*counts.columns, weight)
+
+
 def with_preference(population: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The scored rows of the studies that have both arms, with their preference_score."""
     rows = scored(population)
@@ -120,5 +133,5 @@ def preference_density(population: DataFrame, keys: Sequence[str], points: int =
         .selectExpr("*", f"explode(sequence(0, {points - 1})) AS grid_no")
         .selectExpr("*", f"grid_no / {points - 1} AS preference_score")
         .groupBy(*keys, "grid_no", "preference_score")
-        .agg(*(F.expr(f"sum(IF(treatment = {code}, mass * {kernel}, 0)) AS {arm}_density") for arm, code in ARMS.items()))
+        .agg(*sum_per_arm(f"mass * {kernel}", "density"))
     )

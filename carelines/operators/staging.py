@@ -1,83 +1,50 @@
-"""Reusing intermediate results and sending small ones to every executor."""
+"""Storing intermediate results, placing rows, and running independent actions side by side."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from operator import and_, or_
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carelines.sources.folders import scratch_path
-
-# Size limits for the narrow rows of a lookup: held in the query plan, and broadcast from storage.
-INLINE_ROWS = 50_000
-BROADCAST_ROWS = 4_000_000
+from carelines.sources.folders import checkpoint_root, scratch_path
 
 CONCURRENT_JOBS = 8
 
-Result = TypeVar("Result")
-
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared scratch folder, where they outlive any executor."""
+    """Compute `rows` once into a Parquet table in the shared scratch folder, where they outlive any executor."""
     path = scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def lookup(rows: DataFrame) -> DataFrame:
-    """All of `rows`, computed once and marked for broadcast if they are counted and found small.
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like `materialise`, for rows whose partitions and order have to stay exactly as they are."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
 
-    Spark cannot foresee the size of a join or an aggregate, and would shuffle the large side before it found
-    out. A lookup that is too large stays unmarked, so it is joined by a shuffle whose hot partitions
-    adaptive execution splits.
-    """
-    probe = rows.limit(INLINE_ROWS + 1).toArrow()
-    if probe.num_rows <= INLINE_ROWS:
-        return F.broadcast(rows.sparkSession.createDataFrame(probe, rows.schema))
-    stored = materialise(rows)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
-
-def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few given rows. Going through Arrow tells Spark its size and needs no Python workers."""
     declared = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], to_arrow_schema(declared))
     return spark.createDataFrame(table, declared)
 
 
-def prefilter(records: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the records without a partner in `wanted` at the scan, if `wanted` is small enough to broadcast.
-
-    This only saves shuffling: the caller still has to join. `wanted` should be cheap to count.
-    """
-    if wanted.count() > BROADCAST_ROWS:
-        return records
-    return records.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
-
-
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to multiply over all shuffle partitions, however few bytes they are now."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def in_partitions(rows: DataFrame, keys: Sequence[str], partitions: Iterable[Sequence]) -> DataFrame:
-    """The rows whose `keys` have one of the listed values, as a filter that reaches the scan."""
-    tests = (reduce(and_, (F.col(key) == value for key, value in zip(keys, values))) for values in partitions)
-    return rows.where(reduce(or_, tests, F.lit(False)))
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def concurrently(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
+def concurrently[Result](spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]

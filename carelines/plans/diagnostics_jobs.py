@@ -8,9 +8,8 @@ from carelines.functions.privacy import MIN_CELL_COUNT
 from carelines.operators import survival
 from carelines.operators.balance import balance_from_records
 from carelines.operators.scores import stratify, with_strata
-from carelines.operators.staging import in_partitions
 from carelines.sources.database import Database
-from carelines.sources.store import Store
+from carelines.sources.store import Store, in_partitions
 
 STUDY = ["study_id"]
 

@@ -24,7 +24,8 @@ from carelines.operators import (
     records,
 )
 from carelines.operators.definitions import DRUG_CLASS, NEGATIVE_CONTROL, NEW_USER, OUTCOME, TARGET, DrugClass
-from carelines.operators.staging import lookup, materialise
+from carelines.operators.joins import lookup
+from carelines.operators.staging import materialise
 from carelines.operators.vocabulary import resolve_concept_sets
 from carelines.protocol import Protocol
 from carelines.sources.database import Database
@@ -69,9 +70,8 @@ class Cohorts:
     def diagnosed(self) -> DataFrame:
         return cohorts.first_diagnoses(self.conditions, self.concept_sets)
 
-    @cached_property
-    def history(self) -> DataFrame:
-        return drug_cohorts.period_history(self.periods, self.conditions, self.persons, self.concept_sets)
+    def _history(self, periods: DataFrame) -> DataFrame:
+        return drug_cohorts.period_history(periods, self.conditions, self.persons, self.concept_sets)
 
     def drugs(self, *kinds: str) -> DataFrame:
         return drug_cohorts.cohort_drugs(self.defined(*kinds), self.concept_sets)
@@ -79,12 +79,12 @@ class Cohorts:
     @cached_property
     def masks(self) -> DataFrame:
         """Every entry event of every drug cohort, with the rules that it passes."""
-        entries = drug_cohorts.entry_events(self.database.drug_exposure, self.drugs(DRUG_CLASS, NEW_USER), self.history)
-        return drug_cohorts.inclusion_masks(entries)
+        drugs, history = self.drugs(DRUG_CLASS, NEW_USER), self._history(self.periods)
+        return drug_cohorts.inclusion_masks(drug_cohorts.entry_events(self.database.drug_exposure, drugs, history))
 
     def _decisive_masks(self, kind: str) -> DataFrame:
-        entries = drug_cohorts.decisive_entries(self.database.drug_exposure, self.drugs(kind), self.history)
-        return drug_cohorts.inclusion_masks(entries)
+        drugs, history = self.drugs(kind), self._history(records.outermost(self.periods))
+        return drug_cohorts.inclusion_masks(drug_cohorts.decisive_entries(self.database.drug_exposure, drugs, history))
 
     @cached_property
     def targets(self) -> DataFrame:
@@ -100,7 +100,7 @@ class Cohorts:
 
     def outcome_episodes(self, outcomes: DataFrame, episode_days: int = cohorts.OUTCOME_EPISODE_DAYS) -> DataFrame:
         concepts = cohorts.outcome_concepts(outcomes, self.concept_sets)
-        return cohorts.outcome_cohorts(self.conditions, self.periods, concepts, episode_days)
+        return cohorts.outcome_cohorts(self.conditions, records.outermost(self.periods), concepts, episode_days)
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -113,7 +113,8 @@ class Cohorts:
 
     @cached_property
     def prescriptions(self) -> DataFrame:
-        return prescriptions.prescription_cohorts(self.database.drug_exposure, self.defined(DRUG_CLASS), self.concept_sets)
+        classes = self.defined(DRUG_CLASS)
+        return prescriptions.prescription_cohorts(self.database.drug_exposure, classes, self.concept_sets)
 
     def observed(self, protocol: Protocol) -> DataFrame:
         return prescriptions.observed_persons(self.persons, self.periods, protocol.start, protocol.end)

@@ -1,6 +1,7 @@
 """The jobs that mine pathways from the stored cohorts and summarise lines of therapy."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from carelines.operators.staging import concurrently
 from carelines.plans.outputs import Outputs, write_all
 from carelines.plans.study import Cohorts, StoredCohorts
 from carelines.protocol import DEFAULT_PROTOCOL, Protocol
+from carelines.sources.database import Database
+from carelines.sources.store import CsvStore
 
 BY_CLASS = ["class_id"]
 
@@ -39,7 +42,8 @@ def run_pathway_analysis(source: StoredCohorts, outputs: Outputs, target_ids: Se
 
     def publish_paths() -> DataFrame:
         paths = store("pathway_paths", pathways.named_paths(events, source.classes))
-        write_all(outputs.results, {"run_pathway_analysis": paths, "cleaned_pathways": pathways.cleaned_pathways(paths)})
+        cleaned = pathways.cleaned_pathways(paths)
+        write_all(outputs.results, {"run_pathway_analysis": paths, "cleaned_pathways": cleaned})
         return paths
 
     def store_stats() -> None:
@@ -66,40 +70,51 @@ def run_line_analysis(
 
     Returns the duration summary.
     """
-    database, classes, results = source.database, source.classes, outputs.results
-    ends = outputs.work.write("treatment_ends", lines.treatment_ends(therapy, source.prescriptions, classes))
-    starters = lines.first_line_starters(ends)
-
-    def durations() -> DataFrame:
-        summary = persistence.duration_summary(ends, classes, protocol.end)
-        worded = summary.withColumns(spread_texts("days") | spread_texts("doses"))
-        return results.write("run_line_analysis", worded).select(*summary.columns)
-
-    def courses() -> None:
-        described = {
-            "whole_treatment_duration": persistence.whole_treatment_duration(lines.whole_treatments(therapy, source.prescriptions)),
-            "switch_gaps": persistence.switch_gaps(ends, classes),
-            "fractures_after_stop": persistence.fractures_after_stop(
-                ends, persistence.first_stop_fractures(database), classes, protocol.end
-            ),
-        }
-        tables = {name: rows.withColumns(spread_texts("days")) for name, rows in described.items()}
-        write_all(results, tables | {"one_year_adherence": persistence.one_year_adherence(ends, protocol.end)})
-
-    def binary_features() -> None:
+    work = outputs.work
+    ends = work.write("treatment_ends", lines.treatment_ends(therapy, source.prescriptions, source.classes))
+    durations, *_ = concurrently(
+        work.spark,
+        lambda: _publish_persistence(therapy, ends, source, outputs.results, protocol.end),
+        lambda: _publish_baseline(lines.first_line_starters(ends), source.database, outputs, builders),
+        lambda: work.write("first_line_cohort", lines.first_line_cohort(ends), ["cohort_id"]),
+    )
+    return durations
+
+
+def _publish_persistence(
+    therapy: DataFrame, ends: DataFrame, source: Cohorts, results: CsvStore, study_end: date
+) -> DataFrame:
+    classes, days_as_text = source.classes, spread_texts("days")
+    durations = persistence.duration_summary(ends, classes, study_end)
+    whole = persistence.whole_treatment_duration(lines.whole_treatments(therapy, source.prescriptions))
+    fractures = persistence.first_stop_fractures(source.database)
+    after_stop = persistence.fractures_after_stop(ends, fractures, classes, study_end)
+    tables = {
+        "run_line_analysis": durations.withColumns(days_as_text | spread_texts("doses")),
+        "whole_treatment_duration": whole.withColumns(days_as_text),
+        "one_year_adherence": persistence.one_year_adherence(ends, study_end),
+        "switch_gaps": persistence.switch_gaps(ends, classes).withColumns(days_as_text),
+        "fractures_after_stop": after_stop.withColumns(days_as_text),
+    }
+    return write_all(results, tables)["run_line_analysis"].select(*durations.columns)
+
+
+def _publish_baseline(
+    starters: DataFrame, database: Database, outputs: Outputs, builders: Sequence[CovariateBuilder]
+) -> None:
+    def binary() -> DataFrame:
         stored = outputs.work.write("default_covariates", covariates.default_covariates(starters, database))
-        summary = covariates.binary_covariate_summary(stored, starters, BY_CLASS, database.concept)
-        results.write("binary_covariate_summary", summary, BY_CLASS)
-
-    def continuous_features() -> None:
-        summary = covariates.continuous_covariate_summary(covariates.continuous_covariates(starters, database), BY_CLASS)
-        results.write("continuous_covariate_summary", summary, BY_CLASS)
+        return covariates.binary_covariate_summary(stored, starters, BY_CLASS, database.concept)
 
-    def custom_features() -> None:
-        results.write("custom_covariate_counts", custom_covariate_counts(starters, database, BY_CLASS, builders), BY_CLASS)
+    def continuous() -> DataFrame:
+        return covariates.continuous_covariate_summary(covariates.continuous_covariates(starters, database), BY_CLASS)
 
-    def first_lines() -> None:
-        outputs.work.write("first_line_cohort", lines.first_line_cohort(ends), ["cohort_id"])
+    def custom() -> DataFrame:
+        return custom_covariate_counts(starters, database, BY_CLASS, builders)
 
-    tasks = (durations, courses, binary_features, continuous_features, custom_features, first_lines)
-    return concurrently(database.spark, *tasks)[0]
+    concurrently(
+        database.spark,
+        lambda: outputs.results.write("binary_covariate_summary", binary(), BY_CLASS),
+        lambda: outputs.results.write("continuous_covariate_summary", continuous(), BY_CLASS),
+        lambda: outputs.results.write("custom_covariate_counts", custom(), BY_CLASS),
+    )

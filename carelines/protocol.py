@@ -4,16 +4,25 @@ from dataclasses import dataclass
 from datetime import date
 
 from carelines.functions.privacy import MIN_CELL_COUNT
+from carelines.operators.matching import CALIPER
+from carelines.operators.propensity import PENALTY
+from carelines.operators.scores import STRATA
 
 
 @dataclass(frozen=True)
 class Protocol:
-    """Which database is studied, over which dates, and how small a published count may be."""
+    """Which database is studied over which dates, how small a published count may be, and how arms are adjusted.
+
+    `penalty` is that of the propensity models, and `caliper` is in standard deviations of the scores' logits.
+    """
 
     database_id: str = "local"
     start: date = date(2012, 1, 1)
     end: date = date(2021, 12, 31)
     min_cell_count: int = MIN_CELL_COUNT
+    penalty: float = PENALTY
+    strata: int = STRATA
+    caliper: float = CALIPER
 
     def __post_init__(self) -> None:
         if self.end < self.start:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carelines.operators import cohorts, drug_cohorts, prescriptions, records, sketches
 from carelines.operators.definitions import DRUG_CLASS, NEW_USER, OUTCOME, cohort_ids
-from carelines.operators.staging import stack
+from carelines.operators.staging import union_all
 from carelines.operators.vocabulary import resolve_concept_sets
 from carelines.plans import cohort_jobs, loading
 from carelines.plans.outputs import Outputs
@@ -143,7 +143,7 @@ def approx_concept_reach(spark: SparkSession, folder: str) -> DataFrame:
         records.conditions(database.condition_occurrence),
         records.procedures(database.procedure_occurrence),
     ]
-    return sketches.concept_reach(stack(events), database.concept_ancestor)
+    return sketches.concept_reach(union_all(events), database.concept_ancestor)
 
 
 def approx_treated_persons(spark: SparkSession, folder: str, protocol: Protocol = DEFAULT_PROTOCOL) -> DataFrame:

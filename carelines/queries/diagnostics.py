@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelines.layout import SUBJECT_COUNTS
 from carelines.operators import balance, hazards, matching, records, scores, sketches, survival
 from carelines.plans.diagnostics_jobs import STUDY, stored_balance, stored_survival_curves
 from carelines.plans.outputs import Outputs
@@ -76,14 +77,14 @@ def balance_detail(spark: SparkSession, folder: str, output: str | None = None)
 
 def baseline_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each study's table of baseline characteristics, in the order of a paper's first table."""
-    database = Database.at(spark, folder)
-    return balance.baseline_table(covariate_balance(spark, folder, output), STUDY, database.concept_set, database.concept)
+    database, means = Database.at(spark, folder), covariate_balance(spark, folder, output)
+    return balance.baseline_table(means, STUDY, database.concept_set, database.concept)
 
 
 def stratified_hazard_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Each study's hazard ratio within its propensity strata."""
     estimates = hazards.stratified_hazard_ratios(_stratified(spark, folder), STUDY)
-    return estimates.drop("target_subjects", "comparator_subjects")
+    return estimates.drop(*SUBJECT_COUNTS)
 
 
 def matched_hazard_ratios(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -95,13 +96,13 @@ def matched_hazard_ratios(spark: SparkSession, folder: str, output: str | None =
 
 def subgroup_interactions(spark: SparkSession, folder: str, protocol: Protocol = DEFAULT_PROTOCOL) -> DataFrame:
     """Whether each study's effect differs for women and for persons aged 75 or more."""
-    persons = records.persons(Database.at(spark, folder).person)
-    return hazards.subgroup_interactions(_stratified(spark, folder), persons, STUDY, min_cell_count=protocol.min_cell_count)
+    stratified, persons = _stratified(spark, folder), records.persons(Database.at(spark, folder).person)
+    return hazards.subgroup_interactions(stratified, persons, STUDY, min_cell_count=protocol.min_cell_count)
 
 
 def kaplan_meier(spark: SparkSession, folder: str) -> DataFrame:
     """Unadjusted survival curves with 95% bounds for both arms of every study."""
-    return survival.kaplan_meier(_population(spark, folder), STUDY)
+    return survival.kaplan_meier(_population(spark, folder), STUDY).drop("subjects")
 
 
 def weighted_kaplan_meier(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +110,12 @@ def weighted_kaplan_meier(spark: SparkSession, folder: str) -> DataFrame:
     return survival.weighted_kaplan_meier(_stratified(spark, folder), STUDY).drop("subjects")
 
 
+def matched_kaplan_meier(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival curves of the variable-ratio sets, with the comparators weighted by the odds of their set."""
+    sets = variable_ratio_matching(spark, folder)
+    return survival.matched_kaplan_meier(_population(spark, folder), sets, STUDY).drop("subjects")
+
+
 def published_survival_curves(
     spark: SparkSession, folder: str, output: str | None = None, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:

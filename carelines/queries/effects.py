@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelines.layout import PAIR, POPULATION_KEY, QUESTION, SUBJECT_COUNTS
 from carelines.operators import calibration, comparisons, hazards, populations, propensity
-from carelines.operators.comparisons import PAIR, QUESTION
-from carelines.operators.populations import POPULATION_KEY
 from carelines.operators.staging import fan_out, materialise
 from carelines.plans import effect_jobs, whole_study
 from carelines.plans.effect_jobs import EffectAnalyses
@@ -66,16 +65,20 @@ def exposure_date_summary(spark: SparkSession, folder: str, output: str | None =
     return results.write("exposure_date_summary", comparisons.comparison_dates(dates, study.database.comparison))
 
 
-def propensity_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def propensity_model(
+    spark: SparkSession, folder: str, output: str | None = None, protocol: Protocol = DEFAULT_PROTOCOL
+) -> DataFrame:
     """Learn and store which features decide between the drugs of each pair, and publish them by size."""
     study, outputs = Cohorts.at(spark, folder), Outputs.at(spark, output)
-    table = propensity.coefficient_table(EffectAnalyses(study, outputs.work).models, study.database.concept)
+    table = propensity.coefficient_table(EffectAnalyses(study, outputs.work, protocol).models, study.database.concept)
     return outputs.results.write("propensity_model", table)
 
 
-def propensity_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def propensity_scores(
+    spark: SparkSession, folder: str, output: str | None = None, protocol: Protocol = DEFAULT_PROTOCOL
+) -> DataFrame:
     """Each new user's chance of getting the target drug, stored once per pair for all outcomes."""
-    return EffectAnalyses(Cohorts.at(spark, folder), Outputs.at(spark, output).work).scores
+    return EffectAnalyses(Cohorts.at(spark, folder), Outputs.at(spark, output).work, protocol).scores
 
 
 def propensity_penalty_search(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -87,7 +90,7 @@ def propensity_penalty_search(spark: SparkSession, folder: str, output: str | No
 def crude_hazard_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Hazard ratios without any adjustment, for all pairs, outcomes and controls."""
     estimates = hazards.hazard_ratios(Comparisons.at(spark, folder).exits, POPULATION_KEY)
-    return estimates.drop("target_subjects", "comparator_subjects")
+    return estimates.drop(*SUBJECT_COUNTS)
 
 
 def calibrated_outcome_screen(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +104,8 @@ def calibrated_outcome_screen(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def run_effect_analyses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def run_effect_analyses(
+    spark: SparkSession, folder: str, output: str | None = None, protocol: Protocol = DEFAULT_PROTOCOL
+) -> DataFrame:
     """Stratified and matched hazard ratios for every pair and outcome. Resumes the work found in `output`."""
-    return effect_jobs.run_effect_analyses(Cohorts.at(spark, folder), Outputs.at(spark, output))
+    return effect_jobs.run_effect_analyses(Cohorts.at(spark, folder), Outputs.at(spark, output), protocol)

@@ -1,9 +1,11 @@
 """Queries on the estimates that other databases have sent in: calibration, export and report tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from carelines.layout import ESTIMATE_KEY, RESULT_KEY
 from carelines.operators import calibration, reports
-from carelines.operators.reports import ESTIMATE_KEY, RESULT_KEY
 from carelines.plans import export_jobs
 from carelines.plans.outputs import Outputs
 from carelines.plans.study import Comparisons
@@ -24,7 +26,8 @@ def empirical_null(spark: SparkSession, folder: str) -> DataFrame:
 def calibrated_p_values(spark: SparkSession, folder: str) -> DataFrame:
     """The p-value of every main and subgroup effect against the bias of its analysis."""
     database = Database.at(spark, folder)
-    tested = calibration.with_calibrated_p(reports.distinct_estimates(database.site_estimate), database.cohort_definition)
+    estimates = reports.distinct_estimates(database.site_estimate)
+    tested = calibration.with_calibrated_p(estimates, database.cohort_definition)
     return tested.select(*ESTIMATE_KEY, "log_rr", "se_log_rr", "controls", "calibrated_p")
 
 
@@ -54,10 +57,11 @@ def control_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def control_results(spark: SparkSession, folder: str) -> DataFrame:
     """Each control's estimate beside its true effect, raw and calibrated: the points of a calibration plot."""
     database = Database.at(spark, folder)
+    raw_and_calibrated = ("log_rr", "se_log_rr", "calibrated_log_rr", "calibrated_se_log_rr")
     return (
         calibration.with_calibrated_intervals(_main_effects(database), database.cohort_definition)
         .join(calibration.controls(database.cohort_definition), "outcome_id")
-        .select(*RESULT_KEY, "outcome_name", "effect_size", "log_rr", "se_log_rr", "calibrated_log_rr", "calibrated_se_log_rr")
+        .select(*RESULT_KEY, "outcome_name", "effect_size", *raw_and_calibrated)
     )
 
 
@@ -86,16 +90,24 @@ def power_table(spark: SparkSession, folder: str, protocol: Protocol = DEFAULT_P
     return reports.power_table(_main_effects(Database.at(spark, folder)), protocol.min_cell_count)
 
 
+def power_report(spark: SparkSession, folder: str, protocol: Protocol = DEFAULT_PROTOCOL) -> DataFrame:
+    """The power table as it is printed, with '<' and '>' on the values that rest on a hidden count."""
+    return reports.power_report(_main_effects(Database.at(spark, folder)), protocol.min_cell_count)
+
+
 def subgroup_table(spark: SparkSession, folder: str, protocol: Protocol = DEFAULT_PROTOCOL) -> DataFrame:
     """Subgroup effects with the on-treatment and the intent-to-treat analysis side by side."""
     return reports.subgroup_table(Database.at(spark, folder).site_estimate, protocol.min_cell_count)
 
 
-def blinded_result_search(spark: SparkSession, folder: str, blinded: bool = True, **filters) -> DataFrame:
+def blinded_result_search(
+    spark: SparkSession, folder: str, blinded: bool = True, exposures: Sequence[int] = (), **filters
+) -> DataFrame:
     """The results in which each exposure takes part, without their estimates unless `blinded` is off.
 
-    `filters` are the lists of `reports.filter_results`, such as `outcomes=[401], databases=["a"], joined_by="or"`.
+    `exposures` keeps the results that involve all of them. `filters` are the lists of `reports.filter_results`,
+    such as `outcomes=[401], databases=["a"], joined_by="or"`.
     """
     study = Comparisons.at(spark, folder)
-    results = reports.filter_results(_main_effects(study.database), **filters)
+    results = reports.filter_results(reports.involving(_main_effects(study.database), exposures), **filters)
     return reports.search_by_exposure(results, study.questions, study.database.cohort_definition, blinded)

@@ -8,5 +8,6 @@ SELECT database_id, target_id, comparator_id, outcome_id, analysis_id, sent != u
        1000 * used[3] / nullif(target_years, 0) AS target_rate,
        1000 * used[4] / nullif(comparator_years, 0) AS comparator_rate,
        CASE WHEN used[1] > 0 AND used[2] > 0 AND used[3] + used[4] > 0
-            THEN exp(2.8015852 * (used[1] + used[2]) / sqrt((used[3] + used[4])::DOUBLE * used[1] * used[2])) END AS mdrr
+            THEN exp(2.8015852 * (used[1] + used[2]) / sqrt((used[3] + used[4])::DOUBLE * used[1] * used[2]))
+       END AS mdrr
 FROM counted

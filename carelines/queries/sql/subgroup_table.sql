@@ -1,5 +1,6 @@
 WITH effects AS (
-    SELECT *, count(DISTINCT analysis_id) OVER (PARTITION BY database_id, target_id, comparator_id, outcome_id) AS kinds,
+    SELECT *,
+           count(DISTINCT analysis_id) OVER (PARTITION BY database_id, target_id, comparator_id, outcome_id) AS kinds,
            [if(x < 5 AND x != 0, '<5', format('{:,}', x)) FOR x IN [target_subjects, comparator_subjects]] AS texts
     FROM (SELECT DISTINCT * FROM site_estimate WHERE subgroup IS NOT NULL AND analysis_id IN (1, 2))
 )

@@ -110,7 +110,8 @@ def run_line_analysis(
 ) -> DataFrame:
     """Publish all results on lines of therapy; returns the summary of their days and doses."""
     study, outputs = Treatments.at(spark, folder), Outputs.at(spark, output)
-    return treatment_jobs.run_line_analysis(outputs.work.write("therapy_lines", study.lines), study.cohorts, outputs, protocol)
+    therapy = outputs.work.write("therapy_lines", study.lines)
+    return treatment_jobs.run_line_analysis(therapy, study.cohorts, outputs, protocol)
 
 
 def fracture_site_covariates(spark: SparkSession, folder: str) -> DataFrame:

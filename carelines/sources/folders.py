@@ -65,19 +65,21 @@ class Folder:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the cluster's shared checkpoint folder, kept until the application ends."""
-    root = _checkpoint_root(spark)
+    root = checkpoint_root(spark)
     run = (spark.sparkContext.applicationId, root)
     if run not in _RUN_FOLDERS:
         _RUN_FOLDERS[run] = Folder(spark, root).temporary_child().path
     return f"{_RUN_FOLDERS[run]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder that the session names, ready for `checkpoint()`. Only a local session may lack one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="carelines-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="carelines-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root

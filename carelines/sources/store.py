@@ -65,6 +65,12 @@ def _label(partition: Partition) -> str:
     return "/".join(map(str, partition))
 
 
+def in_partitions(rows: DataFrame, keys: Sequence[str], partitions: Sequence[Partition]) -> DataFrame:
+    """The rows whose `keys` have one of the listed values. The test on the first key reaches the scan."""
+    leading = F.col(keys[0]).isin([partition[0] for partition in partitions])
+    return rows.where(leading & F.concat_ws("/", *keys).isin([_label(partition) for partition in partitions]))
+
+
 class Store:
     """A folder of Parquet tables. A table may have one writer at a time."""
 

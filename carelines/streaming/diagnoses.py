@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from carelines.operators import records
 from carelines.operators.cohorts import COHORT_COLUMNS, first_diagnoses, outcome_concepts, target_cohorts
 from carelines.operators.definitions import OUTCOME, TARGET
-from carelines.operators.staging import lookup, materialise
+from carelines.operators.joins import lookup
+from carelines.operators.staging import materialise
 from carelines.plans.study import Cohorts
 from carelines.sources.keyed_table import KeyedTable
 from carelines.sources.store import Store

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from carelines.operators.definitions import DRUG_CLASS
 from carelines.operators.drug_cohorts import cohort_exposures
 from carelines.operators.intervals import merge_spans
+from carelines.operators.joins import lookup
 from carelines.operators.prescriptions import prescription_cohorts
-from carelines.operators.staging import lookup, stack
+from carelines.operators.staging import union_all
 from carelines.plans.study import Cohorts
 from carelines.sources.keyed_table import KeyedTable
 from carelines.sources.store import Store
@@ -86,7 +87,7 @@ class MonthlyPrescriptions(FeedJob):
             "bigint(is_person) AS persons",
             f"{batch_id}L AS last_batch",
         )
-        totals = stack([*before, added]).groupBy("class_id", "month_start")
+        totals = union_all([*before, added]).groupBy("class_id", "month_start")
         sums = (F.sum(count).alias(count) for count in ("prescriptions", "persons"))
         self.store.write(self.name, totals.agg(*sums, F.expr("max(last_batch) AS last_batch")))
 

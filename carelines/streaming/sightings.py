@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelines.operators.staging import prefilter
+from carelines.operators.joins import prefilter
 from carelines.sources.store import Store
 
 

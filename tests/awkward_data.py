@@ -11,6 +11,7 @@ from tests.building import concept, condition, day, definition, estimate, exposu
 
 DRUGS = (111, 112, 121, 122, 131, 141, 142, 151, 199, 0)
 CONDITIONS = (201, 202, 203, 211, 212, 213, 221, 222, 231, *range(301, 309), 299, 0)
+SUBGROUPS = ("", "Subgroup: old", "subgroup: Subgroup: x")
 PERSONS = range(-3, 500)
 BUSY_PERSON = 7
 
@@ -31,7 +32,7 @@ def _vocabulary() -> dict[str, list[dict]]:
         220: (221, 222),
         301: (302,),
     }
-    names = {100: "Chapter: bones: ÄLL BONE DRUGS", 210: ' break, "any" \\ site ', 220: "KIDNEY (µ FORM)", 8532: "FEMALE"}
+    names = {100: "Chapter: bones: ÄLL BONE DRUGS", 210: ' break, "any" \\ site ', 220: "KIDNEY (µ FORM)"}
     invalid = {122: "D", 203: "", 212: "U", 142: "D"}
     known = sorted({*below, *DRUGS, *CONDITIONS} - {199, 299, 0})
     return {
@@ -82,7 +83,8 @@ def _settings() -> dict[str, list[dict]]:
 
 
 def _moment(draw: random.Random, first_year: int = -2, last_year: int = 6) -> int:
-    return 365 * draw.randint(first_year, last_year) + draw.choice((0, 0, 30, 90, 180, 335)) + draw.choice((-1, 0, 0, 1))
+    on_lattice = 365 * draw.randint(first_year, last_year) + draw.choice((0, 0, 30, 90, 180, 335))
+    return on_lattice + draw.choice((-1, 0, 0, 1))
 
 
 def _with_repeats(draw: random.Random, records: list[dict]) -> list[dict]:
@@ -116,7 +118,11 @@ def _records(draw: random.Random) -> dict[str, list[dict]]:
     conditions = [condition(draw.choice(CONDITIONS), _moment(draw), somebody(), booking) for booking in range(6000)]
     conditions += [condition(201, _moment(draw, -3, -2), number) for number in PERSONS]
     procedures = [
-        {"person_id": somebody(), "procedure_concept_id": draw.choice((0, 302, 305, 77)), "procedure_date": day(_moment(draw))}
+        {
+            "person_id": somebody(),
+            "procedure_concept_id": draw.choice((0, 302, 305, 77)),
+            "procedure_date": day(_moment(draw)),
+        }
         for _ in range(600)
     ]
     return {
@@ -165,7 +171,7 @@ def _estimates(draw: random.Random) -> dict[str, list[dict]]:
     for database in ("Süd, \"east\"", " padded ", "padded", "", "two\nlines"):
         for analysis in (1, 2, 3):
             for outcome in (41, 42, 499, *range(301, 309), *range(501, 509)):
-                for subgroup in (None, *draw.sample(("", "Subgroup: old", "subgroup: Subgroup: x"), draw.randint(0, 2))):
+                for subgroup in (None, *draw.sample(SUBGROUPS, draw.randint(0, 2))):
                     truth = math.log(1 + outcome % 3) if outcome > 500 else 0
                     se = draw.choice((0.02, 0.1, 0.7))
                     log_rr = draw.gauss(0.1 + 0.9 * truth, math.hypot(se, 0.15 * (analysis - 1)))

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pytest import approx
 
 
 def two_sided_p(z: float) -> float:
@@ -42,6 +43,14 @@ def cox(population: pd.DataFrame, stratum=0) -> tuple[float, float]:
     return beta, information**-0.5
 
 
+def assert_estimates(row, log_rr: float, se: float, ratio: str = "rr") -> None:
+    names = (f"log_{ratio}", f"se_log_{ratio}", ratio, "ci95_lb", "ci95_ub", "p")
+    bounds = np.exp([log_rr, log_rr - 1.96 * se, log_rr + 1.96 * se])
+    for name, value in zip(names, (log_rr, se, *bounds, two_sided_p(log_rr / se))):
+        if name in row:
+            assert row[name] == approx(value, rel=1e-8, abs=1e-9, nan_ok=True), name
+
+
 def closest_first(rows: pd.DataFrame, caliper: float) -> set[tuple[int, int]]:
     """Look at all pairs, nearest first, and take each whose two rows are still free."""
     pairs = rows[rows.treatment == 1].merge(rows[rows.treatment == 0], how="cross")

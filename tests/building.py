@@ -1,5 +1,7 @@
 """Small tables written out by hand. All persons, codes and dates in the tests are made up."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -28,6 +30,18 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def table(spark: SparkSession, name: str, records: list[dict]) -> DataFrame:
     """An input table from records in which columns that are left out are null."""
     columns = StructType.fromDDL(SCHEMAS[name]).names

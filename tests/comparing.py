@@ -30,16 +30,17 @@ def as_arrow(table) -> pa.Table:
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both tables have the same columns, types and rows, repeats included; doubles agree within `tolerance`."""
     actual, expected = as_arrow(actual), as_arrow(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
-    assert actual.num_rows == expected.num_rows
+    assert actual.schema.names == expected.schema.names, actual.schema.names
+    assert actual.schema.types == expected.schema.types, actual.schema.types
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.schema.names if name not in doubles]
     order = [(name, "ascending") for name in exact + doubles]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in exact:
         if not actual[name].equals(expected[name]):
-            pairs = zip(actual.to_pylist(), expected.to_pylist())
-            raise AssertionError(next(f"{name}: {got} != {wanted}" for got, wanted in pairs if got[name] != wanted[name]))
+            for got, wanted in zip(actual.to_pylist(), expected.to_pylist()):
+                assert got[name] == wanted[name], f"{name} differs: {got} != {wanted}"
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), f"{name} is null in different rows"
         np.testing.assert_allclose(actual[name], expected[name], rtol=tolerance, atol=tolerance, err_msg=name)

@@ -5,10 +5,9 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from carelines.layout import ANALYSIS_KEY, PERSON_COUNTS, RESULT_KEY
 from carelines.operators import calibration
-from carelines.operators.calibration import ANALYSIS_KEY, CALIBRATED_INTERVAL
-from carelines.operators.hazards import PERSON_COUNTS
-from carelines.operators.reports import RESULT_KEY
+from carelines.operators.calibration import CALIBRATED_INTERVAL
 from tests import brute_force
 from tests.building import definition, estimate, table
 
@@ -26,7 +25,9 @@ def near(value, within: float = 0.002):
 def null_of(controls: pd.DataFrame) -> tuple[float, float]:
     if len(controls) <= 5:
         return math.nan, math.nan
-    return brute_force.error_model(np.zeros(len(controls)), controls.log_rr.to_numpy(), controls.se_log_rr.to_numpy())[::2]
+    log_rr, se = controls.log_rr.to_numpy(), controls.se_log_rr.to_numpy()
+    mean, _, sd = brute_force.error_model(np.zeros(len(controls)), log_rr, se)
+    return mean, sd
 
 
 def p_under(null: tuple[float, float], rows: pd.DataFrame) -> list[float]:
@@ -63,8 +64,9 @@ def test_error_model_and_calibrated_intervals(dataset):
         intercept, slope, sd = brute_force.error_model(*points) if counts[1] > 5 else [math.nan] * 3
         assert list(models.loc[key]) == near([*counts, intercept, slope, sd])
         assert list(rows.calibrated) == list(rows.usable & (counts[1] > 5))
-        assert list(rows.calibrated_log_rr) == near(list((rows.log_rr.where(rows.usable) - intercept) / slope))
-        assert list(rows.calibrated_se_log_rr) == near(list(np.hypot(sd, rows.se_log_rr.where(rows.usable)) / abs(slope)))
+        usable = rows.where(rows.usable)
+        assert list(rows.calibrated_log_rr) == near(list((usable.log_rr - intercept) / slope))
+        assert list(rows.calibrated_se_log_rr) == near(list(np.hypot(sd, usable.se_log_rr) / abs(slope)))
     np.testing.assert_allclose(
         intervals.calibrated_ci95_lb, np.exp(intervals.calibrated_log_rr - 1.96 * intervals.calibrated_se_log_rr)
     )
@@ -77,7 +79,8 @@ def test_coverage_and_control_results_follow_the_intervals(dataset):
     given = "log_rr IS NOT NULL AND ci95_lb IS NOT NULL AND ci95_ub IS NOT NULL"
     expected = dataset.expected(
         f"""SELECT {", ".join(KEY)}, effect_size, count(*) FILTER ({given}) AS estimates,
-                   avg((effect_size BETWEEN ci95_lb AND ci95_ub AND NOT isnan(ci95_ub))::INT) FILTER ({given}) AS coverage,
+                   avg((effect_size BETWEEN ci95_lb AND ci95_ub AND NOT isnan(ci95_ub))::INT)
+                       FILTER ({given}) AS coverage,
                    count(calibrated_rr) AS calibrated_estimates,
                    avg((effect_size BETWEEN calibrated_ci95_lb AND calibrated_ci95_ub)::INT) AS calibrated_coverage
             {controls} GROUP BY ALL ORDER BY ALL"""
@@ -128,7 +131,8 @@ def test_controls_that_agree_leave_no_scatter(spark, definitions):
 
 def test_the_highest_of_several_likelihood_peaks_is_found(spark, definitions):
     se = np.array([0.001] * 4 + [0.3] * 4)
-    log_rrs = {analysis: np.array([0, 0.01, -0.01, 0, 1, -1, 1, -1]) * np.where(se > 0.1, analysis / 40, 1) for analysis in range(20, 80)}
+    precise, scattered = [0, 0.01, -0.01, 0], np.array([1, -1, 1, -1])
+    log_rrs = {analysis: np.r_[precise, scattered * analysis / 40] for analysis in range(20, 80)}
     records = [
         estimate(number, float(value), float(se[number]), analysis_id=analysis)
         for analysis, values in log_rrs.items()
@@ -143,4 +147,5 @@ def test_the_highest_of_several_likelihood_peaks_is_found(spark, definitions):
 @pytest.mark.parametrize("outcomes", [range(20, 30), range(10, 30)], ids=["one true effect", "no slope"])
 def test_intervals_stay_uncalibrated_without_a_usable_line(spark, definitions, outcomes):
     estimates = table(spark, "site_estimate", [estimate(number, 0.3, 0.1 + number / 100) for number in outcomes])
-    assert {row.calibrated_rr for row in calibration.with_calibrated_intervals(estimates, definitions).collect()} == {None}
+    calibrated = calibration.with_calibrated_intervals(estimates, definitions)
+    assert {row.calibrated_rr for row in calibrated.collect()} == {None}

@@ -48,7 +48,7 @@ def cohorts_of(spark, persons=1, **tables) -> Cohorts:
 def test_exclusion_wins_and_only_listed_concepts_may_be_invalid(spark):
     study = cohorts_of(
         spark,
-        concept=[concept(1), concept(2, invalid_reason="D"), concept(3), concept(4, invalid_reason=""), concept(5), concept(6)],
+        concept=[*map(concept, (1, 3, 5, 6)), concept(2, invalid_reason="D"), concept(4, invalid_reason="")],
         concept_ancestor=[link(1, 3), link(1, 4), link(1, 5), link(1, 6), link(1, 7), link(3, 5)],
         concept_set=[item("s", 1), item("s", 2, False), item("s", 3, excluded=True), item("s", 8), item("S", 1, False)],
     )

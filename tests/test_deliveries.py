@@ -72,6 +72,12 @@ def test_results_are_filtered_by_optional_lists(spark, filters, found):
     assert rows(reports.filter_results(results, **filters), "database_id", "outcome_id") == found
 
 
+def test_a_strict_search_wants_every_exposure_in_either_arm(spark):
+    pairs = [(1, 2), (2, 1), (1, 3), (3, 2)]
+    results = table(spark, "site_estimate", [estimate(9, target_id=a, comparator_id=b) for a, b in pairs])
+    assert rows(reports.involving(results, [2, 1]), "target_id", "comparator_id") == [(1, 2), (2, 1)]
+
+
 def test_blinding_can_be_switched_off(spark, awkward):
     search = cli.named_queries()["blinded_result_search"]
     assert search(spark, awkward.folder, blinded=False, outcomes=[41]).where("rr IS NOT NULL").count() > 0
@@ -80,5 +86,6 @@ def test_blinding_can_be_switched_off(spark, awkward):
 def test_the_command_line_lists_and_runs_queries(spark, awkward, tmp_path, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(cli.named_queries())
-    cli.main(["query", "subgroup_table", "--database", awkward.folder, "--output", str(tmp_path), "--min-cell-count", "9"])
+    folders = ["--database", awkward.folder, "--output", str(tmp_path)]
+    cli.main(["query", "subgroup_table", *folders, "--min-cell-count", "9"])
     assert ("<9",) in rows(Store(spark, str(tmp_path / "queries")).read("subgroup_table"), "target_subjects")

@@ -4,6 +4,7 @@ import pytest
 
 from carelines.operators.matching import match_one_to_one
 from tests import brute_force
+from tests.building import configured
 
 BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -54,19 +55,16 @@ def shaped_studies(decimals: int) -> pd.DataFrame:
         (np.repeat(scores[::2], 2) * (1 + 1e-7 * draw.random(size)), alternating),
     ]
     frames = (
-        pd.DataFrame({"study_id": study, "row_id": range(size), "treatment": arm.astype("int32"), "propensity_score": score})
+        pd.DataFrame({"study_id": study, "row_id": range(size), "treatment": arm, "propensity_score": score})
         for study, (score, arm) in enumerate(shapes)
     )
-    return pd.concat(frames).round(decimals)
+    return pd.concat(frames).astype({"treatment": "int32"}).round(decimals)
 
 
 def pairs_with_blocks_of(spark, population: pd.DataFrame, block_size: int) -> pd.DataFrame:
-    spark.conf.set(BATCH_SIZE, block_size)
-    try:
+    with configured(spark, {BATCH_SIZE: str(block_size)}):
         shuffled = spark.createDataFrame(population.sample(frac=1, random_state=block_size))
         pairs = match_one_to_one(shuffled, ["study_id"]).toPandas()
-    finally:
-        spark.conf.unset(BATCH_SIZE)
     return pairs.sort_values(["study_id", "target_row_id"], ignore_index=True)
 
 
@@ -76,7 +74,8 @@ def test_pairs_are_those_of_taking_the_closest_first(spark, block_size):
     pairs = pairs_with_blocks_of(spark, population, block_size)
     for study, rows in brute_force.scored(population).groupby("study_id"):
         found = pairs[pairs.study_id == study]
-        assert set(zip(found.target_row_id, found.comparator_row_id)) == brute_force.closest_first(rows, 0.2 * rows.logit.std())
+        expected = brute_force.closest_first(rows, 0.2 * rows.logit.std())
+        assert set(zip(found.target_row_id, found.comparator_row_id)) == expected
 
 
 def test_tied_scores_pair_alike_whatever_the_blocks_and_row_order(spark):

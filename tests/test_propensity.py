@@ -1,5 +1,4 @@
 import numpy as np
-import pandas as pd
 from pytest import approx
 
 from carelines.operators import propensity
@@ -30,7 +29,8 @@ def test_models_minimise_the_penalised_loss_and_give_the_scores(dataset):
         log_odds = model.coefficient[0] + matrix[weights.index].to_numpy() @ weights.to_numpy()
         intercept, best = brute_force.lasso(matrix.to_numpy(), treatment, 0.005)
         lowest = brute_force.log_loss(intercept + matrix.to_numpy() @ best, treatment).mean() + 0.005 * abs(best).sum()
-        assert brute_force.log_loss(log_odds, treatment).mean() + 0.005 * weights.abs().sum() == approx(lowest, abs=1e-4)
+        reached = brute_force.log_loss(log_odds, treatment).mean() + 0.005 * weights.abs().sum()
+        assert reached == approx(lowest, abs=1e-4)
 
         scored = scores.get_group(pair).set_index("subject_id").loc[matrix.index]
         np.testing.assert_allclose(brute_force.logit(scored.propensity_score), log_odds, atol=1e-6)

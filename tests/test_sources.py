@@ -5,13 +5,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from carelines.operators import staging
-from carelines.operators.staging import in_partitions, local_frame, lookup, materialise, prefilter
+from carelines.operators import joins
+from carelines.operators.joins import lookup, prefilter
+from carelines.operators.staging import local_frame, materialise
 from carelines.sources.database import Database
 from carelines.sources.keyed_table import KeyedTable
 from carelines.sources.schemas import SchemaError
-from carelines.sources.store import CsvStore, MissingTable, Store
-from tests.building import day, person, rows, table
+from carelines.sources.store import CsvStore, MissingTable, Store, in_partitions
+from tests.building import configured, day, person, rows, table
 from tests.comparing import assert_same_rows, physical_plan
 
 
@@ -31,7 +32,7 @@ def files_in(folder) -> dict[Path, bytes]:
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     spoiled = table(spark, "person", [person()]).drop("day_of_birth").withColumn("year_of_birth", F.lit("1950"))
     spoiled.write.parquet(str(tmp_path / "person.parquet"))
-    with pytest.raises(SchemaError, match="person: column year_of_birth is string, expected int; column day_of_birth is"):
+    with pytest.raises(SchemaError, match="person: column year_of_birth is string, .* day_of_birth is missing"):
         Database.checked(spark, str(tmp_path), "person")
 
 
@@ -101,10 +102,20 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert root.removeprefix("file:") in file
 
 
+def test_a_salted_join_keeps_every_copy_and_spreads_the_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    records = spark.range(9000, numPartitions=3).selectExpr("IF(id % 3 = 0, id, 6) AS key")
+    details = spark.range(5000).selectExpr("id AS key", "id * 2 AS detail")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = joins.salted_join(records, details, "key")
+        assert rows(joined) == rows(records.join(details, "key"))
+        assert max(rows(joined.groupBy(F.spark_partition_id()).count(), "count")) < (2000,)
+
+
 @pytest.mark.parametrize("size, broadcast", [(0, True), (10, True), (11, True), (100, True), (101, False)])
 def test_only_lookups_of_a_checked_size_are_broadcast(spark, monkeypatch, size, broadcast):
-    monkeypatch.setattr(staging, "INLINE_ROWS", 10)
-    monkeypatch.setattr(staging, "BROADCAST_ROWS", 100)
+    monkeypatch.setattr(joins, "INLINE_ROWS", 10)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
     facts = spark.range(200)
     joined = facts.join(lookup(spark.range(size)), "id")
     assert joined.count() == size

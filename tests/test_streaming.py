@@ -82,8 +82,9 @@ def test_a_late_prescription_joins_two_eras(spark, deliver):
 
 
 def test_an_earlier_diagnosis_moves_or_withdraws_an_entry(spark, deliver):
-    everybody = {"person": [person(n) for n in (1, 2, 3)], "observation_period": [period(person_id=n) for n in (1, 2, 3)]}
-    send = partial(deliver, partial(TargetCohorts, study=Cohorts(small_database(spark, **everybody))), "condition_occurrence")
+    persons, periods = [person(n) for n in (1, 2, 3)], [period(person_id=n) for n in (1, 2, 3)]
+    study = Cohorts(small_database(spark, person=persons, observation_period=periods))
+    send = partial(deliver, partial(TargetCohorts, study=study), "condition_occurrence")
     assert len(rows(send(*(condition(DIAGNOSIS, 0, number) for number in (1, 2, 3))))) == 3
     judged_anew = send(condition(DIAGNOSIS, -1500, 1), condition(DIAGNOSIS, -400, 2), condition(DIAGNOSIS, 9, 3))
     assert rows(judged_anew) == [(TARGET, 2, -400, 3000), (TARGET, 3, 0, 3000)]
