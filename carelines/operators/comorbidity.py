@@ -4,12 +4,16 @@ The points are those of the published indices. Which diagnoses make up a compone
 so each component is read from the concept set `<index>_<component>`, such as `charlson_dementia`.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelines.functions.persons import FEMALE
 from carelines.operators.vocabulary import named
 
+logger = logging.getLogger(__name__)
+
 # Points per component. Components in one dictionary are grades of one disease, of which the worst counts.
 # Charlson et al. (1987), Young et al. (2008) and Lip et al. (2010).
 INDICES = {
@@ -60,10 +64,16 @@ def comorbidity_indices(
     """Add the scores charlson, dcsi and chads2_vasc from all diagnoses through each index date.
 
     A person's history is first reduced to the onset of each component. A component without a concept set
-    gives no points.
+    gives no points and is reported in the log.
     """
+    components = named(concept_sets, *COMPONENT_SETS)
+    defined = {row.set_name for row in components.select("set_name").distinct().collect()}
+    if not defined:
+        raise ValueError(f"the settings define no comorbidity component, such as the set {COMPONENT_SETS[0]}")
+    if missing := [name for name in COMPONENT_SETS if name not in defined]:
+        logger.warning("comorbidity components without concepts: %s", ", ".join(missing))
     onsets = (
-        conditions.join(named(concept_sets, *COMPONENT_SETS), "concept_id")
+        conditions.join(components, "concept_id")
         .groupBy("subject_id", "set_name")
         .agg(F.expr("min(day) AS day"))
         .groupBy("subject_id")

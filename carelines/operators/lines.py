@@ -2,6 +2,8 @@
 
 Prescriptions are summed per person, class and day before they meet the lines, so the windows over a line
 are bounded by the calendar even for a person who holds a large share of all prescriptions.
+
+Second and third lines take the prescriptions of every class, unless `own_class_only` is asked for.
 """
 
 from collections.abc import Sequence
@@ -19,8 +21,6 @@ WHOLE_TREATMENT, LAST_LINE, BEFORE_SWITCH, BEFORE_COMBINATION = range(4)
 
 BREAK_DAYS = 365
 
-# The whole treatment and the first line count their own class only; later lines count every class.
-_CLASS_COUNTS = "line >= 2 OR prescribed_class = class_id"
 _DATE_COUNTS = f"""exposure_date >= line_start AND CASE variant
     WHEN {BEFORE_SWITCH} THEN exposure_date < line_end
     WHEN {BEFORE_COMBINATION} THEN exposure_date <= line_end ELSE true END"""
@@ -63,6 +63,11 @@ def therapy_lines(sequences: DataFrame, spans: DataFrame, periods: DataFrame) ->
     )
 
 
+def _class_counts(own_class_only: bool) -> str:
+    """The whole treatment and the first line count their own class; later lines by default count every class."""
+    return "prescribed_class = class_id" if own_class_only else "prescribed_class = class_id OR line >= 2"
+
+
 def _supplies(prescriptions: DataFrame) -> DataFrame:
     return prescriptions.selectExpr(
         "subject_id",
@@ -74,7 +79,7 @@ def _supplies(prescriptions: DataFrame) -> DataFrame:
     )
 
 
-def _line_supplies(lines: DataFrame, prescriptions: DataFrame, pooled_days: int = 0) -> DataFrame:
+def _line_supplies(lines: DataFrame, prescriptions: DataFrame, pooled_days: int, own_class_only: bool) -> DataFrame:
     """Each line's prescriptions in pools whose dates are at most `pooled_days` apart.
 
     A pool has its first_date, the number of its prescriptions, their doses and the `newest` of them.
@@ -92,7 +97,7 @@ def _line_supplies(lines: DataFrame, prescriptions: DataFrame, pooled_days: int
     return (
         days.repartition("subject_id")
         .join(lines, "subject_id")
-        .where(_CLASS_COUNTS)
+        .where(_class_counts(own_class_only))
         .where(_DATE_COUNTS)
         .groupBy(*_OF_LINE, "variant", "line_start", "last_visit", pool)
         .agg(
@@ -105,7 +110,7 @@ def _line_supplies(lines: DataFrame, prescriptions: DataFrame, pooled_days: int
     )
 
 
-def line_prescriptions(lines: DataFrame, prescriptions: DataFrame) -> DataFrame:
+def line_prescriptions(lines: DataFrame, prescriptions: DataFrame, own_class_only: bool = False) -> DataFrame:
     """The prescriptions of each line, ranked newest first, then by product, supply and duration descending.
 
     No task sorts a whole line. A rank is the number of prescriptions on later days, plus those ahead on the
@@ -117,10 +122,10 @@ def line_prescriptions(lines: DataFrame, prescriptions: DataFrame) -> DataFrame:
     supplies = _supplies(prescriptions)
     copies = supplies.groupBy(*supplies.columns).agg(F.expr("count(*) AS copies"))
     return (
-        _line_supplies(lines, prescriptions)
+        _line_supplies(lines, prescriptions, 0, own_class_only)
         .withColumn("newer", F.sum("prescriptions").over(later_days))
         .join(copies, ["subject_id", "exposure_date"])
-        .where(_CLASS_COUNTS)
+        .where(_class_counts(own_class_only))
         .withColumn("ahead", F.zeroifnull("newer") + F.zeroifnull(F.sum("copies").over(same_day)))
         .selectExpr("*", f"explode(sequence(ahead + 1, ahead + copies, {_RANKS_PER_ROW})) AS first_rank")
         .repartition("subject_id", "first_rank")
@@ -136,7 +141,9 @@ def line_prescriptions(lines: DataFrame, prescriptions: DataFrame) -> DataFrame:
     )
 
 
-def treatment_ends(lines: DataFrame, prescriptions: DataFrame, classes: Sequence[DrugClass]) -> DataFrame:
+def treatment_ends(
+    lines: DataFrame, prescriptions: DataFrame, classes: Sequence[DrugClass], own_class_only: bool = False
+) -> DataFrame:
     """When lines 1 to 3 ended: with the last supply before the first pause of over a year, or the last of all.
 
     Pauses do not end the lines of long-acting classes. Where a person began several classes together and one
@@ -145,7 +152,7 @@ def treatment_ends(lines: DataFrame, prescriptions: DataFrame, classes: Sequence
     in_order = Window.partitionBy(*_OF_LINE).orderBy("exposure_date")
     pauses = F.expr(f"coalesce(datediff(next_date, exposure_date) > {BREAK_DAYS}, false)")
     return (
-        _line_supplies(lines.where("line >= 1"), prescriptions, BREAK_DAYS)
+        _line_supplies(lines.where("line >= 1"), prescriptions, BREAK_DAYS, own_class_only)
         .withColumns({"next_date": F.lead("first_date").over(in_order), "doses": F.sum("doses").over(in_order)})
         .withColumn("broken", pauses & ~class_property(classes, "long_acting", "boolean"))
         .where("broken OR next_date IS NULL")
@@ -170,7 +177,7 @@ def treatment_ends(lines: DataFrame, prescriptions: DataFrame, classes: Sequence
 def whole_treatments(lines: DataFrame, prescriptions: DataFrame) -> DataFrame:
     """Per first drug class and person, the `days` from the start to the end of its last supply ever."""
     return (
-        _line_supplies(lines.where("line = 0"), prescriptions, BREAK_DAYS)
+        _line_supplies(lines.where("line = 0"), prescriptions, BREAK_DAYS, own_class_only=True)
         .groupBy("class_id", "subject_id")
         .agg(F.expr("max_by(datediff(exposure_date, line_start) + newest.duration, exposure_date) AS days"))
     )

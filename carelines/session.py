@@ -2,16 +2,18 @@
 
 from pyspark.sql import SparkSession
 
+# The jobs chain many stages that share generated code and do much work per byte, and their joins on a person
+# or a concept may be skewed. The library works without these settings, only more slowly.
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(master: str | None = None, **settings: str) -> SparkSession:
-    """The session of `spark-submit`, or one on `master`, with adaptive execution and skew handling on."""
-    builder = SparkSession.builder.appName("carelines").config(
-        map={
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.sql.session.timeZone": "UTC",
-            **settings,
-        }
-    )
+    """The session of `spark-submit`, or one on `master`, with `SETTINGS` and any further `settings`."""
+    builder = SparkSession.builder.appName("carelines").config(map=SETTINGS | settings)
     return (builder.master(master) if master else builder).getOrCreate()

@@ -8,7 +8,6 @@ from carelines.operators.drug_cohorts import cohort_exposures
 from carelines.operators.intervals import merge_spans
 from carelines.operators.joins import lookup
 from carelines.operators.prescriptions import prescription_cohorts
-from carelines.operators.staging import union_all
 from carelines.plans.study import Cohorts
 from carelines.sources.keyed_table import KeyedTable
 from carelines.sources.store import Store
@@ -59,7 +58,7 @@ class MonthlyPrescriptions(FeedJob):
     """Exact counts of distinct prescriptions and persons per drug class and month.
 
     Distinct counts cannot be added up, but first sightings can: each batch adds the prescriptions and persons
-    that are new to their class and month.
+    that are new to their class and month. The counts remember the last batch in them, so none is added twice.
     """
 
     name = "monthly_prescription_counts"
@@ -77,8 +76,8 @@ class MonthlyPrescriptions(FeedJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        before = [self.store.read(self.name)] if self.store.exists(self.name) else []
-        if any(not counts.where(f"last_batch = {batch_id}").isEmpty() for counts in before):
+        stored = self.store.read(self.name) if self.store.exists(self.name) else None
+        if stored is not None and not stored.where(f"last_batch = {batch_id}").isEmpty():
             return
         added = self.sightings.add(batch, batch_id).selectExpr(
             "class_id",
@@ -87,9 +86,13 @@ class MonthlyPrescriptions(FeedJob):
             "bigint(is_person) AS persons",
             f"{batch_id}L AS last_batch",
         )
-        totals = union_all([*before, added]).groupBy("class_id", "month_start")
-        sums = (F.sum(count).alias(count) for count in ("prescriptions", "persons"))
-        self.store.write(self.name, totals.agg(*sums, F.expr("max(last_batch) AS last_batch")))
+        counts = added if stored is None else stored.unionByName(added)
+        totals = counts.groupBy("class_id", "month_start").agg(
+            F.expr("sum(prescriptions) AS prescriptions"),
+            F.expr("sum(persons) AS persons"),
+            F.expr("max(last_batch) AS last_batch"),
+        )
+        self.store.write(self.name, totals)
 
     def read(self) -> DataFrame:
         return self.store.read(self.name).drop("last_batch")
