@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from carelines.functions.statistics import percentiles
 from carelines.operators import records
-from carelines.operators.joins import broadcast_if_small, prefilter
-from carelines.operators.staging import fan_out, union_all
+from carelines.operators.joins import broadcast_if_small
+from carelines.operators.look_back import Coarsen, count_in_prior_year, in_prior_year
+from carelines.operators.staging import union_all
 from carelines.sources.database import Database
 
 GENDER, AGE_GROUP, RACE, ETHNICITY, CONDITION_GROUP, DRUG_GROUP = 1, 3, 4, 5, 210, 410
@@ -27,61 +28,61 @@ ANALYSIS_NAMES = {
 ANALYSIS = "int(pmod(covariate_id, 1000))"
 CODE = "(covariate_id - pmod(covariate_id, 1000)) DIV 1000"
 
-LOOK_BACK_DAYS = 365
 AGE_GROUP_YEARS = 5
 
+_COVARIATE_ID = "1000 * code + analysis AS covariate_id"
 _PERCENTILES = {"p10_value": 0.1, "p25_value": 0.25, "median_value": 0.5, "p75_value": 0.75, "p90_value": 0.9}
 
 
-def in_prior_year(index: DataFrame, events: DataFrame) -> DataFrame:
-    """Each index row with every kind of event that its person had from 365 days before through the index day.
+def _demographics(index: DataFrame, person: DataFrame) -> DataFrame:
+    codes = f"""stack(4,
+        {GENDER}, nullif(gender_concept_id, 0),
+        {AGE_GROUP}, floor((year(index_date) - year_of_birth) / {AGE_GROUP_YEARS}),
+        {RACE}, nullif(race_concept_id, 0),
+        {ETHNICITY}, nullif(ethnicity_concept_id, 0)) AS (analysis, code)"""
+    return (
+        index.join(records.persons(person), "subject_id")
+        .selectExpr(*index.columns, codes)
+        .where("code IS NOT NULL")
+        .selectExpr(*index.columns, _COVARIATE_ID)
+    )
 
-    The calendar is cut into blocks as long as the window, and events are reduced to their first and last day
-    per block. A window covers the end of one block and the start of the next, so those two days decide
-    exactly, and a person with a billion records has no more rows than concepts times years. A kind of event
-    comes back twice if it occurs in both blocks.
-    """
 
-    def block(day: str) -> str:
-        return f"floor(unix_date({day}) / {LOOK_BACK_DAYS + 1})"
+def _coded_events(database: Database) -> DataFrame:
+    conditions = records.conditions(database.condition_occurrence, f"{CONDITION_GROUP} AS analysis")
+    drugs = records.drugs(database.drug_exposure, f"{DRUG_GROUP} AS analysis")
+    return conditions.unionByName(drugs).where("concept_id != 0")
 
-    window_start = f"index_date - {LOOK_BACK_DAYS}"
-    probes = index.selectExpr("*", f"explode(sequence({block(window_start)}, {block('index_date')})) AS block")
-    nearby = prefilter(events.selectExpr("*", f"{block('day')} AS block"), probes, ["subject_id", "block"])
-    blocks = nearby.groupBy(*nearby.drop("day").columns).agg(
-        F.expr("min(day) AS first_day"), F.expr("max(day) AS last_day")
-    )
-    return (
-        fan_out(blocks, "subject_id", "block")
-        .join(probes, ["subject_id", "block"])
-        .where(f"first_day <= index_date AND last_day >= {window_start}")
-        .drop("block", "first_day", "last_day")
+
+def _as_groups(database: Database) -> Coarsen:
+    """The step that replaces a concept and its analysis with the covariate_id of each group at or above it."""
+    ancestors = broadcast_if_small(
+        database.concept_ancestor.where("ancestor_concept_id != 0").selectExpr(
+            "descendant_concept_id AS concept_id", "ancestor_concept_id AS code"
+        )
     )
 
+    def as_groups(coded: DataFrame) -> DataFrame:
+        others = coded.drop("concept_id", "analysis").columns
+        return coded.join(ancestors, "concept_id").selectExpr(*others, _COVARIATE_ID)
+
+    return as_groups
+
 
 def default_covariates(index: DataFrame, database: Database) -> DataFrame:
     """Each index row once per covariate_id that it has: demographics, condition groups and drug groups."""
-    demographics = (
-        index.join(records.persons(database.person), "subject_id")
-        .selectExpr(
-            *index.columns,
-            f"""stack(4,
-                {GENDER}, nullif(gender_concept_id, 0),
-                {AGE_GROUP}, floor((year(index_date) - year_of_birth) / {AGE_GROUP_YEARS}),
-                {RACE}, nullif(race_concept_id, 0),
-                {ETHNICITY}, nullif(ethnicity_concept_id, 0)) AS (analysis, code)""",
-        )
-        .where("code IS NOT NULL")
-    )
-    events = records.conditions(database.condition_occurrence, f"{CONDITION_GROUP} AS analysis").unionByName(
-        records.drugs(database.drug_exposure, f"{DRUG_GROUP} AS analysis")
-    )
-    ancestors = database.concept_ancestor.where("ancestor_concept_id != 0").selectExpr(
-        "descendant_concept_id AS concept_id", "ancestor_concept_id AS code"
-    )
-    groups = in_prior_year(index, events.where("concept_id != 0")).join(broadcast_if_small(ancestors), "concept_id")
-    columns = (*index.columns, "1000 * code + analysis AS covariate_id")
-    return demographics.selectExpr(*columns).unionByName(groups.selectExpr(*columns).distinct())
+    groups = in_prior_year(index, _coded_events(database), _as_groups(database))
+    return _demographics(index, database.person).unionByName(groups)
+
+
+def covariate_holders(index: DataFrame, keys: Sequence[str], database: Database) -> DataFrame:
+    """Per group and covariate_id, the number of `holders` of each of the `default_covariates`.
+
+    An index row stands for as many persons as its `subjects` says.
+    """
+    groups = count_in_prior_year(index, keys, _coded_events(database), _as_groups(database))
+    demographics = _demographics(index, database.person).selectExpr(*keys, "covariate_id", "subjects AS holders")
+    return groups.unionByName(demographics).groupBy(*keys, "covariate_id").agg(F.expr("sum(holders) AS holders"))
 
 
 def with_covariate_names(rows: DataFrame, concept: DataFrame) -> DataFrame:
@@ -115,7 +116,6 @@ def continuous_covariates(index: DataFrame, database: Database) -> DataFrame:
     events = union_all(rows.withColumn("domain", F.lit(number)) for number, rows in enumerate(domains.values()))
     care = (
         in_prior_year(index, events.where("concept_id != 0"))
-        .distinct()
         .groupBy(*index.columns)
         .agg(*(F.expr(f"count_if(domain = {number}) AS {name}") for number, name in enumerate(domains)))
     )

@@ -6,6 +6,7 @@ import pytest
 
 from carelines.cli import named_queries
 from carelines.operators import covariates, records
+from carelines.operators.look_back import in_prior_year
 from carelines.plans.study import Cohorts, Treatments
 from tests.building import CLASS_A, DIAGNOSIS, DRUG_A, ORIGIN, configured, period, rows, small_database
 from tests.comparing import physical_plan
@@ -58,4 +59,6 @@ def test_a_million_records_and_a_thousand_periods_of_one_person_are_not_multipli
     ends = Treatments(Cohorts(database)).ends
     assert rows(ends, "class_id", "line_start", "last_exposure", "doses") == [(CLASS_A, 0, 1999, 1_000_000)]
     every_day = many.selectExpr("person AS subject_id", "day AS index_date").distinct()
-    assert 2000 <= covariates.in_prior_year(every_day, records.drugs(database.drug_exposure)).count() <= 4000
+    assert in_prior_year(every_day, records.drugs(database.drug_exposure)).count() == 2000
+    held = covariates.covariate_holders(every_day.selectExpr("*", "3 AS subjects"), [], database)
+    assert (1000 * DRUG_A + covariates.DRUG_GROUP, 6000) in rows(held)
