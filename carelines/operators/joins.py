@@ -52,9 +52,7 @@ def salted_join(records: DataFrame, details: DataFrame, key: str) -> DataFrame:
     calls for, and only their `details` are copied. `records` is read twice and should come straight from files,
     so that a task that is run again deals the same way.
     """
-    hot = lookup(
-        records.groupBy(key).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS salts")).where("salts > 1")
-    )
+    hot = lookup(records.groupBy(key).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS salts")).where("salts > 1"))
     dealt = (
         records.withColumn("place", F.monotonically_increasing_id())
         .join(hot, key, "left")

@@ -43,6 +43,7 @@ class Cohorts:
         return Cohorts(Database.at(spark, folder))
 
     def defined(self, *kinds: str) -> DataFrame:
+        """The cohort definitions of these kinds."""
         return definitions.of_kind(self.database.cohort_definition, *kinds)
 
     @cached_property
@@ -74,6 +75,7 @@ class Cohorts:
         return drug_cohorts.period_history(periods, self.conditions, self.persons, self.concept_sets)
 
     def drugs(self, *kinds: str) -> DataFrame:
+        """The lookup of the products that matter to the drug cohorts of these kinds."""
         return drug_cohorts.cohort_drugs(self.defined(*kinds), self.concept_sets)
 
     @cached_property
@@ -99,6 +101,7 @@ class Cohorts:
         return drug_cohorts.new_user_cohorts(self._decisive_masks(NEW_USER))
 
     def outcome_episodes(self, outcomes: DataFrame, episode_days: int = cohorts.OUTCOME_EPISODE_DAYS) -> DataFrame:
+        """The cohorts of some outcome definitions, with episodes of a length of choice."""
         concepts = cohorts.outcome_concepts(outcomes, self.concept_sets)
         return cohorts.outcome_cohorts(self.conditions, records.outermost(self.periods), concepts, episode_days)
 
@@ -117,6 +120,7 @@ class Cohorts:
         return prescriptions.prescription_cohorts(self.database.drug_exposure, classes, self.concept_sets)
 
     def observed(self, protocol: Protocol) -> DataFrame:
+        """The persons who are observed across the study's years."""
         return prescriptions.observed_persons(self.persons, self.periods, protocol.start, protocol.end)
 
     def reusable(self, table: DataFrame) -> DataFrame:
@@ -208,6 +212,7 @@ class Treatments:
 
     @cached_property
     def starters(self) -> DataFrame:
+        """Each first line of therapy as an index row for covariates."""
         return lines.first_line_starters(self.ends)
 
     @cached_property
@@ -238,12 +243,15 @@ class Comparisons:
 
     @cached_property
     def outcome_rows(self) -> DataFrame:
+        """The cohort rows of everything that can be an outcome."""
         return self.cohorts.outcomes.unionByName(self.cohorts.negative_controls)
 
     @cached_property
     def followed_members(self) -> DataFrame:
+        """The members with their history of outcomes."""
         return populations.with_outcome_history(self.members, self.outcome_rows)
 
     @cached_property
     def exits(self) -> DataFrame:
+        """How many persons leave each population on each day of follow-up, with and without the outcome."""
         return populations.population_exits(materialise(self.followed_members), self.questions)

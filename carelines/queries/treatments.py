@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelines.operators import covariates, custom_covariates, lines, pathways, persistence
 from carelines.operators.custom_covariates import STUDY_BUILDERS, CovariateBuilder
+from carelines.operators.definitions import DRUG_CLASS, TARGET, cohort_ids
 from carelines.operators.staging import concurrently, materialise
 from carelines.plans import cohort_jobs, treatment_jobs
 from carelines.plans.outputs import Outputs
@@ -39,10 +40,10 @@ def run_pathway_analysis(
     """
     study, outputs = Cohorts.at(spark, folder), Outputs.at(spark, output)
     if not (outputs.work.exists("cohort") and outputs.work.exists("prescription")):
-        targets = study.targets
+        targets, needed = study.targets, cohort_ids(study.defined(TARGET, DRUG_CLASS))
         concurrently(
             spark,
-            lambda: cohort_jobs.store_cohorts(outputs.work, targets, study.treatment_spans),
+            lambda: cohort_jobs.store_cohorts(outputs.work, targets, study.treatment_spans, only=needed),
             lambda: cohort_jobs.store_prescriptions(outputs.work, study.prescriptions),
         )
     return treatment_jobs.run_pathway_analysis(StoredCohorts(study.database, outputs.work), outputs, target_ids)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carelines.operators import records
 from carelines.operators.cohorts import COHORT_COLUMNS, first_diagnoses, outcome_concepts, target_cohorts
 from carelines.operators.definitions import OUTCOME, TARGET
-from carelines.operators.joins import lookup
+from carelines.operators.joins import broadcast_if_small
 from carelines.operators.staging import materialise
 from carelines.plans.study import Cohorts
 from carelines.sources.keyed_table import KeyedTable
@@ -57,7 +57,7 @@ class OutcomeWatch(FeedJob):
         return (
             records.conditions(feed, "condition_occurrence_id", "year(condition_start_date) AS year")
             .join(concepts.withColumnRenamed("cohort_id", "outcome_id"), "concept_id")
-            .join(lookup(treated), ["subject_id", "year"])
+            .join(broadcast_if_small(treated), ["subject_id", "year"])
             .where("day > cohort_start_date AND day <= cohort_end_date")
             .dropDuplicates(["cohort_id", "outcome_id", "condition_occurrence_id"])
             .groupBy(*self.table.key)
