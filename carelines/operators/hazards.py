@@ -13,6 +13,7 @@ from carelines.functions.persons import FEMALE
 from carelines.functions.privacy import MIN_CELL_COUNT, censor
 from carelines.functions.statistics import ratio_with_bounds, two_sided_p
 from carelines.layout import PERSON_COUNTS
+from carelines.operators.joins import salted_join
 from carelines.operators.populations import exits
 from carelines.operators.staging import fan_out
 
@@ -118,7 +119,8 @@ def subgroup_interactions(
     `subgroups` maps names to SQL conditions on the population's and the person's columns.
     """
     memberships = F.create_map(*(column for name, test in subgroups.items() for column in (F.lit(name), F.expr(test))))
-    sides = stratified.join(persons, "subject_id").select("*", F.explode(memberships).alias("subgroup", "inside"))
+    described = salted_join(stratified, persons, "subject_id")
+    sides = described.select("*", F.explode(memberships).alias("subgroup", "inside"))
     contrasts = (
         stratified_hazard_ratios(sides, [*keys, "subgroup", "inside"])
         .groupBy(*keys, "subgroup")

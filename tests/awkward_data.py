@@ -64,7 +64,8 @@ def _settings() -> dict[str, list[dict]]:
         definition(23, "new_user", [("y", 4, 1)], gap_days=0),
         definition(41, "outcome", [("breaks", None, None), ("prior_fracture", None, None)], 'Break, "any"'),
         definition(42, "outcome", [(None, None, None)]),
-        *(definition(code, "negative_control", effect_size=1.0) for code in range(301, 309)),
+        *(definition(code, "negative_control", effect_size=1.0) for code in range(301, 308)),
+        definition(308, "negative_control", effect_size=None),
         *(definition(code, "positive_control", effect_size=1.0 + code % 3) for code in range(501, 509)),
     ]
     comparisons = [

@@ -16,9 +16,11 @@ from tests.comparing import plain_sql_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    """One local session, in a JVM that is set to start quickly rather than to reach top speed."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

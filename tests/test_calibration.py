@@ -59,7 +59,7 @@ def test_error_model_and_calibrated_intervals(dataset):
     assert len(intervals) == len(estimates) and intervals.calibrated.any()
     for key, rows in intervals.groupby(KEY):
         controls = rows[rows.usable & rows.effect_size.notna()]
-        counts = [(controls.kind == kind).sum() for kind in ("negative_control", "positive_control")]
+        counts = [(rows.usable & (rows.kind == kind)).sum() for kind in ("negative_control", "positive_control")]
         points = np.log(controls.effect_size.to_numpy()), controls.log_rr.to_numpy(), controls.se_log_rr.to_numpy()
         intercept, slope, sd = brute_force.error_model(*points) if counts[1] > 5 else [math.nan] * 3
         assert list(models.loc[key]) == near([*counts, intercept, slope, sd])
@@ -79,10 +79,11 @@ def test_coverage_and_control_results_follow_the_intervals(dataset):
     given = "log_rr IS NOT NULL AND ci95_lb IS NOT NULL AND ci95_ub IS NOT NULL"
     expected = dataset.expected(
         f"""SELECT {", ".join(KEY)}, effect_size, count(*) FILTER ({given}) AS estimates,
-                   avg((effect_size BETWEEN ci95_lb AND ci95_ub AND NOT isnan(ci95_ub))::INT)
-                       FILTER ({given}) AS coverage,
+                   count(*) FILTER ({given} AND effect_size BETWEEN ci95_lb AND ci95_ub AND NOT isnan(ci95_ub))
+                       / nullif(estimates, 0) AS coverage,
                    count(calibrated_rr) AS calibrated_estimates,
-                   avg((effect_size BETWEEN calibrated_ci95_lb AND calibrated_ci95_ub)::INT) AS calibrated_coverage
+                   count(*) FILTER (effect_size BETWEEN calibrated_ci95_lb AND calibrated_ci95_ub)
+                       / nullif(calibrated_estimates, 0) AS calibrated_coverage
             {controls} GROUP BY ALL ORDER BY ALL"""
     )
     found = dataset.frame("control_coverage").sort_values([*KEY, "effect_size"], ignore_index=True)
