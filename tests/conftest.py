@@ -36,16 +36,17 @@ def sample_folder(size: str) -> str:
 class Dataset:
     """A folder of tables, with each query's answer computed once and the plain SQL results beside them."""
 
+    pool = ThreadPoolExecutor(5)
+
     def __init__(self, spark, folder: str):
         self.spark, self.folder = spark, folder
-        self._pool = ThreadPoolExecutor(6)
+        self._undisturbed = spark.newSession()
         self._answers: dict[str, Future] = {}
 
     def prepare(self, *names: str) -> None:
-        """Start queries in the background; on tables this small, one at a time leaves most cores idle."""
         for name in names:
             if name not in self._answers:
-                self._answers[name] = self._pool.submit(self._run, name)
+                self._answers[name] = self.pool.submit(self._run, name)
 
     def answer(self, name: str) -> pa.Table:
         self.prepare(name)
@@ -62,7 +63,7 @@ class Dataset:
         return plain_sql_tables(self.folder)
 
     def _run(self, name: str) -> pa.Table:
-        return named_queries()[name](self.spark, self.folder).toArrow()
+        return named_queries()[name](self._undisturbed, self.folder).toArrow()
 
 
 @pytest.fixture(scope="session")
@@ -86,3 +87,15 @@ def empty(spark, tmp_path_factory) -> Dataset:
 @pytest.fixture(scope="session", params=["sample", "awkward"])
 def dataset(request) -> Dataset:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def answers_in_the_background(request):
+    """Start the queries that the selected tests will read; on small tables, one at a time leaves most cores idle."""
+    for test in request.session.items:
+        chosen = test.callspec.params.get("dataset") if hasattr(test, "callspec") else None
+        for marker in test.iter_markers("answers"):
+            for name in {chosen, *test.fixturenames} & {"sample", "awkward", "empty"}:
+                request.getfixturevalue(name).prepare(*marker.args)
+    yield
+    Dataset.pool.shutdown(cancel_futures=True)

@@ -36,6 +36,7 @@ def p_under(null: tuple[float, float], rows: pd.DataFrame) -> list[float]:
     return [brute_force.two_sided_p(value) for value in z.where(usable)]
 
 
+@pytest.mark.answers("empirical_null", "calibrated_p_values")
 def test_empirical_null_and_calibrated_p_values(dataset):
     nulls = dataset.frame("empirical_null").set_index(KEY)
     tested = dataset.frame("calibrated_p_values")
@@ -52,6 +53,7 @@ def test_empirical_null_and_calibrated_p_values(dataset):
             assert list(nulls.loc[key[:-1]]) == near([len(controls), *null])
 
 
+@pytest.mark.answers("systematic_error_model", "calibrated_intervals")
 def test_error_model_and_calibrated_intervals(dataset):
     models = dataset.frame("systematic_error_model").set_index(KEY)
     estimates = dataset.expected(f"{ESTIMATES} WHERE is_main")
@@ -72,6 +74,7 @@ def test_error_model_and_calibrated_intervals(dataset):
     )
 
 
+@pytest.mark.answers("calibrated_intervals", "control_coverage", "control_results")
 def test_coverage_and_control_results_follow_the_intervals(dataset):
     dataset.sql.register("intervals", dataset.answer("calibrated_intervals"))
     controls = f"""FROM main_effects JOIN intervals USING ({", ".join(RESULT_KEY)})
@@ -93,6 +96,7 @@ def test_coverage_and_control_results_follow_the_intervals(dataset):
     pd.testing.assert_frame_equal(points, listed[points.columns])
 
 
+@pytest.mark.answers("export_results", "calibrated_p_values", "calibrated_intervals")
 def test_the_export_is_the_calibrated_and_censored_main_effects(dataset):
     exported = dataset.frame("export_results").sort_values(list(RESULT_KEY), ignore_index=True)
     tested = dataset.frame("calibrated_p_values").query("subgroup.isna()")[[*RESULT_KEY, "calibrated_p"]]
@@ -103,6 +107,7 @@ def test_the_export_is_the_calibrated_and_censored_main_effects(dataset):
     pd.testing.assert_frame_equal(exported, expected[exported.columns].sort_values(list(RESULT_KEY), ignore_index=True))
 
 
+@pytest.mark.answers("crude_hazard_ratios", "calibrated_outcome_screen")
 def test_outcomes_are_screened_against_the_crude_ratios_of_the_controls(dataset):
     analysis = ["target_id", "comparator_id", "analysis_id"]
     outcomes = "FROM comparison_outcomes LEFT JOIN cohort_definition ON cohort_id = outcome_id"

@@ -14,6 +14,7 @@ def studies_of(dataset):
         yield study, rows, 0.2 * np.nan_to_num(rows.logit.std())
 
 
+@pytest.mark.answers("propensity_matching")
 def test_one_to_one_pairs_keep_the_laws_of_matching(dataset):
     pairs = dataset.frame("propensity_matching")
     assert len(pairs) > 100
@@ -21,6 +22,7 @@ def test_one_to_one_pairs_keep_the_laws_of_matching(dataset):
         brute_force.assert_lawful_matching(rows, pairs[pairs.study_id == study], caliper)
 
 
+@pytest.mark.answers("variable_ratio_matching")
 def test_every_pass_of_variable_ratio_matching_keeps_the_laws(dataset):
     sets = dataset.frame("variable_ratio_matching")
     assert set(sets.match_round) == {1, 2, 3, 4}
@@ -32,6 +34,7 @@ def test_every_pass_of_variable_ratio_matching_keeps_the_laws(dataset):
             rows = rows[unused | rows.row_id.isin(pairs.target_row_id)]
 
 
+@pytest.mark.answers("variable_ratio_matching")
 def test_a_set_is_weighted_by_its_mean_score(dataset):
     sets = dataset.frame("variable_ratio_matching")
     score = dataset.expected("FROM scored_population").set_index("row_id").propensity_score

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pytest import approx
 
 from carelines.operators import propensity
@@ -17,8 +18,8 @@ def designs(dataset):
             yield pair, members.treatment.to_numpy(), held.reindex(members.subject_id, fill_value=0).astype(float)
 
 
+@pytest.mark.answers("propensity_model", "propensity_scores")
 def test_models_minimise_the_penalised_loss_and_give_the_scores(dataset):
-    dataset.prepare("propensity_model", "propensity_scores")
     models, scores = (dataset.frame(name).groupby(PAIR) for name in ("propensity_model", "propensity_scores"))
     pairs = list(designs(dataset))
     assert len(pairs) == models.ngroups == scores.ngroups > 0
