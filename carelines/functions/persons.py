@@ -15,6 +15,7 @@ MIN_STUDY_AGE = 50
 
 
 def gender_label() -> Column:
+    """'MALE', 'FEMALE' or 'UNKNOWN'."""
     return F.expr(f"CASE gender_concept_id WHEN {MALE} THEN 'MALE' WHEN {FEMALE} THEN 'FEMALE' ELSE 'UNKNOWN' END")
 
 

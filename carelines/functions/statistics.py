@@ -43,6 +43,7 @@ def two_sided_p(z: str) -> Column:
 
 
 def logit(probability: str) -> Column:
+    """The log odds of a probability strictly between 0 and 1."""
     return F.expr(f"ln({probability} / (1 - {probability}))")
 
 

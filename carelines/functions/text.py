@@ -25,6 +25,7 @@ def unreadable_pieces(text: str) -> Column:
 
 
 def lower_first(text: str) -> Column:
+    """A name as it is written inside a sentence."""
     return F.expr(f"lower(left({text}, 1)) || substr({text}, 2)")
 
 

@@ -17,6 +17,7 @@ RAREST_COVARIATE = 1000
 
 
 def pairs(comparison: DataFrame) -> DataFrame:
+    """Each pair once; the settings may spread one over several rows."""
     return comparison.select(*PAIR).distinct()
 
 

@@ -19,6 +19,8 @@ MAX_DRUG_CLASSES = 62
 
 @dataclass(frozen=True)
 class DrugClass:
+    """A cohort of kind drug_class. `bit` stands for it in a combination of classes."""
+
     class_id: int
     name: str
     long_acting: bool
@@ -27,10 +29,12 @@ class DrugClass:
 
 
 def of_kind(cohort_definition: DataFrame, *kinds: str) -> DataFrame:
+    """The definitions of any of these kinds."""
     return cohort_definition.where(F.col("kind").isin(*kinds))
 
 
 def cohort_ids(definitions: DataFrame) -> list[int]:
+    """The ids of some definitions in ascending order. The settings bound their number."""
     return sorted(row.cohort_id for row in definitions.select("cohort_id").collect())
 
 

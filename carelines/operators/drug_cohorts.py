@@ -129,7 +129,11 @@ def decisive_entries(drug_exposure: DataFrame, drugs: DataFrame, history: DataFr
 
 
 def _entries(drug_exposure: DataFrame, drugs: DataFrame, periods: DataFrame, *told_apart_by: str) -> DataFrame:
-    """Entry events, of which those that agree in `told_apart_by` are pooled into their earliest."""
+    """Entry events, of which those that agree in `told_apart_by` are pooled into their earliest.
+
+    Products travel through the shuffles as their stand-ins and are only then multiplied by their roles. Of the
+    barred drugs, each period's first is all that a rule needs.
+    """
     person_days = (
         _coded_exposures(drug_exposure)
         .join(drugs, "concept_id")

@@ -19,6 +19,7 @@ LINE_KEY = ("line", "class_id", "subject_id")
 # Variants of a line: the whole treatment, or how the treatment goes on after it.
 WHOLE_TREATMENT, LAST_LINE, BEFORE_SWITCH, BEFORE_COMBINATION = range(4)
 
+# A longer pause between two prescriptions breaks a line off.
 BREAK_DAYS = 365
 
 _DATE_COUNTS = f"""exposure_date >= line_start AND CASE variant
@@ -76,22 +77,19 @@ def _supplies(prescriptions: DataFrame) -> DataFrame:
         "drug_concept_id",
         "days_supply",
         "bigint(unit_days) * days_supply AS duration",
+        "1L AS copies",
     )
 
 
-def _line_supplies(lines: DataFrame, prescriptions: DataFrame, pooled_days: int, own_class_only: bool) -> DataFrame:
+def _line_supplies(lines: DataFrame, supplies: DataFrame, pooled_days: int, own_class_only: bool) -> DataFrame:
     """Each line's prescriptions in pools whose dates are at most `pooled_days` apart.
 
     A pool has its first_date, the number of its prescriptions, their doses and the `newest` of them.
     """
-    days = (
-        _supplies(prescriptions)
-        .groupBy("subject_id", "exposure_date", "prescribed_class")
-        .agg(
-            F.expr("count(*) AS prescriptions"),
-            F.expr("sum(days_supply) AS doses"),
-            F.max(F.struct("exposure_date", *_PRODUCT)).alias("newest"),
-        )
+    days = supplies.groupBy("subject_id", "exposure_date", "prescribed_class").agg(
+        F.expr("sum(copies) AS prescriptions"),
+        F.expr("sum(copies * days_supply) AS doses"),
+        F.max(F.struct("exposure_date", *_PRODUCT)).alias("newest"),
     )
     pool = F.expr(era_stretch("exposure_date", str(pooled_days)))
     return (
@@ -120,9 +118,9 @@ def line_prescriptions(lines: DataFrame, prescriptions: DataFrame, own_class_onl
     later_days = Window.partitionBy(*_OF_LINE).orderBy(F.desc("exposure_date")).rowsBetween(*ahead)
     same_day = Window.partitionBy(*_OF_LINE, "exposure_date").orderBy(*map(F.desc, _PRODUCT)).rowsBetween(*ahead)
     supplies = _supplies(prescriptions)
-    copies = supplies.groupBy(*supplies.columns).agg(F.expr("count(*) AS copies"))
+    copies = supplies.groupBy(*supplies.drop("copies").columns).agg(F.expr("count(*) AS copies"))
     return (
-        _line_supplies(lines, prescriptions, 0, own_class_only)
+        _line_supplies(lines, copies, 0, own_class_only)
         .withColumn("newer", F.sum("prescriptions").over(later_days))
         .join(copies, ["subject_id", "exposure_date"])
         .where(_class_counts(own_class_only))
@@ -147,12 +145,13 @@ def treatment_ends(
     """When lines 1 to 3 ended: with the last supply before the first pause of over a year, or the last of all.
 
     Pauses do not end the lines of long-acting classes. Where a person began several classes together and one
-    of them was broken off, only the broken ones are kept.
+    of them was broken off, only the broken ones are kept. No break fits inside a pool of a year, so only the
+    pauses between pools are looked at.
     """
     in_order = Window.partitionBy(*_OF_LINE).orderBy("exposure_date")
     pauses = F.expr(f"coalesce(datediff(next_date, exposure_date) > {BREAK_DAYS}, false)")
     return (
-        _line_supplies(lines.where("line >= 1"), prescriptions, BREAK_DAYS, own_class_only)
+        _line_supplies(lines.where("line >= 1"), _supplies(prescriptions), BREAK_DAYS, own_class_only)
         .withColumns({"next_date": F.lead("first_date").over(in_order), "doses": F.sum("doses").over(in_order)})
         .withColumn("broken", pauses & ~class_property(classes, "long_acting", "boolean"))
         .where("broken OR next_date IS NULL")
@@ -177,7 +176,7 @@ def treatment_ends(
 def whole_treatments(lines: DataFrame, prescriptions: DataFrame) -> DataFrame:
     """Per first drug class and person, the `days` from the start to the end of its last supply ever."""
     return (
-        _line_supplies(lines.where("line = 0"), prescriptions, BREAK_DAYS, own_class_only=True)
+        _line_supplies(lines.where("line = 0"), _supplies(prescriptions), BREAK_DAYS, own_class_only=True)
         .groupBy("class_id", "subject_id")
         .agg(F.expr("max_by(datediff(exposure_date, line_start) + newest.duration, exposure_date) AS days"))
     )

@@ -28,7 +28,7 @@ CALIPER = 0.2
 MAX_RATIO = 4
 
 _IN_ORDER = ["logit", "treatment", "row_id"]
-_LEVELS_PER_GROUP = 4096
+_LEVELS_PER_BAND = 2048
 
 
 def match_one_to_one(population: DataFrame, keys: Sequence[str], caliper: float = CALIPER) -> DataFrame:
@@ -94,16 +94,34 @@ def _calipers(rows: DataFrame, keys: Sequence[str], caliper: float) -> DataFrame
 
 def _closest_pairs(rows: DataFrame, keys: Sequence[str], calipers: DataFrame) -> DataFrame:
     """Match without a limit, then drop the pairs beyond the caliper; they are the last to be formed."""
+    nearby = materialise(_settle_within_blocks(rows, keys))
+    distant = _settle_across_blocks(nearby.where("partner_id = row_id"), keys)
+    return (
+        nearby.unionByName(distant)
+        .where("partner_id != row_id")
+        .selectExpr(
+            *keys,
+            "row_id AS target_row_id",
+            "partner_id AS comparator_row_id",
+            "logit AS target_logit",
+            "partner_logit AS comparator_logit",
+            "abs(logit - partner_logit) AS distance",
+        )
+        .join(calipers, list(keys))
+        .where("distance <= caliper")
+        .drop("caliper")
+    )
 
-    def settle_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _settle_within_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort the rows into blocks, numbered in order, and settle each with levels counted from its own start."""
+
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, block in batch.groupby(list(keys), sort=False):
                 height = np.cumsum(2 * block.treatment.to_numpy(np.int64) - 1)
-                block = block.assign(level=height + 1 - block.treatment, block=block.block.iloc[0])
-                yield _settle(block, block.logit.iloc[0], block.logit.iloc[-1])
-
-    def settle_levels(levels: pd.DataFrame) -> pd.DataFrame:
-        return _settle(levels.sort_values(_IN_ORDER), -math.inf, math.inf)
+                levelled = block.assign(level=height + 1 - block.treatment, block=block.block.iloc[0])
+                yield _settle(levelled, block.logit.iloc[0], block.logit.iloc[-1])
 
     ordered = (
         rows.repartitionByRange(*keys, *_IN_ORDER)
@@ -111,36 +129,27 @@ def _closest_pairs(rows: DataFrame, keys: Sequence[str], calipers: DataFrame) ->
         .withColumn("block", F.monotonically_increasing_id())
         .selectExpr("*", "0L AS level", "row_id AS partner_id", "logit AS partner_logit")
     )
-    nearby = materialise(ordered.mapInPandas(settle_blocks, ordered.schema))
-    unsettled = nearby.where("partner_id = row_id")
+    return ordered.mapInPandas(settle, ordered.schema)
+
+
+def _settle_across_blocks(unsettled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Lift each block's levels by the height at which the walk enters it, and settle bands of whole levels."""
+
+    def settle(band: pd.DataFrame) -> pd.DataFrame:
+        return _settle(band.sort_values(_IN_ORDER), -math.inf, math.inf)
+
     earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     heights = (
         unsettled.groupBy(*keys, "block")
         .agg(F.expr("sum(2 * treatment - 1) AS climb"))
         .select("block", F.zeroifnull(F.sum("climb").over(earlier_blocks)).alias("height"))
     )
-    distant = (
+    return (
         unsettled.join(heights, "block")
         .withColumn("level", F.expr("level + height"))
-        .withColumn("block", F.expr(f"level DIV {_LEVELS_PER_GROUP}"))
         .drop("height")
-        .groupBy(*keys, "block")
-        .applyInPandas(settle_levels, ordered.schema)
-    )
-    return (
-        nearby.unionByName(distant)
-        .where("partner_id != row_id")
-        .selectExpr(
-            *keys,
-            "row_id AS target_row_id",
-            "partner_id AS comparator_row_id",
-            "logit AS target_logit",
-            "partner_logit AS comparator_logit",
-            "abs(logit - partner_logit) AS distance",
-        )
-        .join(calipers, list(keys))
-        .where("distance <= caliper")
-        .drop("caliper")
+        .groupBy(*keys, F.expr(f"level DIV {_LEVELS_PER_BAND} AS band"))
+        .applyInPandas(settle, unsettled.schema)
     )
 
 

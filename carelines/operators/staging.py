@@ -41,6 +41,7 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames with the same columns."""
     return reduce(DataFrame.unionByName, frames)
 
 
