@@ -27,8 +27,10 @@ class Protocol:
     def __post_init__(self) -> None:
         if self.end < self.start:
             raise ValueError(f"the study ends ({self.end}) before it starts ({self.start})")
-        if self.min_cell_count < 0:
-            raise ValueError("min_cell_count cannot be negative")
+        if min(self.min_cell_count, self.penalty, self.caliper) < 0:
+            raise ValueError("min_cell_count, penalty and caliper cannot be negative")
+        if self.strata < 2:
+            raise ValueError("at least two strata are needed")
 
 
 DEFAULT_PROTOCOL = Protocol()

@@ -1,5 +1,6 @@
 import math
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +10,7 @@ from carelines.operators import joins
 from carelines.operators.joins import lookup, prefilter
 from carelines.operators.staging import local_frame, materialise
 from carelines.sources.database import Database
+from carelines.sources.folders import checkpoint_root
 from carelines.sources.keyed_table import KeyedTable
 from carelines.sources.schemas import SchemaError
 from carelines.sources.store import CsvStore, MissingTable, Store, in_partitions
@@ -102,6 +104,12 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert root.removeprefix("file:") in file
 
 
+def test_a_cluster_must_name_its_checkpoint_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_salted_join_keeps_every_copy_and_spreads_the_hot_key(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
     records = spark.range(9000, numPartitions=3).selectExpr("IF(id % 3 = 0, id, 6) AS key")
