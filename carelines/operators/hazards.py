@@ -15,7 +15,6 @@ from carelines.functions.statistics import ratio_with_bounds, two_sided_p
 from carelines.layout import PERSON_COUNTS
 from carelines.operators.joins import salted_join
 from carelines.operators.populations import exits
-from carelines.operators.staging import fan_out
 
 SUBGROUPS = {
     "female": f"gender_concept_id = {FEMALE}",
@@ -48,7 +47,7 @@ def hazard_ratios(exit_counts: DataFrame, keys: Sequence[str], strata: Sequence[
     group = Window.partitionBy(*keys)
     still_followed = Window.partitionBy(*keys, *strata).orderBy(F.desc("survival_time"))
     days = (
-        fan_out(exit_counts, *keys)
+        exit_counts.repartition(*keys)
         .select(
             "*",
             *sum_per_arm("subjects", "subjects", group),
