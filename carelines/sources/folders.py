@@ -24,6 +24,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the scheme and host that the session assumes where the path names none."""
+        return self._file_system.makeQualified(self._located()).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the files and folders inside; none if the folder does not exist."""
         if not self._file_system.exists(self._located()):
