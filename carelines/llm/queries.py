@@ -22,6 +22,28 @@ SEQUENCE_TOKENS = 4096
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 FILE_TOKENIZER, FILE_END_ID = "byte_bpe_50k.json", 2
 
+# What `near_duplicate_groups` returns, in plain DuckDB SQL with no regard for speed.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE
+lowered AS (
+    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents),
+split AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM lowered),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 3, 2)), lambda place: array_to_string(words[place:place + 4], ' '))) AS shingle
+    FROM split WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+links AS (
+    SELECT a.doc_id AS node, b.doc_id AS other
+    FROM shingles a JOIN shingles b USING (shingle)
+    JOIN sizes x ON x.doc_id = a.doc_id JOIN sizes y ON y.doc_id = b.doc_id
+    GROUP BY node, other, x.n, y.n HAVING 100 * count(*) >= 80 * (x.n + y.n - count(*))),
+reached (doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, links.other FROM reached JOIN links ON links.node = reached.other)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
