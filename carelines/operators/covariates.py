@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carelines.functions.statistics import percentiles
 from carelines.operators import records
-from carelines.operators.joins import broadcast_if_small
+from carelines.operators.joins import join_on_hot_key
 from carelines.operators.look_back import Coarsen, count_in_prior_year, in_prior_year
 from carelines.operators.staging import union_all
 from carelines.sources.database import Database
@@ -56,15 +56,13 @@ def _coded_events(database: Database) -> DataFrame:
 
 def _as_groups(database: Database) -> Coarsen:
     """The step that replaces a concept and its analysis with the covariate_id of each group at or above it."""
-    ancestors = broadcast_if_small(
-        database.concept_ancestor.where("ancestor_concept_id != 0").selectExpr(
-            "descendant_concept_id AS concept_id", "ancestor_concept_id AS code"
-        )
+    ancestors = database.concept_ancestor.where("ancestor_concept_id != 0").selectExpr(
+        "descendant_concept_id AS concept_id", "ancestor_concept_id AS code"
     )
 
     def as_groups(coded: DataFrame) -> DataFrame:
         others = coded.drop("concept_id", "analysis").columns
-        return coded.join(ancestors, "concept_id").selectExpr(*others, _COVARIATE_ID)
+        return join_on_hot_key(coded, ancestors, "concept_id").selectExpr(*others, _COVARIATE_ID)
 
     return as_groups
 

@@ -1,4 +1,7 @@
-"""Joining very large tables to small ones, and on keys that may hold a large share of the rows."""
+"""Joining very large tables to small ones, and on keys that may hold a large share of the rows.
+
+A size decides only how rows travel, never which rows come out.
+"""
 
 from collections.abc import Sequence
 
@@ -24,29 +27,31 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame) -> DataFrame:
-    """All of `rows`, computed now and marked for broadcast if they turn out to be small.
+    """All of `rows`, computed once and stored, and marked for broadcast if they turn out to be small.
 
     Spark cannot foresee the size of a join or an aggregate, and would shuffle the large side before finding out.
-    The limit below only probes the size: a lookup that exceeds it is stored whole instead.
     """
-    probe = rows.limit(INLINE_ROWS + 1).toArrow()
-    if probe.num_rows <= INLINE_ROWS:
-        return F.broadcast(rows.sparkSession.createDataFrame(probe, rows.schema))
-    return broadcast_if_small(materialise(rows))
+    stored = materialise(rows)
+    first_rows = stored.limit(INLINE_ROWS + 1).toArrow()
+    if first_rows.num_rows <= min(INLINE_ROWS, BROADCAST_ROWS):
+        return F.broadcast(rows.sparkSession.createDataFrame(first_rows, stored.schema))
+    return broadcast_if_small(stored)
 
 
 def prefilter(records: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the records without a partner in `wanted` at the scan, if `wanted` is small enough to broadcast.
+    """The records that have a partner in `wanted`."""
+    return records.join(lookup(wanted.select(*keys).distinct()), list(keys), "left_semi")
 
-    This only saves shuffling: the caller still has to join. `wanted` should be cheap to count.
-    """
-    if wanted.count() > BROADCAST_ROWS:
-        return records
-    return records.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+
+def join_on_hot_key(records: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a table that is cheap to count, such as the vocabulary: by broadcast if it is small, else with salts."""
+    if stored.count() <= BROADCAST_ROWS:
+        return records.join(F.broadcast(stored), key, how)
+    return salted_join(materialise(records), stored, key, how)
 
 
-def salted_join(records: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """An inner join that keeps every record, for when they cannot be aggregated first.
+def salted_join(records: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that keeps every record, for when they cannot be aggregated first.
 
     A pass over the key finds the hot values. Their records are dealt out over as many salts as their number
     calls for, and only their `details` are copied. `records` is read twice and should come straight from files,
@@ -61,4 +66,4 @@ def salted_join(records: DataFrame, details: DataFrame, key: str) -> DataFrame:
     copied = details.join(hot, key, "left").selectExpr(
         *details.columns, "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
     )
-    return dealt.join(copied, [key, "salt"]).drop("salt")
+    return dealt.join(copied, [key, "salt"], how).drop("salt")

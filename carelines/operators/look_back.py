@@ -30,7 +30,7 @@ def in_prior_year(index: DataFrame, events: DataFrame, coarsen: Coarsen | None =
     placed = _with_block(index, "index_date")
     held = (
         _cover(events, placed)
-        .join(placed.hint("shuffle_hash"), _PERSON_YEAR)
+        .join(placed, _PERSON_YEAR)
         .where("index_date <= held_until OR index_date >= held_from")
         .drop(*_HELD)
     )
@@ -48,7 +48,7 @@ def count_in_prior_year(index: DataFrame, keys: Sequence[str], events: DataFrame
     )
     relevant = coarsen(
         _cover(events, placed)
-        .join(extent.hint("shuffle_hash"), _PERSON_YEAR)
+        .join(extent, _PERSON_YEAR)
         .where("earliest <= held_until OR latest >= held_from")
         .drop("earliest", "latest")
     )
@@ -63,7 +63,7 @@ def count_in_prior_year(index: DataFrame, keys: Sequence[str], events: DataFrame
     return (
         relevant.groupBy(*_PERSON_YEAR, *kind)
         .agg(F.expr("max(held_until) AS held_until"), F.expr("min(held_from) AS held_from"))
-        .join(_running_totals(placed, keys).hint("shuffle_hash"), _PERSON_YEAR)
+        .join(_running_totals(placed, keys), _PERSON_YEAR)
         .selectExpr(*keys, *kind, f"{everybody} - {in_between} AS holders")
         .where("holders > 0")
     )
@@ -74,9 +74,14 @@ def _with_block(rows: DataFrame, day: str) -> DataFrame:
 
 
 def _cover(events: DataFrame, placed: DataFrame) -> DataFrame:
-    """Per person, block and kind of event, a row with held_from and a row with held_until, where they exist."""
+    """Per person, block and kind of event, a row with held_from and a row with held_until, where they exist.
+
+    The span of the index dates reaches the scan, and the events of other persons and years go before any are doubled.
+    """
+    earliest, latest = placed.selectExpr(f"min(index_date) - {LOOK_BACK_DAYS}", "max(index_date)").first()
     looked_at = placed.selectExpr("subject_id", "explode(array(block - 1, block)) AS block")
-    nearby = prefilter(_with_block(events, "day"), looked_at, _PERSON_YEAR)
+    in_span = events.where(F.col("day").between(earliest, latest))
+    nearby = prefilter(_with_block(in_span, "day"), looked_at, _PERSON_YEAR)
     identity = events.drop("day").columns
     own = "struct(block, date(NULL) AS held_until, first_day AS held_from)"
     following = f"struct(block + 1 AS block, last_day + {LOOK_BACK_DAYS} AS held_until, date(NULL) AS held_from)"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carelines.operators import records
 from carelines.operators.intervals import merge_spans
-from carelines.operators.joins import broadcast_if_small
+from carelines.operators.joins import join_on_hot_key
 from carelines.operators.staging import local_frame, union_all
 from carelines.sources.database import Database
 from carelines.sources.schemas import RECORD_TABLES
@@ -66,9 +66,9 @@ def _event_days(database: Database) -> DataFrame:
     )
     periods = records.periods(database.observation_period).where("period_start <= period_end")
     observed = merge_spans(periods, ["subject_id"], "period_start", "period_end")
-    known = broadcast_if_small(database.concept.selectExpr("concept_id", "true AS known_concept"))
+    known = database.concept.selectExpr("concept_id", "true AS known_concept")
     return (
-        events.join(known, "concept_id", "left")
+        join_on_hot_key(events, known, "concept_id", "left")
         .groupBy("table_no", "subject_id", "day")
         .agg(
             *(F.expr(f"sum({count}) AS {count}") for count in counts),

@@ -35,9 +35,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, declared)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to multiply over all shuffle partitions, however few bytes they are now."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
