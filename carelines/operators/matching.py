@@ -1,18 +1,17 @@
-"""Nearest-neighbour matching on the logit of the propensity score, closest pairs first.
+"""Nearest-neighbour matching on the logit of the propensity score, in groups of a bounded size.
 
-Done directly, that is one sequential pass over a whole sorted study. It can be split exactly. Walk along the
-sorted rows, a step up at each target and a step down at each comparator. Everything between two partners is
-paired among itself, so the partners cross the same *level* of the walk, and each level, on which the arms
-alternate, can be matched alone.
+A study is sorted and cut into blocks by rank. Within a block, targets take their nearest free comparator, unless
+the edge of the block is nearer. That leaves at most three runs of one arm per block: targets, comparators, targets.
 
-The rows are range-partitioned and cut into blocks of one Arrow batch. Each block settles the pairs that
-nothing outside it can disturb. A running sum over the blocks gives the remaining rows their levels, and one
-shuffle by level settles those. No candidate pairs are formed, tied scores spread over many levels, and the
-result does not depend on where the blocks were cut.
+The rest is matched closest pair first. Walk along it, a step up at each target and a step down at each comparator.
+Everything between two partners is paired among itself, so partners cross the same *level* of the walk, and each
+level can be matched alone. A run crosses a level once, so a level has at most three rows per block, and levels are
+dealt in turn to as many bands as the rows call for. Ties, separated arms and alternating arms thus all spread out.
+
+No candidate pairs are formed, and the result depends on neither the order nor the partitioning of the rows.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -27,8 +26,8 @@ from carelines.operators.staging import materialise, union_all
 CALIPER = 0.2
 MAX_RATIO = 4
 
-_IN_ORDER = ["logit", "treatment", "row_id"]
-_LEVELS_PER_BAND = 2048
+# A block has this many rows, and a band as many plus at most three for each block of its study.
+ROWS_PER_GROUP = 50_000
 
 
 def match_one_to_one(population: DataFrame, keys: Sequence[str], caliper: float = CALIPER) -> DataFrame:
@@ -38,7 +37,7 @@ def match_one_to_one(population: DataFrame, keys: Sequence[str], caliper: float
     added, and no target has a free comparator closer than its partner.
     """
     rows = _positions(population, keys)
-    pairs = _closest_pairs(rows, keys, _calipers(rows, keys, caliper))
+    pairs = _nearest_pairs(rows, keys, _calipers(rows, keys, caliper))
     return pairs.select(*keys, "target_row_id", "comparator_row_id", "distance")
 
 
@@ -50,7 +49,7 @@ def match_variable_ratio(
     set_score is the mean score of the whole set, and its odds are the comparator's weight in survival curves.
     """
     pool = _positions(population, keys)
-    calipers = _calipers(pool, keys, caliper)
+    calipers = materialise(_calipers(pool, keys, caliper))
     passes = []
     for number in range(1, max_ratio + 1):
         if passes:
@@ -58,7 +57,7 @@ def match_variable_ratio(
             free = pool.where("treatment = 0").join(used, used.columns, "left_anti")
             served = passes[-1].selectExpr(*keys, "target_row_id AS row_id", "1 AS treatment", "target_logit AS logit")
             pool = materialise(free.unionByName(served))
-        passes.append(materialise(_closest_pairs(pool, keys, calipers)).withColumn("match_round", F.lit(number)))
+        passes.append(materialise(_nearest_pairs(pool, keys, calipers)).withColumn("match_round", F.lit(number)))
     matched_set = Window.partitionBy(*keys, "target_row_id")
     total = F.expr("1 / (1 + exp(-target_logit))") + F.expr("sum(1 / (1 + exp(-comparator_logit)))").over(matched_set)
     return (
@@ -89,16 +88,18 @@ def _positions(population: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _calipers(rows: DataFrame, keys: Sequence[str], caliper: float) -> DataFrame:
-    return lookup(rows.groupBy(*keys).agg((F.stddev_samp("logit") * caliper).alias("caliper")))
+    return rows.groupBy(*keys).agg((F.stddev_samp("logit") * caliper).alias("caliper")).where("caliper IS NOT NULL")
 
 
-def _closest_pairs(rows: DataFrame, keys: Sequence[str], calipers: DataFrame) -> DataFrame:
-    """Match without a limit, then drop the pairs beyond the caliper; they are the last to be formed."""
-    nearby = materialise(_settle_within_blocks(rows, keys))
-    distant = _settle_across_blocks(nearby.where("partner_id = row_id"), keys)
+def _nearest_pairs(rows: DataFrame, keys: Sequence[str], calipers: DataFrame) -> DataFrame:
+    """Between the two passes, a pair is the row of its target, and a single row is its own partner."""
+    blocks = _in_blocks(rows, keys, calipers).selectExpr("*", "0L AS level", "0L AS partner_id", "0D AS partner_logit")
+    nearby = materialise(blocks.groupBy(*keys, "block").applyInPandas(_settle_block, blocks.schema))
+    bands = _in_bands(nearby.where("partner_id = row_id"), keys)
+    distant = bands.groupBy(*keys, "band").applyInPandas(_settle_band, bands.schema).drop("band")
     return (
         nearby.unionByName(distant)
-        .where("partner_id != row_id")
+        .where("partner_id != row_id AND abs(logit - partner_logit) <= caliper")
         .selectExpr(
             *keys,
             "row_id AS target_row_id",
@@ -107,79 +108,104 @@ def _closest_pairs(rows: DataFrame, keys: Sequence[str], calipers: DataFrame) ->
             "partner_logit AS comparator_logit",
             "abs(logit - partner_logit) AS distance",
         )
-        .join(calipers, list(keys))
-        .where("distance <= caliper")
-        .drop("caliper")
     )
 
 
-def _settle_within_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort the rows into blocks, numbered in order, and settle each with levels counted from its own start."""
-
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, block in batch.groupby(list(keys), sort=False):
-                height = np.cumsum(2 * block.treatment.to_numpy(np.int64) - 1)
-                levelled = block.assign(level=height + 1 - block.treatment, block=block.block.iloc[0])
-                yield _settle(levelled, block.logit.iloc[0], block.logit.iloc[-1])
+def _in_blocks(rows: DataFrame, keys: Sequence[str], calipers: DataFrame) -> DataFrame:
+    """Add caliper, rank and block. Ranks are counted within sorted ranges and shifted by the ranges before.
 
-    ordered = (
-        rows.repartitionByRange(*keys, *_IN_ORDER)
-        .sortWithinPartitions(*keys, *_IN_ORDER)
-        .withColumn("block", F.monotonically_increasing_id())
-        .selectExpr("*", "0L AS level", "row_id AS partner_id", "logit AS partner_logit")
+    Tied rows are ordered by a hash, which mixes the arms, so that most of them pair within their block.
+    """
+    order = (*keys, "logit", "tie_break")
+    placed = materialise(
+        rows.withColumn("tie_break", F.xxhash64("row_id"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr(*rows.columns, "spark_partition_id() AS part", "monotonically_increasing_id() AS place")
+    )
+    rows_through = F.sum("size").over(Window.partitionBy(*keys).orderBy("part"))
+    shifts = (
+        placed.groupBy(*keys, "part")
+        .agg(F.expr("count(*) AS size"), F.expr("max(place) + 1 AS end"))
+        .select(*keys, "part", (rows_through - F.col("end")).alias("shift"))
+    )
+    return placed.join(lookup(shifts.join(calipers, list(keys))), [*keys, "part"]).selectExpr(
+        *rows.columns, "caliper", "place + shift AS rank", f"(place + shift) DIV {ROWS_PER_GROUP} AS block"
     )
-    return ordered.mapInPandas(settle, ordered.schema)
-
-
-def _settle_across_blocks(unsettled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lift each block's levels by the height at which the walk enters it, and settle bands of whole levels."""
 
-    def settle(band: pd.DataFrame) -> pd.DataFrame:
-        return _settle(band.sort_values(_IN_ORDER), -math.inf, math.inf)
 
-    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+def _in_bands(unsettled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Lift each block's levels by the height at which the walk enters it, and deal the levels to bands."""
+    study = Window.partitionBy(*keys)
     heights = (
         unsettled.groupBy(*keys, "block")
-        .agg(F.expr("sum(2 * treatment - 1) AS climb"))
-        .select("block", F.zeroifnull(F.sum("climb").over(earlier_blocks)).alias("height"))
+        .agg(F.expr("sum(2 * treatment - 1) AS climb"), F.expr("count(*) AS size"))
+        .withColumn("height", F.sum("climb").over(study.orderBy("block")) - F.col("climb"))
+        .withColumn("bands", F.ceil(F.sum("size").over(study) / ROWS_PER_GROUP))
     )
     return (
-        unsettled.join(heights, "block")
+        unsettled.join(heights, [*keys, "block"])
         .withColumn("level", F.expr("level + height"))
-        .drop("height")
-        .groupBy(*keys, F.expr(f"level DIV {_LEVELS_PER_BAND} AS band"))
-        .applyInPandas(settle, unsettled.schema)
+        .selectExpr(*unsettled.columns, "pmod(level, bands) AS band")
     )
 
 
-def _settle(rows: pd.DataFrame, low: float, high: float) -> pd.DataFrame:
-    """Pair sorted rows within their levels. A pair comes back as its target, a single row as its own partner."""
-    rows = rows.sort_values("level", kind="stable")
-    partner = _mutual_neighbours(rows.level.tolist(), rows.logit.tolist(), float(low), float(high))
-    rows = rows.assign(partner_id=rows.row_id.to_numpy()[partner], partner_logit=rows.logit.to_numpy()[partner])
-    return rows[(rows.treatment == 1) | (rows.partner_id == rows.row_id)]
-
-
-def _mutual_neighbours(levels: list[int], logits: list[float], low: float, high: float) -> np.ndarray:
-    """Each row's partner, pairing neighbours on a level while each is the other's nearest (the lower on a tie).
-
-    Unseen rows may lie at or below `low` and at or above `high`, so those bounds count as neighbours.
+def _settle_block(block: pd.DataFrame) -> pd.DataFrame:
+    """Pair what no other block can better, drop the targets that none can reach, and give the rest their levels."""
+    block = block.sort_values("rank")
+    logits, is_target, caliper = block.logit.to_numpy(), block.treatment.to_numpy() == 1, block.caliper.iloc[0]
+    partner, free = np.arange(len(block)), np.arange(len(block))
+    while len(free):
+        targets, comparators = _nearest_free(logits[free], is_target[free], logits[0], logits[-1], caliper)
+        if not len(targets):
+            break
+        partner[free[targets]], partner[free[comparators]] = free[comparators], free[targets]
+        free = np.delete(free, np.concatenate([targets, comparators]))
+    single = partner == np.arange(len(block))
+    waits = single & (~is_target | (np.minimum(logits - logits[0], logits[-1] - logits) <= caliper))
+    level = np.cumsum(np.where(waits, 2 * is_target - 1, 0)) + ~is_target
+    return _with_partners(block.assign(level=level), partner)[waits | (is_target & ~single)]
+
+
+def _nearest_free(
+    logits: np.ndarray, is_target: np.ndarray, low: float, high: float, caliper: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """One round of pairs, as the places of their targets and comparators. The nearer of two claimants wins."""
+    below, distance_below, rival_below = _claims(logits, is_target, low)
+    above, distance_above, rival_above = (own[::-1] for own in _claims(-logits[::-1], is_target[::-1], -high))
+    distance_below[distance_below > rival_below] = np.inf
+    distance_above[distance_above >= rival_above] = np.inf
+    taken = np.flatnonzero(np.minimum(distance_below, distance_above) <= caliper)
+    return np.where(distance_below <= distance_above, below, len(logits) - 1 - above)[taken], taken
+
+
+def _claims(logits: np.ndarray, is_target: np.ndarray, low: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k-th comparator of a run is claimed by the k-th target below the run, since those between pair off first.
+
+    Returns for each row its claimant, the distance (infinite without one), and how near the claimant is to what lies
+    on its other side: a comparator, or `low`, beyond which other blocks may have one.
     """
-    partner = list(range(len(levels)))
-    waiting: list[int] = []
-    for row, level in enumerate(levels):
-        waiting.append(row)
-        level_ends = row + 1 == len(levels) or levels[row + 1] != level
-        ahead = high if level_ends else logits[row + 1]
-        while len(waiting) > 1:
-            left, right = waiting[-2:]
-            behind = logits[waiting[-3]] if len(waiting) > 2 else low
-            gap = logits[right] - logits[left]
-            if gap >= logits[left] - behind or gap > ahead - logits[right]:
-                break
-            partner[left], partner[right] = right, left
-            del waiting[-2:]
-        if level_ends:
-            waiting.clear()
-    return np.array(partner, dtype=np.int64)
+    places = np.arange(len(logits))
+    run_start = np.maximum.accumulate(np.where(np.diff(is_target, prepend=is_target[0]), places, 0))
+    mirrored = 2 * run_start - 1 - places
+    claimed = ~is_target & (mirrored >= run_start[np.maximum(run_start - 1, 0)])
+    claimant = np.maximum(mirrored, 0)
+    other_side = np.concatenate([[low], logits])[run_start[claimant]]
+    return claimant, np.where(claimed, logits - logits[claimant], np.inf), logits[claimant] - other_side
+
+
+def _settle_band(band: pd.DataFrame) -> pd.DataFrame:
+    """On each level, pair the neighbours that are each other's nearest (the lower on a tie), until none are left."""
+    band = band.sort_values(["level", "rank"])
+    levels, logits = band.level.to_numpy(), band.logit.to_numpy()
+    partner, free = np.arange(len(band)), np.arange(len(band))
+    while (on_one_level := np.diff(levels[free]) == 0).any():
+        gaps = np.concatenate([[np.inf], np.where(on_one_level, np.diff(logits[free]), np.inf), [np.inf]])
+        lower = np.flatnonzero((gaps[1:-1] < gaps[:-2]) & (gaps[1:-1] <= gaps[2:]))
+        partner[free[lower]], partner[free[lower + 1]] = free[lower + 1], free[lower]
+        free = np.delete(free, np.concatenate([lower, lower + 1]))
+    return _with_partners(band, partner)[band.treatment == 1]
+
+
+def _with_partners(rows: pd.DataFrame, partner: np.ndarray) -> pd.DataFrame:
+    return rows.assign(partner_id=rows.row_id.to_numpy()[partner], partner_logit=rows.logit.to_numpy()[partner])

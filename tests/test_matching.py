@@ -2,12 +2,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from carelines.operators import matching
 from carelines.operators.matching import match_one_to_one
+from carelines.operators.staging import union_all
 from tests import brute_force
 from tests.building import configured
 
-BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
-
 
 def studies_of(dataset):
     for study, rows in brute_force.scored(dataset.expected("FROM scored_population")).groupby("study_id"):
@@ -64,26 +64,57 @@ def shaped_studies(decimals: int) -> pd.DataFrame:
     return pd.concat(frames).astype({"treatment": "int32"}).round(decimals)
 
 
-def pairs_with_blocks_of(spark, population: pd.DataFrame, block_size: int) -> pd.DataFrame:
-    with configured(spark, {BATCH_SIZE: str(block_size)}):
-        shuffled = spark.createDataFrame(population.sample(frac=1, random_state=block_size))
+def pairs_of(spark, population: pd.DataFrame, shuffle: int) -> pd.DataFrame:
+    with configured(spark, {"spark.sql.shuffle.partitions": str(shuffle), "spark.sql.adaptive.enabled": "false"}):
+        shuffled = spark.createDataFrame(population.sample(frac=1, random_state=shuffle))
         pairs = match_one_to_one(shuffled, ["study_id"]).toPandas()
     return pairs.sort_values(["study_id", "target_row_id"], ignore_index=True)
 
 
 @pytest.mark.parametrize("block_size", [7, 100, 10_000])
-def test_pairs_are_those_of_taking_the_closest_first(spark, block_size):
+def test_pairs_are_lawful_and_about_as_many_as_by_taking_the_closest_first(spark, monkeypatch, block_size):
+    monkeypatch.setattr(matching, "ROWS_PER_GROUP", block_size)
     population = shaped_studies(decimals=15)
-    pairs = pairs_with_blocks_of(spark, population, block_size)
+    pairs = pairs_of(spark, population, 5)
     for study, rows in brute_force.scored(population).groupby("study_id"):
-        found = pairs[pairs.study_id == study]
-        expected = brute_force.closest_first(rows, 0.2 * rows.logit.std())
-        assert set(zip(found.target_row_id, found.comparator_row_id)) == expected
+        found, caliper = pairs[pairs.study_id == study], 0.2 * rows.logit.std()
+        brute_force.assert_lawful_matching(rows, found, caliper)
+        assert len(found) >= 0.98 * len(brute_force.closest_first(rows, caliper))
 
 
-def test_tied_scores_pair_alike_whatever_the_blocks_and_row_order(spark):
+def test_tied_scores_pair_alike_whatever_the_partitions_and_row_order(spark, monkeypatch):
+    monkeypatch.setattr(matching, "ROWS_PER_GROUP", 11)
     population = shaped_studies(decimals=2)
-    pairs = pairs_with_blocks_of(spark, population, 11)
-    pd.testing.assert_frame_equal(pairs, pairs_with_blocks_of(spark, population, 10_000))
+    pairs = pairs_of(spark, population, 11)
+    pd.testing.assert_frame_equal(pairs, pairs_of(spark, population, 1))
     for study, rows in brute_force.scored(population).groupby("study_id"):
         brute_force.assert_lawful_matching(rows, pairs[pairs.study_id == study], 0.2 * rows.logit.std())
+
+
+def test_no_group_outgrows_its_bound_in_studies_of_a_million_rows(spark, monkeypatch):
+    size = 1_000_000
+    bound = matching.ROWS_PER_GROUP + 3 * size // matching.ROWS_PER_GROUP
+
+    def bounded(settle):
+        def checked(group: pd.DataFrame) -> pd.DataFrame:
+            if len(group) > bound:
+                raise OverflowError(f"a group has {len(group)} rows")
+            return settle(group)
+
+        return checked
+
+    for name in ("_settle_block", "_settle_band"):
+        monkeypatch.setattr(matching, name, bounded(getattr(matching, name)))
+    tied, coin = "round(0.4D + pmod(xxhash64(id), 1000) / 5000, 3)", "pmod(hash(id), 1000) / 1000"
+    shapes = [
+        (tied, f"{coin} < {tied}"),
+        (tied, f"{coin} < 0.5"),
+        (f"0.5D + 0.45D * id / {size}", "id % 2 = 0"),
+        ("IF(id < 2000, 0.01D, 0.5D + id / 1e12)", f"id > {size // 2}"),
+    ]
+    studies = union_all(
+        spark.range(size).selectExpr(f"{study} AS study_id", "id AS row_id", f"{score} AS score", f"int({arm}) AS arm")
+        for study, (score, arm) in enumerate(shapes)
+    ).withColumnsRenamed({"score": "propensity_score", "arm": "treatment"})
+    pairs = dict(match_one_to_one(studies, ["study_id"]).groupBy("study_id").count().collect())
+    assert pairs[0] > 440_000 and min(pairs[study] for study in (1, 2, 3)) > 497_000
