@@ -77,10 +77,14 @@ def comparison_covariates(members: DataFrame, database: Database) -> DataFrame:
     """The features for each pair's propensity model: one row per member of one arm only and covariate.
 
     Condition and drug groups follow the pair's excluded and included concepts, which keep the treatments
-    themselves out of the model. Covariates too rare to learn from are dropped. `members` should be stored.
+    themselves out of the model. Covariates too rare to learn from are dropped. A person's history is read once per
+    start date, however many pairs they are in. `members` should be stored.
     """
     index = members.where("NOT in_both").selectExpr(*PAIR, "subject_id", "treatment", "cohort_start_date AS index_date")
-    features = materialise(default_covariates(index, database))
+    start = ["subject_id", "index_date"]
+    held = default_covariates(index.select(*start).distinct(), database).groupBy(*start)
+    described = materialise(index.join(held.agg(F.expr("collect_list(covariate_id) AS covariate_ids")), start))
+    features = described.withColumn("covariate_id", F.explode("covariate_ids"))
     listed = database.comparison.selectExpr(
         *PAIR, "stack(2, true, excluded_concept_ids, false, included_concept_ids) AS (excluded, ids)"
     ).select(*PAIR, "excluded", F.explode(listed_ids("ids")).alias("concept_id"))

@@ -14,25 +14,29 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelines.functions.statistics import preference
 from carelines.layout import PAIR
 from carelines.operators.covariates import with_covariate_names
 from carelines.operators.joins import lookup
-from carelines.operators.scores import with_preference
-from carelines.operators.staging import checkpointed, concurrently, local_frame, materialise
+from carelines.operators.staging import checkpointed, concurrently, local_frame
 from carelines.sources.store import in_partitions
 
 PENALTY = 0.005
 CANDIDATE_PENALTIES = (0.1, 0.02, 0.005, 0.001)
 FOLDS = 5
 INTERCEPT = 0
+MAX_ITERATIONS = 1000
 
 _NO_FOLD = -1
 _MEMBERS_PER_TASK = 100_000
 _TOLERANCE = 1e-5
-_MAX_ITERATIONS = 1000
 _MODEL_SCHEMA = "target_id long, comparator_id long, fold int, penalty double, covariate_id long, coefficient double"
 
 
+class NotConverged(RuntimeError):
+    """A fit reached its limit of iterations, so its coefficients are not those of the best model."""
+
+
 def member_features(members: DataFrame, covariates: DataFrame) -> DataFrame:
     """One row per member of one arm only, with their covariate_ids. Everybody has `INTERCEPT`."""
     member = (*PAIR, "subject_id", "treatment")
@@ -44,13 +48,14 @@ def member_features(members: DataFrame, covariates: DataFrame) -> DataFrame:
     )
 
 
-def propensity_models(features: DataFrame, penalty: float = PENALTY) -> DataFrame:
+def propensity_models(features: DataFrame, penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """The intercept and non-zero coefficients of every pair that has both arms, from stored `member_features`.
 
     A model minimises the mean log loss plus `penalty` times the sum of its absolute coefficients.
     """
     sizes = features.groupBy(*PAIR).agg(F.expr("count(*) AS members"), F.expr("sum(treatment) AS treated"))
-    return _fit(features, sizes.where("treated NOT IN (0, members)"), [penalty], 0).drop("fold", "penalty")
+    models = _fit(features, sizes.where("treated NOT IN (0, members)"), [penalty], 0, max_iterations)
+    return models.drop("fold", "penalty")
 
 
 def coefficient_table(models: DataFrame, concept: DataFrame) -> DataFrame:
@@ -67,10 +72,13 @@ def coefficient_table(models: DataFrame, concept: DataFrame) -> DataFrame:
 
 def propensity_scores(features: DataFrame, models: DataFrame) -> DataFrame:
     """The propensity_score and preference_score of every member of a pair that has a model."""
-    scores = _log_odds(features, models, PAIR).selectExpr(
-        *PAIR, "subject_id", "treatment", "1 / (1 + exp(-greatest(-36D, least(36D, log_odds)))) AS propensity_score"
+    shares = features.groupBy(*PAIR).agg(F.expr("avg(treatment) AS share"))
+    return (
+        _log_odds(features, models.join(shares, list(PAIR)), PAIR)
+        .selectExpr("*", "1 / (1 + exp(-greatest(-36D, least(36D, log_odds)))) AS propensity_score")
+        .withColumn("preference_score", preference("propensity_score", "share"))
+        .select(*PAIR, "subject_id", "treatment", "propensity_score", "preference_score")
     )
-    return with_preference(materialise(scores), PAIR)
 
 
 def penalty_search(
@@ -84,7 +92,7 @@ def penalty_search(
         .groupBy(*PAIR)
         .agg(F.expr("sum(count) AS members"), F.expr("least(sum(treatment), sum(1 - treatment)) AS fewest_folds"))
     )
-    models = _fit(features, sizes.where("fewest_folds >= 2"), penalties, folds)
+    models = _fit(features, sizes.where("fewest_folds >= 2"), penalties, folds, MAX_ITERATIONS)
     best_first = Window.partitionBy(*PAIR).orderBy("log_loss", F.desc("penalty"))
     return (
         _log_odds(folded, models, [*PAIR, "fold"])
@@ -105,16 +113,16 @@ def _fold(folds: int) -> str:
 def _log_odds(features: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each member's log odds under every model that shares their `keys`.
 
-    The sum is taken in decimals, so equal covariates give exactly equal scores in any order of rows.
+    A model is one row with a map of its coefficients, so members are scored where they lie. The sum runs in the
+    order of the covariate ids, which makes equal covariates give exactly equal scores.
     """
-    held = features.selectExpr("*", "explode(covariate_ids) AS covariate_id").drop("covariate_ids")
-    terms = held.join(lookup(models), [*keys, "covariate_id"])
-    return terms.groupBy(*terms.drop("covariate_id", "coefficient").columns).agg(
-        F.expr("double(sum(CAST(coefficient AS decimal(18, 10)))) AS log_odds")
-    )
+    by_model = models.groupBy(*models.drop("covariate_id", "coefficient").columns)
+    maps = by_model.agg(F.expr("map_from_entries(collect_list(struct(covariate_id, round(coefficient, 10)))) AS terms"))
+    total = "aggregate(array_intersect(covariate_ids, map_keys(terms)), 0D, (total, id) -> total + terms[id])"
+    return features.join(lookup(maps), list(keys)).withColumn("log_odds", F.expr(f"round({total}, 10)")).drop("terms")
 
 
-def _fit(features: DataFrame, sizes: DataFrame, penalties: Sequence[float], folds: int) -> DataFrame:
+def _fit(features: DataFrame, sizes: DataFrame, penalties: Sequence[float], folds: int, limit: int) -> DataFrame:
     """Fit each pair in `sizes` with each penalty: once without each fold, or once in all if there are none."""
     spark = features.sparkSession
     pairs, found = concurrently(spark, sizes.collect, features.selectExpr("explode(covariate_ids)").distinct().collect)
@@ -137,8 +145,10 @@ def _fit(features: DataFrame, sizes: DataFrame, penalties: Sequence[float], fold
             elasticNetParam=1.0,
             standardization=False,
             tol=_TOLERANCE,
-            maxIter=_MAX_ITERATIONS,
+            maxIter=limit,
         ).fit(design.where(f"{_fold(folds)} != {fold}") if folds else design)
+        if model.summary.totalIterations >= limit:
+            raise NotConverged(f"pair {pair[:2]} with penalty {penalty} needs over {limit} iterations")
         weights = {word: float(weight) for word, weight in zip(vocabulary, model.coefficients.toArray()) if weight}
         return [(*pair[:2], fold, penalty, *term) for term in {**weights, INTERCEPT: model.intercept}.items()]
 

@@ -5,8 +5,10 @@ from pytest import approx
 from carelines.operators import propensity
 from carelines.operators.staging import local_frame
 from tests import brute_force
+from tests.comparing import physical_plan
 
 PAIR = ["target_id", "comparator_id"]
+FEATURES = "target_id long, comparator_id long, subject_id long, treatment int, covariate_ids array<long>"
 
 
 def designs(dataset):
@@ -50,8 +52,7 @@ def test_penalties_are_judged_on_members_that_the_model_did_not_see(spark):
         for subject, arm, held in zip(subjects, treatment, matrix)
     ]
     targets_in_one_fold = [(1, 3, subject, int(subject % 5 == 0), [0, 1]) for subject in range(40)]
-    schema = "target_id long, comparator_id long, subject_id long, treatment int, covariate_ids array<long>"
-    search = propensity.penalty_search(local_frame(spark, members + targets_in_one_fold, schema)).toPandas()
+    search = propensity.penalty_search(local_frame(spark, members + targets_in_one_fold, FEATURES)).toPandas()
 
     assert set(search.comparator_id) == {2} and set(search.members) == {300}
     for row in search.itertuples():
@@ -63,3 +64,33 @@ def test_penalties_are_judged_on_members_that_the_model_did_not_see(spark):
         assert row.log_loss == approx(brute_force.log_loss(held_out, treatment).mean(), abs=1e-3)
     assert list(search.chosen) == list(search.log_loss == search.log_loss.min())
     assert sorted(search.penalty) == [0.001, 0.005, 0.02, 0.1]
+
+
+@pytest.mark.answers("propensity_penalty_search")
+def test_the_search_chooses_one_penalty_for_each_pair_of_a_database(awkward):
+    search = awkward.frame("propensity_penalty_search").groupby(PAIR)
+    for pair, treatment, matrix in designs(awkward):
+        own, held_out = search.get_group(pair), np.zeros(len(treatment))
+        (best,) = own[own.chosen].itertuples()
+        for fold in range(5):
+            seen = matrix.index % 5 != fold
+            intercept, weights = brute_force.lasso(matrix.to_numpy()[seen], treatment[seen], best.penalty)
+            held_out[~seen] = intercept + matrix.to_numpy()[~seen] @ weights
+        assert len(own) == 4 and best.members == len(treatment) and best.log_loss == own.log_loss.min()
+        assert best.log_loss == approx(brute_force.log_loss(held_out, treatment).mean(), abs=2e-3)
+
+
+@pytest.fixture
+def features(spark):
+    members = [(1, 2, n, int(n % 3 == 0 or n % 7 == 0), [0, 1 + n % 3, 5 + n % 2]) for n in range(60)]
+    return local_frame(spark, members, FEATURES)
+
+
+def test_a_fit_that_runs_out_of_iterations_is_an_error(features):
+    with pytest.raises(propensity.NotConverged, match=r"pair \(1, 2\)"):
+        propensity.propensity_models(features, max_iterations=2)
+
+
+def test_members_are_scored_without_a_shuffle(features):
+    scores = propensity.propensity_scores(features, propensity.propensity_models(features))
+    assert "hashpartitioning" not in physical_plan(scores)
