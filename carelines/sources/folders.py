@@ -45,9 +45,9 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Write a new file; it is an error if the name is taken."""
-        stream = self._file_system.create(self._located(name), False)
+    def write_text(self, name: str, text: str, overwrite: bool = False) -> None:
+        """Write a file. Without `overwrite`, it is an error if the name is taken."""
+        stream = self._file_system.create(self._located(name), overwrite)
         try:
             stream.write(bytearray(text.encode()))
         finally:

@@ -1,48 +1,73 @@
-"""A stored table that takes inserts, updates and deletes by key without being rewritten."""
+"""A stored table with a folder per hash bucket of its key, so that a few keys are read or changed alone."""
+
+from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelines.operators.staging import checkpointed, shuffle_partitions
+from carelines.sources.folders import scratch_path
 from carelines.sources.store import Store
 
+_BUCKET = "bucket_of_"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each merge stores only the keys it touches; a key's rows are those of its latest merge.
-
-    A merge costs as much as its changes, however large the table is, and repeating one changes nothing.
-    Once `max_merges` have piled up they are folded into one, which keeps reads short.
-    """
+    """A new table gets a bucket per shuffle partition; the name of its partition column keeps that number."""
 
     store: Store
     name: str
     key: Sequence[str]
-    max_merges: int = 50
+
+    @classmethod
+    def copy_of(cls, rows: DataFrame, key: Sequence[str]) -> KeyedTable:
+        """`rows` in the scratch folder, to be looked up a few keys at a time."""
+        table = cls(Store(rows.sparkSession, scratch_path(rows.sparkSession, "keyed")), "rows", key)
+        table.store.write(table.name, table._bucketed(rows).hint("rebalance", table._column), [table._column])
+        return table
 
     def exists(self) -> bool:
         return self.store.exists(self.name)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally of only the keys that occur in `only`."""
+        """All rows, or from their buckets alone those of the keys in `only`, which is read twice."""
         rows = self.store.read(self.name)
         if only is not None:
-            rows = rows.join(only, list(self.key), "left_semi").select(*rows.columns)
-        if len(self.store.paths(self.name)) > 1:
-            latest = F.max("merge_no").over(Window.partitionBy(*self.key))
-            rows = rows.withColumn("latest", latest).where("merge_no = latest")
-        return rows.where("NOT deleted").drop("merge_no", "latest", "deleted")
+            rows = self._against(rows.where(F.col(self._column).isin(self._buckets_of(only))), only, "left_semi")
+        return rows.drop(self._column)
 
     def merge(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Make `rows` the only rows of their keys. Keys that are only in `cleared` lose their rows."""
-        changes = rows.withColumn("deleted", F.lit(False))
-        if cleared is not None:
-            deletions = cleared.select(*self.key, F.lit(True).alias("deleted"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        merge_no = self.store.version(self.name) + 1
-        self.store.replace(self.name, changes.withColumn("merge_no", F.lit(merge_no)), ["merge_no"], [(merge_no,)])
-        if len(self.store.paths(self.name)) > self.max_merges:
-            folded = self.read().withColumns({"deleted": F.lit(False), "merge_no": F.lit(merge_no)})
-            self.store.write(self.name, folded, ["merge_no"])
+        """Make `rows` the only rows of their keys. Keys that are only in `cleared` lose their rows.
+
+        Only the buckets of these keys are rewritten, and repeating a merge changes nothing.
+        """
+        rows = checkpointed(rows)
+        touched = rows.select(*self.key) if cleared is None else rows.select(*self.key).union(cleared.select(*self.key))
+        buckets = self._buckets_of(touched)
+        merged = self._bucketed(rows)
+        if self.exists():
+            neighbours = self.store.read(self.name).where(F.col(self._column).isin(buckets))
+            merged = self._against(neighbours, touched, "left_anti").unionByName(merged)
+        self.store.replace(self.name, merged.hint("rebalance", self._column), [self._column], zip(buckets))
+
+    @cached_property
+    def _column(self) -> str:
+        stored = self.store.read(self.name).columns if self.exists() else []
+        new = f"{_BUCKET}{shuffle_partitions(self.store.spark)}"
+        return next((column for column in stored if column.startswith(_BUCKET)), new)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._column, F.pmod(F.xxhash64(*self.key), int(self._column.removeprefix(_BUCKET))))
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in self._bucketed(rows).select(self._column).distinct().collect()]
+
+    def _against(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """A join on the whole key, in which null equals null."""
+        wanted = others.select(F.struct(*self.key).alias("wanted")).distinct()
+        return rows.join(wanted, F.struct(*self.key) == F.col("wanted"), how)

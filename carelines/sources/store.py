@@ -1,21 +1,22 @@
-"""Named output tables in a folder, replaced all at once or not at all.
+"""Named output tables in a folder, each a plain Parquet or CSV folder that any reader can open.
 
-Every write is a plain Spark write into a new folder `<table>/version=<n>`, and a version counts only once
-Spark has marked it finished. A job that is stopped therefore leaves the previous table in place, a table
-can be rebuilt from its own rows, and nothing that an earlier run wrote has to be deleted.
+A table or partition is replaced through Spark's overwrite modes, so its folder holds the current rows and no others.
+The new rows are computed into the scratch folder first: a job that fails leaves the old rows in place, and a table
+can be rebuilt from its own rows. Beside each table lies its schema, which CSV and empty tables cannot tell. A folder
+without one was not written here and is never overwritten.
 """
 
-from __future__ import annotations
-
+import hashlib
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
 from itertools import batched
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carelines.operators.staging import checkpointed
 from carelines.sources.folders import Folder
 
 Partition = tuple[int | str, ...]
@@ -38,41 +39,21 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
-_VERSION = "version"
-_CONTENTS = "_table.json"
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_FINISHED = "_SUCCESS"
 
 
 class MissingTable(LookupError):
     """A table is read before any job has finished writing it."""
 
 
-@dataclass(frozen=True)
-class _Contents:
-    """Which versions make up a table: the last write of all of it, and for each replaced partition its own."""
-
-    schema: dict = field(default_factory=dict)
-    whole: int = 0
-    keys: Sequence[str] = ()
-    replaced: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def versions(self) -> list[int]:
-        return sorted({self.whole, *self.replaced.values()} - {0})
-
-
-def _label(partition: Partition) -> str:
-    return "/".join(map(str, partition))
-
-
 def in_partitions(rows: DataFrame, keys: Sequence[str], partitions: Sequence[Partition]) -> DataFrame:
     """The rows whose `keys` have one of the listed values. The test on the first key reaches the scan."""
     leading = F.col(keys[0]).isin([partition[0] for partition in partitions])
-    return rows.where(leading & F.concat_ws("/", *keys).isin([_label(partition) for partition in partitions]))
+    return rows.where(leading & F.concat_ws("/", *keys).isin(["/".join(map(str, own)) for own in partitions]))
 
 
 class Store:
-    """A folder of Parquet tables. A table may have one writer at a time."""
+    """A folder of Parquet tables. A table may have one writer at a time, and must be read anew after a write."""
 
     file_format = "parquet"
     write_options: Mapping[str, object] = {}
@@ -84,8 +65,16 @@ class Store:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        number = self._next_number(name)
-        return self._save(name, number, rows, partition_by, _Contents(rows.schema.jsonValue(), whole=number))
+        rows = checkpointed(rows) if self.root.holds(name) else rows
+        table = self._declare(name, rows.schema)
+        self._writer(rows, partition_by).save(table.path, mode="overwrite", partitionOverwriteMode="static")
+        return self._finish(table, rows.schema)
+
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows to the table and return all of it."""
+        table = self._declare(name, rows.schema)
+        self._writer(rows, partition_by).save(table.path, mode="append")
+        return self._finish(table, rows.schema)
 
     def replace(
         self,
@@ -100,12 +89,17 @@ class Store:
         Other partitions are neither read nor rewritten, and a listed partition without rows ends up empty.
         `split_by` adds folder levels inside each partition.
         """
-        before, number = self._contents(name), self._next_number(name)
-        if before.keys and list(before.keys) != list(keys):
-            raise ValueError(f"{name} is replaced by {before.keys}, not by {list(keys)}")
-        replaced = before.replaced | {_label(partition): number for partition in partitions}
-        contents = _Contents(rows.schema.jsonValue(), before.whole, keys, replaced)
-        return self._save(name, number, rows, [*keys, *split_by], contents)
+        table = self.root / name
+        stale = {partition for partition in partitions if table.holds(_subfolder(keys, partition))}
+        rows = checkpointed(rows) if stale else rows
+        if stale and not split_by:
+            stale -= set(map(tuple, rows.select(*keys).distinct().collect()))
+        self._declare(name, rows.schema)
+        for partition in stale:
+            emptying = self._writer(rows.drop(*keys).limit(0), split_by)
+            emptying.save((table / _subfolder(keys, partition)).path, mode="overwrite", partitionOverwriteMode="static")
+        self._writer(rows, [*keys, *split_by]).save(table.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        return self._finish(table, rows.schema)
 
     def complete(
         self,
@@ -115,80 +109,56 @@ class Store:
         partitions: Iterable[Partition],
         per_job: int = 16,
     ) -> DataFrame:
-        """Build and store only those `partitions` that no earlier call stored, and return the whole table.
+        """Build and store only those `partitions` that no earlier call finished, and return the whole table.
 
         They are stored `per_job` at a time, which is also the most work that a stop can lose.
         """
-        stored = self._contents(name)
-        missing = [partition for partition in partitions if _label(partition) not in stored.replaced]
+        folder = self.root / name
+        marks = {partition: f"{_subfolder(keys, partition)}/{_FINISHED}" for partition in partitions}
+        missing = [partition for partition, mark in marks.items() if not folder.holds(mark)]
         if not missing:
-            return self._load(name, stored) if stored.schema else self.replace(name, build([]), keys, [])
+            return self.read(name) if self.exists(name) else self.replace(name, build([]), keys, [])
         for some in batched(missing, per_job):
             table = self.replace(name, build(list(some)), keys, some)
+            for partition in some:
+                folder.write_text(marks[partition], "")
         return table
 
     def read(self, name: str) -> DataFrame:
-        """The table as of now. Later writes do not change the frame that is returned."""
-        contents = self._contents(name)
-        if not contents.schema:
+        if not self.exists(name):
             raise MissingTable(f"{self.root.path} holds no finished table {name!r}; run the job that writes it")
-        return self._load(name, contents)
-
-    def version(self, name: str) -> int:
-        """The number of the table's newest finished write, 0 if there is none."""
-        return next((number for number in self._numbers(name) if self._folder(name, number).holds("_SUCCESS")), 0)
+        return self._load(self.root / name, StructType.fromJson(json.loads(self.root.read_text(_schema_file(name)))))
 
     def exists(self, name: str) -> bool:
-        return self.version(name) > 0
+        return self.root.holds(_schema_file(name)) and self.root.holds(f"{name}/{_FINISHED}")
 
     def tables(self) -> list[str]:
         return [name for name in self.root.names() if self.exists(name)]
 
-    def paths(self, name: str) -> list[str]:
-        """The folders that make up the table now, oldest first."""
-        return [self._folder(name, number).path for number in self._contents(name).versions]
-
-    def superseded_paths(self, name: str) -> list[str]:
-        """The folders that the table no longer uses, for the owner's retention policy to remove."""
-        newest, used = self.version(name), self._contents(name).versions
-        unused = (number for number in sorted(self._numbers(name)) if number < newest and number not in used)
-        return [self._folder(name, number).path for number in unused]
-
-    def _save(self, name: str, number: int, rows: DataFrame, layout: Sequence[str], contents: _Contents) -> DataFrame:
-        folder = self._folder(name, number)
-        folder.write_text(_CONTENTS, json.dumps(asdict(contents)))
-        writer = rows.write.format(self.file_format).options(**self.write_options).option(_MARK_SUCCESS, True)
-        writer.partitionBy(*layout).mode("append").save(folder.path)
-        return self._load(name, contents)
-
-    def _load(self, name: str, contents: _Contents) -> DataFrame:
-        schema = StructType.fromJson(contents.schema)
-        columns = schema.fieldNames()
-        rows = (
-            self.spark.read.format(self.file_format)
-            .schema(schema.add(_VERSION, "integer"))
-            .options(basePath=(self.root / name).path, **self.read_options)
-            .load([self._folder(name, number).path for number in contents.versions])
-        )
-        if contents.replaced:
-            versions = F.from_json(F.lit(json.dumps(contents.replaced)), "map<string, int>")
-            current = F.coalesce(versions[F.concat_ws("/", *contents.keys)], F.lit(contents.whole))
-            rows = rows.where(F.col(_VERSION) == current)
-        return rows.selectExpr(*(f"`{column}`" for column in columns))
-
-    def _contents(self, name: str) -> _Contents:
-        number = self.version(name)
-        return _Contents(**json.loads(self._folder(name, number).read_text(_CONTENTS))) if number else _Contents()
-
-    def _numbers(self, name: str) -> list[int]:
-        entries = (entry.partition("=") for entry in (self.root / name).names())
-        return sorted((int(number) for label, _, number in entries if label == _VERSION), reverse=True)
-
-    def _next_number(self, name: str) -> int:
-        return max(self._numbers(name), default=0) + 1
-
-    def _folder(self, name: str, number: int) -> Folder:
-        return self.root / name / f"{_VERSION}={number}"
+    def fingerprint(self, name: str) -> str:
+        """A digest of the names of the table's files, which changes whenever any part of it is written."""
+        files = self.read(name).inputFiles() if self.exists(name) else []
+        return hashlib.sha256(" ".join(sorted(file.rpartition("/")[2] for file in files)).encode()).hexdigest()
+
+    def _declare(self, name: str, schema: StructType) -> Folder:
+        table = self.root / name
+        if self.root.holds(name) and not self.root.holds(_schema_file(name)):
+            raise FileExistsError(f"{table.path} is not a table of this store; choose another output folder")
+        self.root.write_text(_schema_file(name), schema.json(), overwrite=True)
+        return table
+
+    def _writer(self, rows: DataFrame, layout: Sequence[str]) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**self.write_options).partitionBy(*layout)
+
+    def _finish(self, table: Folder, schema: StructType) -> DataFrame:
+        """Spark leaves no mark of success after replacing single partitions."""
+        if not table.holds(_FINISHED):
+            table.write_text(_FINISHED, "")
+        return self._load(table, schema)
+
+    def _load(self, table: Folder, schema: StructType) -> DataFrame:
+        rows = self.spark.read.load(table.path, self.file_format, schema, **self.read_options)
+        return rows.selectExpr(*(f"`{column}`" for column in schema.names))
 
 
 class CsvStore(Store):
@@ -197,3 +167,11 @@ class CsvStore(Store):
     file_format = "csv"
     write_options = CSV_WRITE_OPTIONS
     read_options = CSV_READ_OPTIONS
+
+
+def _schema_file(name: str) -> str:
+    return f"_{name}.schema.json"
+
+
+def _subfolder(keys: Sequence[str], partition: Partition) -> str:
+    return "/".join(f"{key}={quote(str(value), safe='')}" for key, value in zip(keys, partition))

@@ -2,5 +2,6 @@
 
 Claims arrive years late and none may be lost, so no job sets a watermark. What has to be remembered per person
 is Spark state, kept off the heap in RocksDB; what has to be remembered per record is read from the stored table.
+Stored tables and static sides have a folder per month or per bucket of persons, and a batch opens only its own.
 Every sink can take a batch twice, so a job that starts again from its checkpoint neither loses nor doubles rows.
 """

@@ -1,5 +1,7 @@
 """Jobs on a feed of diagnoses."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,12 @@ from carelines.operators import records
 from carelines.operators.cohorts import COHORT_COLUMNS, first_diagnoses, outcome_concepts, target_cohorts
 from carelines.operators.definitions import OUTCOME, TARGET
 from carelines.operators.joins import broadcast_if_small
-from carelines.operators.staging import materialise
+from carelines.operators.staging import checkpointed
 from carelines.plans.study import Cohorts
 from carelines.sources.keyed_table import KeyedTable
 from carelines.sources.store import Store
 from carelines.streaming.feeds import FeedJob, cached
+from carelines.streaming.sightings import FirstSightings
 
 
 class TargetCohorts(FeedJob):
@@ -24,13 +27,17 @@ class TargetCohorts(FeedJob):
         self.study = study
         self.table = KeyedTable(store, self.name, ["subject_id"])
 
+    @cached_property
+    def _persons_and_periods(self) -> list[KeyedTable]:
+        return [KeyedTable.copy_of(rows, ["subject_id"]) for rows in (self.study.persons, self.study.periods)]
+
     def changes(self, feed: DataFrame) -> DataFrame:
         return first_diagnoses(records.conditions(feed), self.study.concept_sets)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            entries = target_cohorts(batch, self.study.persons, self.study.periods, self.study.defined(TARGET))
-            self.table.merge(entries, cleared=batch)
+            persons, periods = (side.read(only=batch) for side in self._persons_and_periods)
+            self.table.merge(target_cohorts(batch, persons, periods, self.study.defined(TARGET)), cleared=batch)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*COHORT_COLUMNS)
@@ -39,37 +46,48 @@ class TargetCohorts(FeedJob):
 class OutcomeWatch(FeedJob):
     """Per new-user cohort, outcome and person, the first claim during treatment and the number of claims.
 
-    Claims meet the cohorts by person and year, which spreads a person with very many claims over tasks.
+    Copies of a claim are combined on the map side, and the claims that hit are stored once, in `claim_buckets` folders
+    by person. A batch has its own persons counted again from them, so no task ever gathers a person's claims.
     """
 
     name = "outcome_hits"
 
-    def __init__(self, store: Store, study: Cohorts):
+    def __init__(self, store: Store, study: Cohorts, claim_buckets: int = 32):
         super().__init__(store)
         self.study = study
         self.table = KeyedTable(store, self.name, ["cohort_id", "outcome_id", "subject_id"])
+        key, bucket = ["cohort_id", "outcome_id", "claim_id"], F.pmod(F.xxhash64("subject_id"), claim_buckets)
+        self.claims = FirstSightings(store, "outcome_claims", key, bucket)
+
+    @cached_property
+    def _new_users(self) -> KeyedTable:
+        return KeyedTable.copy_of(self.study.new_users, ["subject_id"])
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        concepts = outcome_concepts(self.study.defined(OUTCOME), self.study.concept_sets)
-        treated = materialise(self.study.new_users).selectExpr(
-            *COHORT_COLUMNS, "explode(sequence(year(cohort_start_date), year(cohort_end_date))) AS year"
-        )
         return (
-            records.conditions(feed, "condition_occurrence_id", "year(condition_start_date) AS year")
-            .join(concepts.withColumnRenamed("cohort_id", "outcome_id"), "concept_id")
-            .join(broadcast_if_small(treated), ["subject_id", "year"])
+            records.conditions(feed, "condition_occurrence_id AS claim_id")
+            .join(outcome_concepts(self.study.defined(OUTCOME), self.study.concept_sets), "concept_id")
+            .selectExpr("cohort_id AS outcome_id", "subject_id", "claim_id", "day")
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        claims = checkpointed(batch.distinct())
+        treated = broadcast_if_small(checkpointed(self._new_users.read(only=claims)))
+        hits = (
+            claims.join(treated, "subject_id")
             .where("day > cohort_start_date AND day <= cohort_end_date")
-            .dropDuplicates(["cohort_id", "outcome_id", "condition_occurrence_id"])
+            .selectExpr("cohort_id", *claims.columns, "datediff(day, cohort_start_date) AS days_treated")
+        )
+        self.table.merge(
+            self.claims.add(hits, batch_id)
+            .join(treated, "subject_id", "left_semi")
             .groupBy(*self.table.key)
             .agg(
                 F.expr("min(day) AS first_date"),
-                F.expr("min(datediff(day, cohort_start_date)) AS days_to_first"),
+                F.expr("min(days_treated) AS days_to_first"),
                 F.expr("count(*) AS claims"),
             )
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch)
-
     def read(self) -> DataFrame:
         return self.table.read()

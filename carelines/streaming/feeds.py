@@ -56,8 +56,10 @@ class FeedJob(ABC):
             return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
-        """Take in everything that has arrived since the last run, and return the table."""
+        """Take in what has arrived since the last run and return the table, which is empty if nothing ever has."""
         self.start(feed).awaitTermination()
+        if not self.store.exists(self.name):
+            self.apply(self.changes(self.store.spark.createDataFrame([], feed.schema)), -1)
         return self.read()
 
 

@@ -1,17 +1,20 @@
 """Jobs on a feed of prescriptions."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelines.operators.definitions import DRUG_CLASS
 from carelines.operators.drug_cohorts import cohort_exposures
 from carelines.operators.intervals import merge_spans
-from carelines.operators.joins import lookup
+from carelines.operators.joins import broadcast_if_small
 from carelines.operators.prescriptions import prescription_cohorts
+from carelines.operators.staging import checkpointed
 from carelines.plans.study import Cohorts
 from carelines.sources.keyed_table import KeyedTable
 from carelines.sources.store import Store
-from carelines.streaming.feeds import FeedJob
+from carelines.streaming.feeds import FeedJob, cached
 from carelines.streaming.sightings import FirstSightings
 
 _STATUS = """CASE WHEN stranger THEN 'unknown_person'
@@ -30,15 +33,21 @@ class ExposureIngest(FeedJob):
     def __init__(self, store: Store, person: DataFrame):
         super().__init__(store)
         self.person = person
-        self.table = FirstSightings(store, self.name, ["drug_exposure_id"], split_by=["destination"])
+        month = F.trunc("drug_exposure_start_date", "month")
+        self.table = FirstSightings(store, self.name, ["drug_exposure_id"], month, split_by=["destination"])
+
+    @cached_property
+    def _known_persons(self) -> KeyedTable:
+        return KeyedTable.copy_of(self.person.select("person_id"), ["person_id"])
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return feed
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        strangers = batch.select("person_id").distinct().join(self.person, "person_id", "left_anti")
+        named = checkpointed(batch.select("person_id").distinct())
+        strangers = checkpointed(named.join(self._known_persons.read(only=named), "person_id", "left_anti"))
         judged = (
-            batch.join(lookup(strangers.selectExpr("*", "true AS stranger")), "person_id", "left")
+            batch.join(broadcast_if_small(strangers.selectExpr("*", "true AS stranger")), "person_id", "left")
             .selectExpr(*batch.columns, f"{_STATUS} AS status")
             .selectExpr("*", "IF(status = 'accepted', status, 'quarantine') AS destination")
         )
@@ -57,8 +66,8 @@ class ExposureIngest(FeedJob):
 class MonthlyPrescriptions(FeedJob):
     """Exact counts of distinct prescriptions and persons per drug class and month.
 
-    Distinct counts cannot be added up, but first sightings can: each batch adds the prescriptions and persons
-    that are new to their class and month. The counts remember the last batch in them, so none is added twice.
+    Distinct counts cannot be added up. So each prescription and person is stored once per class and month, and a
+    batch has the months that it touches counted again.
     """
 
     name = "monthly_prescription_counts"
@@ -66,7 +75,9 @@ class MonthlyPrescriptions(FeedJob):
     def __init__(self, store: Store, study: Cohorts):
         super().__init__(store)
         self.study = study
-        self.sightings = FirstSightings(store, "monthly_sightings", ["month_start", "class_id", "is_person", "id"])
+        key = ["month_start", "class_id", "is_person", "id"]
+        self.sightings = FirstSightings(store, "monthly_sightings", key, F.col("month_start"))
+        self.table = KeyedTable(store, self.name, ["class_id", "month_start"])
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return prescription_cohorts(feed, self.study.defined(DRUG_CLASS), self.study.concept_sets).selectExpr(
@@ -76,26 +87,13 @@ class MonthlyPrescriptions(FeedJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.store.read(self.name) if self.store.exists(self.name) else None
-        if stored is not None and not stored.where(f"last_batch = {batch_id}").isEmpty():
-            return
-        added = self.sightings.add(batch, batch_id).selectExpr(
-            "class_id",
-            "month_start",
-            "bigint(NOT is_person) AS prescriptions",
-            "bigint(is_person) AS persons",
-            f"{batch_id}L AS last_batch",
-        )
-        counts = added if stored is None else stored.unionByName(added)
-        totals = counts.groupBy("class_id", "month_start").agg(
-            F.expr("sum(prescriptions) AS prescriptions"),
-            F.expr("sum(persons) AS persons"),
-            F.expr("max(last_batch) AS last_batch"),
+        months = self.sightings.add(batch, batch_id).groupBy(*self.table.key)
+        self.table.merge(
+            months.agg(F.expr("count_if(NOT is_person) AS prescriptions"), F.expr("count_if(is_person) AS persons"))
         )
-        self.store.write(self.name, totals)
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name).drop("last_batch")
+        return self.table.read()
 
 
 class DrugEras(FeedJob):
@@ -117,10 +115,9 @@ class DrugEras(FeedJob):
         return exposures.selectExpr(*self.table.key, "gap_days", "day AS era_start", "last_day AS era_end")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spans = batch
-        if self.table.exists():
-            spans = self.table.read(only=batch.select(*self.table.key).distinct()).unionByName(batch)
-        self.table.merge(merge_spans(spans, [*self.table.key, "gap_days"], "era_start", "era_end", "gap_days"))
+        with cached(batch):
+            spans = self.table.read(only=batch).unionByName(batch) if self.table.exists() else batch
+            self.table.merge(merge_spans(spans, [*self.table.key, "gap_days"], "era_start", "era_end", "gap_days"))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("gap_days")

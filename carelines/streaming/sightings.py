@@ -3,38 +3,48 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelines.operators.joins import prefilter
+from carelines.operators.joins import broadcast_if_small
+from carelines.operators.staging import checkpointed, shuffle_partitions
 from carelines.sources.store import Store
 
+# Once in this many batches, the parts that a batch touches are rewritten into few files.
+BATCHES_PER_COMPACTION = 50
+
 
 @dataclass(frozen=True)
 class FirstSightings:
-    """A table to which each batch appends the rows whose key no earlier batch had.
+    """A table to which each batch appends the rows whose key it does not hold yet.
 
-    Within a batch, rows with the same key must be copies. There is a key for every record ever sent, which is
-    too much for a state store. Instead the first key column should rise as the feed goes on, like an id or a
-    date: Parquet statistics then skip the files outside the range of the batch.
+    There is a key for every record ever sent, which is too much for a state store. Instead the table has a folder
+    per value of `part`, such as the month of a record, and a batch reads only the keys in its own parts. Rows with
+    the same key must be copies.
     """
 
     store: Store
     name: str
     key: Sequence[str]
+    part: Column
     split_by: Sequence[str] = ()
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the new rows of a batch. A batch that is added again takes its own place."""
-        new = rows.distinct()
+        """Store the new rows of a batch and return all rows of its parts. A batch that comes again adds nothing."""
+        layout = ["part", *self.split_by]
+        new = batch = checkpointed(rows.distinct().withColumn("part", self.part))
+        touched = F.col("part").isin([row.part for row in batch.select("part").distinct().collect()])
         if self.store.exists(self.name):
-            rising = F.col(self.key[0])
-            in_range = rising.between(*rows.agg(F.min(rising), F.max(rising)).first())
-            earlier = self.store.read(self.name).where(f"batch_id < {batch_id}").where(in_range)
-            new = new.join(prefilter(earlier, rows, self.key), list(self.key), "left_anti")
-        tagged = new.selectExpr(*rows.columns, f"{batch_id}L AS batch_id")
-        stored = self.store.replace(self.name, tagged, ["batch_id"], [(batch_id,)], self.split_by)
-        return stored.where(f"batch_id = {batch_id}").drop("batch_id")
+            nearby = self.store.read(self.name).where(touched).select(*self.key)
+            seen = nearby.join(broadcast_if_small(batch.select(*self.key)), list(self.key), "left_semi")
+            new = batch.join(seen, list(self.key), "left_anti").select(*batch.columns)
+        save = self.store.append if self.store.exists(self.name) else self.store.write
+        in_ranges = new.repartitionByRange(shuffle_partitions(rows.sparkSession), "part", *self.key)
+        stored = save(self.name, in_ranges, layout).where(touched)
+        if batch_id > 0 and batch_id % BATCHES_PER_COMPACTION == 0:
+            folders = map(tuple, stored.select(*layout).distinct().collect())
+            stored = self.store.replace(self.name, stored.hint("rebalance", *layout), layout, folders).where(touched)
+        return stored.drop("part")
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name).drop("batch_id")
+        return self.store.read(self.name).drop("part")

@@ -42,6 +42,14 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def spoil_files(folder: Path, but: str) -> int:
+    """Corrupt on purpose the Parquet files outside one partition, so that opening any fails; returns their number."""
+    others = [file for file in folder.rglob("*.parquet") if but not in file.parts]
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    return len(others)
+
+
 def table(spark: SparkSession, name: str, records: list[dict]) -> DataFrame:
     """An input table from records in which columns that are left out are null."""
     columns = StructType.fromDDL(SCHEMAS[name]).names
@@ -99,6 +107,11 @@ def item(set_name, concept_id, descendants=True, excluded=False, site_no=None, i
     return {"item_id": item_id, "set_name": set_name, "concept_id": concept_id, "site_no": site_no, **flags}
 
 
+def comorbidity_item(index_name, component, points, concept_id, descendants=False) -> dict:
+    scored = {"index_name": index_name, "component": component, "points": points}
+    return {"item_id": 0, **scored, "concept_id": concept_id, "include_descendants": descendants}
+
+
 def definition(cohort_id, kind, criteria=(), name=None, **more) -> dict:
     usual = {"start_year": 2012, "end_year": 2021, "gap_days": 30, "long_acting": False}
     named = {"cohort_id": cohort_id, "cohort_name": name or f"Cohort {cohort_id}", "kind": kind}

@@ -1,4 +1,5 @@
 import math
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from carelines.sources.folders import checkpoint_root
 from carelines.sources.keyed_table import KeyedTable
 from carelines.sources.schemas import SchemaError
 from carelines.sources.store import CsvStore, MissingTable, Store, in_partitions
-from tests.building import configured, day, person, rows, table
+from tests.building import configured, day, person, rows, spoil_files, table
 from tests.comparing import assert_same_rows, physical_plan
 
 
@@ -46,22 +47,37 @@ def test_every_value_survives_the_store(spark, store):
     assert_same_rows(store.write("values", written), written, tolerance=0)
 
 
-def test_a_table_is_replaced_without_touching_earlier_files(spark, store):
+def plainly_read(spark, store, name):
+    """The table as any reader of its folder finds it."""
+    reader = spark.read.schema("key long, value string").option("header", True)
+    return rows(reader.load(f"{store.root.path}/{name}", store.file_format), "key", "value")
+
+
+def test_a_table_can_be_rebuilt_from_itself_and_leaves_no_earlier_row_on_disk(spark, store):
     first = store.write("t", keyed(spark, (1, "a"), (2, "b")), ["key"])
-    before = files_in(store.root.path)
-    store.write("t", first.where("key = 2"), ["key"])
-    assert rows(store.read("t")) == [(2, "b")]
-    assert before.items() <= files_in(store.root.path).items()
-    assert [Path(path).name for path in store.superseded_paths("t")] == ["version=1"]
+    before = store.fingerprint("t")
+    assert rows(store.write("t", first.where("key = 2"), ["key"])) == plainly_read(spark, store, "t") == [(2, "b")]
+    assert store.fingerprint("t") != before
 
 
 def test_partitions_are_replaced_alone_even_by_nothing(spark, store):
     store.write("t", keyed(spark, (1, "a"), (2, "b"), (-3, "c")), ["key"])
+    untouched = files_in(f"{store.root.path}/t/key=2")
     assert rows(store.replace("t", keyed(spark, (1, "new")), ["key"], [(1,)])) == [(-3, "c"), (1, "new"), (2, "b")]
     assert rows(store.replace("t", keyed(spark), ["key"], [(-3,)])) == [(1, "new"), (2, "b")]
+    assert plainly_read(spark, store, "t") == [(1, "new"), (2, "b")]
+    assert untouched == files_in(f"{store.root.path}/t/key=2")
     assert "DataFilters: []" in physical_plan(store.read("t").where("key = 2"))
 
 
+def test_a_folder_that_the_store_did_not_write_is_never_overwritten(spark, store):
+    (store.root / "t").write_text("notes.txt", "somebody else's")
+    for attempt in (store.write, partial(store.replace, keys=["key"], partitions=[(1,)])):
+        with pytest.raises(FileExistsError):
+            attempt("t", keyed(spark, (1, "a")))
+    assert (store.root / "t").names() == ["notes.txt"]
+
+
 def test_a_write_that_fails_leaves_the_old_table(spark, store):
     with pytest.raises(MissingTable):
         store.read("t")
@@ -69,7 +85,7 @@ def test_a_write_that_fails_leaves_the_old_table(spark, store):
     failing = spark.range(8).selectExpr("id AS key", "IF(id = 7, raise_error('stopped'), 'half') AS value")
     with pytest.raises(PySparkException):
         store.write("t", failing)
-    assert rows(store.read("t")) == [(1, "a")]
+    assert rows(store.read("t")) == plainly_read(spark, store, "t") == [(1, "a")]
     assert rows(store.write("t", keyed(spark, (2, "b")))) == [(2, "b")]
 
 
@@ -89,13 +105,24 @@ def test_completing_a_table_builds_only_what_is_missing(spark, store):
     assert asked == [(1,), (2,), (3,), (3,)]
 
 
-def test_a_keyed_table_inserts_updates_deletes_and_folds(spark, tmp_path):
-    changing = KeyedTable(Store(spark, str(tmp_path)), "t", ["key"], max_merges=2)
+def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path):
+    changing = KeyedTable(Store(spark, str(tmp_path)), "t", ["key"])
     changing.merge(keyed(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
-    for _ in range(3):
+    for _ in range(2):
         changing.merge(keyed(spark, (1, "f"), (None, "g"), (4, "h")), cleared=keyed(spark, (1, ""), (2, "")))
         assert rows(changing.read()) == [(None, "g"), (1, "f"), (3, "d"), (4, "h")]
-    assert len(changing.store.paths("t")) == 2
+    assert plainly_read(spark, changing.store, "t") == rows(changing.read())
+
+
+def test_a_merge_opens_only_the_buckets_of_its_keys_whatever_the_session_says_by_then(spark, tmp_path):
+    store, change = Store(spark, str(tmp_path)), keyed(spark, (5, "new"))
+    KeyedTable(store, "t", ["key"]).merge(keyed(spark, *((key, "old") for key in range(100))))
+    (own,) = rows(store.read("t").where("key = 5"), "bucket_of_8")
+    assert spoil_files(tmp_path / "t", but=f"bucket_of_8={own[0]}") == 7
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        later = KeyedTable(store, "t", ["key"])
+        later.merge(change)
+        assert rows(later.read(only=change)) == [(5, "new")]
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
@@ -128,4 +155,16 @@ def test_only_lookups_of_a_checked_size_are_broadcast(spark, monkeypatch, size,
     joined = facts.join(lookup(spark.range(size)), "id")
     assert joined.count() == size
     assert ("strategy=broadcast" in physical_plan(joined, "extended")) == broadcast
-    assert prefilter(facts, spark.range(size), ["id"]).count() == (size if broadcast else 200)
+    assert prefilter(facts, spark.range(size).union(spark.range(size)), ["id"]).count() == size
+
+
+def test_a_lookup_beyond_the_limits_is_still_computed_only_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "INLINE_ROWS", 10)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    assert lookup(spark.range(100).mapInArrow(counting, "id long")).count() == computed.value == 100
