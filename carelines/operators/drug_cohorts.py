@@ -1,55 +1,70 @@
 """Cohorts that begin with a prescription: entry events, inclusion rules, eras and exits.
 
-All cohorts share one scan of the prescriptions, reduced on the map side to one row per person, day and kind
-of product. No rule joins entries to the records before them: each compares the entry with a first date in
-its observation period. The work for a person thus grows with the calendar, never with their records squared.
+All cohorts share one scan of each record table, reduced on the map side to one row per person, day and kind of
+concept. No rule joins entries to the records before them: each is a running count along the person's days. The work
+for a person thus grows with the calendar, never with their records squared.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelines.functions.persons import is_eligible
-from carelines.operators.cohorts import COHORT_COLUMNS, DIAGNOSIS_SET
+from carelines.operators import records
+from carelines.operators.cohorts import COHORT_COLUMNS
 from carelines.operators.definitions import NEW_USER
 from carelines.operators.intervals import era_stretch, merge_spans, with_era_start
 from carelines.operators.joins import lookup
-from carelines.operators.vocabulary import named
-
-PRIOR_FRACTURE_SET = "prior_fracture"
-
-# Inclusion rules in the order of their numbers. They look from the start of observation through the entry.
-DRUG_CLASS_RULES = ("coalesce(first_diagnosis <= entry_date, false)",)
-NEW_USER_RULES = (
-    "coalesce(first_eligible_diagnosis <= entry_date, false)",
-    "coalesce(last_barred < period_start, true)",
-    "coalesce(first_fracture > entry_date, true)",
+from carelines.operators.rules import (
+    ANY_ENTRY,
+    BARRED_SET,
+    CONDITIONS,
+    COUNTED_TABLES,
+    DRUGS,
+    PROCEDURES,
+    EntryCriteria,
+    InclusionRule,
 )
+from carelines.operators.staging import local_frame
+from carelines.sources.database import Database
 
 _MEMBER = ("subject_id", "cohort_id")
+_CODE = ["table_no", "concept_id"]
 
 
-def cohort_drugs(definitions: DataFrame, concept_sets: DataFrame) -> DataFrame:
-    """The lookup of products with their `roles`: the drug cohorts that they are part of or that they bar from.
+def cohort_roles(definitions: DataFrame, concept_sets: DataFrame, criteria: EntryCriteria = ANY_ENTRY) -> DataFrame:
+    """The lookup of concepts with their `roles`: the drug cohorts that they are part of, or whose rules count them.
 
-    Products with the same roles are interchangeable, and `stand_in` names one of them.
+    Concepts of one table with the same roles are interchangeable, and `stand_in` names one of them.
     """
-    cohort = ("cohort_id", f"kind = '{NEW_USER}' AS new_user", "gap_days")
-    own = definitions.selectExpr(*cohort, "false AS barred", "inline(criteria)")
-    barred = definitions.selectExpr(*cohort, "true AS barred", "barred_set AS set_name").where("new_user")
+    rules = local_frame(
+        definitions.sparkSession,
+        [(*place, COUNTED_TABLES.index(rule.table), rule.set_name) for *place, rule in criteria.numbered()],
+        "new_user boolean, rule_no int, table_no int, set_name string",
+    )
+    cohorts = definitions.selectExpr("*", f"kind = '{NEW_USER}' AS new_user")
+    own = cohorts.selectExpr("*", _table_no(DRUGS), "inline(criteria)")
+    counted_set = F.when(F.col("set_name") == BARRED_SET, F.col("barred_set")).otherwise(F.col("set_name"))
     return lookup(
-        own.unionByName(barred, allowMissingColumns=True)
+        own.unionByName(cohorts.join(rules, "new_user").withColumn("set_name", counted_set), allowMissingColumns=True)
         .join(concept_sets, "set_name")
-        .groupBy("concept_id")
-        .agg(F.expr("sort_array(collect_set(struct(cohort_id, new_user, gap_days, barred, min_supply))) AS roles"))
-        .withColumn("stand_in", F.min("concept_id").over(Window.partitionBy("roles")))
+        .groupBy(*_CODE)
+        .agg(F.expr("sort_array(collect_set(struct(cohort_id, new_user, gap_days, rule_no, min_supply))) AS roles"))
+        .withColumn("stand_in", F.min("concept_id").over(Window.partitionBy("table_no", "roles")))
     )
 
 
+def _table_no(table: str) -> str:
+    return f"{COUNTED_TABLES.index(table)} AS table_no"
+
+
 def _coded_exposures(drug_exposure: DataFrame) -> DataFrame:
     """Each prescription from `day` to `last_day`, once under its mapped product and once under the sender's code."""
     return drug_exposure.selectExpr(
+        _table_no(DRUGS),
         "person_id AS subject_id",
-        "drug_exposure_id",
+        "drug_exposure_id AS record_id",
         "days_supply",
         "drug_exposure_start_date AS day",
         """greatest(drug_exposure_start_date, coalesce(
@@ -58,19 +73,28 @@ def _coded_exposures(drug_exposure: DataFrame) -> DataFrame:
     )
 
 
-def _in_roles(coded: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Each row once per role. The sender's code keeps an era going, but neither opens nor bars from a cohort."""
-    return (
-        coded.join(drugs, "concept_id")
-        .selectExpr(*coded.columns, "inline(roles)")
-        .where("by_source = 0 OR NOT barred")
-        .selectExpr("*", "coalesce(by_source = 0 AND days_supply >= min_supply, false) AS can_enter")
-    )
+def _coded_records(database: Database, criteria: EntryCriteria) -> DataFrame:
+    """The coded prescriptions, and the records of the other tables that a rule counts."""
+    coded = _coded_exposures(database.drug_exposure)
+    for table, as_events, record_id in (
+        (CONDITIONS, records.conditions, "condition_occurrence_id"),
+        (PROCEDURES, records.procedures, "procedure_concept_id"),
+    ):
+        if any(rule.table == table for *_, rule in criteria.numbered()):
+            events = as_events(getattr(database, table), _table_no(table), f"{record_id} AS record_id")
+            coded = coded.unionByName(events.withColumn("by_source", F.lit(0)), allowMissingColumns=True)
+    return coded
+
+
+def _in_roles(coded: DataFrame, roles: DataFrame) -> DataFrame:
+    """Each row once per role. The sender's code keeps an era going, but neither opens a cohort nor counts in a rule."""
+    cast = coded.join(roles, _CODE).selectExpr(*coded.columns, "inline(roles)")
+    return cast.where("by_source = 0 OR rule_no IS NULL")
 
 
 def cohort_exposures(drug_exposure: DataFrame, drugs: DataFrame) -> DataFrame:
     """Each prescription under every cohort whose eras it adds to, possibly twice. Also works on a stream."""
-    return _in_roles(_coded_exposures(drug_exposure), drugs).where("NOT barred")
+    return _in_roles(_coded_exposures(drug_exposure), drugs).where("rule_no IS NULL")
 
 
 def drug_eras(drug_exposure: DataFrame, drugs: DataFrame) -> DataFrame:
@@ -79,7 +103,7 @@ def drug_eras(drug_exposure: DataFrame, drugs: DataFrame) -> DataFrame:
     stretches = exposures.groupBy(*_MEMBER, "gap_days", F.expr(era_stretch("day", "gap_days"))).agg(
         F.expr("min(day) AS day"),
         F.expr("max(last_day) AS last_day"),
-        F.expr("count(DISTINCT drug_exposure_id) AS exposures"),
+        F.expr("count(DISTINCT record_id) AS exposures"),
     )
     return (
         with_era_start(stretches, _MEMBER, "day", "last_day", "gap_days")
@@ -89,56 +113,46 @@ def drug_eras(drug_exposure: DataFrame, drugs: DataFrame) -> DataFrame:
     )
 
 
-def period_history(
-    periods: DataFrame, conditions: DataFrame, persons: DataFrame, concept_sets: DataFrame
-) -> DataFrame:
-    """Observation periods with the first dates in them that the inclusion rules ask about."""
-    findings = (
-        conditions.join(named(concept_sets, DIAGNOSIS_SET, PRIOR_FRACTURE_SET), "concept_id")
-        .selectExpr("subject_id AS patient_id", "day", f"set_name = '{DIAGNOSIS_SET}' AS is_diagnosis")
-        .distinct()
-    )
-    return (
-        periods.join(persons, "subject_id", "left")
-        .join(findings, F.expr("subject_id = patient_id AND day BETWEEN period_start AND period_end"), "left")
-        .withColumn("eligible", is_eligible("day"))
-        .groupBy("subject_id", "period_start", "period_end")
-        .agg(
-            F.expr("min(IF(is_diagnosis, day, NULL)) AS first_diagnosis"),
-            F.expr("min(IF(is_diagnosis AND eligible, day, NULL)) AS first_eligible_diagnosis"),
-            F.expr("min(IF(is_diagnosis, NULL, day)) AS first_fracture"),
-        )
-    )
-
+def entry_events(database: Database, roles: DataFrame, criteria: EntryCriteria = ANY_ENTRY) -> DataFrame:
+    """The days with a large enough supply, once per period that observes enough around them, numbered by `ordinal`.
 
-def entry_events(drug_exposure: DataFrame, drugs: DataFrame, periods: DataFrame) -> DataFrame:
-    """The days with a large enough supply, once per observation period that contains them, numbered.
-
-    Each carries the columns of its period, the end of its era and, as last_barred, a date that falls in its
-    period if a barred drug was prescribed there by the time of the entry.
+    Each has its period, the end of its era, rule_count, rule_mask (a bit per rule passed) and `qualified`.
+    `roles` are the `cohort_roles` under the same criteria.
     """
-    return _entries(drug_exposure, drugs, periods, "day")
+    return _entries(database, roles, criteria, records.periods(database.observation_period), "day")
 
 
-def decisive_entries(drug_exposure: DataFrame, drugs: DataFrame, history: DataFrame) -> DataFrame:
+def decisive_entries(database: Database, roles: DataFrame, criteria: EntryCriteria) -> DataFrame:
     """As many of the `entry_events` as it takes to build the cohorts, which is a fraction of them.
 
-    A refill adds nothing to an earlier entry of the same era and period, unless the diagnosis lies between.
+    A refill adds nothing to an earlier entry of the same era and period that passes the same rules. A nested period
+    adds nothing either, unless a drug class has a rule that a shorter look back could help to pass.
     """
-    return _entries(drug_exposure, drugs, history, era_stretch("day", "gap_days"), "day >= first_diagnosis")
+    periods = records.periods(database.observation_period)
+    if not any(rule.exactly for rule in criteria.drug_class_rules):
+        periods = records.outermost(periods)
+    return _entries(database, roles, criteria, periods, era_stretch("day", "gap_days"))
 
 
-def _entries(drug_exposure: DataFrame, drugs: DataFrame, periods: DataFrame, *told_apart_by: str) -> DataFrame:
-    """Entry events, of which those that agree in `told_apart_by` are pooled into their earliest.
+def _entries(database: Database, roles: DataFrame, criteria: EntryCriteria, periods: DataFrame, pool: str) -> DataFrame:
+    """Entry events, of which those that agree in `pool` and in their verdicts are reduced to their earliest.
 
-    Products travel through the shuffles as their stand-ins and are only then multiplied by their roles. Of the
-    barred drugs, each period's first is all that a rule needs.
+    Concepts travel through the shuffles as their stand-ins and are only then multiplied by their roles.
     """
+    rules = [rule for *_, rule in criteria.numbered()]
+    if any(rule.min_age is not None or rule.gender is not None for rule in rules):
+        periods = periods.join(records.persons(database.person), "subject_id", "left")
+    counted = [COUNTED_TABLES.index(rule.table) for rule in rules if rule.needs_count]
+    told_apart = F.when(F.col("table_no").isin(counted), F.col("record_id")).otherwise(0)
     person_days = (
-        _coded_exposures(drug_exposure)
-        .join(drugs, "concept_id")
-        .groupBy("subject_id", "day", "by_source", F.expr("stand_in AS concept_id"))
-        .agg(F.expr("max(last_day) AS last_day"), F.expr("max(days_supply) AS days_supply"))
+        _coded_records(database, criteria)
+        .join(roles, _CODE)
+        .groupBy("subject_id", "day", "by_source", "table_no", F.expr("stand_in AS concept_id"))
+        .agg(
+            F.expr("max(last_day) AS last_day"),
+            F.expr("max(days_supply) AS days_supply"),
+            (F.count_distinct(told_apart) if counted else F.lit(1)).alias("records"),
+        )
         .repartition("subject_id")
         .join(
             periods.withColumnRenamed("subject_id", "observed_id"),
@@ -146,52 +160,76 @@ def _entries(drug_exposure: DataFrame, drugs: DataFrame, periods: DataFrame, *to
             "left",
         )
     )
-    pool = (F.expr(f"IF(barred, NULL, {value}) AS pool_{number}") for number, value in enumerate(told_apart_by))
-    so_far = Window.partitionBy(*_MEMBER).orderBy("entry_date")
+    observed = f"day BETWEEN period_start + {criteria.observed_before} AND period_end - {criteria.observed_after}"
+    can_enter = F.expr(f"coalesce(by_source = 0 AND days_supply >= min_supply AND {observed}, false) AS can_enter")
     days = (
-        _in_roles(person_days, drugs)
-        .groupBy("cohort_id", *periods.columns, "new_user", "gap_days", "barred", "can_enter", *pool)
+        _in_roles(person_days, roles)
+        .withColumn("day_no", F.unix_date("day"))
+        .withColumn("rule_mask", reduce(add, (_bit(*rule) for rule in criteria.numbered()), F.expr("0L")))
+        .where("rule_no IS NULL")
+        .groupBy(*_MEMBER, "period_start", "period_end", "new_user", "gap_days", "rule_mask", can_enter, F.expr(pool))
         .agg(F.expr("min(day) AS entry_date"), F.expr("max(last_day) AS last_day"))
-        .withColumn("last_barred", F.expr("max(IF(barred, entry_date, NULL))").over(so_far))
-        .where("NOT barred")
     )
     in_order = Window.partitionBy(*_MEMBER).orderBy("entry_date", "period_start", F.desc("period_end"))
+    rule_count = f"IF(new_user, {len(criteria.new_user_rules)}, {len(criteria.drug_class_rules)})"
     return (
         with_era_start(days, _MEMBER, "entry_date", "last_day", "gap_days")
         .withColumn("era_end", F.max("last_day").over(Window.partitionBy(*_MEMBER, "era_start")))
-        .where("can_enter AND period_start IS NOT NULL")
+        .where("can_enter")
         .withColumn("ordinal", F.row_number().over(in_order))
+        .selectExpr("*", f"{rule_count} AS rule_count", f"bit_count(rule_mask) = {rule_count} AS qualified")
     )
 
 
-def inclusion_masks(entries: DataFrame) -> DataFrame:
-    """Add rule_count, rule_mask (a bit per rule passed) and qualified to entries made with `period_history`."""
-
-    def mask(rules: tuple[str, ...]) -> str:
-        return " + ".join(f"IF({rule}, {1 << number}L, 0L)" for number, rule in enumerate(rules))
-
-    return entries.selectExpr(
-        "*",
-        f"IF(new_user, {len(NEW_USER_RULES)}, {len(DRUG_CLASS_RULES)}) AS rule_count",
-        f"IF(new_user, {mask(NEW_USER_RULES)}, {mask(DRUG_CLASS_RULES)}) AS rule_mask",
-    ).selectExpr("*", "bit_count(rule_mask) = rule_count AS qualified")
+def _bit(new_user: bool, number: int, rule: InclusionRule) -> Column:
+    """The bit of a rule on the days of a cohort, person and period on which it is passed, and else 0."""
+    counts = [f"rule_no = {number}"]
+    if rule.min_age is not None:
+        counts.append(f"year(day) - year_of_birth >= {rule.min_age}")
+    if rule.gender is not None:
+        counts.append(f"gender_concept_id = {rule.gender}")
+    begin = Window.unboundedPreceding if rule.from_days_before is None else -rule.from_days_before
+    days = Window.partitionBy(*_MEMBER, "period_start", "period_end").orderBy("day_no")
+    total = F.expr(f"sum(IF({' AND '.join(counts)}, records, 0))").over(days.rangeBetween(begin, -rule.to_days_before))
+    passed = F.zeroifnull(total) == rule.count if rule.exactly else F.zeroifnull(total) >= rule.count
+    return F.when(passed & (F.col("new_user") == new_user), 1 << number).otherwise(0)
+
+
+def qualified_spans(entries: DataFrame) -> DataFrame:
+    """What the cohorts are made of: the qualified entries, for new users only if they are the very first."""
+    return entries.where("qualified AND (NOT new_user OR ordinal = 1)").selectExpr(
+        *_MEMBER,
+        "new_user",
+        "entry_date AS cohort_start_date",
+        "least(era_end, period_end) AS cohort_end_date",
+        "period_end",
+    )
 
 
-def _qualified_spans(masks: DataFrame) -> DataFrame:
-    return masks.where("qualified").selectExpr(
-        *_MEMBER, "entry_date AS cohort_start_date", "least(era_end, period_end) AS cohort_end_date", "period_end"
-    )
+def drug_class_cohorts(spans: DataFrame) -> DataFrame:
+    """Treatment spans: each of the `qualified_spans` lasts to the end of its era or period, and overlaps merge."""
+    merged = merge_spans(spans.where("NOT new_user"), _MEMBER, "cohort_start_date", "cohort_end_date")
+    return merged.select(*COHORT_COLUMNS)
 
 
-def drug_class_cohorts(masks: DataFrame) -> DataFrame:
-    """Treatment spans: every qualified entry lasts to the end of its era or period, and overlaps merge."""
-    spans = _qualified_spans(masks.where("NOT new_user"))
-    return merge_spans(spans, _MEMBER, "cohort_start_date", "cohort_end_date").select(*COHORT_COLUMNS)
+def new_user_cohorts(spans: DataFrame) -> DataFrame:
+    """The new users among the `qualified_spans`, with period_end for follow-up beyond the treatment."""
+    return spans.where("new_user").select(*COHORT_COLUMNS, "period_end")
 
 
-def new_user_cohorts(masks: DataFrame) -> DataFrame:
-    """Persons whose very first entry qualifies, with period_end for follow-up beyond the treatment."""
-    return _qualified_spans(masks.where("new_user AND ordinal = 1")).select(*COHORT_COLUMNS, "period_end")
+def first_qualified_entries(entries: DataFrame) -> DataFrame:
+    """Each person from their first entry that qualifies, even if earlier ones fail, with the counts of entries."""
+    qualified_ordinal = "IF(qualified, ordinal, NULL)"
+    return (
+        entries.groupBy("cohort_id", "subject_id")
+        .agg(
+            F.expr(f"min_by(entry_date, {qualified_ordinal}) AS cohort_start_date"),
+            F.expr(f"min_by(least(era_end, period_end), {qualified_ordinal}) AS cohort_end_date"),
+            F.expr("count(*) AS entries"),
+            F.expr("count_if(qualified) AS qualified_entries"),
+        )
+        .where("qualified_entries > 0")
+    )
 
 
 def mask_counts(masks: DataFrame) -> DataFrame:
@@ -210,7 +248,8 @@ def mask_counts(masks: DataFrame) -> DataFrame:
 def inclusion_rule_stats(counts: DataFrame) -> DataFrame:
     """From `mask_counts`, how many entries each rule passes and how many fail that rule alone."""
     return (
-        counts.selectExpr("*", "explode(sequence(0, rule_count - 1)) AS rule_id")
+        counts.where("rule_count > 0")
+        .selectExpr("*", "explode(sequence(0, rule_count - 1)) AS rule_id")
         .selectExpr("*", "getbit(rule_mask, rule_id) = 1 AS passed", "rule_count - bit_count(rule_mask) AS failures")
         .groupBy("cohort_id", "mode_id", "rule_id")
         .agg(

@@ -75,15 +75,23 @@ def prescriptions_with_age(prescriptions: DataFrame, observed: DataFrame) -> Dat
     )
 
 
-def monthly_prescriptions(prescriptions: DataFrame, definitions: DataFrame, start: date, end: date) -> DataFrame:
-    """Prescriptions, persons and covered days for every drug class and month, with zeros for quiet months."""
+def monthly_prescriptions(
+    prescriptions: DataFrame, observed: DataFrame, definitions: DataFrame, start: date, end: date
+) -> DataFrame:
+    """Prescriptions, persons and covered days of the `observed` for every drug class and month, quiet ones too.
+
+    Prescriptions are summed per person and month before they meet the persons, so nobody is a hot key.
+    """
+    first_day = f"DATE'{start.replace(day=1)}'"
     months = of_kind(definitions, DRUG_CLASS).selectExpr(
-        "cohort_id AS class_id",
-        f"explode(sequence(DATE'{start.replace(day=1)}', DATE'{end}', INTERVAL 1 MONTH)) AS month_start",
+        "cohort_id AS class_id", f"explode(sequence({first_day}, DATE'{end}', INTERVAL 1 MONTH)) AS month_start"
     )
-    volumes = prescriptions.groupBy("class_id", F.expr("start_month AS month_start")).agg(
-        F.expr("count(*) AS prescriptions"),
-        F.expr("count(DISTINCT subject_id) AS persons"),
-        F.expr("sum(datediff(end_date, start_date) + 1) AS covered_days"),
+    volumes = (
+        prescriptions.where(f"start_date >= {first_day} AND start_date <= last_day(DATE'{end}')")
+        .groupBy("class_id", F.expr("trunc(start_date, 'month') AS month_start"), "subject_id")
+        .agg(F.expr("count(*) AS own"), F.expr("sum(datediff(end_date, start_date) + 1) AS days"))
+        .join(observed, "subject_id", "left_semi")
+        .groupBy("class_id", "month_start")
+        .agg(F.expr("sum(own) AS prescriptions"), F.expr("count(*) AS persons"), F.expr("sum(days) AS covered_days"))
     )
     return months.join(volumes, ["class_id", "month_start"], "left").fillna(0)

@@ -25,6 +25,7 @@ from carelines.operators import (
 )
 from carelines.operators.definitions import DRUG_CLASS, NEGATIVE_CONTROL, NEW_USER, OUTCOME, TARGET, DrugClass
 from carelines.operators.joins import lookup
+from carelines.operators.rules import STUDY_CRITERIA, EntryCriteria
 from carelines.operators.staging import materialise
 from carelines.operators.vocabulary import resolve_concept_sets
 from carelines.protocol import Protocol
@@ -33,10 +34,11 @@ from carelines.sources.store import Store
 
 
 class Cohorts:
-    """The cohorts that the settings define, built from the records."""
+    """The cohorts that the settings define, built from the records; `criteria` decide who enters a drug cohort."""
 
-    def __init__(self, database: Database):
+    def __init__(self, database: Database, criteria: EntryCriteria = STUDY_CRITERIA):
         self.database = database
+        self.criteria = criteria
 
     @staticmethod
     def at(spark: SparkSession, folder: str) -> Cohorts:
@@ -71,34 +73,39 @@ class Cohorts:
     def diagnosed(self) -> DataFrame:
         return cohorts.first_diagnoses(self.conditions, self.concept_sets)
 
-    def _history(self, periods: DataFrame) -> DataFrame:
-        return drug_cohorts.period_history(periods, self.conditions, self.persons, self.concept_sets)
-
     def drugs(self, *kinds: str) -> DataFrame:
-        """The lookup of the products that matter to the drug cohorts of these kinds."""
-        return drug_cohorts.cohort_drugs(self.defined(*kinds), self.concept_sets)
+        """The lookup of the products that make up the drug cohorts of these kinds."""
+        return drug_cohorts.cohort_roles(self.defined(*kinds), self.concept_sets)
+
+    def entries(self, criteria: EntryCriteria, *kinds: str) -> DataFrame:
+        """Every entry event of the drug cohorts of these kinds, with the rules of `criteria` that it passes."""
+        roles = drug_cohorts.cohort_roles(self.defined(*kinds), self.concept_sets, criteria)
+        return drug_cohorts.entry_events(self.database, roles, criteria)
 
     @cached_property
     def masks(self) -> DataFrame:
-        """Every entry event of every drug cohort, with the rules that it passes."""
-        drugs, history = self.drugs(DRUG_CLASS, NEW_USER), self._history(self.periods)
-        return drug_cohorts.inclusion_masks(drug_cohorts.entry_events(self.database.drug_exposure, drugs, history))
+        return self.entries(self.criteria, DRUG_CLASS, NEW_USER)
+
+    def qualified_spans(self, *kinds: str) -> DataFrame:
+        """The spans that the drug cohorts of these kinds are made of, all from one pass over the records."""
+        criteria = self.criteria.for_kinds(*kinds)
+        roles = drug_cohorts.cohort_roles(self.defined(*kinds), self.concept_sets, criteria)
+        return drug_cohorts.qualified_spans(drug_cohorts.decisive_entries(self.database, roles, criteria))
 
-    def _decisive_masks(self, kind: str) -> DataFrame:
-        drugs, history = self.drugs(kind), self._history(records.outermost(self.periods))
-        return drug_cohorts.inclusion_masks(drug_cohorts.decisive_entries(self.database.drug_exposure, drugs, history))
+    def targets_among(self, diagnosed: DataFrame) -> DataFrame:
+        return cohorts.target_cohorts(diagnosed, self.persons, self.periods, self.defined(TARGET))
 
     @cached_property
     def targets(self) -> DataFrame:
-        return cohorts.target_cohorts(self.diagnosed, self.persons, self.periods, self.defined(TARGET))
+        return self.targets_among(self.diagnosed)
 
     @cached_property
     def treatment_spans(self) -> DataFrame:
-        return drug_cohorts.drug_class_cohorts(self._decisive_masks(DRUG_CLASS))
+        return drug_cohorts.drug_class_cohorts(self.qualified_spans(DRUG_CLASS))
 
     @cached_property
     def new_users(self) -> DataFrame:
-        return drug_cohorts.new_user_cohorts(self._decisive_masks(NEW_USER))
+        return drug_cohorts.new_user_cohorts(self.qualified_spans(NEW_USER))
 
     def outcome_episodes(self, outcomes: DataFrame, episode_days: int = cohorts.OUTCOME_EPISODE_DAYS) -> DataFrame:
         """The cohorts of some outcome definitions, with episodes of a length of choice."""
@@ -217,8 +224,7 @@ class Treatments:
 
     @cached_property
     def comorbidity(self) -> DataFrame:
-        source = self.cohorts
-        return comorbidity.comorbidity_indices(self.starters, source.conditions, source.persons, source.concept_sets)
+        return comorbidity.comorbidity_indices(self.starters, self.database)
 
 
 class Comparisons:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carelines.operators import cohorts, drug_cohorts, prescriptions, records, sketches
 from carelines.operators.definitions import DRUG_CLASS, NEW_USER, OUTCOME, cohort_ids
+from carelines.operators.rules import ANY_ENTRY, CONFIRMED_CRITERIA, EntryCriteria
 from carelines.operators.staging import union_all
 from carelines.operators.vocabulary import resolve_concept_sets
 from carelines.plans import cohort_jobs, loading
@@ -40,8 +41,7 @@ def target_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_entry_events(spark: SparkSession, folder: str) -> DataFrame:
     """The observed prescription days that can open a drug cohort, numbered per cohort and person."""
-    study = Cohorts.at(spark, folder)
-    entries = drug_cohorts.entry_events(study.database.drug_exposure, study.drugs(DRUG_CLASS, NEW_USER), study.periods)
+    entries = Cohorts.at(spark, folder).entries(ANY_ENTRY, DRUG_CLASS, NEW_USER)
     return entries.select("cohort_id", "subject_id", "ordinal", "entry_date", "period_start", "period_end")
 
 
@@ -72,6 +72,13 @@ def new_user_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return Cohorts.at(spark, folder).new_users
 
 
+def cohorts_from_rules(
+    spark: SparkSession, folder: str, output: str | None = None, criteria: EntryCriteria = CONFIRMED_CRITERIA
+) -> DataFrame:
+    """Store new users under `criteria`; by default with a confirmed diagnosis and a year without a rival drug."""
+    return cohort_jobs.store_rule_cohorts(Cohorts.at(spark, folder), criteria, Outputs.at(spark, output).work)
+
+
 def outcome_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Fracture episodes, in which the repeated claims for one fracture are merged."""
     return Cohorts.at(spark, folder).outcomes
@@ -103,9 +110,7 @@ def monthly_prescriptions(
     spark: SparkSession, folder: str, output: str | None = None, protocol: Protocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Prescriptions, persons and covered days for every drug class and month of the study."""
-    with_age = prescriptions_with_age(spark, folder, protocol)
-    definitions = Database.at(spark, folder).cohort_definition
-    return cohort_jobs.write_monthly_prescriptions(with_age, definitions, Outputs.at(spark, output), protocol)
+    return cohort_jobs.write_monthly_prescriptions(Cohorts.at(spark, folder), Outputs.at(spark, output), protocol)
 
 
 def create_cohorts(

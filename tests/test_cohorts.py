@@ -144,18 +144,16 @@ def test_a_new_release_updates_the_stored_spans_and_nothing_else(spark, outputs)
     stored = StoredCohorts(new.database, outputs.work)
     assert rows(stored.treatment_spans) == rows(new.treatment_spans)
     assert rows(stored.targets) == [(TARGET, 1, -100, 3000)]
-    version = outputs.work.version("cohort")
+    files = outputs.work.fingerprint("cohort")
     assert set(rows(cohort_jobs.refresh_drug_cohorts(new, outputs.work), "change")) == {("unchanged",)}
-    assert outputs.work.version("cohort") == version
+    assert outputs.work.fingerprint("cohort") == files
 
 
 def test_monthly_volumes_are_one_labelled_file_per_class_in_month_order(spark, outputs, tmp_path):
     protocol = Protocol("Nord", date(2015, 1, 31), date(2015, 3, 1))
     study = cohorts_of(spark, drug_exposure=[exposure(DRUG_A, 60, 69), exposure(DRUG_A, 0, 4), exposure(DRUG_A, 1)])
-    cohort_jobs.create_cohorts(study, outputs, protocol)
-    with_age = outputs.work.read("prescriptions_with_age")
-    cohort_jobs.write_monthly_prescriptions(with_age, study.database.cohort_definition, outputs, protocol)
-    (file,) = tmp_path.glob(f"results/monthly_prescriptions/*/class_id={CLASS_A}/*.csv")
+    cohort_jobs.write_monthly_prescriptions(study, outputs, protocol)
+    (file,) = tmp_path.glob(f"results/monthly_prescriptions/class_id={CLASS_A}/*.csv")
     assert file.read_text().splitlines() == [
         "database_id,month_start,prescriptions,persons,covered_days",
         "Nord,2015-01-01,2,1,5",

@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from carelines.cli import named_queries
-from carelines.operators import covariates, records
+from carelines.operators import covariates, joins, records
 from carelines.operators.look_back import in_prior_year
+from carelines.operators.staging import local_frame
 from carelines.plans.study import Cohorts, Treatments
 from tests.building import CLASS_A, DIAGNOSIS, DRUG_A, ORIGIN, configured, period, rows, small_database
-from tests.comparing import physical_plan
+from tests.comparing import assert_same_rows, physical_plan
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -47,6 +49,40 @@ def test_all_drug_cohorts_share_one_narrow_scan_of_each_table(awkward):
     assert "visit_occurrence_id" not in plan
 
 
+@pytest.mark.parametrize("name, most", [("create_cohorts", 2), ("monthly_prescriptions", 1)])
+def test_the_prescriptions_are_scanned_no_more_often_than_needed(spark, awkward, monkeypatch, name, most):
+    scans = []
+    for method in ("save", "parquet"):
+
+        def counting(writer, *arguments, write=getattr(DataFrameWriter, method), **options):
+            if writer._df.sparkSession is spark:
+                plan = writer._df._jdf.queryExecution().optimizedPlan().toString()
+                scans.append(plan.count("Relation [drug_exposure_id"))
+            write(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, method, counting)
+    named_queries()[name](spark, awkward.folder)
+    assert sum(scans) == most
+
+
+@pytest.mark.parametrize("name", ["default_covariates", "covariate_balance", "load_health_records"])
+def test_the_rows_are_the_same_when_nothing_is_broadcast_and_hot_keys_are_salted(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    with configured(spark, NOTHING_IS_SMALL):
+        assert_same_rows(named_queries()[name](spark, awkward.folder), awkward.sql.table(name))
+
+
+def test_a_look_back_reads_only_its_years_and_drops_other_persons_at_the_first_shuffle(spark, awkward, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    index = local_frame(spark, [(7, ORIGIN)], "subject_id long, index_date date")
+    with configured(spark, NOTHING_IS_SMALL | {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(in_prior_year(index, Cohorts.at(spark, awkward.folder).conditions))
+    assert "GreaterThanOrEqual(condition_start_date,2014-01-01)" in plan and "ShuffledHashJoin" not in plan
+    down_to_the_scan = re.findall("Exchange|Generate|LeftSemi", plan[: plan.index("FileScan")])
+    assert down_to_the_scan[-4:] == ["Exchange", "Generate", "LeftSemi", "Exchange"]
+
+
 def test_a_million_records_and_a_thousand_periods_of_one_person_are_not_multiplied(spark):
     database = small_database(spark, observation_period=[period(-2000 + n, 3000 - n) for n in range(1000)])
     many = spark.range(1_000_000).selectExpr("id", "1L AS person", f"DATE'{ORIGIN}' + int(id % 2000) AS day")
