@@ -1,95 +1,64 @@
 """The three comorbidity indices of the baseline table.
 
-The points are those of the published indices. Which diagnoses make up a component depends on the vocabulary,
-so each component is read from the concept set `<index>_<component>`, such as `charlson_dementia`.
+Which diagnoses make up a component, and for how many points, depends on the vocabulary and comes from the settings
+table `comorbidity_item`. The indices are those of Charlson et al. (1987), Young et al. (2008) and Lip et al. (2010).
 """
 
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelines.functions.persons import FEMALE
-from carelines.operators.vocabulary import named
+from carelines.operators import records
+from carelines.operators.covariates import continuous_covariate_summary
+from carelines.operators.joins import lookup
+from carelines.operators.vocabulary import descendants
+from carelines.sources.database import Database
 
-logger = logging.getLogger(__name__)
-
-# Points per component. Components in one dictionary are grades of one disease, of which the worst counts.
-# Charlson et al. (1987), Young et al. (2008) and Lip et al. (2010).
-INDICES = {
-    "charlson": (
-        {"myocardial_infarction": 1},
-        {"heart_failure": 1},
-        {"peripheral_vascular_disease": 1},
-        {"cerebrovascular_disease": 1},
-        {"dementia": 1},
-        {"chronic_pulmonary_disease": 1},
-        {"connective_tissue_disease": 1},
-        {"peptic_ulcer": 1},
-        {"mild_liver_disease": 1, "severe_liver_disease": 3},
-        {"diabetes": 1, "diabetes_with_complications": 2},
-        {"hemiplegia": 2},
-        {"renal_disease": 2},
-        {"malignancy": 2, "metastatic_tumour": 6},
-        {"aids": 6},
-    ),
-    "dcsi": (
-        {"retinopathy": 1, "severe_retinopathy": 2},
-        {"nephropathy": 1, "severe_nephropathy": 2},
-        {"neuropathy": 1},
-        {"cerebrovascular": 1, "severe_cerebrovascular": 2},
-        {"cardiovascular": 1, "severe_cardiovascular": 2},
-        {"peripheral_vascular": 1, "severe_peripheral_vascular": 2},
-        {"severe_metabolic": 2},
-    ),
-    "chads2_vasc": (
-        {"heart_failure": 1},
-        {"hypertension": 1},
-        {"diabetes": 1},
-        {"stroke": 2},
-        {"vascular_disease": 1},
-    ),
-}
-COMPONENT_SETS = tuple(f"{index}_{grade}" for index, diseases in INDICES.items() for one in diseases for grade in one)
+# Each index with its covariate id.
+INDICES = {"charlson": 1901, "dcsi": 1902, "chads2_vasc": 1904}
 
 # CHA2DS2-VASc also gives a point at 65, another at 75, and one to women.
-_DEMOGRAPHIC_POINTS = {
-    "chads2_vasc": ("IF(age >= 65, 1, 0)", "IF(age >= 75, 1, 0)", f"IF(gender_concept_id = {FEMALE}, 1, 0)")
-}
+_DEMOGRAPHIC_POINTS = f"IF(age >= 65, 1, 0) + IF(age >= 75, 1, 0) + IF(gender_concept_id = {FEMALE}, 1, 0)"
 
 
-def comorbidity_indices(
-    index: DataFrame, conditions: DataFrame, persons: DataFrame, concept_sets: DataFrame
-) -> DataFrame:
-    """Add the scores charlson, dcsi and chads2_vasc from all diagnoses through each index date.
+def comorbidity_indices(index: DataFrame, database: Database) -> DataFrame:
+    """Add the scores charlson, dcsi and chads2_vasc to distinct index rows, from all diagnoses through their date.
 
-    A person's history is first reduced to the onset of each component. A component without a concept set
-    gives no points and is reported in the log.
+    An item covers its concept and, on request, all below it. A component counts once, with the points of its worst
+    form. `<index>_components` says how many components the settings define, so that a thin list does not pass for
+    good health. A person's history is first reduced to the onset of each form.
     """
-    components = named(concept_sets, *COMPONENT_SETS)
-    defined = {row.set_name for row in components.select("set_name").distinct().collect()}
-    if not defined:
-        raise ValueError(f"the settings define no comorbidity component, such as the set {COMPONENT_SETS[0]}")
-    if missing := [name for name in COMPONENT_SETS if name not in defined]:
-        logger.warning("comorbidity components without concepts: %s", ", ".join(missing))
+    items = database.comorbidity_item.where(F.col("index_name").isin(*INDICES))
+    defined = dict(items.groupBy("index_name").agg(F.count_distinct("component")).collect())
+    covered = items.unionByName(descendants(items.where("include_descendants"), database.concept_ancestor))
     onsets = (
-        conditions.join(components, "concept_id")
-        .groupBy("subject_id", "set_name")
-        .agg(F.expr("min(day) AS day"))
-        .groupBy("subject_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(set_name, day))) AS onset"))
+        records.conditions(database.condition_occurrence)
+        .join(lookup(covered.select("concept_id", "index_name", "component", "points").distinct()), "concept_id")
+        .groupBy(F.expr("subject_id AS patient_id"), "index_name", "component", "points")
+        .agg(F.expr("min(day) AS onset"))
     )
     return (
-        index.join(onsets, "subject_id", "left")
-        .join(persons, "subject_id", "left")
-        .selectExpr("*", "year(index_date) - year_of_birth AS age")
-        .selectExpr(*index.columns, *(f"{_score(name)} AS {name}" for name in INDICES))
+        index.join(onsets, F.expr("subject_id = patient_id AND onset <= index_date"), "left")
+        .groupBy(*index.columns, "index_name", "component")
+        .agg(F.expr("max(points) AS points"))
+        .groupBy(*index.columns)
+        .agg(*(F.expr(f"int(sum(IF(index_name = '{name}', points, 0))) AS {name}") for name in INDICES))
+        .join(records.persons(database.person), "subject_id", "left")
+        .withColumn("age", F.expr("year(index_date) - year_of_birth"))
+        .withColumn("chads2_vasc", F.expr(f"chads2_vasc + {_DEMOGRAPHIC_POINTS}"))
+        .selectExpr(*index.columns, *INDICES, *(f"{defined.get(name, 0)} AS {name}_components" for name in INDICES))
     )
 
 
-def _score(index_name: str) -> str:
-    def worst(grades: dict[str, int]) -> str:
-        held = (f"IF(onset['{index_name}_{grade}'] <= index_date, {points}, 0)" for grade, points in grades.items())
-        return f"greatest(0, {', '.join(held)})"
-
-    return " + ".join([*map(worst, INDICES[index_name]), *_DEMOGRAPHIC_POINTS.get(index_name, ())])
+def comorbidity_summary(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The mean, deviation, extremes and exact percentiles of each index in each group, zeros included."""
+    summary = continuous_covariate_summary(scores.unpivot(list(keys), list(INDICES), "measure", "value"), keys)
+    covariate_ids = F.create_map(*(F.lit(value) for entry in INDICES.items() for value in entry))
+    return summary.select(
+        *keys,
+        covariate_ids[F.col("measure")].cast("long").alias("covariate_id"),
+        F.col("measure").alias("index_name"),
+        *summary.drop(*keys, "measure").columns,
+    )

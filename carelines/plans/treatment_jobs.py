@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelines.functions.text import spread_texts
-from carelines.operators import covariates, lines, pathways, persistence
+from carelines.operators import comorbidity, covariates, lines, pathways, persistence
 from carelines.operators.custom_covariates import STUDY_BUILDERS, CovariateBuilder, custom_covariate_counts
 from carelines.operators.definitions import TARGET, cohort_ids
 from carelines.operators.staging import concurrently
@@ -68,7 +68,7 @@ def run_line_analysis(
 ) -> DataFrame:
     """Publish durations, adherence, switches, fractures and baseline features of the lines in `therapy`.
 
-    Returns the duration summary.
+    The comorbidity indices are among them if the settings have code lists for them. Returns the duration summary.
     """
     work = outputs.work
     ends = work.write("treatment_ends", lines.treatment_ends(therapy, source.prescriptions, source.classes))
@@ -112,8 +112,14 @@ def _publish_baseline(
     def custom() -> DataFrame:
         return custom_covariate_counts(starters, database, BY_CLASS, builders)
 
+    def publish_comorbidity() -> None:
+        if database.has("comorbidity_item"):
+            summary = comorbidity.comorbidity_summary(comorbidity.comorbidity_indices(starters, database), BY_CLASS)
+            outputs.results.write("comorbidity_summary", summary, BY_CLASS)
+
     concurrently(
         database.spark,
+        publish_comorbidity,
         lambda: outputs.results.write("binary_covariate_summary", binary(), BY_CLASS),
         lambda: outputs.results.write("continuous_covariate_summary", continuous(), BY_CLASS),
         lambda: outputs.results.write("custom_covariate_counts", custom(), BY_CLASS),

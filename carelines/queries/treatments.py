@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelines.operators import covariates, custom_covariates, lines, pathways, persistence
+from carelines.operators import comorbidity, covariates, custom_covariates, lines, pathways, persistence
 from carelines.operators.custom_covariates import STUDY_BUILDERS, CovariateBuilder
 from carelines.operators.definitions import DRUG_CLASS, TARGET, cohort_ids
 from carelines.operators.staging import concurrently, materialise
@@ -166,5 +166,11 @@ def continuous_covariate_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comorbidity_indices(spark: SparkSession, folder: str) -> DataFrame:
-    """The Charlson, DCSI and CHA2DS2-VASc scores of each first-line starter, from the settings' concept sets."""
+    """The Charlson, DCSI and CHA2DS2-VASc scores of each first-line starter, from the settings' code lists."""
     return Treatments.at(spark, folder).comorbidity
+
+
+def comorbidity_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The spread of the three comorbidity indices in each first-line class, written as one CSV result per class."""
+    summary = comorbidity.comorbidity_summary(comorbidity_indices(spark, folder), BY_CLASS)
+    return Outputs.at(spark, output).results.write("comorbidity_summary", summary, BY_CLASS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from carelines.sources.schemas import SCHEMAS, check_schema
@@ -26,6 +27,7 @@ class Database:
     concept_set: DataFrame
     cohort_definition: DataFrame
     comparison: DataFrame
+    comorbidity_item: DataFrame
     scored_population: DataFrame
     site_estimate: DataFrame
 
@@ -54,6 +56,15 @@ class Database:
             check_schema(name, table.schema, SCHEMAS[name])
         return Database(self.spark, lambda name: tables[name] if name in tables else getattr(self, name))
 
+    def has(self, name: str) -> bool:
+        """Whether a table that not every database keeps is there."""
+        try:
+            return bool(getattr(self, name).columns)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+            return False
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"no input table is called {name!r}")

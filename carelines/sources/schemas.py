@@ -40,6 +40,9 @@ SCHEMAS = {
     "comparison": """
         target_id bigint, comparator_id bigint, outcome_ids string, excluded_concept_ids string,
         included_concept_ids string""",
+    "comorbidity_item": """
+        item_id bigint, index_name string, component string, points int, concept_id bigint,
+        include_descendants boolean""",
     "scored_population": """
         row_id bigint, study_id bigint, subject_id bigint, cohort_start_date date, treatment int,
         survival_time int, outcome_count int, propensity_score double""",
@@ -59,9 +62,9 @@ _ESTIMATE = """
 
 # The CSV tables that a database may deliver: what an export holds, and raw estimates from other tools.
 DELIVERY_SCHEMAS = {
-    "database": "database_id string",
+    "database": "database_id string, database_name string, description string, is_meta_analysis boolean",
     "analysis": "analysis_id int, description string",
-    "censoring_report": "table_name string, column_name string, censored bigint, share double",
+    "censoring_report": "database_id string, table_name string, column_name string, censored bigint, share double",
     "covariate_analysis": "covariate_analysis_id int, covariate_analysis_name string",
     "exposure_of_interest": "exposure_id bigint, exposure_name string",
     "outcome_of_interest": "outcome_id bigint, outcome_name string",

@@ -7,7 +7,19 @@ windows and periods. Scores and times tie, rows repeat, ids dangle, and one pers
 import math
 import random
 
-from tests.building import concept, condition, day, definition, estimate, exposure, item, link, period, person
+from tests.building import (
+    comorbidity_item,
+    concept,
+    condition,
+    day,
+    definition,
+    estimate,
+    exposure,
+    item,
+    link,
+    period,
+    person,
+)
 
 DRUGS = (111, 112, 121, 122, 131, 141, 142, 151, 199, 0)
 CONDITIONS = (201, 202, 203, 211, 212, 213, 221, 222, 231, *range(301, 309), 299, 0)
@@ -76,7 +88,13 @@ def _settings() -> dict[str, list[dict]]:
         (21, 29, "", None, "tbd"),
     ]
     columns = ("target_id", "comparator_id", "outcome_ids", "excluded_concept_ids", "included_concept_ids")
+    illnesses = [
+        *[("charlson", "kidney", 1, 220, True)] * 2,
+        *(("charlson", "kidney", 3, 222), ("charlson", "unlisted", 6, 299), ("charlson", "nobody's", 2, 9)),
+        *(("chads2_vasc", "kidney", 2, 221), ("chads2", "unused", 1, 231)),
+    ]
     return {
+        "comorbidity_item": [comorbidity_item(*illness) for illness in illnesses],
         "concept_set": [{**entry, "item_id": number} for number, entry in enumerate(items)],
         "cohort_definition": definitions,
         "comparison": [dict(zip(columns, row)) for row in comparisons],
