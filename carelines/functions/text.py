@@ -8,6 +8,7 @@ from carelines.functions.privacy import MIN_CELL_COUNT, is_small
 # Eighteen digits always fit a bigint.
 _IS_ID = r"piece RLIKE r'\A[0-9]{1,18}\z'"
 _LARGEST_CREDIBLE_RATIO = 100
+_INTERVAL, _INTERVAL_COLUMNS = "%s (%s - %s)", ("rr", "ci95_lb", "ci95_ub")
 
 
 def _pieces(text: str) -> str:
@@ -40,6 +41,18 @@ def estimate_text(number: str) -> Column:
     return F.expr(f"IF({number} <= {_LARGEST_CREDIBLE_RATIO}, format_string('%.2f', {number}), 'NA')")
 
 
+def interval_text(prefix: str = "") -> Column:
+    """'rr (lower - upper)' by `estimate_text`, from the columns that begin with `prefix`."""
+    return F.format_string(_INTERVAL, *(estimate_text(prefix + name) for name in _INTERVAL_COLUMNS))
+
+
+def ratio_text() -> Column:
+    """'rr (lower - upper)' of a subgroup, whose bounds may be wide: one decimal above 10. Empty without a ratio."""
+    numbers = (f"format_string(IF({name} > 10, '%.1f', '%.2f'), {name})" for name in _INTERVAL_COLUMNS)
+    given = " AND ".join(f"{name} < double('inf')" for name in _INTERVAL_COLUMNS)
+    return F.when(F.expr(given), F.format_string(_INTERVAL, *map(F.expr, numbers))).otherwise("")
+
+
 def count_text(count: str, minimum: int = MIN_CELL_COUNT) -> Column:
     """A count with commas between thousands, or '<5' where it is hidden."""
     return F.when(is_small(count, minimum), f"<{minimum}").otherwise(F.format_number(count, 0))

@@ -25,3 +25,4 @@ ANALYSES = {
 ESTIMATES = ("rr", "ci95_lb", "ci95_ub", "p", "log_rr", "se_log_rr")
 SUBJECT_COUNTS = ("target_subjects", "comparator_subjects")
 PERSON_COUNTS = (*SUBJECT_COUNTS, "target_outcomes", "comparator_outcomes")
+ARM_TOTALS = (*SUBJECT_COUNTS, "target_days", "comparator_days", "target_outcomes", "comparator_outcomes")

@@ -20,6 +20,7 @@ SUBGROUPS = {
     "female": f"gender_concept_id = {FEMALE}",
     "age_75_plus": "year(cohort_start_date) - year_of_birth >= 75",
 }
+AS_RATIO_OF_RATIOS = {"log_rr": "log_rrr", "se_log_rr": "se_log_rrr", "rr": "rrr"}
 
 _BISECTIONS = 50
 
@@ -117,11 +118,22 @@ def subgroup_interactions(
 
     `subgroups` maps names to SQL conditions on the population's and the person's columns.
     """
-    memberships = F.create_map(*(column for name, test in subgroups.items() for column in (F.lit(name), F.expr(test))))
     described = salted_join(stratified, persons, "subject_id")
-    sides = described.select("*", F.explode(memberships).alias("subgroup", "inside"))
-    contrasts = (
-        stratified_hazard_ratios(sides, [*keys, "subgroup", "inside"])
+    contrasts = subgroup_contrasts(subgroup_exits(described, keys, subgroups), keys)
+    return censor(contrasts.withColumnsRenamed(AS_RATIO_OF_RATIOS), PERSON_COUNTS, min_cell_count)
+
+
+def subgroup_exits(stratified: DataFrame, keys: Sequence[str], subgroups: Mapping[str, str]) -> DataFrame:
+    """The `exits` per stratum, `inside` and outside each `subgroup`."""
+    memberships = F.create_map(*(column for name, test in subgroups.items() for column in (F.lit(name), F.expr(test))))
+    sides = stratified.select("*", F.explode(memberships).alias("subgroup", "inside"))
+    return exits(sides, [*keys, "subgroup", "inside", "stratum_id"])
+
+
+def subgroup_contrasts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From `subgroup_exits`, the counts inside each subgroup and the `ESTIMATES` of its ratio of hazard ratios."""
+    return with_inference(
+        hazard_ratios(counts, [*keys, "subgroup", "inside"], ["stratum_id"])
         .groupBy(*keys, "subgroup")
         .agg(
             *(F.expr(f"sum(IF(inside, {count}, 0)) AS {count}") for count in PERSON_COUNTS),
@@ -129,5 +141,3 @@ def subgroup_interactions(
             F.expr("IF(count(log_rr) = 2, sqrt(sum(se_log_rr * se_log_rr)), NULL) AS se_log_rr"),
         )
     )
-    named = with_inference(contrasts).withColumnsRenamed({"log_rr": "log_rrr", "se_log_rr": "se_log_rrr", "rr": "rrr"})
-    return censor(named, PERSON_COUNTS, min_cell_count)

@@ -5,11 +5,11 @@ from functools import reduce
 from operator import and_, or_
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelines.functions.privacy import MIN_CELL_COUNT, censor, is_small
-from carelines.functions.text import count_text, estimate_text, lower_first
+from carelines.functions.text import count_text, estimate_text, interval_text, lower_first, ratio_text
 from carelines.layout import (
     ARMS,
     ESTIMATE_KEY,
@@ -28,8 +28,15 @@ from carelines.operators.populations import DAYS_PER_YEAR
 # The normal quantiles for 80% power and for a two-sided level of 5%, added up.
 _POWER_Z = 2.8015852
 
-_DIRECTION = """CASE WHEN nanvl(ci95_lb, NULL) IS NULL OR nanvl(ci95_ub, NULL) IS NULL THEN NULL
-                     WHEN ci95_ub < 1 THEN 'lower' WHEN ci95_lb > 1 THEN 'higher' ELSE 'similar' END"""
+_REPORT_NAMES = ("database_name", "database_description", "outcome_name", "analysis_description")
+
+
+def _direction(prefix: str = "") -> Column:
+    lower, upper = f"{prefix}ci95_lb", f"{prefix}ci95_ub"
+    return F.expr(
+        f"""CASE WHEN nanvl({lower}, NULL) IS NULL OR nanvl({upper}, NULL) IS NULL THEN NULL
+                 WHEN {upper} < 1 THEN 'lower' WHEN {lower} > 1 THEN 'higher' ELSE 'similar' END AS {prefix}direction"""
+    )
 
 
 def distinct_estimates(site_estimate: DataFrame) -> DataFrame:
@@ -45,7 +52,7 @@ def main_effects(site_estimate: DataFrame) -> DataFrame:
 def share_including_one(results: DataFrame) -> DataFrame:
     """Over all databases, how many intervals lie below 1, above 1 or around it."""
     return (
-        results.selectExpr("*", f"{_DIRECTION} AS direction")
+        results.select("*", _direction())
         .groupBy(*POPULATION_KEY)
         .agg(
             F.expr("count(*) AS results"),
@@ -58,19 +65,41 @@ def share_including_one(results: DataFrame) -> DataFrame:
 
 def main_results_table(results: DataFrame, questions: DataFrame) -> DataFrame:
     """Each result for an outcome of interest with a title, its hazard ratio as text and a verdict."""
-    wording = {name: estimate_text(name) for name in ("rr", "ci95_lb", "ci95_ub", "p")}
-    wording |= {f"{arm}_name": lower_first(f"{arm}_name") for arm in ARMS}
-    return (
-        results.join(questions.where("of_interest"), list(QUESTION))
-        .withColumns({**wording, "direction": F.expr(_DIRECTION)})
-        .selectExpr(
-            *RESULT_KEY,
-            """concat(outcome_name, ' risk in new-users of ', target_name, ' versus ', comparator_name,
-                      ' in the ', database_id, ' database') AS title""",
-            "concat(rr, ' (', ci95_lb, ' - ', ci95_ub, ')') AS hazard_ratio",
-            "p AS p_text",
-            "direction",
-        )
+    target, comparator = (lower_first(f"{arm}_name") for arm in ARMS)
+    title = F.concat("outcome_name", F.lit(" risk in new-users of "), target, F.lit(" versus "), comparator)
+    return results.join(questions.where("of_interest"), list(QUESTION)).select(
+        *RESULT_KEY,
+        F.concat(title, F.lit(" in the "), "database_id", F.lit(" database")).alias("title"),
+        *_printed_estimate(),
+        _direction(),
+    )
+
+
+def _printed_estimate(prefix: str = "") -> tuple[Column, Column]:
+    return interval_text(prefix).alias(f"{prefix}hazard_ratio"), estimate_text(f"{prefix}p").alias(f"{prefix}p_text")
+
+
+def network_report(named_results: DataFrame) -> DataFrame:
+    """Exported main effects with their names, as they are printed: raw and calibrated ratio, p-values and verdict."""
+    return named_results.select(
+        *RESULT_KEY,
+        *_REPORT_NAMES,
+        *PERSON_COUNTS,
+        *(f"calibrated_{name}" for name in ("rr", "ci95_lb", "ci95_ub", "p")),
+        *_printed_estimate(),
+        *_printed_estimate("calibrated_"),
+        _direction("calibrated_"),
+    )
+
+
+def subgroup_report(named_interactions: DataFrame) -> DataFrame:
+    """Exported subgroup effects with their names, as they are printed: the ratio of ratios and both p-values."""
+    return named_interactions.select(
+        *ESTIMATE_KEY,
+        *_REPORT_NAMES,
+        *SUBJECT_COUNTS,
+        ratio_text().alias("ratio_text"),
+        *(estimate_text(name).alias(f"{name}_text") for name in ("p", "calibrated_p")),
     )
 
 
@@ -197,10 +226,11 @@ def search_by_exposure(
     return censor(blind(found) if blinded else found, SUBJECT_COUNTS, min_cell_count)
 
 
-def censoring_report(published: DataFrame, counts: Sequence[str]) -> DataFrame:
-    """How many values of each count column are hidden, and what share of the rows that is."""
+def censoring_report(published: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Per group, how many values of each count column are hidden, and what share of the rows that is."""
     return (
-        published.agg(F.expr("count(*) AS row_count"), *(F.expr(f"count_if({name} < 0) AS {name}") for name in counts))
-        .unpivot("row_count", list(counts), "column_name", "censored")
-        .selectExpr("column_name", "censored", "try_divide(censored, row_count) AS share")
+        published.groupBy(*keys)
+        .agg(F.expr("count(*) AS row_count"), *(F.expr(f"count_if({name} < 0) AS {name}") for name in counts))
+        .unpivot([*keys, "row_count"], list(counts), "column_name", "censored")
+        .selectExpr(*keys, "column_name", "censored", "censored / row_count AS share")
     )

@@ -13,6 +13,7 @@ from carelines.operators.scores import STRATA
 class Protocol:
     """Which database is studied over which dates, how small a published count may be, and how arms are adjusted.
 
+    `database_name` and `database_description` introduce the database in the export; left empty, they are its id.
     `penalty` is that of the propensity models, and `caliper` is in standard deviations of the scores' logits.
     """
 
@@ -23,6 +24,8 @@ class Protocol:
     penalty: float = PENALTY
     strata: int = STRATA
     caliper: float = CALIPER
+    database_name: str = ""
+    database_description: str = ""
 
     def __post_init__(self) -> None:
         if self.end < self.start:

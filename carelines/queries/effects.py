@@ -109,3 +109,10 @@ def run_effect_analyses(
 ) -> DataFrame:
     """Stratified and matched hazard ratios for every pair and outcome. Resumes the work found in `output`."""
     return effect_jobs.run_effect_analyses(Cohorts.at(spark, folder), Outputs.at(spark, output), protocol)
+
+
+def run_subgroup_analyses(
+    spark: SparkSession, folder: str, output: str | None = None, protocol: Protocol = DEFAULT_PROTOCOL
+) -> DataFrame:
+    """Whether each effect differs for the old and for kidney patients. Reuses the populations found in `output`."""
+    return effect_jobs.run_subgroup_analyses(Cohorts.at(spark, folder), Outputs.at(spark, output), protocol)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelines.layout import ESTIMATE_KEY, RESULT_KEY
 from carelines.operators import calibration, reports
-from carelines.plans import export_jobs
+from carelines.plans import export_jobs, network_jobs
 from carelines.plans.outputs import Outputs
 from carelines.plans.study import Comparisons
 from carelines.protocol import DEFAULT_PROTOCOL, Protocol
@@ -71,7 +71,24 @@ def export_results(
     """Write the estimates as shareable CSV tables, calibrated and censored; returns the main table."""
     database = Database.at(spark, folder)
     export = Outputs.at(spark, output).export
-    return export_jobs.export_results(database.site_estimate, database, export, protocol.min_cell_count)
+    return export_jobs.export_results(database.site_estimate, database, export, protocol)
+
+
+def run_network_report(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    protocol: Protocol = DEFAULT_PROTOCOL,
+    blinded: bool = False,
+) -> DataFrame:
+    """Carry every database's estimates through a delivery of its own and the merged store to the printed report."""
+    return network_jobs.run_network_report(Database.at(spark, folder), Outputs.at(spark, output), protocol, blinded)
+
+
+def pooled_hazard_ratios(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One calibrated random-effects hazard ratio per question over all databases, and how much they disagree."""
+    database, results = Database.at(spark, folder), Outputs.at(spark, output).results
+    return network_jobs.pool_results(_main_effects(database), database.cohort_definition, results)
 
 
 def share_including_one(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,17 +5,20 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from carelines.layout import ANALYSIS_KEY, PERSON_COUNTS, RESULT_KEY
+from carelines.layout import ANALYSIS_KEY, PERSON_COUNTS, POPULATION_KEY, RESULT_KEY
 from carelines.operators import calibration
 from carelines.operators.calibration import CALIBRATED_INTERVAL
+from carelines.operators.pooling import pooled_estimates
 from tests import brute_force
-from tests.building import definition, estimate, table
+from tests.building import definition, estimate, rows, table
 
 KEY = list(ANALYSIS_KEY)
-ESTIMATES = """
+TRUE_EFFECTS = """(
+    SELECT * REPLACE (if(kind = 'negative_control', 1, effect_size) AS effect_size) FROM cohort_definition)"""
+ESTIMATES = f"""
     SELECT e.*, kind, effect_size, subgroup IS NULL AS is_main,
            coalesce(isfinite(log_rr) AND isfinite(se_log_rr) AND se_log_rr > 0, false) AS usable
-    FROM (SELECT DISTINCT * FROM site_estimate) e LEFT JOIN cohort_definition ON cohort_id = outcome_id"""
+    FROM (SELECT DISTINCT * FROM site_estimate) e LEFT JOIN {TRUE_EFFECTS} ON cohort_id = outcome_id"""
 
 
 def near(value, within: float = 0.002):
@@ -78,7 +81,7 @@ def test_error_model_and_calibrated_intervals(dataset):
 def test_coverage_and_control_results_follow_the_intervals(dataset):
     dataset.sql.register("intervals", dataset.answer("calibrated_intervals"))
     controls = f"""FROM main_effects JOIN intervals USING ({", ".join(RESULT_KEY)})
-                   JOIN cohort_definition ON cohort_id = outcome_id WHERE kind LIKE '%_control'"""
+                   JOIN {TRUE_EFFECTS} ON cohort_id = outcome_id WHERE kind LIKE '%_control'"""
     given = "log_rr IS NOT NULL AND ci95_lb IS NOT NULL AND ci95_ub IS NOT NULL"
     expected = dataset.expected(
         f"""SELECT {", ".join(KEY)}, effect_size, count(*) FILTER ({given}) AS estimates,
@@ -155,3 +158,38 @@ def test_intervals_stay_uncalibrated_without_a_usable_line(spark, definitions, o
     estimates = table(spark, "site_estimate", [estimate(number, 0.3, 0.1 + number / 100) for number in outcomes])
     calibrated = calibration.with_calibrated_intervals(estimates, definitions)
     assert {row.calibrated_rr for row in calibrated.collect()} == {None}
+
+
+def test_a_negative_control_has_no_effect_and_a_positive_one_needs_a_finite_one(spark):
+    sizes = [None, 0.0, math.inf, math.nan, 1.5]
+    kinds = enumerate((kind, size) for kind in ("negative_control", "positive_control") for size in sizes)
+    defined = table(spark, "cohort_definition", [definition(n, kind, effect_size=size) for n, (kind, size) in kinds])
+    assert rows(calibration.controls(defined), "outcome_id", "effect_size") == [*((n, 1) for n in range(5)), (9, 1.5)]
+
+
+def test_pooling_worked_out_by_hand(spark):
+    sent = [(1, 0.0, 0.1), (1, 0.4, 0.1), (1, None, 0.1), (1, 9.0, 0.0), (2, 0.1, 0.3), (2, 0.2, 0.4), (3, 0.5, 0.2)]
+    pooled = pooled_estimates(table(spark, "site_estimate", [estimate(*values) for values in sent]))
+    assert rows(pooled, "outcome_id", "databases", "tau2", "i2", "log_rr", "se_log_rr") == [
+        approx((1, 2, 0.07, 7 / 8, 0.2, 0.2)),
+        approx((2, 2, 0, 0, 0.136, 0.24)),
+        approx((3, 1, 0, 0, 0.5, 0.2)),
+    ]
+
+
+@pytest.mark.answers("pooled_hazard_ratios")
+def test_pooled_ratios_are_calibrated_as_one_database(dataset):
+    pooled = dataset.frame("pooled_hazard_ratios")
+    questions = dataset.expected(f"{ESTIMATES} WHERE is_main AND usable").groupby(list(POPULATION_KEY))
+    assert len(pooled) == questions.ngroups
+    for key, found in pooled.set_index(list(POPULATION_KEY)).iterrows():
+        own = questions.get_group(key)
+        w = own.se_log_rr**-2
+        excess = (w * (own.log_rr - np.average(own.log_rr, weights=w)) ** 2).sum() - (len(own) - 1)
+        tau2 = max(excess, 0) / (w.sum() - (w**2).sum() / w.sum()) if len(own) > 1 else 0
+        weights = 1 / (1 / w + tau2)
+        assert (found.databases, found.tau2) == approx((len(own), tau2))
+        brute_force.assert_estimates(found, np.average(own.log_rr, weights=weights), weights.sum() ** -0.5)
+    negative = dataset.expected("FROM cohort_definition WHERE kind = 'negative_control'").cohort_id
+    for _, own in pooled.groupby(KEY[1:]):
+        assert list(own.calibrated_p) == near(p_under(null_of(own[own.outcome_id.isin(negative)]), own))

@@ -1,14 +1,25 @@
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from carelines import cli
+from carelines.layout import RESULT_KEY
 from carelines.operators import reports
-from carelines.plans.deliveries import IncompleteDelivery, browse, load_delivery, merge_site_results, read_delivery
+from carelines.plans.deliveries import (
+    IncompleteDelivery,
+    browse,
+    delivery_summary,
+    load_delivery,
+    merge_deliveries,
+    merge_site_results,
+    read_delivery,
+)
 from carelines.plans.export_jobs import export_results
+from carelines.protocol import Protocol
 from carelines.sources.database import Database
 from carelines.sources.schemas import SchemaError
 from carelines.sources.store import CsvStore, Store
-from tests.building import estimate, rows, small_database, table
+from tests.building import BREAK, estimate, rows, small_database, table
 from tests.comparing import assert_same_rows
 
 
@@ -51,11 +62,75 @@ def test_loading_a_delivery_again_replaces_it(spark, store):
 def test_a_second_export_replaces_the_first_and_reports_what_it_hides(spark, tmp_path):
     export, database = CsvStore(spark, str(tmp_path)), small_database(spark)
     sent = [estimate(number, target_outcomes=count) for number, count in enumerate((0, 3, 5, 7, 10, -5))]
-    export_results(table(spark, "site_estimate", [estimate(9, database_id="gone")]), database, export)
-    main = export_results(table(spark, "site_estimate", sent), database, export, min_cell_count=10)
+    earlier = table(spark, "site_estimate", [*sent, estimate(9, database_id="gone")])
+    export_results(earlier, database, export, Protocol(min_cell_count=1))
+    main = export_results(table(spark, "site_estimate", sent), database, export, Protocol(min_cell_count=10))
     assert [count for _, count in rows(main, "outcome_id", "target_outcomes")] == [0, -10, -10, -10, 10, -10]
-    assert rows(export.read("database")) == [("one",)]
-    assert ("cohort_method_result", "target_outcomes", 4, 4 / 6) in rows(export.read("censoring_report"))
+    on_disk = spark.read.csv(str(tmp_path / "cohort_method_result"), header=True, recursiveFileLookup=True)
+    assert rows(on_disk, "target_outcomes") == [*[("-10",)] * 4, ("0",), ("10",)]
+    assert rows(export.read("database")) == [("one", "one", "one", False)]
+    assert rows(merge_site_results(main, Store(spark, str(tmp_path / "merged"))), "subgroup") == [(None,)] * 6
+    assert ("one", "cohort_method_result", "target_outcomes", 4, 4 / 6) in rows(export.read("censoring_report"))
+
+
+def test_the_summary_of_a_loaded_delivery_counts_repeats_and_kinds_of_rows(spark, store):
+    sent = [*[estimate(1, rr=2.0)] * 3, estimate(1, subgroup=""), estimate(2), estimate(1, database_id="Süd, 2")]
+    delivered = table(spark, "site_estimate", sent)
+    stored = load_delivery("all", {"site_estimate": delivered}, store)["site_estimate"]
+    summary = delivery_summary(delivered, stored).drop("target_id", "comparator_id")
+    assert rows(summary) == [("Süd, 2", 1, 1, 0, 0, 1), ("one", 5, 3, 1, 1, 2)]
+
+
+def test_two_sites_go_from_their_exports_through_the_merge_to_the_report(spark, tmp_path):
+    def exported(folder, site, *estimates):
+        protocol = Protocol(site, database_name=f"{site} Klinik", database_description='Claims, "all" ages')
+        sent = table(spark, "site_estimate", [{**row, "database_id": site} for row in estimates])
+        export_results(sent, small_database(spark), CsvStore(spark, str(tmp_path / folder)), protocol)
+        return str(tmp_path / folder)
+
+    def report(*switches):
+        cli.main(["report", "--store", store.root.path, "--output", str(tmp_path / "report"), *switches])
+        return map(CsvStore(spark, str(tmp_path / "report")).read, ("network_report", "subgroup_report"))
+
+    store = Store(spark, str(tmp_path / "store"))
+    main = estimate(BREAK, rr=0.5, ci95_lb=0.25, ci95_ub=100.5, p=0.049)
+    in_subgroup = estimate(BREAK, subgroup="old", rr=10.0, ci95_lb=0.126, ci95_ub=1234.56, p=0.3)
+    north = exported("north 1", "Nörd", main, estimate(BREAK, analysis_id=2), in_subgroup)
+    south = exported("south", "nörd", main, in_subgroup, estimate(999))
+    cli.main(["merge", south, north, south, "--store", store.root.path])
+    merge_deliveries([exported("north 2", "Nörd", {**main, "rr": 0.75})], store)
+    with pytest.raises(IncompleteDelivery):
+        merge_deliveries([north, f"{north}/analysis"], store)
+
+    results, subgroups = report()
+    assert rows(results, "database_name", "database_description", "outcome_name", "hazard_ratio", "p_text") == [
+        ("Nörd Klinik", 'Claims, "all" ages', "Cohort 41", "0.75 (0.25 - NA)", "0.05"),
+        ("nörd Klinik", 'Claims, "all" ages', "Cohort 41", "0.50 (0.25 - NA)", "0.05"),
+    ]
+    printed = rows(subgroups, "database_id", "ratio_text", "p_text", "calibrated_p_text")
+    assert printed == [("nörd", "10.00 (0.13 - 1234.6)", "0.30", "NA")]
+    results, subgroups = report("--blinded")
+    assert set(rows(results, "hazard_ratio", "p_text")) == {("NA (NA - NA)", "NA")}
+    assert rows(subgroups, "ratio_text", "p_text") == [("", "NA")]
+
+
+@pytest.mark.answers("run_network_report", "export_results")
+def test_the_network_report_shows_each_exported_result_of_interest_once(dataset):
+    key = list(RESULT_KEY)
+    report = dataset.frame("run_network_report").sort_values(key, ignore_index=True)
+    outcomes = dataset.expected("SELECT DISTINCT outcome_id, outcome_name FROM comparison_outcomes WHERE of_interest")
+    expected = dataset.frame("export_results").merge(outcomes).sort_values(key, ignore_index=True)
+    shared = report.columns.intersection(expected.columns)
+    pd.testing.assert_frame_equal(report[shared], expected[shared])
+    assert list(report.database_id) == list(report.database_name) == list(report.database_description)
+    assert report.analysis_description.nunique() == 3
+    worded = dataset.expected("FROM main_results_table")
+    assert len(worded.merge(report, on=[*key, "hazard_ratio", "p_text"])) == len(worded)
+    for row in report.itertuples():
+        numbers = (row.calibrated_rr, row.calibrated_ci95_lb, row.calibrated_ci95_ub)
+        texts = (f"{number:.2f}" if number <= 100 else "NA" for number in numbers)
+        assert row.calibrated_hazard_ratio == "{} ({} - {})".format(*texts)
+        assert (row.calibrated_direction == "higher") == (row.calibrated_ci95_lb > 1)
 
 
 @pytest.mark.parametrize(
