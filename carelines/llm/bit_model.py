@@ -33,7 +33,7 @@ _MAX_LOG_ODDS = 12
 _KNOTS = 2 * _MAX_LOG_ODDS + 2
 _MIXER_SIZE = _GATES * len(_CONTEXTS)
 
-_LEARNING_RATE = 0.03
+_LEARNING_RATE = 0.1
 _WINDOWS_PER_UPDATE = 256
 _WINDOWS_PER_BLOCK = 4096
 

@@ -36,7 +36,7 @@ from carelines.operators.staging import fan_out, materialise
 
 # One task learns the mixer from about this many distinct windows; the tasks' results are averaged after each pass.
 WINDOWS_PER_LEARNER = 100_000
-LEARNING_PASSES = 3
+LEARNING_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ class _Tokenized(NamedTuple):
     window_bounds: np.ndarray
 
 
-def fit_language_model(docs: DataFrame, slot_bits: int = 22) -> LanguageModel:
+def fit_language_model(docs: DataFrame, slot_bits: int = 23) -> LanguageModel:
     """Learn from every byte of `docs`. Without any, the model needs 8 bits for each byte.
 
     The counts of tokens and windows grow with the corpus and stay distributed. Only the 2 ** `slot_bits` slots, of 8
@@ -79,8 +79,8 @@ def fit_language_model(docs: DataFrame, slot_bits: int = 22) -> LanguageModel:
     counted = docs.select(whole_text()).mapInArrow(count, "is_token boolean, key long, n long")
     counts = materialise(counted.groupBy("is_token", "key").agg(F.sum("n").alias("n")))
     windows = counts.where("NOT is_token").drop("is_token")
-    table = summed_table(windows, 2 << slot_bits, add_windows)
-    slots = docs.sparkSession.sparkContext.broadcast(table.astype(np.float32).reshape(-1, 2))
+    table = summed_table(windows, 2 << slot_bits, add_windows).astype(np.float32)
+    slots = docs.sparkSession.sparkContext.broadcast(table.reshape(-1, 2))
     return LanguageModel(counts.where("is_token").drop("is_token"), slots, _learn_mixer(windows, slots))
 
 
