@@ -5,6 +5,8 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelines.operators.staging import shuffle_partitions
+
 RANGES_PER_PARTITION = 8
 SAMPLES_PER_RANGE = 4
 MAX_RANGES = 100_000
@@ -13,14 +15,14 @@ MAX_RANGES = 100_000
 def with_successor(rows: DataFrame, key: str, *columns: str, wrap: bool = False) -> DataFrame:
     """`key` and `columns` of each row, and in the struct `next` those of the row with the next larger key.
 
-    After the last row comes null or, with `wrap`, the first row. Keys are integers or short strings and must be
-    distinct and not null. A sample of them cuts the table into ranges; the row that opens a range also visits the
-    range before it, so one shuffle gives every row its true neighbour, wherever the cuts fall.
+    After the last row comes null or, with `wrap`, the first row. Keys are integers or short strings; null ones come
+    first, and equal ones follow each other in no fixed order. A sample of them cuts the table into ranges. The row
+    that opens a range also visits the range before it, so one shuffle gives every row its true neighbour.
     """
     starts = _range_starts(rows, key)
     bounds = F.from_json(F.lit(json.dumps(starts)), f"array<{rows.schema[key].dataType.simpleString()}>")
     own = F.col("own_range")
-    visits = (F.col(key) == F.get(bounds, own)) & (F.lit(wrap) | (own > 0))
+    visits = F.col(key).eqNullSafe(F.get(bounds, own)) & (F.lit(wrap) | (own > 0))
     in_range = Window.partitionBy("range").orderBy("visitor", key)
     return (
         rows.select(key, *columns, _range_of(F.col(key), bounds, len(starts)).alias("own_range"))
@@ -34,12 +36,11 @@ def with_successor(rows: DataFrame, key: str, *columns: str, wrap: bool = False)
 
 def _range_starts(rows: DataFrame, key: str) -> list:
     """The smallest key and evenly spaced ones from a sample, ascending."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * RANGES_PER_PARTITION, MAX_RANGES) * SAMPLES_PER_RANGE
-    sample = sorted(row[0] for row in rows.select(key).orderBy(F.xxhash64(key)).take(wanted))
+    wanted = min(shuffle_partitions(rows.sparkSession) * RANGES_PER_PARTITION, MAX_RANGES) * SAMPLES_PER_RANGE
+    sample = sorted(row[0] for row in rows.select(key).dropna().orderBy(F.xxhash64(key)).take(wanted))
     if not sample:
         return []
-    return [rows.agg(F.min(key)).first()[0], *sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]]
+    return sorted({rows.agg(F.min(key)).first()[0], *sample[::SAMPLES_PER_RANGE]})
 
 
 def _range_of(key: Column, bounds: Column, ranges: int) -> Column:

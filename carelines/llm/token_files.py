@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from carelines.llm.batches import chunks, cut_bytes
 from carelines.llm.columns import whole_text
 from carelines.llm.tokenizing import Encoder, shared_encoder
-from carelines.operators.staging import materialise
+from carelines.operators.staging import materialise, shuffle_partitions
 from carelines.sources.folders import Folder
 
 # A reading task holds this many tokens at a time, or one document if that is longer.
@@ -58,7 +58,7 @@ def write_token_files(
     order = ("doc_id", "text_hash")
     written = materialise(
         docs.select(F.col("doc_id").cast("long"), whole_text(), F.xxhash64(whole_text()).alias("text_hash"))
-        .repartitionByRange(shards or int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
+        .repartitionByRange(shards or shuffle_partitions(spark), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(write, _SHARD)
     )

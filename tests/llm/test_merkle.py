@@ -61,3 +61,9 @@ def test_every_row_meets_its_successor_across_all_ranges(spark, count, wrap):
     following = [*ordered[1:], *(ordered[:1] if wrap else [(None, None)])]
     found = rows(with_successor(keys, "doc_id", "value", wrap=wrap), "doc_id", "value", "next.doc_id", "next.value")
     assert found == [(*own, *other) for own, other in zip(ordered, following)]
+
+
+def test_null_and_equal_keys_keep_their_place_in_the_order(spark):
+    keys = local_frame(spark, zip([None, *[1] * 9, *[5] * 9]), "key long")
+    following = [(None, 1), *[(1, 1)] * 8, (1, 5), (5, 1), *[(5, 5)] * 8]
+    assert rows(with_successor(keys, "key", wrap=True), "key", "next.key") == following
