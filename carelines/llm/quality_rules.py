@@ -31,8 +31,8 @@ def text_statistics(docs: DataFrame, *kept: str) -> DataFrame:
     text = F.col("text")
     windows = """sort_array(transform(slice(words, 3, size(words)), (third, at) ->
         struct(xxhash64(words[at], words[at + 1], third) AS hash, at AS at)))"""
-    repeated = "filter(places, (at, i) -> hashes[i] = get(hashes, i - 1) OR hashes[i] = get(hashes, i + 1))"
-    covered = f"array_distinct(flatten(transform({repeated}, at -> array(at, at + 1, at + 2))))"
+    repeated = "filter(windows, (own, i) -> own.hash = get(windows, i - 1).hash OR own.hash = get(windows, i + 1).hash)"
+    covered = f"array_distinct(flatten(transform({repeated}, own -> array(own.at, own.at + 1, own.at + 2))))"
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return (
         docs.select(F.struct(*kept).alias("kept"), whole_text())
@@ -47,7 +47,6 @@ def text_statistics(docs: DataFrame, *kept: str) -> DataFrame:
             (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
             F.expr(windows).alias("windows"),
         )
-        .withColumns({"hashes": F.col("windows.hash"), "places": F.col("windows.at")})
         .withColumn("n_repeat_words", F.size(F.expr(covered)))
         .select("kept.*", *(F.col(name).cast("long") for name in COUNTS))
     )
