@@ -80,19 +80,27 @@ class JaccardJoin:
 
         A block is named after one holder of a shingle, so the many shingles that near copies share give few blocks.
         The holders of a common shingle know that anchor and need not meet; the other shingles cannot be hot keys.
+
+        Linked documents share at least `needed` shingles of their prefixes. Each may thus leave blocks that stand
+        for less than half as many, and the two still meet. That drops the blocks of stray common phrases.
         """
         shingler, shared = self._shingler, texts.sparkSession.sparkContext.broadcast(tuple(common))
         holders = Window.partitionBy("meeting")
         lowest = F.min("doc_id").over(holders)
-        needed = f"1 + (bigint(min(size)) * {self.percent} div 100) * {EXTRA_PREFIX_PERCENT} div 100"
+        document = Window.partitionBy("doc_id")
+        needed = F.expr(f"min(1 + (bigint(size) * {self.percent} div 100) * {EXTRA_PREFIX_PERCENT} div 100)")
+        hopeful = F.sum("count").over(document) >= needed.over(document)
+        essential = 2 * F.sum("count").over(document.orderBy("count", F.desc("block"))) >= needed.over(document)
         return (
             texts.mapInArrow(lambda batches: shingler.prefixes(batches, CommonShingles(*shared.value)), PREFIXES)
             .selectExpr("IF(anchor IS NULL, shingle, xxhash64(shingle, doc_id)) AS meeting", "doc_id", "size", "anchor")
             .withColumn("block", F.coalesce("anchor", F.when(lowest < F.max("doc_id").over(holders), lowest)))
             .where("block IS NOT NULL")
-            .groupBy("doc_id")
-            .agg(F.expr(f"IF(count(*) >= {needed}, collect_set(block), NULL) AS blocks"), F.max("size").alias("size"))
-            .selectExpr("explode(blocks) AS block", "doc_id", "size")
+            .groupBy("block", "doc_id", "size")
+            .count()
+            .withColumn("stays", hopeful & essential)
+            .where("stays")
+            .select("block", "doc_id", "size")
         )
 
     def _links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
