@@ -9,25 +9,42 @@
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from carelines.llm.columns import whole_text
 from carelines.llm.components import smallest_linked
-from carelines.llm.prefix_tree import linked_groups
+from carelines.llm.prefix_tree import linked_groups, linked_pairs
 from carelines.llm.shingles import EXTRA_PREFIX_PERCENT, PREFIXES, SETS, SUMMARIES, CommonShingles, Shingler
 from carelines.operators.joins import broadcast_if_small
 from carelines.operators.staging import fan_out, materialise
 
+_TILE_OF_TWO_SLICES = "xxhash64(block, least(own, met), greatest(own, met)) AS tile"
+
+
+class _Candidates(NamedTuple):
+    """Every document's `summaries`, the links of `copies` to their originals, and the `blocks` of the originals.
+
+    The `members` of a block come with its number of `slices` and their `share` of one, and `sets` has their shingles.
+    """
+
+    summaries: DataFrame
+    copies: DataFrame
+    blocks: DataFrame
+    members: DataFrame
+    sets: DataFrame
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """Two documents link if their sets of `width`-word shingles have at least `percent` Jaccard similarity.
 
     The other settings bound memory and change no result: `common_shingles` is the length of the broadcast list that
-    ends the global order, and `slice_shingles` the size of a slice, of which a task holds two.
+    ends the global order, and a slice, of which a task holds two, has about `slice_shingles`.
     """
 
     width: int = 5
@@ -42,18 +59,36 @@ class JaccardJoin:
         document with the links of all its texts. A row with a null id links nothing and has a null component.
         Shingles are told apart by a 64-bit hash, and sets by one of 128 bits.
         """
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-        summaries = materialise(texts.mapInArrow(self._shingler.summaries, SUMMARIES))
-        linkable = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        originals = materialise(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        copies = linkable.selectExpr("digest", "doc_id AS node").join(originals, "digest")
-        members = materialise(self._blocks(_among(texts, originals), self._common(summaries)))
-        links = self._links(members, materialise(_among(texts, members).mapInArrow(self._shingler.sets, SETS)))
-        labels = smallest_linked(links.unionByName(copies.selectExpr("node", "doc_id AS other")))
-        return summaries.join(labels, F.expr("doc_id = node"), "left").selectExpr(
+        found = self._candidates(docs)
+        labels = smallest_linked(self._connecting_links(found).unionByName(found.copies))
+        return found.summaries.join(labels, F.expr("doc_id = node"), "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(other, doc_id) AS component_id"
         )
 
+    def links(self, docs: DataFrame) -> DataFrame:
+        """The links as `doc_id`, a smaller `other_id` and their `similarity`, for when groups are not enough.
+
+        A document with the same set as one of smaller id links only to the smallest of them. Between different sets
+        every link is given, so a group of n near copies costs n² here, which `components` avoids.
+        """
+        found, percent = self._candidates(docs), self.percent
+
+        def join_tile(tile: pa.Table) -> pa.Table:
+            own, known = tile["shingles"].combine_chunks(), tile["known"].to_pylist()
+            pairs = linked_pairs(own.values.to_numpy(), own.offsets.to_numpy(), percent, known)
+            *both, overlap = np.fromiter(pairs, (np.int64, 3)).T
+            ids, sizes = (values.to_numpy()[both] for values in (tile["doc_id"], own.value_lengths()))
+            return pa.table({"node": ids.max(0), "other": ids.min(0), "similarity": overlap / (sizes.sum(0) - overlap)})
+
+        tiles = (
+            found.members.selectExpr("*", "pmod(xxhash64(doc_id), slices) AS own")
+            .selectExpr("*", "explode(sequence(0, slices - 1)) AS met")
+            .selectExpr("doc_id", "IF(own = met, doc_id, own) AS known", _TILE_OF_TWO_SLICES)
+        )
+        pairs = _filled(tiles, found.sets).applyInArrow(join_tile, "node long, other long, similarity double")
+        all_links = pairs.unionByName(found.copies.withColumn("similarity", F.lit(1.0))).where("node > other")
+        return all_links.distinct().toDF("doc_id", "other_id", "similarity")
+
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs` whose id is the smallest of its component, or null."""
         losers = materialise(self.components(docs).where("doc_id > component_id").select("doc_id"))
@@ -63,6 +98,25 @@ class JaccardJoin:
     def _shingler(self) -> Shingler:
         return Shingler(self.width, self.percent)
 
+    def _candidates(self, docs: DataFrame) -> _Candidates:
+        texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+        summaries = materialise(texts.mapInArrow(self._shingler.summaries, SUMMARIES))
+        linkable = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        originals = materialise(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+        copies = linkable.selectExpr("digest", "doc_id AS node").join(originals, "digest")
+        share = F.col("size") / self.slice_shingles
+        members = self._blocks(_among(texts, originals), self._common(summaries))
+        members = materialise(members.select("block", "doc_id", share.alias("share")))
+        slices = F.when(F.count("*") > 1, F.ceil(F.sum("share"))).alias("slices")
+        blocks = materialise(members.groupBy("block").agg(slices).dropna())
+        return _Candidates(
+            summaries,
+            copies.selectExpr("node", "doc_id AS other"),
+            blocks,
+            members.join(broadcast_if_small(blocks), "block"),
+            materialise(_among(texts, members).mapInArrow(self._shingler.sets, SETS)),
+        )
+
     def _common(self, summaries: DataFrame) -> CommonShingles:
         """The shingles that recur most. Any order gives the same links; this one gives the fewest candidates."""
         top = (
@@ -103,42 +157,23 @@ class JaccardJoin:
             .select("block", "doc_id", "size")
         )
 
-    def _links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Links (`node`, `other`) that connect all that the true links between the members connect.
+    def _connecting_links(self, found: _Candidates) -> DataFrame:
+        """Links (`node`, `other`) that connect all that the true links between the originals connect.
 
         A large block is dealt into slices twice over, so that the groups found in its slices overlap and merge.
         """
-        slices = F.ceil(F.sum("size") / self.slice_shingles)
-        blocks = materialise(members.groupBy("block").agg(F.when(F.count("*") > 1, slices).alias("slices")).dropna())
-        placed = members.join(broadcast_if_small(blocks), "block")
-        dealt = placed.selectExpr("*", "explode(sequence(0, int(slices > 1))) AS deal").selectExpr(
+        dealt = found.members.selectExpr("*", "explode(sequence(0, int(slices > 1))) AS deal").selectExpr(
             "doc_id", "doc_id AS known", "xxhash64(block, deal, pmod(xxhash64(doc_id, block, deal), slices)) AS tile"
         )
-        within = self._join_tiles(dealt, sets)
-        if blocks.where("slices > 1").isEmpty():
+        within = self._group_tiles(dealt, found.sets)
+        if found.blocks.where("slices > 1").isEmpty():
             return within
         groups = smallest_linked(within)
-        sliced = placed.where("slices > 1").join(groups, F.expr("doc_id = node"), "left")
-        labelled = materialise(sliced.selectExpr("block", "doc_id", "size", "coalesce(other, doc_id) AS known"))
-        return groups.unionByName(self._join_tiles(self._crossings(labelled), sets))
-
-    def _crossings(self, labelled: DataFrame) -> DataFrame:
-        """Tiles in which each member outside its block's largest known group meets every other member."""
-        groups = labelled.groupBy("block", "known").agg(F.sum("size").alias("size"))
-        plans = groups.groupBy("block").agg(
-            F.expr("max(struct(size, known)).known AS largest"),
-            F.expr(f"ceil((sum(size) - max(size)) / {self.slice_shingles}) AS open"),
-            F.expr(f"ceil(max(size) / {self.slice_shingles}) AS settled"),
-        )
-        own_slice = "IF(known = largest, open + pmod(xxhash64(doc_id), settled), pmod(xxhash64(doc_id), open))"
-        return (
-            labelled.join(broadcast_if_small(materialise(plans.where("open > 0"))), "block")
-            .withColumn("own", F.expr(own_slice))
-            .withColumn("met", F.expr("explode(sequence(0, IF(known = largest, open, open + settled) - 1))"))
-            .selectExpr("doc_id", "known", "xxhash64(block, least(own, met), greatest(own, met)) AS tile")
-        )
+        sliced = found.members.where("slices > 1").join(groups, F.expr("doc_id = node"), "left")
+        labelled = materialise(sliced.selectExpr("block", "doc_id", "share", "coalesce(other, doc_id) AS known"))
+        return groups.unionByName(self._group_tiles(_crossings(labelled), found.sets))
 
-    def _join_tiles(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
+    def _group_tiles(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
         """For each document of each tile, a link to the smallest id of its group there."""
         percent = self.percent
 
@@ -149,8 +184,32 @@ class JaccardJoin:
             first = ids[linked_groups(own.values.to_numpy(), own.offsets.to_numpy(), percent, known)]
             return pa.table({"node": ids[ids != first], "other": first[ids != first]})
 
-        filled = fan_out(tiles.join(sets, "doc_id"), "tile")
-        return filled.groupBy("tile").applyInArrow(join_tile, "node long, other long")
+        return _filled(tiles, sets).applyInArrow(join_tile, "node long, other long")
+
+
+def _crossings(labelled: DataFrame) -> DataFrame:
+    """Tiles in which each member outside its block's largest known group meets every other member."""
+    plans = (
+        labelled.groupBy("block", "known")
+        .agg(F.sum("share").alias("share"))
+        .groupBy("block")
+        .agg(
+            F.expr("max(struct(share, known)).known AS largest"),
+            F.expr("ceil(sum(share) - max(share)) AS open"),
+            F.expr("ceil(max(share)) AS settled"),
+        )
+    )
+    own_slice = "IF(known = largest, open + pmod(xxhash64(doc_id), settled), pmod(xxhash64(doc_id), open))"
+    return (
+        labelled.join(broadcast_if_small(materialise(plans.where("open > 0"))), "block")
+        .withColumn("own", F.expr(own_slice))
+        .withColumn("met", F.expr("explode(sequence(0, IF(known = largest, open, open + settled) - 1))"))
+        .selectExpr("doc_id", "known", _TILE_OF_TWO_SLICES)
+    )
+
+
+def _filled(tiles: DataFrame, sets: DataFrame) -> GroupedData:
+    return fan_out(tiles.join(sets, "doc_id"), "tile").groupBy("tile")
 
 
 def _among(texts: DataFrame, chosen: DataFrame) -> DataFrame:

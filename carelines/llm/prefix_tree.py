@@ -3,14 +3,14 @@
 All sets are written in one order, rare elements first, and stored as paths of a tree, so sets that begin alike share
 nodes. A set looks for its partners by walking down the tree: the overlap with a node is counted once for all sets
 below it, and a subtree is left as soon as the lengths that remain on either side cannot make up the overlap needed.
-Only the groups of linked sets are wanted, so a subtree that is wholly in the walker's group is left as well. That
+Where only the groups of linked sets are wanted, a subtree that is wholly in the walker's group is left as well. That
 keeps a group of n near copies at about n steps instead of n².
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -34,21 +34,32 @@ class _Node:
     children: dict[int, _Node] = field(default_factory=dict)
 
 
-def linked_groups(
-    elements: np.ndarray, bounds: np.ndarray, percent: int, known: Sequence[Hashable] | None = None
-) -> list[int]:
+def linked_groups(elements: np.ndarray, bounds: np.ndarray, percent: int, known: Sequence[Hashable] = ()) -> list[int]:
     """For each set, the first set that it reaches by links of at least `percent` Jaccard similarity.
 
     Set i is `elements[bounds[i]:bounds[i + 1]]`, without repeats. An empty set links with nothing. Sets with the same
     label in `known` are taken to be linked already.
     """
-    sizes = np.diff(bounds)
-    tree = _Tree(sizes.tolist(), percent)
-    first_with: dict[Hashable, int] = {}
-    for member, label in enumerate(known or ()):
-        tree.unite(member, first_with.setdefault(label, member))
+    tree = _Tree(np.diff(bounds).tolist(), percent, known)
+    for member, other, _ in tree.join(elements, bounds):
+        tree.unite(member, other)
+    return [tree.group_of(member) for member in range(len(bounds) - 1)]
 
-    # An element of only one set adds to its size but never to an overlap, so it is left out of the path.
+
+def linked_pairs(
+    elements: np.ndarray, bounds: np.ndarray, percent: int, known: Sequence[Hashable] = ()
+) -> Iterator[tuple[int, int, int]]:
+    """Every two linked sets with the size of their overlap, but for those with the same label in `known`."""
+    tree = _Tree(np.diff(bounds).tolist(), percent, known)
+    return (link for link in tree.join(elements, bounds) if tree.group_of(link[0]) != tree.group_of(link[1]))
+
+
+def _paths(elements: np.ndarray, bounds: np.ndarray, percent: int) -> Iterator[tuple[int, list[int]]]:
+    """The sets that may have a partner, by rising size, each as the ascending ranks of its elements.
+
+    An element of only one set adds to its size but never to an overlap, so it is left out of the path.
+    """
+    sizes = np.diff(bounds).astype(np.int64)
     _, codes, holders = np.unique(elements, return_inverse=True, return_counts=True)
     ranks = np.empty(len(holders), np.int64)
     ranks[np.argsort(holders, kind="stable")] = np.arange(len(holders))
@@ -56,19 +67,25 @@ def linked_groups(
     paths, path_bounds = ranks[codes[is_shared]], bounds_of(is_shared)[bounds]
     hopeful = np.flatnonzero((sizes > 0) & (100 * np.diff(path_bounds) >= percent * sizes))
     for member in hopeful[np.argsort(sizes[hopeful], kind="stable")].tolist():
-        path = np.sort(paths[path_bounds[member] : path_bounds[member + 1]]).tolist()
-        tree.link(member, path)
-        tree.insert(member, path)
-    return [tree.group_of(member) for member in range(len(sizes))]
+        yield member, np.sort(paths[path_bounds[member] : path_bounds[member + 1]]).tolist()
 
 
 class _Tree:
-    """Sets are inserted by rising size, each after it has been linked with those before it."""
+    """The prefix tree of some sets, and the groups into which they have been united so far."""
 
-    def __init__(self, sizes: list[int], percent: int):
+    def __init__(self, sizes: list[int], percent: int, known: Sequence[Hashable]):
         self._sizes, self._percent = sizes, percent
         self._parents = list(range(len(sizes)))
         self._root = _Node([], 0)
+        first_with: dict[Hashable, int] = {}
+        for member, label in enumerate(known):
+            self.unite(member, first_with.setdefault(label, member))
+
+    def join(self, elements: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Insert the sets one by one, each after its links to those before it have been reported."""
+        for member, path in _paths(elements, bounds, self._percent):
+            yield from self._links(member, path)
+            self._insert(member, path)
 
     def group_of(self, member: int) -> int:
         parents = self._parents
@@ -80,7 +97,7 @@ class _Tree:
         low, high = sorted((self.group_of(member), self.group_of(other)))
         self._parents[high] = low
 
-    def link(self, member: int, path: list[int]) -> None:
+    def _links(self, member: int, path: list[int]) -> Iterator[tuple[int, int, int]]:
         """Sets of sizes a and b are linked if (100 + percent) * overlap >= percent * (a + b)."""
         held, size, percent = set(path), self._sizes[member], self._percent
         waiting = [(child, 0) for child in self._root.children.values()]
@@ -95,12 +112,12 @@ class _Tree:
             for other in node.ends:
                 if (100 + percent) * overlap < percent * (size + self._sizes[other]):
                     break
-                self.unite(member, other)
+                yield member, other, overlap
                 if self._wholly_with(node, member):
                     break
             waiting += [(child, overlap) for child in node.children.values()]
 
-    def insert(self, member: int, path: list[int]) -> None:
+    def _insert(self, member: int, path: list[int]) -> None:
         node, depth = self._root, 0
         while depth < len(path):
             siblings = node.children
