@@ -7,7 +7,7 @@ Operators take DataFrames of documents, of which they need `doc_id` and `text`.
 - other columns are never read, whatever their names. An operator that returns its input with more columns
   replaces input columns of those names and leaves the rest alone.
 
-The code that runs inside tasks travels with them, so executors need numpy and pyarrow but not this package.
+The code that runs inside tasks travels with them, so executors need its libraries but not this package.
 """
 
 import sys
