@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelines.operators.staging import materialise
+from carelines.operators.staging import checkpointed, materialise
 
 # Size limits for the narrow rows of a lookup: held in the query plan, and broadcast from storage.
 INLINE_ROWS = 50_000
@@ -31,7 +31,7 @@ def lookup(rows: DataFrame) -> DataFrame:
 
     Spark cannot foresee the size of a join or an aggregate, and would shuffle the large side before finding out.
     """
-    stored = materialise(rows)
+    stored = checkpointed(rows)
     first_rows = stored.limit(INLINE_ROWS + 1).toArrow()
     if first_rows.num_rows <= min(INLINE_ROWS, BROADCAST_ROWS):
         return F.broadcast(rows.sparkSession.createDataFrame(first_rows, stored.schema))
