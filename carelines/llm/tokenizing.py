@@ -1,6 +1,7 @@
 """Turning texts into token ids inside tasks, with each distinct word encoded only once."""
 
 import os
+import re
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from carelines.llm.batches import bounds_of, cut_bytes, raw_bytes
 
@@ -18,6 +19,9 @@ CACHE_BYTES = 64 << 20
 
 _WORDS_PER_CALL = 4096
 
+# Latin, Greek and Cyrillic letters, none of which combines with its neighbour when a text is normalised.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+
 # White space beyond ASCII begins with one of these bytes in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _SURELY_VISIBLE = np.array([byte > 0x20 and byte not in _WIDE_SPACE_LEADS for byte in range(256)])
@@ -44,6 +48,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self.by_word = self._respects_words()
+        self._spelling = self._letter_spelling() if self.by_word else {}
+        letters = "".join(map(chr, self._spelling)).strip()
+        self._is_plain = re.compile(f" [{letters}]+" if letters else "(?!)").fullmatch
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
@@ -72,24 +79,40 @@ class Encoder:
         return ids.take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        ids = [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        """A space and letters, as nearly all new words are, go straight to the model, in its own spelling."""
+        tokenizer, split, spelling = self._tokenizer, self._tokenizer.model.tokenize, self._spelling
+        ids = [
+            [token.id for token in split(word.translate(spelling))]
+            if self._is_plain(word)
+            else tokenizer.encode(word, add_special_tokens=False).ids
+            for word in (raw.decode(errors="replace") for raw in words.to_numpy(zero_copy_only=False))
+        ]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return pa.LargeListArray.from_arrays(bounds_of(sizes), np.fromiter(chain.from_iterable(ids), np.uint32))
 
-    def _respects_words(self) -> bool:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        if splitter is None:
-            return False
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands its model for a text."""
+        normalizer = self._tokenizer.normalizer
+        normal = text if normalizer is None else normalizer.normalize_str(text)
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-        def pieces(text: str) -> list[str]:
-            normal = normalizer.normalize_str(text) if normalizer else text
-            return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+    def _respects_words(self) -> bool:
+        def disturbs(token: AddedToken) -> bool:
+            return token.lstrip or token.rstrip or token.content.strip().isalpha() or len(_words_of(token.content)) > 1
 
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.lstrip or token.rstrip or len(_words_of(token.content)) > 1 for token in added):
+        if self._tokenizer.pre_tokenizer is None or any(map(disturbs, added)):
             return False
-        return pieces(_PROBE) == [piece for word in _words_of(_PROBE) for piece in pieces(word)]
+        return self._pieces(_PROBE) == [piece for word in _words_of(_PROBE) for piece in self._pieces(word)]
+
+    def _letter_spelling(self) -> dict[int, str]:
+        """How the model is given a leading space, and each letter that does not split a word."""
+        stem, *more = self._pieces(" a")
+        if more or not stem.endswith("a"):
+            return {}
+        amid = {letter: self._pieces(f" a{letter}a") for letter in _LETTERS}
+        letters = {ord(letter): own[0][len(stem) : -1] for letter, own in amid.items() if len(own) == 1}
+        return {ord(" "): stem[:-1], **letters}
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
