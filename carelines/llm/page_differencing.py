@@ -25,6 +25,9 @@ from carelines.operators.staging import materialise
 # A neighbour that has more than this share of a page's possible content is a copy of it, not a second example.
 COPY_SHARE = 0.9
 
+# Up to this many shared lines are sent to the pages where they lie; beyond it the pages are shuffled to them.
+BROADCAST_LINES = 500_000
+
 # Pages are ordered by this many characters of host and path, and then by a digest of their markup.
 _PLACE_CHARS = 256
 
@@ -54,13 +57,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         .withColumn("place", F.concat_ws(" ", "place", "page"))
     )
     same_host = F.substring_index("place", "/", 1) == F.substring_index("next.place", "/", 1)
-    templates = (
+    templates = materialise(
         with_successor(outlines, "place", "page", "keys", "sizes")
         .where(same_host)
         .mapInArrow(_alignments, from_arrow_schema(_ALIGNMENT))
         .groupBy("page")
         .agg(F.max(F.struct("nearness", F.size("shared"), "shared"))["shared"].alias("shared"))
+        .where("size(shared) > 0")
     )
+    if templates.selectExpr("zeroifnull(sum(size(shared)))").first()[0] <= BROADCAST_LINES:
+        templates = F.broadcast(templates)
     rewritten = F.arrow_udf(_main_texts, "text string, n_lines int, n_shared_lines int")("html", "shared")
     return (
         located.join(templates, "page", "left")

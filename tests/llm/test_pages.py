@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carelines.llm import queries
+from carelines.llm import page_differencing, queries
 from carelines.llm.html_lines import Role, page_lines
 from carelines.llm.page_differencing import common_subsequence, extract_main_text
 from carelines.operators.staging import local_frame
@@ -68,7 +68,9 @@ def test_the_alignment_is_a_longest_common_subsequence(left, right):
     assert all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:]))
 
 
-def test_each_page_loses_the_template_of_its_own_part_of_the_site(spark):
+@pytest.mark.parametrize("broadcast_lines", [0, page_differencing.BROADCAST_LINES])
+def test_each_page_loses_the_template_of_its_own_part_of_the_site(spark, monkeypatch, broadcast_lines):
+    monkeypatch.setattr(page_differencing, "BROADCAST_LINES", broadcast_lines)
     pages = [
         (number, f"https://Site.example:8080/{part}/{number}?x=1", unmarked_page(part, *story(number)))
         for number, part in enumerate(["news", "shop", "wiki"] * 100)
