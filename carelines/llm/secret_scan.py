@@ -17,6 +17,9 @@ from carelines.operators.staging import materialise
 
 _SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
 
+# Finding a place in a text means walking there, so a text with many secrets is first cut into strips of this length.
+_STRIP_CHARS = 256
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -106,15 +109,19 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
 def redact(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
     """The text with one `mark` in place of each stretch of overlapping spans. A null text stays null."""
 
-    def rewritten(covered: Column) -> Column:
+    def rewritten(covered: Column, strips: Column) -> Column:
         def ahead_of(span: Column, at: Column) -> Column:
-            clear = span["start"] - covered[at]
-            return F.when(clear >= 0, F.concat(F.substr(text, covered[at] + 1, clear), F.lit(mark)))
+            start, length = covered[at], span["start"] - covered[at]
+            nearby = F.slice(strips, (start / _STRIP_CHARS).cast("int") + 1, (length / _STRIP_CHARS).cast("int") + 2)
+            clear = F.substr(F.concat_ws("", nearby), start % _STRIP_CHARS + 1, length)
+            return F.when(length >= 0, F.concat(clear, F.lit(mark)))
 
         return F.concat_ws("", F.transform(spans, ahead_of), F.substr(text, F.element_at(covered, -1) + 1))
 
     covered_up_to = F.array_prepend(running(spans["end"], F.greatest), 0)
-    return F.when(F.size(spans) > 0, let(covered_up_to, rewritten)).otherwise(text)
+    in_strips = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_STRIP_CHARS}}}+"), 0)
+    clean = let(covered_up_to, lambda covered: let(in_strips, lambda strips: rewritten(covered, strips)))
+    return F.when(F.size(spans) > 0, clean).otherwise(text)
 
 
 def _named_by(queries: dict[int, Query]) -> set[str]:

@@ -105,6 +105,12 @@ def test_overlapping_secrets_get_one_mark_and_none_is_left(spark):
     assert clean[:4] == ['é #" and #', "##", "clean", None] and plain_spans(clean[4]) == []
 
 
+def test_a_long_text_full_of_secrets_is_redacted_whole(spark):
+    gaps = [f" {'é😀 ' * (number % 200)}" for number in range(20_000)]
+    scanned = scan_secrets(documents(spark, [(1, ACCESS.join(gaps))]), BASE_RULES)
+    assert scanned.select(redact(F.col("text"), F.col("spans"), "#") == "#".join(gaps)).first()[0]
+
+
 def test_no_documents_give_no_spans_and_rules_without_trigrams_need_no_index(spark):
     assert scan_secrets(documents(spark, [])).count() == 0
     assert "Join" not in physical_plan(scan_secrets(documents(spark, [(1, HEX)]), [Rule("hex", "[0-9a-f]{24,}")]))
