@@ -1,6 +1,7 @@
 """Reading a web page as lines of text, each with what its markup says about it."""
 
 import re
+from collections import Counter
 from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
@@ -60,8 +61,11 @@ class Line(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """`furniture` is what a tag says; `suspect` is the innermost element whose class, id or role says so."""
+
     name: str
     furniture: bool = False
+    suspect: object = None
     in_main: bool = False
     in_article: bool = False
 
@@ -85,11 +89,16 @@ def page_lines(html: str) -> list[Line]:
     reader.text(html[position:])
     reader.break_line()
 
-    content = [element for _, element, _ in reader.lines if not element.furniture]
+    cleared = (None, _misnamed_wrapper(reader.lines))
+
+    def is_content(element: _Element) -> bool:
+        return not element.furniture and element.suspect in cleared
+
+    content = [element for _, element, _ in reader.lines if is_content(element)]
     has_article, has_main = any(each.in_article for each in content), any(each.in_main for each in content)
 
     def role(element: _Element, mostly_links: bool) -> Role:
-        if element.furniture or not (element.in_article if has_article else element.in_main or not has_main):
+        if not is_content(element) or not (element.in_article if has_article else element.in_main or not has_main):
             return Role.FURNITURE
         if element.in_article and (element.name in _PROSE or element.name == "article"):
             return Role.ARTICLE
@@ -98,6 +107,15 @@ def page_lines(html: str) -> list[Line]:
     return [Line(text, role(element, mostly_links)) for text, element, mostly_links in reader.lines]
 
 
+def _misnamed_wrapper(lines: list[tuple[str, _Element, bool]]) -> object:
+    """The suspect that holds a top heading and most of the page's text, and so is the content whatever its name."""
+    sizes: Counter = Counter()
+    for text, element, _ in lines:
+        sizes[element.suspect] += 0 if element.furniture else len(text)
+    headed, half = (element.suspect for _, element, _ in lines if element.name == "h1"), sizes.total() / 2
+    return next((suspect for suspect in headed if sizes[suspect] > half), None)
+
+
 class _Reader:
     """Follows the open block elements and gathers the text between their tags."""
 
@@ -151,15 +169,16 @@ class _Reader:
 
 
 def _child(parent: _Element, name: str, attributes: str) -> _Element:
-    """The main element is content even inside a form or a misnamed wrapper, and so is an article's own header."""
+    """The main element is content even inside a form, and so is an article's own header."""
+    if name in ("html", "body"):
+        return parent._replace(name=name)
     given = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     if name == "main" or given.get("role") == "main":
-        return _Element(name, False, True, parent.in_article)
+        return _Element(name, in_main=True, in_article=parent.in_article)
     labels = (re.split(r"[-_\d]+", label) for key in ("class", "id", "role") for label in given.get(key, "").split())
     marks = {word for label in labels if label[0] not in _DESCRIBING_WORDS for word in label} & _FURNITURE_WORDS
-    marks |= {name} & _FURNITURE
-    if parent.in_article:
-        marks.discard("header")
+    allowed = {"header"} if parent.in_article else set()
     hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-    furniture = parent.furniture or (name not in ("html", "body") and (hidden or bool(marks)))
-    return _Element(name, furniture, parent.in_main, parent.in_article or name == "article")
+    furniture = parent.furniture or hidden or name in _FURNITURE - allowed
+    suspect = object() if marks - allowed else parent.suspect
+    return _Element(name, furniture, suspect, parent.in_main, parent.in_article or name == "article")

@@ -42,6 +42,8 @@ def story(number: int) -> list[str]:
         ("<p>outside<article><header><h1>Title</h1></header><p>in<aside>a</aside></article>", ["Title", "in"]),
         ('<article><p>in<div class="user-comments"><article><p>rude</article></div><p>on</article>', ["in", "on"]),
         ('<body class="sidebar"><div class="has-sidebar">a</div><div id=ad_1>b</div><p hidden>c', ["a"]),
+        ('<div class="content-sidebar"><h1>Title</h1><p>The story<div class=sidebar>a</div>', ["Title", "The story"]),
+        ('<div id=header><h1>Site</h1></div><p>The story<div id=comments>A longer comment', ["The story"]),
         ("<form><p>search<main><p>a<form><button>b</button></form></main></form>", ["a"]),
         ('<div><a href="/">Home</a> | <a href="/b">About us</a></div><p>See <a href=x>this</a> too', ["See this too"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><p>&nbsp;</p>", ["a", "b", "c"]),
