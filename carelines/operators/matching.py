@@ -30,14 +30,16 @@ MAX_RATIO = 4
 ROWS_PER_GROUP = 50_000
 
 
-def match_one_to_one(population: DataFrame, keys: Sequence[str], caliper: float = CALIPER) -> DataFrame:
+def match_one_to_one(
+    population: DataFrame, keys: Sequence[str], caliper: float = CALIPER, group_size: int = ROWS_PER_GROUP
+) -> DataFrame:
     """Pairs of target_row_id and comparator_row_id with their distance; row_id must be unique in a study.
 
     `caliper` is the largest distance, in standard deviations of the study's logits. No further pair could be
     added, and no target has a free comparator closer than its partner.
     """
     rows = _positions(population, keys)
-    pairs = _nearest_pairs(rows, keys, _calipers(rows, keys, caliper))
+    pairs = _nearest_pairs(rows, keys, _calipers(rows, keys, caliper), group_size)
     return pairs.select(*keys, "target_row_id", "comparator_row_id", "distance")
 
 
@@ -91,11 +93,12 @@ def _calipers(rows: DataFrame, keys: Sequence[str], caliper: float) -> DataFrame
     return rows.groupBy(*keys).agg((F.stddev_samp("logit") * caliper).alias("caliper")).where("caliper IS NOT NULL")
 
 
-def _nearest_pairs(rows: DataFrame, keys: Sequence[str], calipers: DataFrame) -> DataFrame:
+def _nearest_pairs(rows: DataFrame, keys: Sequence[str], calipers: DataFrame, size: int = ROWS_PER_GROUP) -> DataFrame:
     """Between the two passes, a pair is the row of its target, and a single row is its own partner."""
-    blocks = _in_blocks(rows, keys, calipers).selectExpr("*", "0L AS level", "0L AS partner_id", "0D AS partner_logit")
+    to_fill = ("0L AS level", "row_id AS partner_id", "logit AS partner_logit")
+    blocks = _in_blocks(rows, keys, calipers, size).selectExpr("*", *to_fill)
     nearby = materialise(blocks.groupBy(*keys, "block").applyInPandas(_settle_block, blocks.schema))
-    bands = _in_bands(nearby.where("partner_id = row_id"), keys)
+    bands = _in_bands(nearby.where("partner_id = row_id"), keys, size)
     distant = bands.groupBy(*keys, "band").applyInPandas(_settle_band, bands.schema).drop("band")
     return (
         nearby.unionByName(distant)
@@ -111,7 +114,7 @@ def _nearest_pairs(rows: DataFrame, keys: Sequence[str], calipers: DataFrame) ->
     )
 
 
-def _in_blocks(rows: DataFrame, keys: Sequence[str], calipers: DataFrame) -> DataFrame:
+def _in_blocks(rows: DataFrame, keys: Sequence[str], calipers: DataFrame, block_size: int) -> DataFrame:
     """Add caliper, rank and block. Ranks are counted within sorted ranges and shifted by the ranges before.
 
     Tied rows are ordered by a hash, which mixes the arms, so that most of them pair within their block.
@@ -130,18 +133,18 @@ def _in_blocks(rows: DataFrame, keys: Sequence[str], calipers: DataFrame) -> Dat
         .select(*keys, "part", (rows_through - F.col("end")).alias("shift"))
     )
     return placed.join(lookup(shifts.join(calipers, list(keys))), [*keys, "part"]).selectExpr(
-        *rows.columns, "caliper", "place + shift AS rank", f"(place + shift) DIV {ROWS_PER_GROUP} AS block"
+        *rows.columns, "caliper", "place + shift AS rank", f"(place + shift) DIV {block_size} AS block"
     )
 
 
-def _in_bands(unsettled: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _in_bands(unsettled: DataFrame, keys: Sequence[str], band_size: int) -> DataFrame:
     """Lift each block's levels by the height at which the walk enters it, and deal the levels to bands."""
     study = Window.partitionBy(*keys)
     heights = (
         unsettled.groupBy(*keys, "block")
         .agg(F.expr("sum(2 * treatment - 1) AS climb"), F.expr("count(*) AS size"))
         .withColumn("height", F.sum("climb").over(study.orderBy("block")) - F.col("climb"))
-        .withColumn("bands", F.ceil(F.sum("size").over(study) / ROWS_PER_GROUP))
+        .withColumn("bands", F.ceil(F.sum("size").over(study) / band_size))
     )
     return (
         unsettled.join(heights, [*keys, "block"])

@@ -64,29 +64,27 @@ def shaped_studies(decimals: int) -> pd.DataFrame:
     return pd.concat(frames).astype({"treatment": "int32"}).round(decimals)
 
 
-def pairs_of(spark, population: pd.DataFrame, shuffle: int) -> pd.DataFrame:
+def pairs_of(spark, population: pd.DataFrame, shuffle: int, block_size: int) -> pd.DataFrame:
     with configured(spark, {"spark.sql.shuffle.partitions": str(shuffle), "spark.sql.adaptive.enabled": "false"}):
         shuffled = spark.createDataFrame(population.sample(frac=1, random_state=shuffle))
-        pairs = match_one_to_one(shuffled, ["study_id"]).toPandas()
+        pairs = match_one_to_one(shuffled, ["study_id"], group_size=block_size).toPandas()
     return pairs.sort_values(["study_id", "target_row_id"], ignore_index=True)
 
 
 @pytest.mark.parametrize("block_size", [7, 100, 10_000])
-def test_pairs_are_lawful_and_about_as_many_as_by_taking_the_closest_first(spark, monkeypatch, block_size):
-    monkeypatch.setattr(matching, "ROWS_PER_GROUP", block_size)
+def test_pairs_are_lawful_and_about_as_many_as_by_taking_the_closest_first(spark, block_size):
     population = shaped_studies(decimals=15)
-    pairs = pairs_of(spark, population, 5)
+    pairs = pairs_of(spark, population, 5, block_size)
     for study, rows in brute_force.scored(population).groupby("study_id"):
         found, caliper = pairs[pairs.study_id == study], 0.2 * rows.logit.std()
         brute_force.assert_lawful_matching(rows, found, caliper)
         assert len(found) >= 0.98 * len(brute_force.closest_first(rows, caliper))
 
 
-def test_tied_scores_pair_alike_whatever_the_partitions_and_row_order(spark, monkeypatch):
-    monkeypatch.setattr(matching, "ROWS_PER_GROUP", 11)
+def test_tied_scores_pair_alike_whatever_the_partitions_and_row_order(spark):
     population = shaped_studies(decimals=2)
-    pairs = pairs_of(spark, population, 11)
-    pd.testing.assert_frame_equal(pairs, pairs_of(spark, population, 1))
+    pairs = pairs_of(spark, population, 11, block_size=11)
+    pd.testing.assert_frame_equal(pairs, pairs_of(spark, population, 1, block_size=11))
     for study, rows in brute_force.scored(population).groupby("study_id"):
         brute_force.assert_lawful_matching(rows, pairs[pairs.study_id == study], 0.2 * rows.logit.std())
 
