@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carelines.llm.batches import bounds_of, chunks, cut_bytes
 from carelines.llm.columns import carried, restored, whole_text
 from carelines.llm.tokenizing import shared_encoder
+from carelines.operators.joins import broadcast_if_small
 from carelines.operators.staging import materialise
 
 # One task packs about this many pieces. A lot this large has short pieces for nearly every gap, and its last,
@@ -73,12 +74,12 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_lot: int = PIECES_PER_LOT)
         sequence_ids = sequence_of * lots + lot["lot"].to_numpy()
         return pa.table({"number": lot["number"], "sequence_id": sequence_ids, "offset": offset_of})
 
-    places = (
+    places = materialise(
         stored.select("number", "length", F.pmod(F.xxhash64("number"), F.lit(lots)).alias("lot"))
         .groupBy("lot")
         .applyInArrow(pack_lot, "number long, sequence_id long, offset long")
     )
-    return restored(stored.join(places, "number"), "sequence_id", "offset")
+    return restored(stored.join(broadcast_if_small(places), "number"), "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -66,14 +66,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    return pack(training_pieces(read_table(spark, folder, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The pieces of `docs` in their sequences, each with a checksum in place of its ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """`docs` as tokenized pieces that fit a sequence, each with a checksum of its ids."""
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID, SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ def test_every_stage_works_on_what_the_one_before_it_kept(spark):
 
     assert set(mixed.text) < set(redacted.text) and 1 < mixed.doc_id.value_counts().max() <= 3
     assert sorted(pieces.query("piece == 0").doc_id) == sorted(mixed.doc_id)
-    assert pieces.groupby("sequence_id").length.sum().max() == 4096
+    assert pieces.groupby("sequence_id").length.sum().max() == 4096 and (pieces.ids.map(len) == 4 * pieces.length).all()
 
 
 @pytest.mark.parametrize("given", [[], [*odd_rows(), (1, prose(95)), (2, "password=made-up")]], ids=["empty", "odd"])

@@ -155,7 +155,7 @@ def test_large_ids_get_32_bits_and_only_listed_and_whole_files_are_read(spark, t
 
 
 def test_no_documents_give_no_pieces_and_no_shards(spark, tmp_path):
-    assert queries.packing_plan(documents(spark, [])).count() == 0
+    assert pack(queries.training_pieces(documents(spark, [])), 10).count() == 0
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(BYTE_BPE), 2)
     assert read_token_files(spark, str(tmp_path)).count() == 0
 
