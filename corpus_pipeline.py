@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from carelines.llm.columns import carried, restored
 from carelines.llm.jaccard_join import JaccardJoin
 from carelines.llm.mixing import cyclic_weights, mix_sources, repeat_copies
-from carelines.llm.queries import QUALITY_THRESHOLD, packing_plan, read_table, with_quality_score
+from carelines.llm.packing import pack
+from carelines.llm.queries import QUALITY_THRESHOLD, SEQUENCE_TOKENS, read_table, training_pieces, with_quality_score
 from carelines.llm.secret_scan import redact, scan_secrets
 from carelines.operators.staging import materialise
 
@@ -41,8 +42,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say where each piece of each row lies in the sequences. Every copy is packed, and a null text is one end id."""
-    return packing_plan(docs)
+    """Each row's pieces with their token ids and their place in the sequences. A null text is the end id alone."""
+    return pack(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
