@@ -4,6 +4,7 @@ import math
 
 from pytest import approx
 
+from carelines.layout import QUESTION
 from carelines.operators import balance, populations, reports
 from carelines.operators.staging import local_frame
 from tests.building import concept, day, estimate, item, rows, table
@@ -95,3 +96,19 @@ def test_power_takes_a_hidden_count_as_five_and_the_report_marks_it_as_a_bound(s
         (2, "1,000", "<5", "<5.00", ">3.07"),
         (3, "1,000", "0", "0.00", "NA"),
     ]
+
+
+def test_a_result_is_lower_or_higher_only_if_its_whole_interval_is(spark):
+    bounds = [(0.5, 0.99), (0.5, 1.0), (1.01, 100.01), (math.nan, 2.0)]
+    sent = [estimate(9, analysis_id=n, rr=0.9, ci95_lb=low, ci95_ub=high) for n, (low, high) in enumerate(bounds)]
+    results = table(spark, "site_estimate", [*sent, estimate(8)])
+    names = ("'Éx' AS target_name", "'Other D' AS comparator_name", "'Hip' AS outcome_name")
+    questions = results.selectExpr(*QUESTION, "outcome_id = 9 AS of_interest", *names).distinct()
+    shown = reports.main_results_table(results, questions)
+    assert set(rows(shown, "title")) == {("Hip risk in new-users of éx versus other D in the one database",)}
+    assert rows(shown, "analysis_id", "hazard_ratio", "p_text", "direction") == [
+        (0, "0.90 (0.50 - 0.99)", "NA", "lower"),
+        (1, "0.90 (0.50 - 1.00)", "NA", "similar"),
+        (2, "0.90 (1.01 - NA)", "NA", "higher"),
+        (3, "0.90 (NA - 2.00)", "NA", None),
+    ]
