@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # A task works on this much text at a time, or on one text if that is longer. It bounds the task's memory.
 CHUNK_BYTES = 3 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STRIPES = 256
 _STRIPE_SCHEMA = "stripe long, cells binary"
 
@@ -26,6 +27,15 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about `CHUNK_BYTES` at a time from now on, unless the session has set its own limit.
+
+    By default a batch may be twenty times as large, and both the executor and its worker hold copies of it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, CHUNK_BYTES)
+
+
 def chunk_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of rows with about `CHUNK_BYTES` of text each."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
@@ -93,6 +103,7 @@ def summed_table(rows: DataFrame, size: int, add: Callable[[np.ndarray, pa.Recor
     Each task fills a table of its own. The tables are cut into stripes, which a shuffle brings together and adds
     up, so only one table is ever collected. Integer sums make the result independent of the partitioning.
     """
+    limit_batches(rows.sparkSession)
     width = -(-size // _STRIPES)
 
     def packed(stripes: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from carelines.llm.batches import limit_batches
 from carelines.llm.columns import whole_text
 from carelines.llm.components import smallest_linked
 from carelines.llm.prefix_tree import linked_groups, linked_pairs
@@ -99,6 +100,7 @@ class JaccardJoin:
         return Shingler(self.width, self.percent)
 
     def _candidates(self, docs: DataFrame) -> _Candidates:
+        limit_batches(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), whole_text())
         summaries = materialise(texts.mapInArrow(self._shingler.summaries, SUMMARIES))
         linkable = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -25,6 +25,7 @@ from carelines.llm.batches import (
     chunks,
     find_sorted,
     hash_strings,
+    limit_batches,
     raw_bytes,
     scramble,
     split_words,
@@ -76,6 +77,7 @@ def fit_language_model(docs: DataFrame, slot_bits: int = 23) -> LanguageModel:
     def add_windows(table: np.ndarray, batch: pa.RecordBatch) -> None:
         count_bits(table.reshape(-1, 2), batch["key"].to_numpy().view(np.uint64), batch["n"].to_numpy())
 
+    limit_batches(docs.sparkSession)
     counted = docs.select(whole_text()).mapInArrow(count, "is_token boolean, key long, n long")
     counts = materialise(counted.groupBy("is_token", "key").agg(F.sum("n").alias("n")))
     windows = counts.where("NOT is_token").drop("is_token")

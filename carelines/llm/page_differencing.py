@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from carelines.llm.batches import chunk_slices
+from carelines.llm.batches import chunk_slices, limit_batches
 from carelines.llm.columns import whole_text
 from carelines.llm.html_lines import Role, page_lines
 from carelines.llm.ordering import with_successor
@@ -47,6 +47,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     judged by its markup alone. Equal pages of a host are compared once, and all get the same text. Only line hashes
     are shuffled for the comparison, in ranges of paths, so a host of any size is spread over many tasks.
     """
+    limit_batches(pages.sparkSession)
     located = pages.select("page_id", "url", whole_text("html"), *_page_and_place())
     outlines = materialise(
         located.where(F.col("place").isNotNull())

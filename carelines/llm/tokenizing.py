@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from carelines.llm.batches import bounds_of, cut_bytes, raw_bytes
+from carelines.llm.batches import bounds_of, cut_bytes, limit_batches, raw_bytes
 
 # The most memory that a worker spends on the words it has already encoded.
 CACHE_BYTES = 64 << 20
@@ -117,6 +117,7 @@ class Encoder:
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """Send the tokenizer file to the executors. In a task, the result gives the one `Encoder` of its worker."""
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
     def encoder() -> Encoder:
