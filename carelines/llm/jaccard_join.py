@@ -45,13 +45,18 @@ class JaccardJoin:
     """Two documents link if their sets of `width`-word shingles have at least `percent` Jaccard similarity.
 
     The other settings bound memory and change no result: `common_shingles` is the length of the broadcast list that
-    ends the global order, and a slice, of which a task holds two, has about `slice_shingles`.
+    ends the global order, and a slice, of which a task holds two, has about `slice_shingles` or `slice_documents`.
     """
 
     width: int = 5
     percent: int = 80
     common_shingles: int = 1 << 19
     slice_shingles: int = 400_000
+    slice_documents: int = 500
+
+    def __post_init__(self) -> None:
+        if self.width < 1 or not EXTRA_PREFIX_PERCENT < self.percent <= 100:
+            raise ValueError(f"a join needs a width from 1 and a percent above {EXTRA_PREFIX_PERCENT}, up to 100")
 
     def components(self, docs: DataFrame) -> DataFrame:
         """Per document `doc_id`, `n_shingles` and `component_id`, the smallest id that it reaches by links.
@@ -106,7 +111,7 @@ class JaccardJoin:
         linkable = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL")
         originals = materialise(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
         copies = linkable.selectExpr("digest", "doc_id AS node").join(originals, "digest")
-        share = F.col("size") / self.slice_shingles
+        share = F.greatest(F.col("size") / self.slice_shingles, F.lit(1 / self.slice_documents))
         members = self._blocks(_among(texts, originals), self._common(summaries))
         members = materialise(members.select("block", "doc_id", share.alias("share")))
         slices = F.when(F.count("*") > 1, F.ceil(F.sum("share"))).alias("slices")

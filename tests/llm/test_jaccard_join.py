@@ -84,6 +84,17 @@ def test_components_are_those_of_comparing_all_pairs(spark, join):
     assert rows(join.components(documents(spark, given_rows))) == in_order(expected)
 
 
+@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(slice_documents=6)], ids=["usual", "sliced"])
+def test_every_link_between_different_sets_is_given_once_and_copies_link_to_their_original(spark, join):
+    sets = {doc_id: shingles_of(text) for doc_id, text in near_copies() if doc_id is not None and words_of(text)}
+    original = {doc_id: min(other for other in sets if sets[other] == own) for doc_id, own in sets.items()}
+    pairs = combinations(sorted(set(original.values()), reverse=True), 2)
+    similar = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    copies = [(doc_id, first, 1.0) for doc_id, first in original.items() if first < doc_id]
+    expected = sorted([*copies, *(link for link in similar if link[2] >= 0.8)])
+    assert rows(join.links(documents(spark, near_copies()))) == expected
+
+
 def test_one_document_of_each_group_stays_also_when_nothing_can_be_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     first, second = prose(1, 200), prose(2, 200)
