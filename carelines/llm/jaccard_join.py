@@ -216,7 +216,7 @@ def _crossings(labelled: DataFrame) -> DataFrame:
 
 
 def _filled(tiles: DataFrame, sets: DataFrame) -> GroupedData:
-    return fan_out(tiles.join(sets, "doc_id"), "tile").groupBy("tile")
+    return fan_out(sets.join(broadcast_if_small(materialise(tiles)), "doc_id"), "tile").groupBy("tile")
 
 
 def _among(texts: DataFrame, chosen: DataFrame) -> DataFrame:
