@@ -21,7 +21,7 @@ from carelines.llm.columns import whole_text
 from carelines.llm.components import smallest_linked
 from carelines.llm.prefix_tree import linked_groups, linked_pairs
 from carelines.llm.shingles import EXTRA_PREFIX_PERCENT, PREFIXES, SETS, SUMMARIES, CommonShingles, Shingler
-from carelines.operators.joins import broadcast_if_small
+from carelines.operators.joins import broadcast_if_small, join_on_hot_key
 from carelines.operators.staging import fan_out, materialise
 
 _TILE_OF_TWO_SLICES = "xxhash64(block, least(own, met), greatest(own, met)) AS tile"
@@ -109,8 +109,9 @@ class JaccardJoin:
         texts = docs.select(F.col("doc_id").cast("long"), whole_text())
         summaries = materialise(texts.mapInArrow(self._shingler.summaries, SUMMARIES))
         linkable = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        originals = materialise(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        copies = linkable.selectExpr("digest", "doc_id AS node").join(originals, "digest")
+        by_set = linkable.groupBy("digest")
+        originals = materialise(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
+        copies = join_on_hot_key(linkable.selectExpr("digest", "doc_id AS node"), originals.where("n > 1"), "digest")
         share = F.greatest(F.col("size") / self.slice_shingles, F.lit(1 / self.slice_documents))
         members = self._blocks(_among(texts, originals), self._common(summaries))
         members = materialise(members.select("block", "doc_id", share.alias("share")))
