@@ -45,7 +45,16 @@ def chunk_slices(texts: pa.Array) -> Iterator[slice]:
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches cut down by the size of their `text` column."""
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"]))
+    _return_free_memory()
+    for batch in batches:
+        yield from (batch[rows] for rows in chunk_slices(batch["text"]))
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """A worker outlives its task, and Arrow's and numpy's allocators would each keep the most that they ever held."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -116,6 +125,7 @@ def summed_table(rows: DataFrame, size: int, add: Callable[[np.ndarray, pa.Recor
             totals[number] += np.frombuffer(pa.decompress(cells.as_buffer(), width * 8, "zstd"), np.int64)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _return_free_memory()
         own = np.zeros(_STRIPES * width, np.int64)
         for batch in batches:
             add(own[:size], batch)
