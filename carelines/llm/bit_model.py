@@ -36,6 +36,7 @@ _MIXER_SIZE = _GATES * len(_CONTEXTS)
 _LEARNING_RATE = 0.1
 _WINDOWS_PER_UPDATE = 256
 _WINDOWS_PER_BLOCK = 4096
+_CACHED_WINDOWS = 1 << 21
 
 
 def windows_of(stream: np.ndarray, token_bounds: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -129,6 +130,22 @@ class BitModel(NamedTuple):
         return _Prediction(bits, mixed + shift, inputs, gates, knots, towards_next)
 
 
+class CostCache:
+    """The `costs` of a model for a task that meets the same windows in chunk after chunk."""
+
+    def __init__(self, model: BitModel):
+        self._model = model
+        self._windows = np.full(_CACHED_WINDOWS, np.iinfo(np.uint64).max)
+        self._costs = np.zeros(_CACHED_WINDOWS)
+
+    def costs(self, windows: np.ndarray) -> np.ndarray:
+        places = scramble(windows) % _CACHED_WINDOWS
+        costs, new = self._costs[places], np.flatnonzero(self._windows[places] != windows)
+        costs[new] = self._model.costs(windows[new])
+        self._windows[places[new]], self._costs[places[new]] = windows[new], costs[new]
+        return costs
+
+
 def _blocks(size: int, step: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, size, step))
 

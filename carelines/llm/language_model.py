@@ -31,7 +31,7 @@ from carelines.llm.batches import (
     split_words,
     summed_table,
 )
-from carelines.llm.bit_model import BitModel, count_bits, initial_parameters, windows_of
+from carelines.llm.bit_model import BitModel, CostCache, count_bits, initial_parameters, windows_of
 from carelines.llm.columns import whole_text
 from carelines.operators.staging import fan_out, materialise
 
@@ -101,7 +101,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_tokens: int = 1 <<
     slots, parameters = model.slots, model.parameters
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_score_chunk(chunk, BitModel(slots.value, parameters), *common.value) for chunk in chunks(batches))
+        bit_model = CostCache(BitModel(slots.value, parameters))
+        return (_score_chunk(chunk, bit_model, *common.value) for chunk in chunks(batches))
 
     schema = "doc_id long, n_tokens long, n_bytes long, bits double, known long, log_counts double, rare array<long>"
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
@@ -154,7 +155,7 @@ def _learn_mixer(windows: DataFrame, slots: Broadcast) -> np.ndarray:
     return parameters
 
 
-def _score_chunk(chunk: pa.RecordBatch, model: BitModel, common: np.ndarray, log_counts: np.ndarray) -> pa.RecordBatch:
+def _score_chunk(chunk: pa.RecordBatch, model: CostCache, common: np.ndarray, log_counts: np.ndarray) -> pa.RecordBatch:
     """Each text's bits, the baseline's sums over its common tokens, and the keys of its other tokens."""
     own = _tokenize(chunk["text"])
     is_common, places = find_sorted(common, own.keys)
