@@ -9,6 +9,9 @@ from carelines.llm.columns import carried, restored, whole_text, word_count
 from carelines.operators.joins import broadcast_if_small
 from carelines.operators.staging import materialise
 
+# So many ranks from the cut on are tried in the gap that it leaves. The gap is less than one document.
+RUNNERS_UP = 256
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """A `weight` for each `source`: the values of `cycle` in turn, by code point with the null source last."""
@@ -30,7 +33,8 @@ def mix_sources(
     The sources share `share` times the size of the corpus by their `weights` (`source`, `weight`). No target is
     above `max_copies` times its source; what is over goes to the others by weight. Every document first gets as
     many certain copies as its source fits into the target. For the rest, documents are ranked by their random odds
-    divided by their inclusion odds and taken in that order, which misses the target by at most half a document.
+    divided by their inclusion odds and taken in that order. One that would overshoot makes way for the next ones that
+    fit, so a very long document at the cut does no harm: the miss is at most half of the shortest runner-up left out.
 
     `size` is the number of words unless given. The chance of the sampled copy is proportional to `preference`, by
     default the logarithm of the size, which mildly favours full documents over stubs.
@@ -52,7 +56,7 @@ def mix_sources(
     narrow = materialise(measured.drop("row"))
     quotas = materialise(_quotas(narrow, weights, share, max_copies))
     cuts = materialise(quotas.join(_cuts(_ranked(narrow, quotas)), "key", "left"))
-    sampled = "remainder > 0 AND (border IS NULL OR band < border OR (band = border AND rank <= last_rank))"
+    sampled = "remainder > 0 AND (cut IS NULL OR rank < cut OR array_contains(fillers, rank))"
     mixed = _ranked(measured, cuts).withColumn("copies", F.expr(f"int(certain + IF({sampled}, 1, 0))"))
     return restored(mixed, "size", "source_size", "target", "copies")
 
@@ -107,25 +111,52 @@ def _ranked(measured: DataFrame, quotas: DataFrame) -> DataFrame:
 
 
 def _cuts(ranked: DataFrame) -> DataFrame:
-    """Per source, the band in which the sample is full and the last rank taken from it.
-
-    A source of n documents has √n bands, and only the border band is sorted, so no task sees a whole source.
-    """
-    source = Window.partitionBy("key")
-    borders = materialise(
-        ranked.where("remainder > 0")
-        .groupBy("key", "remainder", "band")
+    """Per source, the first rank that does not fit the sample as `cut`, and the ranks of the `fillers` of its gap."""
+    by_rank = Window.partitionBy("key").orderBy("rank")
+    return (
+        ranked.join(broadcast_if_small(materialise(_border_bands(ranked))), ["key", "band"])
+        .groupBy("key", "open", "rank")
         .agg(F.sum("size").alias("size"))
-        .withColumn("reached", F.sum("size").over(source.orderBy("band")))
-        .where("reached > remainder")
+        .withColumn("gap", F.col("open") - (F.sum("size").over(by_rank) - F.col("size")))
+        .where("size > greatest(gap, 0)")
+        .withColumn("place", F.row_number().over(by_rank))
+        .where(F.col("place") <= RUNNERS_UP)
         .groupBy("key")
-        .agg(F.expr("min(band) AS band"), F.expr("min(reached - size) AS before"))
+        .agg(F.expr("max(gap) AS gap"), F.expr("sort_array(collect_list(struct(rank, size))) AS waiting"))
+        .select("key", F.expr("waiting[0].rank AS cut"), _fillers(F.col("waiting"), F.col("gap")).alias("fillers"))
     )
+
+
+def _border_bands(ranked: DataFrame) -> DataFrame:
+    """The band in which a source's sample is full and those with its runners-up, and the size still `open` for them.
+
+    A source of n documents has √n bands, and only these few are sorted, so no task sees a whole large source.
+    """
+    by_band = Window.partitionBy("key").orderBy("band")
     return (
-        ranked.join(broadcast_if_small(borders), ["key", "band"])
-        .groupBy("key", "band", "before", "remainder", "rank")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("midpoint", F.col("before") + F.sum("size").over(source.orderBy("rank")) - F.col("size") / 2)
-        .groupBy("key")
-        .agg(F.expr("min(band) AS border"), F.expr("max(IF(midpoint <= remainder, rank, NULL)) AS last_rank"))
+        ranked.where("remainder > 0 AND size > 0")
+        .groupBy("key", "remainder", "band")
+        .agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+        .withColumn("open", F.col("remainder") - (F.sum("size").over(by_band) - F.col("size")))
+        .where("size > open")
+        .withColumn("between", F.sum("n").over(by_band) - F.col("n") - F.first("n").over(by_band))
+        .where(F.col("between") < RUNNERS_UP)
+        .select("key", "band", F.first("open").over(by_band).alias("open"))
     )
+
+
+def _fillers(waiting: Column, gap: Column) -> Column:
+    """The ranks of the `waiting` documents that fit `gap` in turn, and of the shortest other if it comes nearer."""
+
+    def offer(state: Column, document: Column) -> Column:
+        left, taken = state["gap"] - document["size"], F.array_append(state["taken"], document["rank"])
+        return F.when(left >= 0, F.struct(left.alias("gap"), taken.alias("taken"))).otherwise(state)
+
+    def round_off(state: Column) -> Column:
+        others = F.filter(waiting, lambda document: ~F.array_contains(state["taken"], document["rank"]))
+        shortest = F.array_min(F.transform(others, lambda it: F.struct(it["size"].alias("size"), it.alias("document"))))
+        with_shortest = F.array_append(state["taken"], shortest["document"]["rank"])
+        return F.when(shortest["size"] <= 2 * state["gap"], with_shortest).otherwise(state["taken"])
+
+    start = F.struct(gap.alias("gap"), F.array().cast("array<double>").alias("taken"))
+    return F.aggregate(waiting, start, offer, round_off)
