@@ -1,7 +1,8 @@
 """Document fingerprints as Merkle trees over paragraphs and sections, with DataFrame functions only.
 
-The leaves are the paragraphs, the parts between line feeds. A section ends at an empty paragraph, or after one whose
-hash says so, one in eight. Its limits thus depend on content alone, and an insertion disturbs no other section.
+Paragraphs are the parts between line feeds. A section ends at an empty paragraph, or after one whose hash says so, one
+in eight. Its limits thus depend on content alone, and an insertion disturbs no other section. Below each paragraph
+hang its sentences as the leaves, so that a text of one long paragraph still resembles its edited version.
 """
 
 from operator import add
@@ -14,20 +15,21 @@ from carelines.llm.columns import carried, let, restored, running, whole_text
 _SECTION_END_BELOW = "2"
 _HASH_DIGITS = 64
 
+# The space after a full stop, an exclamation mark or a question mark.
+_SENTENCE_BREAK = " (?<=[.!?] )"
+
 
 def merkle_tree(text: Column) -> Column:
-    """The tree of a text: its `root`, and `sections` with a `hash` and `paragraphs` (`hash`, `n_chars`) each.
+    """The tree of a text: its `root`, its `sections`, their `paragraphs` and their `sentences`.
 
-    Hashes are SHA-256 in hex, so roots are equal exactly if the texts are. A null text is one empty paragraph.
+    Each node has a `hash`, and paragraphs and sentences have `n_chars`. Hashes are SHA-256 in hex, so roots are equal
+    exactly if the texts are. A null text is one empty paragraph.
     """
 
-    def leaf(paragraph: Column) -> Column:
-        return F.struct(_digest("paragraph", paragraph).alias("hash"), F.length(paragraph).alias("n_chars"))
-
     def tree(sections: Column) -> Column:
         return F.struct(_digest("root", F.concat_ws("", sections["hash"])).alias("root"), sections.alias("sections"))
 
-    return let(let(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), leaf), _sections), tree)
+    return let(let(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph), _sections), tree)
 
 
 def fingerprint(docs: DataFrame) -> DataFrame:
@@ -36,11 +38,11 @@ def fingerprint(docs: DataFrame) -> DataFrame:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """From 0 to 1, the length of the distinct paragraphs that both trees have over that of those in either."""
+    """From 0 to 1, the length of the distinct sentences that both trees have over that of those in either."""
 
     def leaves(tree: Column) -> Column:
-        paragraphs = F.flatten(tree["sections"]["paragraphs"])
-        return F.transform(paragraphs, lambda leaf: F.concat(leaf["hash"], leaf["n_chars"].cast("string")))
+        sentences = F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
+        return F.transform(sentences, lambda leaf: F.concat(leaf["hash"], leaf["n_chars"].cast("string")))
 
     def length(labels: Column) -> Column:
         sizes = F.transform(labels, lambda label: F.substr(label, F.lit(_HASH_DIGITS + 1)).cast("double") + 1)
@@ -74,19 +76,30 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
-def _sections(leaves: Column) -> Column:
+def _paragraph(text: Column) -> Column:
+    def leaf(sentence: Column) -> Column:
+        return F.struct(_digest("sentence", sentence).alias("hash"), F.length(sentence).alias("n_chars"))
+
+    def node(sentences: Column) -> Column:
+        digest = _digest("paragraph", F.concat_ws("", sentences["hash"]))
+        return F.struct(digest.alias("hash"), F.length(text).alias("n_chars"), sentences.alias("sentences"))
+
+    return let(F.transform(F.split(text, _SENTENCE_BREAK), leaf), node)
+
+
+def _sections(paragraphs: Column) -> Column:
     def closes(end: Column) -> Column:
-        last = leaves[end - 1]
-        return (end == F.size(leaves)) | (last["n_chars"] == 0) | (last["hash"] < _SECTION_END_BELOW)
+        last = paragraphs[end - 1]
+        return (end == F.size(paragraphs)) | (last["n_chars"] == 0) | (last["hash"] < _SECTION_END_BELOW)
 
     def section(own: Column) -> Column:
         return F.struct(_digest("section", F.concat_ws("", own["hash"])).alias("hash"), own.alias("paragraphs"))
 
     def between(ends: Column) -> Column:
         starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
-        return F.zip_with(starts, ends, lambda start, end: F.slice(leaves, start + 1, end - start))
+        return F.zip_with(starts, ends, lambda start, end: F.slice(paragraphs, start + 1, end - start))
 
-    return F.transform(let(F.filter(F.sequence(F.lit(1), F.size(leaves)), closes), between), section)
+    return F.transform(let(F.filter(F.sequence(F.lit(1), F.size(paragraphs)), closes), between), section)
 
 
 def _unmatched(old: DataFrame, new: DataFrame, digest: str) -> tuple[DataFrame, DataFrame]:

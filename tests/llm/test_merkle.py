@@ -1,4 +1,5 @@
 import hashlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,14 +20,16 @@ def plain_root(text: str | None) -> str:
 
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        sections[-1] += (leaf := digest("paragraph", paragraph))
-        if not paragraph or leaf[0] in "01":
+        leaves = "".join(digest("sentence", sentence) for sentence in re.split("(?<=[.!?]) ", paragraph))
+        sections[-1] += (node := digest("paragraph", leaves))
+        if not paragraph or node[0] in "01":
             sections.append("")
     return digest("root", "".join(digest("section", section) for section in sections if section))
 
 
 def test_roots_are_those_of_a_plain_tree_and_equal_only_for_equal_texts(spark):
     given = [*odd_rows(), *enumerate(["a\nb", "b\na", "a\nb\n", "a\n\nb", "ab", "\n", "\n".join(PARAGRAPHS)])]
+    given += enumerate(["a. b", "a.b", "a.  b", "a.\nb", "a. b. ", "a. b.", ". . "], 100)
     found = rows(fingerprint(documents(spark, given)), "doc_id", "tree.root")
     assert found == in_order((doc_id, plain_root(text)) for doc_id, text in given)
     assert len({root for _, root in found}) == len({text or "" for _, text in given})
@@ -42,6 +45,11 @@ def test_likeness_is_the_share_of_length_in_common_paragraphs(spark):
     assert rows(compared) == [(1, 1, False), (2, approx(4 / 12), True), (3, 0, True), (4, 1, False), (5, 0.5, True)]
 
 
+def test_an_edit_within_the_only_paragraph_leaves_its_other_sentences_alike(spark):
+    before, after = (merkle_tree(F.lit(text)) for text in ("One. Two? Six! Ten.", "One. Two? Six! Nine more."))
+    assert rows(spark.range(1).select(likeness(before, after))) == [(15 / 31,)]
+
+
 def test_differing_branches_lead_to_the_edited_paragraphs(spark):
     before = "\n".join(PARAGRAPHS)
     after = "\n".join([*PARAGRAPHS[:3], "inserted", *PARAGRAPHS[3:40], "rewritten", *PARAGRAPHS[41:]])
