@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelines.llm.collocations import mine_collocations
 from carelines.llm.columns import in_fold, whole_text, word_count
 from carelines.llm.jaccard_join import JaccardJoin
 from carelines.llm.language_model import fit_language_model, score_texts
+from carelines.llm.license_scan import BASE_NOTICES, scan_licenses
 from carelines.llm.mixing import cyclic_weights, mix_sources
 from carelines.llm.packing import cut_into_pieces, pack
 from carelines.llm.page_differencing import extract_main_text
+from carelines.llm.periodic_runs import find_periodic_runs
 from carelines.llm.quality_classifier import fit_quality_classifier
 from carelines.llm.quality_rules import screen_documents
 from carelines.llm.secret_scan import BASE_RULES, scan_secrets
@@ -44,6 +47,38 @@ reached (doc_id, other) AS (
 SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
+# What `top_collocations` returns, likewise.
+TOP_COLLOCATIONS_SQL = r"""
+WITH
+pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents),
+split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, unnest([1, 2, 3, 4]) AS size FROM pieces),
+places AS (SELECT *, unnest(range(1, len(words) - size + 2)) AS place FROM split),
+counts AS (
+    SELECT lang, size, array_to_string(words[place:place + size - 1], ' ') AS phrase, count(*) AS f
+    FROM places GROUP BY ALL),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang),
+candidates AS (SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size > 1 AND f >= 30),
+cuts AS (
+    SELECT *, unnest(range(1, size)) AS k FROM candidates own
+    WHERE NOT EXISTS (
+        SELECT 1 FROM candidates longer
+        WHERE longer.lang = own.lang AND longer.size > own.size AND 100 * longer.f >= 80 * own.f
+            AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' '))),
+scored AS (
+    SELECT cuts.lang, cuts.phrase, cuts.f AS a, head.f AS l, tail.f AS r,
+        (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -133,5 +168,60 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the longest of them, and digests of the runs and the collapsed text."""
+    listed = r"concat_ws('', transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n')))"
+    return (
+        find_periodic_runs(docs.select("doc_id", "text"))
+        .selectExpr("*", "array_min(transform(runs, run -> struct(-run.length, run))).run AS longest")
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.*",
+            "1000 * longest.length div longest.period AS exponent_milli",
+            f"sha2({listed}, 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most tightly bound phrases of each language, with the counts behind their scores."""
+    return mine_collocations(read_table(spark, folder, "documents")).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "head_count AS l",
+        "tail_count AS r",
+        "total_words AS n",
+        "score",
+    )
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names, and where the base notices stand in it word for word."""
+
+    def labels(notices: str) -> Column:
+        return F.concat_ws(",", F.array_sort(F.array_distinct(F.col(notices)["label"])))
+
+    phrases = [notice.phrase for notice in BASE_NOTICES]
+    return (
+        scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+        .withColumn("base", F.filter("notices", lambda found: found["phrase"].isin(phrases) & (found["edits"] == 0)))
+        .select(
+            "doc_id",
+            "n_words",
+            F.size("base").cast("long").alias("n_base"),
+            F.array_min("base.word").alias("first_word"),
+            F.array_max("base.word").alias("last_word"),
+            labels("base").alias("base_labels"),
+            labels("notices").alias("labels"),
+            F.coalesce(F.array_max("notices.similarity"), F.lit(0.0)).alias("score"),
+            F.expr("concat_ws(',', transform(notices, it -> concat_ws(':', it.label, it.start, it.end))) AS spans"),
+        )
+    )
+
+
 def _label_held_out() -> Column:
     return in_fold(0, 5)
