@@ -132,10 +132,14 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cuts between texts, before the last white space ahead of a word, and between a letter and a stop or comma."""
+    """Cuts between texts, before the last white space ahead of a word, and between a letter and a stop or comma.
+
+    The white space that ends a text is ahead of no word, whatever the next text begins with.
+    """
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_cut[spaces] = _SURELY_VISIBLE[data[spaces + 1]]
+    is_cut[text_bounds - 1] = False
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[stops + 1] = (data[stops] | 0x20) - np.uint8(ord("a")) < 26
     is_cut[text_bounds] = True
