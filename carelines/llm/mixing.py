@@ -9,6 +9,8 @@ from carelines.llm.columns import carried, restored, whole_text, word_count
 from carelines.operators.joins import broadcast_if_small
 from carelines.operators.staging import materialise
 
+MAX_COPIES = 3
+
 # So many ranks from the cut on are tried in the gap that it leaves. The gap is less than one document.
 RUNNERS_UP = 256
 
@@ -25,16 +27,18 @@ def mix_sources(
     size: Column | None = None,
     preference: Column | None = None,
     share: float = 1.0,
-    max_copies: int = 3,
+    max_copies: int = MAX_COPIES,
     seed: int = 0,
+    runners_up: int = RUNNERS_UP,
 ) -> DataFrame:
     """`docs` with their `size`, their source's `source_size` and `target`, and the `copies` that the mix takes.
 
     The sources share `share` times the size of the corpus by their `weights` (`source`, `weight`). No target is
     above `max_copies` times its source; what is over goes to the others by weight. Every document first gets as
     many certain copies as its source fits into the target. For the rest, documents are ranked by their random odds
-    divided by their inclusion odds and taken in that order. One that would overshoot makes way for the next ones that
-    fit, so a very long document at the cut does no harm: the miss is at most half of the shortest runner-up left out.
+    divided by their inclusion odds and taken in that order. One that would overshoot makes way for those of the next
+    `runners_up` that fit, so a very long document at the cut does no harm: the miss is at most half of the shortest
+    of them that is left out.
 
     `size` is the number of words unless given. The chance of the sampled copy is proportional to `preference`, by
     default the logarithm of the size, which mildly favours full documents over stubs.
@@ -55,7 +59,7 @@ def mix_sources(
     )
     narrow = materialise(measured.drop("row"))
     quotas = materialise(_quotas(narrow, weights, share, max_copies))
-    cuts = materialise(quotas.join(_cuts(_ranked(narrow, quotas)), "key", "left"))
+    cuts = materialise(quotas.join(_cuts(_ranked(narrow, quotas), runners_up), "key", "left"))
     sampled = "remainder > 0 AND (cut IS NULL OR rank < cut OR array_contains(fillers, rank))"
     mixed = _ranked(measured, cuts).withColumn("copies", F.expr(f"int(certain + IF({sampled}, 1, 0))"))
     return restored(mixed, "size", "source_size", "target", "copies")
@@ -110,24 +114,24 @@ def _ranked(measured: DataFrame, quotas: DataFrame) -> DataFrame:
     )
 
 
-def _cuts(ranked: DataFrame) -> DataFrame:
+def _cuts(ranked: DataFrame, runners_up: int) -> DataFrame:
     """Per source, the first rank that does not fit the sample as `cut`, and the ranks of the `fillers` of its gap."""
     by_rank = Window.partitionBy("key").orderBy("rank")
     return (
-        ranked.join(broadcast_if_small(materialise(_border_bands(ranked))), ["key", "band"])
+        ranked.join(broadcast_if_small(materialise(_border_bands(ranked, runners_up))), ["key", "band"])
         .groupBy("key", "open", "rank")
         .agg(F.sum("size").alias("size"))
         .withColumn("gap", F.col("open") - (F.sum("size").over(by_rank) - F.col("size")))
         .where("size > greatest(gap, 0)")
         .withColumn("place", F.row_number().over(by_rank))
-        .where(F.col("place") <= RUNNERS_UP)
+        .where(F.col("place") <= runners_up)
         .groupBy("key")
         .agg(F.expr("max(gap) AS gap"), F.expr("sort_array(collect_list(struct(rank, size))) AS waiting"))
         .select("key", F.expr("waiting[0].rank AS cut"), _fillers(F.col("waiting"), F.col("gap")).alias("fillers"))
     )
 
 
-def _border_bands(ranked: DataFrame) -> DataFrame:
+def _border_bands(ranked: DataFrame, runners_up: int) -> DataFrame:
     """The band in which a source's sample is full and those with its runners-up, and the size still `open` for them.
 
     A source of n documents has √n bands, and only these few are sorted, so no task sees a whole large source.
@@ -140,7 +144,7 @@ def _border_bands(ranked: DataFrame) -> DataFrame:
         .withColumn("open", F.col("remainder") - (F.sum("size").over(by_band) - F.col("size")))
         .where("size > open")
         .withColumn("between", F.sum("n").over(by_band) - F.col("n") - F.first("n").over(by_band))
-        .where(F.col("between") < RUNNERS_UP)
+        .where(F.col("between") < runners_up)
         .select("key", "band", F.first("open").over(by_band).alias("open"))
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carelines.llm.batches import cut_bytes, raw_bytes
 from carelines.llm.columns import carried, restored, whole_text
 from carelines.llm.network import Network
-from carelines.llm.word_vectors import POOLED_SIZE, fit_word_vectors, pool
+from carelines.llm.word_vectors import POOLED_SIZE, WORD_ROWS, fit_word_vectors, pool
 from carelines.operators.staging import materialise
 
 MAX_LABELLED = 50_000
@@ -37,14 +37,16 @@ class QualityClassifier:
         return restored(docs.select(carried(docs), score.alias("score")), "score")
 
 
-def fit_quality_classifier(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityClassifier:
-    """Learn word vectors from all of `docs`, and the network from `labels` (`doc_id`, `label` of 0 or 1).
+def fit_quality_classifier(
+    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, word_rows: int = WORD_ROWS
+) -> QualityClassifier:
+    """Learn `word_rows` word vectors from all of `docs`, and the network from `labels` (`doc_id`, `label` of 0 or 1).
 
     The network is fitted in one process on at most `max_labelled` labelled documents, picked by the hash of their id;
     each takes about 500 bytes there. Labels that are null, that contradict each other or that name no document are
     left out, and a repeated document counts once. With no labels every score is 0.5.
     """
-    vectors = docs.sparkSession.sparkContext.broadcast(fit_word_vectors(docs))
+    vectors = docs.sparkSession.sparkContext.broadcast(fit_word_vectors(docs, word_rows))
     sample = materialise(
         labels.where("label IN (0, 1)")
         .groupBy("doc_id")

@@ -35,9 +35,10 @@ _PRIOR_WORDS = 10
 _WORDS_PER_BLOCK = 8192
 
 
-def fit_word_vectors(docs: DataFrame) -> np.ndarray:
-    """The context vectors of all texts: a row per hash bucket of words and per shape, whatever the corpus's size.
+def fit_word_vectors(docs: DataFrame, word_rows: int = WORD_ROWS) -> np.ndarray:
+    """The context vectors of all texts: a row for each of `word_rows` hash buckets of words, and one per shape.
 
+    Words of one bucket share a vector, so give a large vocabulary more rows; each takes 256 bytes in a task.
     What all words have in common is taken out of each, and rows have length 1, or 0 if nothing was seen.
     """
 
@@ -46,15 +47,15 @@ def fit_word_vectors(docs: DataFrame) -> np.ndarray:
             follows = np.ones(len(words.codes) + 1, bool)
             follows[words.bounds] = False
             left, right = words.codes[follows[1:]], words.codes[follows[:-1]]
-            for rows, seeds in _rows_and_seeds(words.vocabulary):
+            for rows, seeds in _rows_and_seeds(words.vocabulary, word_rows):
                 for own, neighbour, turn in ((left, right, 0), (right, left, 1)):
                     cells, picks = rows[own] * DIMENSIONS, seeds[neighbour]
                     for shift in range(0, 8 * _NONZEROS, 8):
                         pick = picks >> shift
                         np.add.at(table, cells + ((pick >> 1) + turn & DIMENSIONS - 1), (pick & 1) * 2 - 1)
 
-    sums = summed_table(docs.select(whole_text()), (WORD_ROWS + _SHAPE_ROWS) * DIMENSIONS, add)
-    return np.concatenate([_normalised(part) for part in np.split(sums.reshape(-1, DIMENSIONS), [WORD_ROWS])])
+    sums = summed_table(docs.select(whole_text()), (word_rows + _SHAPE_ROWS) * DIMENSIONS, add)
+    return np.concatenate([_normalised(part) for part in np.split(sums.reshape(-1, DIMENSIONS), [word_rows])])
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -65,7 +66,8 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     pooled = np.zeros((len(texts), POOLED_SIZE), np.float32)
     waiting = iter(pooled)
     for words in _split(texts):
-        rows = np.stack([rows for rows, _ in _rows_and_seeds(words.vocabulary)], axis=1)[words.codes]
+        places = _rows_and_seeds(words.vocabulary, len(vectors) - _SHAPE_ROWS)
+        rows = np.stack([rows for rows, _ in places], axis=1)[words.codes]
         for (start, end), features in zip(pairwise(words.bounds.tolist()), waiting):
             for first in range(start, end, _WORDS_PER_BLOCK):
                 block = rows[first : min(first + _WORDS_PER_BLOCK + 1, end)]
@@ -81,7 +83,7 @@ def _split(texts: pa.Array) -> Iterator[Words]:
     return (split_words(texts[rows]) for rows in chunk_slices(texts))
 
 
-def _rows_and_seeds(vocabulary: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+def _rows_and_seeds(vocabulary: pa.Array, word_rows: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For the words and for their shapes: the row of the context vector, and the bits that pick the index vector."""
     hashes = hash_strings(vocabulary)
     data, bounds = raw_bytes(vocabulary)
@@ -89,8 +91,8 @@ def _rows_and_seeds(vocabulary: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]
     kinds = np.bitwise_or.reduceat(_KINDS[data], bounds[:-1]).astype(np.int64)
     shapes = kinds * 128 + np.where(_KINDS[last] >= 8, last, 0)
     return [
-        ((hashes >> 32).view(np.int64) % WORD_ROWS, hashes.view(np.int64)),
-        (WORD_ROWS + shapes, scramble(shapes.view(np.uint64)).view(np.int64)),
+        ((hashes >> 32).view(np.int64) % word_rows, hashes.view(np.int64)),
+        (word_rows + shapes, scramble(shapes.view(np.uint64)).view(np.int64)),
     ]
 
 
