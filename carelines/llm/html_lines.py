@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
@@ -37,14 +39,23 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Words in a class, id or role that mark furniture, unless the name only describes the content, as "has-sidebar" does.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies search share sidebar social sponsor sponsored subscribe".split()
+# Words in a class, id or role that hint at furniture, unless the name only describes the content, as "has-sidebar"
+# does. The hint is sure only if all other words of the name are about layout: "ad-slot", but not "search-algorithms".
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
+    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies search "
+    "share sidebar social subscribe".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area bar block bottom box buttons container content inner item left links list main page panel posts reader right "
+    "section site slot top user widget wrap wrapper".split()
 )
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
+# Inline elements without content, which no end tag closes.
+_VOID = frozenset("area base br col embed img input link meta source track wbr".split())
+
 # Outside the article's running text, a line with a larger share of link text is a menu.
 _MAX_LINK_SHARE = 0.7
 
@@ -56,16 +67,27 @@ class Role(IntEnum):
 
 
 class Line(NamedTuple):
+    """`slot` names the place in the page's layout if the markup hints that the line is furniture."""
+
     text: str
     role: Role
+    slot: str | None
+
+
+@dataclass(eq=False)
+class _Suspect:
+    """One element whose name hints at furniture."""
+
+    name: str
+    sure: bool
 
 
 class _Element(NamedTuple):
-    """`furniture` is what a tag says; `suspect` is the innermost element whose class, id or role says so."""
+    """`furniture` is the tag that says so; `suspect` is the innermost element whose class, id or role hints at it."""
 
     name: str
-    furniture: bool = False
-    suspect: object = None
+    furniture: str | None = None
+    suspect: _Suspect | None = None
     in_main: bool = False
     in_article: bool = False
 
@@ -73,9 +95,10 @@ class _Element(NamedTuple):
 def page_lines(html: str) -> list[Line]:
     """The text of each block of a page, with character references decoded and white space reduced.
 
-    A line is ARTICLE if it is running text inside an article element. It is FURNITURE if its elements are named so,
-    if it is mostly links, or if it lies outside the article or main element of a page that has one. Broken markup is
-    never an error: stray end tags are ignored and open elements end with their parent.
+    A line is FURNITURE if its markup leaves no doubt, if it is mostly links, or if it lies outside the main element,
+    or outside articles that hold most of the page's text. Running text in such articles is ARTICLE. All others are
+    UNMARKED, those under a doubtful name too. Hidden inline elements and inline adverts are left out of their line.
+    Broken markup is never an error: stray end tags are ignored and open elements end with their parent.
     """
     reader = _Reader()
     position = 0
@@ -89,31 +112,41 @@ def page_lines(html: str) -> list[Line]:
     reader.text(html[position:])
     reader.break_line()
 
-    cleared = (None, _misnamed_wrapper(reader.lines))
+    wrapper = _misnamed_wrapper(reader.lines)
 
-    def is_content(element: _Element) -> bool:
-        return not element.furniture and element.suspect in cleared
+    def suspect_of(element: _Element) -> _Suspect | None:
+        return None if element.suspect is wrapper else element.suspect
 
-    content = [element for _, element, _ in reader.lines if is_content(element)]
-    has_article, has_main = any(each.in_article for each in content), any(each.in_main for each in content)
+    def is_open(element: _Element) -> bool:
+        return not element.furniture and not (suspect_of(element) and element.suspect.sure)
 
-    def role(element: _Element, mostly_links: bool) -> Role:
-        if not is_content(element) or not (element.in_article if has_article else element.in_main or not has_main):
-            return Role.FURNITURE
-        if element.in_article and (element.name in _PROSE or element.name == "article"):
-            return Role.ARTICLE
-        return Role.FURNITURE if mostly_links else Role.UNMARKED
+    candidates = [line for line in reader.lines if is_open(line[1])]
+    has_main = any(element.in_main for _, element, _ in candidates)
+    sizes: Counter = Counter()
+    for text, element, mostly_links in candidates:
+        if element.in_article or (element.in_main == has_main and not mostly_links and not suspect_of(element)):
+            sizes[element.in_article] += len(text)
+    has_article = sizes[True] >= max(sizes[False], 1)
 
-    return [Line(text, role(element, mostly_links)) for text, element, mostly_links in reader.lines]
+    def judged(text: str, element: _Element, mostly_links: bool) -> Line:
+        suspect = suspect_of(element)
+        slot = element.furniture or (suspect and suspect.name)
+        inside = element.in_article or (not has_article and element.in_main == has_main)
+        running = has_article and (element.name in _PROSE or element.name == "article")
+        if not is_open(element) or not inside or (mostly_links and not running):
+            return Line(text, Role.FURNITURE, slot or element.name or "body")
+        return Line(text, Role.ARTICLE if running and not suspect else Role.UNMARKED, slot)
 
+    return [judged(*line) for line in reader.lines]
 
-def _misnamed_wrapper(lines: list[tuple[str, _Element, bool]]) -> object:
-    """The suspect that holds a top heading and most of the page's text, and so is the content whatever its name."""
+
+def _misnamed_wrapper(lines: list[tuple[str, _Element, bool]]) -> _Suspect | None:
+    """The suspect that holds most of the page's text, and so is the content; a sure one also needs a top heading."""
     sizes: Counter = Counter()
     for text, element, _ in lines:
         sizes[element.suspect] += 0 if element.furniture else len(text)
-    headed, half = (element.suspect for _, element, _ in lines if element.name == "h1"), sizes.total() / 2
-    return next((suspect for suspect in headed if sizes[suspect] > half), None)
+    headed, half = {element.suspect for _, element, _ in lines if element.name == "h1"}, sizes.total() / 2
+    return next((own for own in sizes if own and sizes[own] > half and (own in headed or not own.sure)), None)
 
 
 class _Reader:
@@ -126,14 +159,17 @@ class _Reader:
         self._parts: list[str] = []
         self._in_link = False
         self._link_chars = 0
+        self._muted: list[str] = []
 
     def text(self, raw: str) -> None:
-        if raw:
+        if raw and not self._muted:
             self._parts.append(unescape(raw))
             if self._in_link:
                 self._link_chars += len(self._parts[-1].strip())
 
     def start(self, name: str, attributes: str) -> None:
+        if name not in _BLOCKS and (name in self._muted[:1] or (not self._muted and _is_muted(name, attributes))):
+            self._muted.append(name)
         if name == "a":
             self._in_link = "href" in attributes.lower()
         elif name == "br":
@@ -147,6 +183,8 @@ class _Reader:
                 self._open_count[name] += 1
 
     def end(self, name: str) -> None:
+        if name in self._muted[:1]:
+            self._muted.pop()
         if name == "a":
             self._in_link = False
         elif self._open_count.get(name):
@@ -156,6 +194,7 @@ class _Reader:
                 pass
 
     def break_line(self) -> None:
+        self._muted.clear()
         if self._parts:
             text = _SPACES.sub(" ", "".join(self._parts)).strip(" ")
             if text and not text.isspace():
@@ -169,16 +208,50 @@ class _Reader:
 
 
 def _child(parent: _Element, name: str, attributes: str) -> _Element:
-    """The main element is content even inside a form, and so is an article's own header."""
+    """The main element and articles are content even inside a form, and so is an article's own header.
+
+    Within an article, the id of a section or a paragraph is an anchor made from its topic, and is never a sure hint.
+    """
     if name in ("html", "body"):
         return parent._replace(name=name)
-    given = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+    given = _attributes(attributes)
     if name == "main" or given.get("role") == "main":
         return _Element(name, in_main=True, in_article=parent.in_article)
-    labels = (re.split(r"[-_\d]+", label) for key in ("class", "id", "role") for label in given.get(key, "").split())
-    marks = {word for label in labels if label[0] not in _DESCRIBING_WORDS for word in label} & _FURNITURE_WORDS
     allowed = {"header"} if parent.in_article else set()
-    hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-    furniture = parent.furniture or hidden or name in _FURNITURE - allowed
-    suspect = object() if marks - allowed else parent.suspect
+    suspect = None if name == "article" and parent.suspect and parent.suspect.name == "form" else parent.suspect
+    for key, words in _hints(given):
+        is_anchor = key == "id" and parent.in_article and (name == "section" or name in _PROSE)
+        sure = not is_anchor and words <= _FURNITURE_WORDS | _LAYOUT_WORDS
+        if words & _FURNITURE_WORDS - allowed and (sure or suspect is None):
+            suspect = _Suspect("-".join(sorted(words)), sure)
+    if name == "form":
+        suspect = _Suspect(name, True)
+    is_furniture = _is_hidden(given) or (name in _FURNITURE and name not in {"form", *allowed})
+    furniture = parent.furniture or (name if is_furniture else None)
     return _Element(name, furniture, suspect, parent.in_main, parent.in_article or name == "article")
+
+
+def _attributes(attributes: str) -> dict[str, str]:
+    return {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+
+
+def _hints(given: dict[str, str]) -> Iterator[tuple[str, set[str]]]:
+    """The words of each class, id and role, with the attribute that they are from."""
+    for key in ("class", "id", "role"):
+        for label in given.get(key, "").split():
+            words = re.findall(r"[^-_\d]+", label)
+            if words and words[0] not in _DESCRIBING_WORDS:
+                yield key, set(words)
+
+
+def _is_hidden(given: dict[str, str]) -> bool:
+    return "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+
+
+def _is_muted(name: str, attributes: str) -> bool:
+    """Whether an inline element is hidden or an advert. Its text is skipped up to its end tag or the line's end."""
+    if not attributes or name in _VOID:
+        return False
+    given = _attributes(attributes)
+    telling = (words - _LAYOUT_WORDS for _, words in _hints(given))
+    return _is_hidden(given) or any(words and words <= _ADVERT_WORDS for words in telling)

@@ -1,8 +1,9 @@
-"""Extracting the main text of web pages by deleting what each shares with the nearest page of its host.
+"""Extracting the main text of web pages by deleting what each shares with the nearest pages of its host.
 
-Pages whose URL paths lie close together tend to come from one template. Each page is paired with its neighbour in
+Pages whose URL paths lie close together tend to come from one template. Each page is paired with its neighbours in
 the order of paths, their lines are aligned by longest common subsequence, and the aligned lines are the template.
-Furniture that differs from page to page, such as adverts and comments, never aligns and is told by its markup.
+Menus, adverts and comments change their text from page to page, so where the markup hints at such a slot, it is the
+slot that is aligned. Markup alone decides only about what no neighbour shares.
 """
 
 from collections.abc import Hashable, Iterator, Sequence
@@ -14,38 +15,42 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from carelines.llm.batches import chunk_slices, limit_batches
 from carelines.llm.columns import whole_text
-from carelines.llm.html_lines import Role, page_lines
+from carelines.llm.html_lines import Line, Role, page_lines
 from carelines.llm.ordering import with_successor
+from carelines.operators.joins import salted_join
 from carelines.operators.staging import materialise
 
-# A neighbour that has more than this share of a page's possible content is a copy of it, not a second example.
-COPY_SHARE = 0.9
+# Up to this size the lists of shared lines are sent to the pages where they lie; beyond it the pages are shuffled.
+BROADCAST_BYTES = 64 << 20
 
-# Up to this many shared lines are sent to the pages where they lie; beyond it the pages are shuffled to them.
-BROADCAST_LINES = 500_000
-
-# Pages are ordered by this many characters of host and path, and then by a digest of their markup.
-_PLACE_CHARS = 256
-
-_OUTLINE = pa.schema(
-    {"page": pa.string(), "place": pa.string(), "keys": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32())}
+_OUTLINE = pa.schema({"page": pa.binary(), "place": pa.string(), "keys": pa.list_(pa.int64())})
+_ALIGNMENT = pa.schema(
+    {"outline": pa.int64(), "nearness": pa.int32(), "turn": pa.int32(), "shared": pa.list_(pa.int32())}
+)
+_MAIN_TEXT = pa.struct(
+    {"text": pa.string(), "n_lines": pa.int32(), "n_shared_lines": pa.int32(), "n_marked_lines": pa.int32()}
 )
-_ALIGNMENT = pa.schema({"page": pa.string(), "nearness": pa.int32(), "shared": pa.list_(pa.int32())})
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """Per page `page_id`, `url`, its `text` with two line feeds between blocks, `n_lines` and `n_shared_lines`.
+    """Per page `page_id`, `url` and its `text`, with two line feeds between blocks.
 
-    A line goes if the nearest page shares it or if its markup calls it furniture. Running text inside an article
-    element stays even if shared, since two articles may well hold the same paragraph.
+    Of its `n_lines`, `n_shared_lines` go because they are template, and `n_marked_lines` more because their markup
+    leaves no doubt. Running text inside the page's article stays even if shared: two articles may quote one paragraph.
+
+    A page is compared with the two different pages before it and the two after it. One that holds all of the page's
+    text, or none besides, is a copy and does not count. A line is template if the nearest of the others shares it and
+    the second nearest, if there is one, does too; that tells a template from the story of a near copy. Nearest is the
+    longest common start of the whole path, then the closer in order, then the earlier.
 
     A null or empty `html` gives an empty text. A page without a host, or alone on it, or next to copies only, is
-    judged by its markup alone. Equal pages of a host are compared once, and all get the same text. Only line hashes
-    are shuffled for the comparison, in ranges of paths, so a host of any size is spread over many tasks.
+    judged by its markup alone. Pages of a host with the same lines, repeated rows among them, are compared once at
+    their first path, and all get the same text. Only line hashes are shuffled for the comparison, in ranges of paths,
+    so a host of any size is spread over many tasks.
     """
     limit_batches(pages.sparkSession)
     located = pages.select("page_id", "url", whole_text("html"), *_page_and_place())
@@ -53,22 +58,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         located.where(F.col("place").isNotNull())
         .select("page", "place", "html")
         .mapInArrow(_outlines, from_arrow_schema(_OUTLINE))
-        .groupBy("page")
-        .agg(F.min("place").alias("place"), F.first("keys").alias("keys"), F.first("sizes").alias("sizes"))
-        .withColumn("place", F.concat_ws(" ", "place", "page"))
-    )
-    same_host = F.substring_index("place", "/", 1) == F.substring_index("next.place", "/", 1)
-    templates = materialise(
-        with_successor(outlines, "place", "page", "keys", "sizes")
-        .where(same_host)
-        .mapInArrow(_alignments, from_arrow_schema(_ALIGNMENT))
-        .groupBy("page")
-        .agg(F.max(F.struct("nearness", F.size("shared"), "shared"))["shared"].alias("shared"))
-        .where("size(shared) > 0")
+        .withColumn("outline", F.xxhash64(F.substring_index("place", "/", 1), "keys"))
     )
-    if templates.selectExpr("zeroifnull(sum(size(shared)))").first()[0] <= BROADCAST_LINES:
+    of_pages = salted_join(outlines.select("page", "outline"), _templates(outlines), "outline")
+    templates = materialise(of_pages.select("page", "shared").distinct())
+    if templates.selectExpr("zeroifnull(sum(100 + 4 * size(shared)))").first()[0] <= BROADCAST_BYTES:
         templates = F.broadcast(templates)
-    rewritten = F.arrow_udf(_main_texts, "text string, n_lines int, n_shared_lines int")("html", "shared")
+    rewritten = F.arrow_udf(_main_texts, from_arrow_type(_MAIN_TEXT))("html", "shared")
     return (
         located.join(templates, "page", "left")
         .select("page_id", "url", rewritten.alias("main"))
@@ -76,6 +72,26 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
 
 
+def _templates(outlines: DataFrame) -> DataFrame:
+    """For each distinct `outline`, the places of the items that it has `shared` with its two nearest neighbours."""
+    distinct = materialise(
+        outlines.groupBy("outline")
+        .agg(F.min("place").alias("place"), F.first("keys").alias("keys"))
+        .withColumn("place", F.concat_ws(" ", "place", "outline"))
+    )
+    paired = with_successor(distinct, "place", "outline", "keys").withColumnRenamed("next", "following")
+    nearest_first = "sort_array(collect_list(struct(-nearness, turn, shared))).shared AS witnesses"
+    return (
+        with_successor(paired, "place", "outline", "keys", "following")
+        .selectExpr("place", "outline", "keys", "array(following, next.following) AS later")
+        .mapInArrow(_alignments, from_arrow_schema(_ALIGNMENT))
+        .groupBy("outline")
+        .agg(F.expr(nearest_first))
+        .selectExpr("outline", "array_intersect(witnesses[0], coalesce(get(witnesses, 1), witnesses[0])) AS shared")
+        .where("size(shared) > 0")
+    )
+
+
 def common_subsequence(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[tuple[int, int]]:
     """The places, in `left` and in `right`, of a longest common subsequence.
 
@@ -125,49 +141,62 @@ def _page_and_place() -> tuple[Column, Column]:
     """A digest that the equal pages of a host share, and host and path; the latter is null without a host."""
     parts = r"^\s*(?:[A-Za-z][\w+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)[^/?#]*/*([^?#]*)"
     host, path = F.lower(F.regexp_extract("url", parts, 1)), F.regexp_extract("url", parts, 2)
-    page = F.md5(F.concat_ws("/", host, whole_text("html")))
-    place = F.when(host != "", F.left(F.concat_ws("/", host, path), F.lit(_PLACE_CHARS)))
-    return page.alias("page"), place.alias("place")
+    page = F.unhex(F.md5(F.concat_ws("/", host, whole_text("html"))))
+    return page.alias("page"), F.when(host != "", F.concat_ws("/", host, path)).alias("place")
+
+
+def _items(html: str) -> list[list[Line]]:
+    """What is aligned: each line without a slot alone, and the lines of one slot in a row together."""
+    items: list[list[Line]] = []
+    for line in page_lines(html):
+        if line.slot and items and items[-1][0].slot == line.slot:
+            items[-1].append(line)
+        else:
+            items.append([line])
+    return items
 
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page as the hashes of its lines, and the sizes of those that may be content."""
+    """Each page as the hashes of its items, which are negative for slots."""
+
+    def key(line: Line) -> int:
+        digest = xxhash.xxh3_64_intdigest(line.slot or line.text) >> 1
+        return ~digest if line.slot else digest
+
     for batch in batches:
         for rows in chunk_slices(batch["html"]):
             pages = batch[rows].to_pylist()
             for page in pages:
-                lines = page_lines(page["html"])
-                page["keys"] = [xxhash.xxh3_64_intdigest(line.text) >> 1 for line in lines]
-                page["sizes"] = [0 if line.role is Role.FURNITURE else len(line.text) for line in lines]
+                page["keys"] = [key(item[0]) for item in _items(page["html"])]
             yield pa.RecordBatch.from_pylist(pages, _OUTLINE)
 
 
 def _alignments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For both pages of each pair, the lines that they share and how much of the path they have in common."""
+    """For both pages of each pair, the items that they share and how near they are, unless one is a copy."""
     for batch in batches:
         found = []
         for first in batch.to_pylist():
-            pair = first, first["next"]
-            aligned = common_subsequence(*(page["keys"] for page in pair))
-            nearness = len(commonprefix([page["place"].rpartition(" ")[0] for page in pair]))
-            for side, page in enumerate(pair):
-                shared = [places[side] for places in aligned]
-                if sum(page["sizes"][line] for line in shared) <= COPY_SHARE * sum(page["sizes"]):
-                    found.append({"page": page["page"], "nearness": nearness, "shared": shared})
+            for steps, second in enumerate(filter(None, first["later"]), 1):
+                pair = first, second
+                common_start = commonprefix([page["place"].rpartition(" ")[0] for page in pair])
+                if "/" not in common_start:
+                    continue
+                aligned = common_subsequence(first["keys"], second["keys"])
+                shared_texts = sum(first["keys"][place] >= 0 for place, _ in aligned)
+                if all(sum(key >= 0 for key in page["keys"]) > shared_texts for page in pair):
+                    for side, page in enumerate(pair):
+                        rank = {"nearness": len(common_start), "turn": 2 * steps - side}
+                        found.append({"outline": page["outline"], **rank, "shared": [both[side] for both in aligned]})
         yield pa.RecordBatch.from_pylist(found, _ALIGNMENT)
 
 
 def _main_texts(html: pa.Array, shared: pa.Array) -> pa.Array:
-    def main_text(page: str, template: set[int]) -> dict:
-        lines = page_lines(page)
-        kept = (
-            line.text
-            for number, line in enumerate(lines)
-            if line.role is Role.ARTICLE or (line.role is Role.UNMARKED and number not in template)
-        )
-        return {"text": "\n\n".join(kept), "n_lines": len(lines), "n_shared_lines": len(template)}
-
-    result = pa.struct({"text": pa.string(), "n_lines": pa.int32(), "n_shared_lines": pa.int32()})
+    def main_text(page: str, template: set[int]) -> tuple:
+        lines = [(line, place in template) for place, item in enumerate(_items(page)) for line in item]
+        own = [line for line, is_shared in lines if not is_shared or line.role is Role.ARTICLE]
+        kept = [line.text for line in own if line.role is not Role.FURNITURE]
+        return "\n\n".join(kept), len(lines), len(lines) - len(own), len(own) - len(kept)
+
     parts = (zip(html[rows].to_pylist(), shared[rows].to_pylist()) for rows in chunk_slices(html))
     texts = ([main_text(page, set(lines or ())) for page, lines in part] for part in parts)
-    return pa.concat_arrays([pa.array(part, result) for part in texts])
+    return pa.concat_arrays([pa.array(part, _MAIN_TEXT) for part in texts])

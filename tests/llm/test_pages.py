@@ -1,7 +1,9 @@
 """All pages here are made up for the tests."""
 
 import html
+import random
 import re
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given, settings
@@ -46,6 +48,12 @@ def story(number: int) -> list[str]:
         ('<div id=header><h1>Site</h1></div><p>The story<div id=comments>A longer comment', ["The story"]),
         ("<form><p>search<main><p>a<form><button>b</button></form></main></form>", ["a"]),
         ('<div><a href="/">Home</a> | <a href="/b">About us</a></div><p>See <a href=x>this</a> too', ["See this too"]),
+        ('<article><p>Start<section id="search-algorithms"><p>a</section><p id=search>b', ["Start", "a", "b"]),
+        ("<div><p>The story, which is longer</div><article><h2>Teaser", ["The story, which is longer", "Teaser"]),
+        ("<form><p>search<article><h1>Title</h1><p>in<form><p>reply</form></article><p>more</form>", ["Title", "in"]),
+        ('<p>a <span class="ad">b <span>c</span> d</span>e<span hidden>f</span><img hidden> g', ["a e g"]),
+        ("<p>a<i hidden>never closed<p>b", ["a", "b"]),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', ["x = 1 # one"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><p>&nbsp;</p>", ["a", "b", "c"]),
     ],
 )
@@ -70,9 +78,9 @@ def test_the_alignment_is_a_longest_common_subsequence(left, right):
     assert all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:]))
 
 
-@pytest.mark.parametrize("broadcast_lines", [0, page_differencing.BROADCAST_LINES])
-def test_each_page_loses_the_template_of_its_own_part_of_the_site(spark, monkeypatch, broadcast_lines):
-    monkeypatch.setattr(page_differencing, "BROADCAST_LINES", broadcast_lines)
+@pytest.mark.parametrize("broadcast_bytes", [0, page_differencing.BROADCAST_BYTES])
+def test_each_page_loses_the_template_of_its_own_part_of_the_site(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(page_differencing, "BROADCAST_BYTES", broadcast_bytes)
     pages = [
         (number, f"https://Site.example:8080/{part}/{number}?x=1", unmarked_page(part, *story(number)))
         for number, part in enumerate(["news", "shop", "wiki"] * 100)
@@ -96,6 +104,42 @@ def test_copies_and_articles_keep_what_they_share(spark):
     ]
 
 
+def test_a_template_goes_however_large_it_is_and_a_near_copy_keeps_its_story(spark):
+    template, folder = "".join(f"<div>Line {number} of the template</div>" for number in range(30)), "x" * 300
+    stories = [[f"Story {number}"] for number in range(3)] + [[*story(7), ending] for ending in ("Seen twice", "Print")]
+    paths = ["a", "b", "c", "d/7", "d/7/print"]
+    pages = [
+        (number, f"http://a.example/{folder}/{path}", template + "".join(f"<div>{line}</div>" for line in own))
+        for number, (path, own) in enumerate(zip(paths, stories))
+    ]
+    assert [text.split("\n\n") for _, text in extracted(spark, pages)] == stories
+
+
+def test_the_neighbours_decide_about_a_doubtful_name(spark):
+    def page(number: int, name: str) -> tuple:
+        body = f"<p>{story(number)[1]}<div class='{name}'>Box {number}</div>"
+        return number, f"http://a.example/{number}", f"<article>{body}<div class='share-this'>{number} likes</div>"
+
+    found = extracted(spark, [page(1, "social-impact"), page(2, "search-algorithms"), page(3, "summary")])
+    assert found == [(number, f"{story(number)[1]}\n\nBox {number}") for number in (1, 2, 3)]
+
+
+def test_pairing_and_deletion_equal_a_comparison_of_all_pages_of_a_host(spark):
+    draw = random.Random(6)
+    paths = {f"h{draw.randrange(30) ** 2 // 100}.example/{''.join(draw.choices('abc', k=7))}" for _ in range(150)}
+    places = sorted({*paths, "lone.example/a", "two.example/a", "two.example/b"})
+    # The common lines keep one order, so that two pages' longest common subsequence is all that they have in common.
+    lines = [[*(f"common {n}" for n in range(8) if draw.random() < 0.7), f"own {place}"] for place in places]
+    expected = []
+    for number, place in enumerate(places):
+        starts = {other: commonprefix([place, places[other]]) for other in range(len(places)) if other != number}
+        ranked = sorted((-len(start), abs(other - number), other) for other, start in starts.items() if "/" in start)
+        template = set.intersection(*(set(lines[other]) for *_, other in ranked[:2])) if ranked else set()
+        expected.append((number, "\n\n".join(line for line in lines[number] if line not in template)))
+    pages = [(number, f"http://{place}", "<p>".join(lines[number])) for number, place in enumerate(places)]
+    assert extracted(spark, draw.sample(pages, len(pages))) == expected
+
+
 def test_odd_pages_are_judged_by_their_markup_alone(spark):
     long = "<p>line" * 30_000
     cases = [
