@@ -1,38 +1,50 @@
 """Rejecting documents whose statistics are outliers for their language and source, with DataFrame functions only."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelines.llm.columns import WORD, whole_text, words
-from carelines.llm.robust_covariance import chi_square_quantile, fit_robust, squared_distance
+from carelines.llm.robust_covariance import fit_robust, squared_distance
 from carelines.operators.joins import broadcast_if_small
 from carelines.operators.staging import materialise
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+COUNTS = (*BASE_COUNTS, "n_lines", "n_capitals", "n_marks", "n_fresh_words")
+
+# Statistics that vary among all texts, transformed to steady their variance: the length of words, and the shares of
+# marks, capitals and fresh words. None of them drifts with length: a long document is not a bad one.
+STATISTICS = (
+    "ln(word_chars / n_words)",
+    "asin(sqrt(n_marks / word_chars))",
+    "asin(sqrt(n_capitals / word_chars))",
+    "asin(sqrt(n_fresh_words / n_words))",
+)
+
+# The statistics of prose have heavier tails than normal ones, of which only one in 10,000 would lie beyond 4.85.
+MAX_DISTANCE = 7.0
 
-# The statistics, transformed to steady their variance, each with the least spread that ordinary prose is granted.
-# Length is not among them: a long document is not a bad one.
-STATISTICS = {
-    "ln(word_chars / n_words)": 0.10,
-    "asin(sqrt(n_symbols / word_chars))": 0.04,
-    "asin(sqrt(n_capitals / word_chars))": 0.07,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.20,
-    "asin(sqrt(n_repeat_words / n_words))": 0.20,
-}
+# The quartiles of a normal distribution are this many standard deviations apart.
+_QUARTILE_SPAN = 1.349
+_DECIMALS = 3
 
 
 def text_statistics(docs: DataFrame, *kept: str) -> DataFrame:
     """The columns `kept` and these counts of each text, all 0 for an empty or null one. It needs no shuffle.
 
-    `n_words` and their code points `word_chars`; `n_symbols` of `#*$%&|<>` and `n_capitals` of A to Z; `n_lines`
-    with a word and `n_dup_lines` of them that equal an earlier one; `n_repeat_words` that lie in a window of three
-    words which occurs more than once. Windows are compared by 64-bit hash, after one sort per text.
+    `n_words` and their code points `word_chars`; `n_marks` of ASCII punctuation, `n_symbols` of `#*$%&|<>` and
+    `n_capitals` of A to Z; `n_lines` with a word and `n_dup_lines` of them that equal an earlier one; `n_fresh_words`
+    that are the first of their kind in their stretch of 50 words; `n_repeat_words` that lie in a window of three words
+    which occurs more than once. Windows are compared by 64-bit hash, after one sort per text.
     """
     text = F.col("text")
     windows = """sort_array(transform(slice(words, 3, size(words)), (third, at) ->
         struct(xxhash64(words[at], words[at + 1], third) AS hash, at AS at)))"""
     repeated = "filter(windows, (own, i) -> own.hash = get(windows, i - 1).hash OR own.hash = get(windows, i + 1).hash)"
     covered = f"array_distinct(flatten(transform({repeated}, own -> array(own.at, own.at + 1, own.at + 2))))"
+    fresh = """aggregate(sequence(1, size(words) + 1, 50), 0, (total, first) ->
+        total + size(array_distinct(slice(words, first, 50))))"""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return (
         docs.select(F.struct(*kept).alias("kept"), whole_text())
@@ -43,6 +55,8 @@ def text_statistics(docs: DataFrame, *kept: str) -> DataFrame:
             F.length(F.concat_ws("", "words")).alias("word_chars"),
             F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"),
             F.regexp_count(text, F.lit("[A-Z]")).alias("n_capitals"),
+            F.regexp_count(text, F.lit(r"\p{Punct}")).alias("n_marks"),
+            F.expr(fresh).alias("n_fresh_words"),
             F.size("lines").alias("n_lines"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
             F.expr(windows).alias("windows"),
@@ -56,51 +70,58 @@ def screen_documents(
     docs: DataFrame,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    confidence: float = 0.9999,
-    min_group: int = 40,
+    max_distance: float = MAX_DISTANCE,
+    prior_documents: float = 100,
 ) -> DataFrame:
     """Per document `doc_id`, the counts of `text_statistics`, `base_failed`, `distance` and the verdict `kept`.
 
     A document fails the base rules if it is too short, as empty and null texts are, or if too many of its words are
     repeats. It then has no distance. All others shape the minimum-covariance-determinant estimate of their `lang`
-    and `source`, and are kept if their Mahalanobis distance from it is within the chi-square bound for `confidence`.
+    and `source`, and are kept if their Mahalanobis distance from it is at most `max_distance`. A short text scatters
+    more by chance, so the covariance is scaled by (1 + m / n) / 2 for n words, where m is the corpus's typical length.
 
-    A group of fewer than `min_group` such documents is held against its whole language, and a language that small
-    against the corpus. Null is a language or source like any other, and repeated rows count as often as they occur.
+    Every group has its own estimate. It leans on that of its language as much as on `prior_documents` documents, and
+    a language likewise on the medians and quartiles of the corpus. Null is a language or source like any other.
+    Repeated rows and copies all get the same verdict but shape an estimate only once, so they cannot draw it in.
     """
     failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
+    counted = text_statistics(docs, "doc_id", "lang", "source")
     measured = (
-        materialise(text_statistics(docs, "doc_id", "lang", "source").withColumn("groups", _groups()))
+        materialise(counted.select("doc_id", *COUNTS, _id_of("lang").alias("parent"), _id_of("lang", "source")))
         .withColumn("base_failed", F.expr(failed))
         .withColumn("x", F.expr(f"IF(base_failed, NULL, array({', '.join(STATISTICS)}))"))
     )
-    eligible = measured.where("NOT base_failed")
-    yardsticks = materialise(_yardsticks(eligible, min_group))
-    points = eligible.select(F.explode("groups").alias("group"), "x")
-    points = materialise(points.join(broadcast_if_small(yardsticks), "group", "left_semi"))
-    fits = materialise(yardsticks.join(fit_robust(points, list(STATISTICS.values())), "group"))
-    bound = chi_square_quantile(confidence, len(STATISTICS)) ** 0.5
+    typical_words, corpus = _corpus_prior(measured.where("NOT base_failed"))
+    measured = measured.withColumn("weight", F.expr(f"2 * n_words / (n_words + {typical_words})"))
+    points = materialise(measured.where("NOT base_failed").select("parent", "group", "x", "weight").distinct())
+
+    def fitted(own_points: DataFrame, priors: DataFrame) -> DataFrame:
+        return materialise(fit_robust(own_points, priors, len(STATISTICS), prior_documents))
+
+    by_language = points.selectExpr("parent AS group", "x", "weight")
+    languages = fitted(by_language, by_language.select("group").distinct().withColumns(corpus))
+    priors = points.select("parent", "group").distinct().join(languages.withColumnRenamed("group", "parent"), "parent")
     return (
-        measured.join(broadcast_if_small(fits), "groups", "left")
+        measured.join(broadcast_if_small(fitted(points, priors)), "group", "left")
         .withColumn("distance", F.sqrt(squared_distance(len(STATISTICS))))
         .select("doc_id", *COUNTS, "base_failed", "distance")
-        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= bound))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= max_distance))
     )
 
 
-def _groups() -> Column:
-    """The ids of a document's groups, from the narrowest to the whole corpus."""
-    levels = (["lang", "source"], ["lang"], [])
-    return F.array(*(F.xxhash64(F.to_json(F.struct(F.lit(len(keys)).alias("level"), *keys))) for keys in levels))
+def _id_of(*keys: str) -> Column:
+    return F.xxhash64(F.to_json(F.struct(*keys))).alias("group")
 
 
-def _yardsticks(eligible: DataFrame, min_group: int) -> DataFrame:
-    """For each value of `groups`, the narrowest `group` in it that is large enough, or else the corpus."""
-    nested = eligible.groupBy("groups").count().select("*", F.posexplode("groups").alias("level", "group"))
-    sizes = nested.groupBy("group").agg(F.sum("count").alias("size"))
-    return (
-        nested.join(sizes, "group")
-        .where((F.col("size") >= min_group) | (F.col("level") == F.size("groups") - 1))
-        .groupBy("groups")
-        .agg(F.min_by("group", "level").alias("group"))
-    )
+def _corpus_prior(eligible: DataFrame) -> tuple[int, dict[str, Column]]:
+    """The geometric mean of the lengths, and the medians and spreads of the statistics as `centre` and `covariance`.
+
+    The quartiles are exact for rounded values, which bounds their histograms; no spread is finer than that rounding.
+    """
+    axes = range(len(STATISTICS))
+    quartiles = (f"percentile(round(x[{i}], {_DECIMALS}), array(0.25, 0.5, 0.75))" for i in axes)
+    typical_words, *found = eligible.selectExpr("bigint(round(exp(avg(ln(n_words)))))", *quartiles).first()
+    lower, medians, upper = zip(*(own or (0.0, 0.0, 0.0) for own in found))
+    spreads = [max((high - low) / _QUARTILE_SPAN, 10**-_DECIMALS) for low, high in zip(lower, upper)]
+    covariance = [spreads[i] ** 2 * (i == j) for i, j in product(axes, axes)]
+    return typical_words or 1, {"centre": F.lit(list(medians)), "covariance": F.lit(covariance)}

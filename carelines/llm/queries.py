@@ -13,7 +13,7 @@ from carelines.llm.packing import cut_into_pieces, pack
 from carelines.llm.page_differencing import extract_main_text
 from carelines.llm.periodic_runs import find_periodic_runs
 from carelines.llm.quality_classifier import fit_quality_classifier
-from carelines.llm.quality_rules import screen_documents
+from carelines.llm.quality_rules import BASE_COUNTS, screen_documents
 from carelines.llm.secret_scan import BASE_RULES, scan_secrets
 from carelines.llm.token_files import read_token_files, write_token_files
 from carelines.llm.tokenizing import tokenizer_file
@@ -114,7 +114,7 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return extract_main_text(read_table(spark, folder, "pages")).selectExpr(
-        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_lines", "n_shared_lines"
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_lines", "n_shared_lines", "n_marked_lines"
     )
 
 
@@ -138,9 +138,8 @@ def with_quality_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def outlier_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text statistics, and whether the base rules and the outlier test let it stay."""
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     screened = screen_documents(read_table(spark, folder, "documents"))
-    return screened.select("doc_id", *counts, "base_failed", "kept", "distance")
+    return screened.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "distance")
 
 
 def token_file_contents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -1,55 +1,60 @@
 """Minimum-covariance-determinant estimates for many groups at once, with DataFrame functions only.
 
 The estimate is the mean and covariance of the share of a group's points that has the smallest determinant. It is
-found by concentration steps (Rousseeuw and Van Driessen, 1999) from two fixed starts. A floor is added to each
-variance (Boudt et al., 2020), since a statistic that is zero for most points would leave no spread at all.
+found by concentration steps (Rousseeuw and Van Driessen, 1999) from two fixed starts. Each group is fitted together
+with some imaginary points that follow a prior, such as the estimate of a wider group. A group of one point thus has
+about the prior as its estimate, a large one has its own, and there is no size at which the treatment changes.
 """
 
 import math
-from collections.abc import Sequence
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelines.operators.joins import broadcast_if_small
-from carelines.operators.staging import materialise
+from carelines.operators.staging import materialise, union_all
 
-# Concentration ends once no log determinant falls by more than the tolerance. Each step lowers it, so an estimate
-# that is cut short by the limit is still the best one found.
-MAX_STEPS = 30
+# A start has converged once a step lowers its log determinant by no more than this.
 TOLERANCE = 0.01
 
 # Points are ranked in shells whose squared distances differ by about 3%.
 _SHELLS_PER_UNIT = 32
 
 
-def fit_robust(points: DataFrame, floors: Sequence[float], support: float = 0.75) -> DataFrame:
-    """Per `group`, the `centre`, `precision` (inverse covariance, row by row) and `log_det` of the vectors `x`.
+def fit_robust(
+    points: DataFrame, priors: DataFrame, size: int, prior_points: float, floor: float = 0.01, support: float = 0.75
+) -> DataFrame:
+    """Per `group`, the `centre`, `covariance`, `precision` (both row by row) and `log_det` of the vectors `x`.
 
-    `floors` is the least standard deviation of each coordinate, and `support` the share of points that the estimate
-    rests on. `points` is read once per step and should be stored. A step is one aggregate that is combined on the
-    map side, so a group of any size sends only a few hundred rows per task.
+    A point has `size` coordinates, and scatters by the covariance divided by its `weight`. `priors` has a `centre` and
+    `covariance` for each group, which count as `prior_points` points. The share `floor` of that covariance is always
+    added, so that equal points leave some spread. `support` is the share of points that the estimate rests on.
+
+    Every start runs until it has converged, which the floor ensures. `points` is read once per step and should be
+    stored. A step is one aggregate that is combined on the map side, so a group of any size sends only a few hundred
+    rows per task.
     """
-    size = len(floors)
-    consistency = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
-    fits = materialise(_inverted(_starts(points, size), floors))
-    for _ in range(MAX_STEPS):
-        moments = _concentrated(points.join(broadcast_if_small(fits), "group"), size, support, consistency)
-        fits = materialise(_inverted(moments, floors))
-        if fits.where(F.abs(F.col("previous") - F.col("log_det")) > TOLERANCE).isEmpty():
-            break
-    best = F.min(F.struct("log_det", "centre", "precision")).alias("best")
-    return fits.groupBy("group").agg(best).select("group", "best.*")
+    running = materialise(_inverted(_starts(points, priors, size), size).withColumn("log_det", F.lit(math.inf)))
+    converged = []
+    while not running.isEmpty():
+        fits = broadcast_if_small(running)
+        moments = _concentrated(points.join(fits, "group"), size, support).join(fits, ["group", "start"])
+        stepped = materialise(_inverted(_pooled(moments, size, prior_points, floor, support), size))
+        falls = F.col("previous") - F.col("log_det") > TOLERANCE
+        running = stepped.where(falls)
+        converged.append(stepped.where(~falls))
+    best = F.min(F.struct("log_det", "centre", "covariance", "precision")).alias("best")
+    return union_all([running, *converged]).groupBy("group").agg(best).select("group", "best.*")
 
 
 def squared_distance(size: int) -> Column:
-    """The squared Mahalanobis distance of `x` from `centre` under `precision`."""
+    """The squared Mahalanobis distance of `x` from `centre` under `precision` times `weight`."""
     terms = (
         f"{1 + (i != j)} * (x[{i}] - centre[{i}]) * (x[{j}] - centre[{j}]) * precision[{i * size + j}]"
         for i, j in combinations_with_replacement(range(size), 2)
     )
-    return F.expr(f"abs({' + '.join(terms)})")
+    return F.expr(f"weight * abs({' + '.join(terms)})")
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -68,53 +73,58 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-def _starts(points: DataFrame, size: int) -> DataFrame:
-    """The mean with the plain covariance, and the medians with no spread but the floors."""
-    axes = range(size)
-    covariances = (f"covar_pop(x[{min(i, j)}], x[{max(i, j)}])" for i, j in product(axes, axes))
-    summary = points.groupBy("group").agg(
-        F.array(*(F.avg(F.col("x")[i]) for i in axes)).alias("mean"),
-        F.array(*(F.percentile_approx(F.round(F.col("x")[i], 2), 0.5, 1000) for i in axes)).alias("median"),
-        F.expr(f"array({', '.join(covariances)}) AS plain"),
-    )
-    return summary.selectExpr("*", "explode(array('mean', 'median')) AS start").selectExpr(
-        "group",
-        "start",
-        "IF(start = 'mean', mean, median) AS centre",
-        f"IF(start = 'mean', plain, array_repeat(0D, {size * size})) AS covariance",
+def _starts(points: DataFrame, priors: DataFrame, size: int) -> DataFrame:
+    """The prior's covariance around its own centre and around the group's medians."""
+    medians = F.array(*(F.percentile(F.round(F.col("x")[i], 2), 0.5) for i in range(size))).alias("medians")
+    return (
+        points.groupBy("group")
+        .agg(medians)
+        .join(priors.selectExpr("group", "struct(centre, covariance) AS prior"), "group")
+        .selectExpr("group", "prior", "prior.covariance", "posexplode(array(prior.centre, medians)) AS (start, centre)")
     )
 
 
-def _concentrated(fitted: DataFrame, size: int, support: float, consistency: float) -> DataFrame:
-    """The moments of the `support` share of each group that lies nearest its fit; the border shell counts in part."""
+def _concentrated(fitted: DataFrame, size: int, support: float) -> DataFrame:
+    """The weighted sums of the `support` share of each group that lies nearest its fit; the last shell counts in part."""
     axes = range(size)
-    terms = {f"m{i}": f"x[{i}]" for i in axes}
-    terms |= {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in combinations_with_replacement(axes, 2)}
+    terms = {"n": "1", "w": "weight"} | {f"s{i}": f"weight * x[{i}]" for i in axes}
+    terms |= {f"s{i}_{j}": f"weight * x[{i}] * x[{j}]" for i, j in combinations_with_replacement(axes, 2)}
     outwards = Window.partitionBy("group", "start").orderBy("shell")
     wanted = F.sum("n").over(outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) * support
     nearer = F.sum("n").over(outwards) - F.col("n")
     shell = F.floor(F.log(squared_distance(size) + 1e-3) * _SHELLS_PER_UNIT).alias("shell")
-    covariances = (f"{consistency}D * (m{min(i, j)}_{max(i, j)} - m{i} * m{j})" for i, j in product(axes, axes))
     return (
-        fitted.groupBy("group", "start", "log_det", shell)
-        .agg(F.expr("count(*) AS n"), *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
+        fitted.groupBy("group", "start", shell)
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
         .withColumn("part", F.least(F.greatest((wanted - nearer) / F.col("n"), F.lit(0.0)), F.lit(1.0)))
-        .groupBy("group", "start", "log_det")
-        .agg(*(F.expr(f"sum(part * {name}) / sum(part * n) AS {name}") for name in terms))
-        .selectExpr(
-            "group",
-            "start",
-            "log_det AS previous",
-            f"array({', '.join(f'm{i}' for i in axes)}) AS centre",
-            f"array({', '.join(covariances)}) AS covariance",
-        )
+        .groupBy("group", "start")
+        .agg(*(F.expr(f"sum(part * {name}) AS {name}") for name in terms))
+    )
+
+
+def _pooled(sums: DataFrame, size: int, prior_points: float, floor: float, support: float) -> DataFrame:
+    """The moments of the chosen and the imaginary points together, scaled up to those of a whole normal group."""
+    axes = range(size)
+    consistency = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
+
+    def covariance(i: int, j: int) -> str:
+        own = f"{consistency}D * (s{min(i, j)}_{max(i, j)} - s{i} * s{j} / w) / n"
+        between = f"pull * w / n * apart{i} * apart{j}"
+        return f"(1 - pull) * ({own} + {between}) + (pull + {floor}D) * prior.covariance[{i * size + j}]"
+
+    apart = (f"s{i} / w - prior.centre[{i}] AS apart{i}" for i in axes)
+    return sums.selectExpr("*", f"{prior_points}D / ({prior_points}D + n) AS pull", *apart).selectExpr(
+        "group",
+        "start",
+        "prior",
+        "log_det AS previous",
+        f"array({', '.join(f'prior.centre[{i}] + (1 - pull) * apart{i}' for i in axes)}) AS centre",
+        f"array({', '.join(covariance(i, j) for i, j in product(axes, axes))}) AS covariance",
     )
 
 
-def _inverted(moments: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """Add the floors to `covariance` and invert it with the sweep operator, whose pivots give the determinant."""
-    size = len(floors)
-    ridge = F.lit([float(floors[i] ** 2 * (i == j)) for i, j in product(range(size), repeat=2)])
+def _inverted(moments: DataFrame, size: int) -> DataFrame:
+    """Invert `covariance` with the sweep operator, whose pivots give the determinant."""
     row, column, pivot = f"int(at div {size})", f"at % {size}", f"state.matrix[k * {size + 1}]"
     swept = f"""aggregate(sequence(0, {size - 1}), named_struct('matrix', covariance, 'log_det', 0D), (state, k) ->
         named_struct(
@@ -124,8 +134,7 @@ def _inverted(moments: DataFrame, floors: Sequence[float]) -> DataFrame:
                 ELSE cell - state.matrix[{row} * {size} + k] * state.matrix[k * {size} + {column}] / {pivot} END),
             'log_det', state.log_det + ln({pivot})))"""
     return (
-        moments.withColumn("covariance", F.zip_with("covariance", ridge, lambda cell, floor: cell + floor))
-        .withColumn("swept", F.expr(swept))
+        moments.withColumn("swept", F.expr(swept))
         .withColumns({"precision": F.expr("transform(swept.matrix, cell -> -cell)"), "log_det": F.col("swept.log_det")})
-        .drop("covariance", "swept")
+        .drop("swept")
     )
