@@ -3,6 +3,7 @@
 1. Documents with equal sets are reduced to one, and the shingles that recur among documents are counted.
 2. That gives a global order, rare shingles first. Linked sets share shingles near the start of both, so only those
    prefixes are shuffled. The holders of a shingle form a block, and a document whose prefix is mostly its own is out.
+   So is one with too many shingles of its own to link with even the smallest set of the block, as in templated pages.
 3. The whole sets of a block meet in a tile, where `prefix_tree` joins them exactly.
 4. A block too large for one tile is cut into slices. Most of it falls into one group within the slices, and only the
    documents outside that group then visit the other slices, so no link between groups is lost.
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from carelines.llm.batches import limit_batches
-from carelines.llm.columns import whole_text
+from carelines.llm.columns import carried, restored, whole_text
 from carelines.llm.components import smallest_linked
 from carelines.llm.prefix_tree import linked_groups, linked_pairs
 from carelines.llm.shingles import EXTRA_PREFIX_PERCENT, PREFIXES, SETS, SUMMARIES, CommonShingles, Shingler
@@ -96,9 +97,14 @@ class JaccardJoin:
         return all_links.distinct().toDF("doc_id", "other_id", "similarity")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """The rows of `docs` whose id is the smallest of its component, or null."""
-        losers = materialise(self.components(docs).where("doc_id > component_id").select("doc_id"))
-        return docs.join(broadcast_if_small(losers), docs["doc_id"] == losers["doc_id"], "left_anti")
+        """The rows of `docs` whose id is the smallest of its component, or null. Of rows with one id, one stays."""
+        by_id = self.components(docs).where("doc_id IS NOT NULL").groupBy("doc_id")
+        verdicts = by_id.agg(F.expr("doc_id = min(component_id) AS leads"), F.expr("count(*) AS n"))
+        settled = materialise(verdicts.where("n > 1 OR NOT leads"))
+        rows = docs.select(carried(docs), "doc_id")
+        repeated = rows.join(broadcast_if_small(settled.where("leads")), "doc_id", "left_semi").groupBy("doc_id")
+        one_each = repeated.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+        return restored(rows.join(broadcast_if_small(settled), "doc_id", "left_anti").unionByName(one_each))
 
     @property
     def _shingler(self) -> Shingler:
@@ -113,7 +119,7 @@ class JaccardJoin:
         originals = materialise(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
         copies = join_on_hot_key(linkable.selectExpr("digest", "doc_id AS node"), originals.where("n > 1"), "digest")
         share = F.greatest(F.col("size") / self.slice_shingles, F.lit(1 / self.slice_documents))
-        members = self._blocks(_among(texts, originals), self._common(summaries))
+        members = _within_reach(materialise(self._blocks(_among(texts, originals), self._common(summaries))))
         members = materialise(members.select("block", "doc_id", share.alias("share")))
         slices = F.when(F.count("*") > 1, F.ceil(F.sum("share"))).alias("slices")
         blocks = materialise(members.groupBy("block").agg(slices).dropna())
@@ -145,6 +151,7 @@ class JaccardJoin:
 
         Linked documents share at least `needed` shingles of their prefixes. Each may thus leave blocks that stand
         for less than half as many, and the two still meet. That drops the blocks of stray common phrases.
+        The shingles that nobody else holds bound a document's overlaps, and so the size of a partner, its `reach`.
         """
         shingler, shared = self._shingler, texts.sparkSession.sparkContext.broadcast(tuple(common))
         holders = Window.partitionBy("meeting")
@@ -153,6 +160,9 @@ class JaccardJoin:
         needed = F.expr(f"min(1 + (bigint(size) * {self.percent} div 100) * {EXTRA_PREFIX_PERCENT} div 100)")
         hopeful = F.sum("count").over(document) >= needed.over(document)
         essential = 2 * F.sum("count").over(document.orderBy("count", F.desc("block"))) >= needed.over(document)
+        size = F.col("size").cast("long")
+        prefix = F.floor(size * (100 - self.percent) / 100) + 1 + F.floor(size * EXTRA_PREFIX_PERCENT / 100)
+        shareable = size - F.least(prefix, size) + F.sum("count").over(document)
         return (
             texts.mapInArrow(lambda batches: shingler.prefixes(batches, CommonShingles(*shared.value)), PREFIXES)
             .selectExpr("IF(anchor IS NULL, shingle, xxhash64(shingle, doc_id)) AS meeting", "doc_id", "size", "anchor")
@@ -160,9 +170,9 @@ class JaccardJoin:
             .where("block IS NOT NULL")
             .groupBy("block", "doc_id", "size")
             .count()
-            .withColumn("stays", hopeful & essential)
+            .withColumns({"stays": hopeful & essential, "reach": shareable * (100 + self.percent) / self.percent - size})
             .where("stays")
-            .select("block", "doc_id", "size")
+            .select("block", "doc_id", "size", "reach")
         )
 
     def _connecting_links(self, found: _Candidates) -> DataFrame:
@@ -195,6 +205,12 @@ class JaccardJoin:
         return _filled(tiles, sets).applyInArrow(join_tile, "node long, other long")
 
 
+def _within_reach(members: DataFrame) -> DataFrame:
+    """The members that reach the smallest set of their block among those that could be the smaller one of a link."""
+    smallest = members.where("reach >= size").groupBy("block").agg(F.min("size").alias("smallest"))
+    return join_on_hot_key(members, materialise(smallest), "block").where("reach >= smallest")
+
+
 def _crossings(labelled: DataFrame) -> DataFrame:
     """Tiles in which each member outside its block's largest known group meets every other member."""
     plans = (

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carelines.llm import queries
+from carelines.llm import jaccard_join, queries
 from carelines.llm.batches import bounds_of
 from carelines.llm.components import smallest_linked
 from carelines.llm.jaccard_join import JaccardJoin
@@ -103,6 +103,21 @@ def test_one_document_of_each_group_stays_also_when_nothing_can_be_broadcast(spa
     assert kept.columns == docs.columns and rows(kept, "doc_id") == [(None,), (3,), (4,), (5,)]
 
 
+def test_templated_documents_that_cannot_link_are_not_sent_to_tiles(spark, monkeypatch):
+    def counting(tiles, sets, fill=jaccard_join._filled):
+        shipped.append(tiles.count())
+        return fill(tiles, sets)
+
+    def page(number: int, own_words: int) -> tuple:
+        return number, " ".join([*(f"t{at}" for at in range(170)), *(f"d{number}w{at}" for at in range(own_words))])
+
+    shipped = []
+    monkeypatch.setattr(jaccard_join, "_filled", counting)
+    given_rows = [*(page(number, 30) for number in range(2000)), page(-1, 15), page(-2, 26), page(-3, 27)]
+    linked = JaccardJoin().components(documents(spark, given_rows)).where("doc_id != component_id")
+    assert rows(linked, "doc_id", "component_id") == [(-1, -2)] and sum(shipped) <= 10
+
+
 def test_no_documents_give_no_components(spark):
     assert JaccardJoin().components(documents(spark, [])).count() == 0
 
