@@ -33,6 +33,7 @@ from carelines.llm.batches import (
 )
 from carelines.llm.bit_model import BitModel, CostCache, count_bits, initial_parameters, windows_of
 from carelines.llm.columns import whole_text
+from carelines.operators.joins import salted_join
 from carelines.operators.staging import fan_out, materialise
 
 # One task learns the mixer from about this many distinct windows; the tasks' results are averaged after each pass.
@@ -92,8 +93,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_tokens: int = 1 <<
     Those are `n_tokens`, `n_known` of them that the model has seen, its `train_tokens`, and `base_score`, the sum of
     log10((count + 1) / (all tokens + distinct tokens + 1)). An empty or null text is the end token alone.
 
-    The counts of the `common_tokens` most frequent tokens are broadcast. All others are joined, and none of them can
-    be a hot key. The split changes no result.
+    The counts of the `common_tokens` most frequent tokens are broadcast. All others are joined, with salts for any
+    that is rare in the model but common in `docs`. The split changes no result.
     """
     total, distinct = model.token_counts.agg(F.expr("coalesce(sum(n), 0)"), F.count("*")).first()
     top = model.token_counts.orderBy(F.desc("n"), "key").limit(common_tokens).toArrow().sort_by("key")
@@ -108,8 +109,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_tokens: int = 1 <<
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     scored = materialise(texts.mapInArrow(score, schema).withColumn("number", F.monotonically_increasing_id()))
     rare = (
-        scored.select("number", F.explode("rare").alias("key"))
-        .join(model.token_counts, "key")
+        salted_join(scored.select("number", F.explode("rare").alias("key")), model.token_counts, "key")
         .groupBy("number")
         .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(n + 1)) AS rare_log_counts"))
     )
