@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelines.llm.batches import bounds_of, chunks, cut_bytes
@@ -49,18 +49,30 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int, pieces_per_lot: int = PIECES_PER_LOT) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    capacity: int,
+    pieces_per_lot: int = PIECES_PER_LOT,
+    copies_share: Sequence[str] = (),
+    min_lots: int = 1,
+) -> DataFrame:
     """`pieces` with the `sequence_id` that each goes into and its `offset` there, gapless from 0.
 
     Only `length` is read; one that is null or not from 1 to `capacity` is an error. The pieces are stored with a
     number each and dealt by it into even lots, so copies of a document spread like any other rows and a task that is
     run again packs the same lot. Pieces of equal length are taken in the order of their numbers.
+
+    Pieces that agree in the columns `copies_share` go to the lots in turn instead, so up to `min_lots` of them never
+    meet in a sequence. They are numbered in one task, so name columns that only a few rows have in common.
     """
     length = F.col("length").cast("long")
     checked = F.when(length.between(1, capacity), length).otherwise(F.raise_error("a piece does not fit a sequence"))
     number = F.monotonically_increasing_id().alias("number")
-    stored = materialise(pieces.select(carried(pieces), checked.alias("length"), number))
-    lots = max(1, -(-stored.count() // pieces_per_lot))
+    original = [F.xxhash64(*copies_share).alias("original")] if copies_share else []
+    stored = materialise(pieces.select(carried(pieces), checked.alias("length"), number, *original))
+    lots = max(min_lots, -(-stored.count() // pieces_per_lot))
+    in_turn = F.pmod("original", F.lit(lots)) + F.row_number().over(Window.partitionBy("original").orderBy("number"))
+    draw = in_turn if copies_share else F.xxhash64("number")
 
     def pack_lot(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by("number")
@@ -75,7 +87,7 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_lot: int = PIECES_PER_LOT)
         return pa.table({"number": lot["number"], "sequence_id": sequence_ids, "offset": offset_of})
 
     places = materialise(
-        stored.select("number", "length", F.pmod(F.xxhash64("number"), F.lit(lots)).alias("lot"))
+        stored.select("number", "length", F.pmod(draw, F.lit(lots)).alias("lot"))
         .groupBy("lot")
         .applyInArrow(pack_lot, "number long, sequence_id long, offset long")
     )

@@ -8,7 +8,7 @@ from carelines.llm.queries import read_table
 from carelines.operators.staging import materialise
 from tests.building import rows
 from tests.conftest import sample_folder
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 
 def after_each_stage(spark, docs, folder):
@@ -34,6 +34,7 @@ def test_every_stage_works_on_what_the_one_before_it_kept(spark):
 
     assert set(mixed.text) < set(redacted.text) and 1 < mixed.doc_id.value_counts().max() <= 3
     assert sorted(pieces.query("piece == 0").doc_id) == sorted(mixed.doc_id)
+    assert not pieces.duplicated(["sequence_id", "doc_id", "piece"]).any()
     assert pieces.groupby("sequence_id").length.sum().max() == 4096 and (pieces.ids.map(len) == 4 * pieces.length).all()
 
 
@@ -44,3 +45,18 @@ def test_odd_tables_pass_through_every_stage(spark, tmp_path, given):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert set(rows(pieces, "doc_id")) == {(doc_id,) for doc_id, _ in given} - {(8999,)}
+
+
+def test_a_repeated_row_that_leads_its_group_stays_once(spark):
+    docs = documents(spark, [*odd_rows(), (None, prose(98)), (9500, prose(95))])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert rows(kept, "doc_id", "text") == in_order([*set(odd_rows()), (None, prose(98))])
+
+
+def test_redacting_needs_no_count_of_characters_and_leaves_odd_rows_as_they_are(spark):
+    docs = documents(spark, [*odd_rows(), (2, "a password=made-up b")])
+    redacted = corpus_pipeline.redact_secrets(spark, docs, "")
+    assert redacted.columns == docs.columns
+    texts = rows(redacted, "doc_id", "text")
+    assert [row for row in texts if row[0] != 2] == in_order(odd_rows()) and "made-up" not in dict(texts)[2]

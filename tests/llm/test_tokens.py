@@ -2,7 +2,7 @@ import json
 import zlib
 from collections import defaultdict
 from functools import cache
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 from pathlib import Path
 
 import numpy as np
@@ -54,6 +54,15 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [ids_of(name, text, 7) for text in texts]
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_the_end_of_a_text_is_encoded_alike_whatever_text_follows(name):
+    endings = ["".join(spaces) for length in range(5) for spaces in product(" \n\t", repeat=length)]
+    followers = ["Next", "", " x", ".", "\n", "é"]
+    texts = [text for ending, other in product(endings, followers) for text in (f"A story.{ending}", other, ending, "x")]
+    ids, bounds = plain_and_fast(name)[1].encode(pa.array(texts), 7)
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [ids_of(name, text, 7) for text in texts]
+
+
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
 def test_every_letter_is_spelled_for_the_model_as_the_tokenizer_would(name):
     letters = list(map(chr, range(0x21, 0x600)))
@@ -121,6 +130,13 @@ def test_copies_of_one_piece_are_spread_over_the_lots(spark):
     assert all(800 < size < 1200 for (size,) in rows(packed.groupBy(packed.sequence_id % 3).count(), "count"))
 
 
+def test_copies_can_be_kept_out_of_each_others_sequences(spark):
+    pieces = spark.range(600).selectExpr("id % 200 AS doc_id", "1 + id % 200 % 7 AS length")
+    packed = pack(pieces, 100, copies_share=["doc_id"], min_lots=3)
+    assert len(set(rows(packed, "doc_id", "sequence_id"))) == 600
+    assert len(set(rows(packed, "sequence_id"))) <= sum(length for (length,) in rows(pieces, "length")) // 100 + 3
+
+
 @pytest.mark.parametrize("length", ["0", "11", "NULL"])
 def test_a_piece_that_cannot_be_packed_is_an_error(spark, length):
     with pytest.raises(PySparkException, match="does not fit"):
