@@ -1,49 +1,71 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
-last return the columns that they were given, and all return no rows for none.
+last return the columns that they were given, whatever their names. All work on whole texts of any length, and all
+return no rows for none.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelines.llm.columns import carried, restored
 from carelines.llm.jaccard_join import JaccardJoin
-from carelines.llm.mixing import cyclic_weights, mix_sources, repeat_copies
+from carelines.llm.mixing import MAX_COPIES, cyclic_weights, mix_sources, repeat_copies
 from carelines.llm.packing import pack
 from carelines.llm.queries import QUALITY_THRESHOLD, SEQUENCE_TOKENS, read_table, training_pieces, with_quality_score
 from carelines.llm.secret_scan import redact, scan_secrets
-from carelines.operators.staging import materialise
+from carelines.operators.staging import distil
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier accepts. Null counts as empty; without labels all stay."""
+    """Keep the documents that the quality classifier accepts, a score on the threshold included.
+
+    Null counts as empty, equal texts and repeated rows share their fate, and without labels all stay.
+    """
     scored = with_quality_score(docs.select(carried(docs), "doc_id", "text"), read_table(spark, sf_dir, "labels"))
     return restored(scored.where(F.col("score") >= QUALITY_THRESHOLD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group. Those without words or without an id are in no group."""
+    """Keep the document with the smallest id of each group, and only once if its row is repeated.
+
+    Documents without words or without an id are in no group and stay.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mark in place of each secret and bring `n_chars` up to date. Other rows, null texts too, are unchanged."""
+    """Put a mark in place of each secret, and bring `n_chars` up to date if there is such a column.
+
+    Every row stays, repeated ones too. Those without a secret, null texts among them, are unchanged.
+    """
     scanned = scan_secrets(docs.select(carried(docs), "doc_id", "text"))
-    clean = F.col("row").withField("text", F.col("clean")).withField("n_chars", F.length("clean").cast("long"))
+    clean = F.col("row").withField("text", F.col("clean"))
+    if "n_chars" in docs.columns:
+        clean = clean.withField("n_chars", F.length("clean").cast(docs.schema["n_chars"].dataType))
     redacted = scanned.withColumn("clean", redact(F.col("text"), F.col("spans")))
     return restored(redacted.withColumn("row", F.when(F.size("spans") > 0, clean).otherwise(F.col("row"))))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources, null among them, weigh 1, 2 and 3 in turn. Copies keep their id."""
+    """Drop and repeat documents until the sources, null among them, weigh 1, 2 and 3 in turn.
+
+    Copies keep their id. A null text has no words, and rows that tie in rank, as repeated ones do, fare alike.
+    """
     mixed = mix_sources(docs.select(carried(docs), "doc_id", "text", "source"), cyclic_weights(docs))
     return restored(repeat_copies(mixed))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's pieces with their token ids and their place in the sequences. A null text is the end id alone."""
-    return pack(training_pieces(docs), SEQUENCE_TOKENS)
+    """Each row's pieces with their token ids and their place in the sequences. Only `doc_id` and `text` are read.
+
+    A null text is the end id alone. Repeated rows are all packed, and the copies that the mix made of a piece go
+    into different sequences. Pieces of equal length are taken in the order in which they were stored.
+    """
+    same_piece = ["doc_id", "piece", "ids_crc32"]
+    return pack(training_pieces(docs), SEQUENCE_TOKENS, copies_share=same_piece, min_lots=MAX_COPIES)
 
 
 STAGES = [
@@ -56,8 +78,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored in the shared scratch folder and read by the next."""
+    """Apply the stages to `documents`. Each leaves only its result in the shared scratch folder, for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        docs = distil(spark, partial(stage, spark, docs, sf_dir))
     return docs
