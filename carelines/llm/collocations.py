@@ -2,7 +2,7 @@
 
 Each shard of text gets an FM-index, which lists its phrases with their counts. A phrase that is rare in every shard
 may still be common overall, so all of them are summed. Most occur once, and a row for each would cost more than the
-phrase itself: they travel as lines of text instead, in one row per shard and hash bucket.
+phrase itself: they travel as lines of word codes instead, in one row per shard and hash bucket.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carelines.llm.batches import bounds_of, chunks, cut_bytes, hash_strings, limit_batches, raw_bytes, scramble
 from carelines.llm.columns import whole_text
 from carelines.llm.fm_index import BREAK, FmIndex
+from carelines.llm.word_codes import MAX_CODES, WordCodes
 from carelines.operators.joins import join_on_hot_key
 from carelines.operators.staging import materialise, shuffle_partitions
 
@@ -35,6 +36,10 @@ _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _IN_WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(b" \t"))
 _LINE_END = ord("\n")
 
+# A word competes for a short code with the chunks of text in which it occurs this often, if it has at most so many bytes.
+_RECURRING = 3
+_LONGEST_CODED = 100
+
 
 def mine_collocations(
     docs: DataFrame,
@@ -74,11 +79,13 @@ def count_phrases(
     limit_batches(spark)
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), whole_text())
     buckets = 1 + texts.selectExpr("zeroifnull(sum(octet_length(text)))").first()[0] // bytes_per_bucket
+    codes = WordCodes(_common_words(texts))
 
     def list_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             for lang in chunk["lang"].unique():
-                listed = _listed_phrases(chunk["text"].filter(pc.equal(chunk["lang"], lang)), max_words, buckets)
+                shard = chunk["text"].filter(pc.equal(chunk["lang"], lang))
+                listed = _listed_phrases(shard, codes, max_words, buckets)
                 yield listed.append_column("lang", pa.repeat(lang, len(listed)))
 
     def add_up(bucket: pa.Table) -> pa.Table:
@@ -87,9 +94,9 @@ def count_phrases(
         totals = np.zeros(len(phrases.dictionary), np.int64)
         np.add.at(totals, phrases.indices.to_numpy(), counts.view(np.uint32).astype(np.int64))
         frequent = np.flatnonzero(totals >= min_count)
-        spelled = pc.binary_slice(phrases.dictionary.take(frequent), 0, -1).cast(pa.binary())
+        spelled = [codes.decode(line[:-1]) for line in phrases.dictionary.take(frequent).to_pylist()]
         langs = pa.repeat(bucket["lang"][0], len(frequent))
-        return pa.table({"lang": langs, "phrase": spelled, "count": totals[frequent]})
+        return pa.table({"lang": langs, "phrase": pa.array(spelled, pa.binary()), "count": totals[frequent]})
 
     return (
         texts.mapInArrow(list_shards, "bucket long, lines binary, counts binary, lang string")
@@ -136,34 +143,47 @@ def score_phrases(counts: DataFrame) -> DataFrame:
     return join_on_hot_key(scored, counts.where("phrase = ''").selectExpr("lang", "count AS total_words"), "lang")
 
 
+def _common_words(texts: DataFrame) -> list[bytes]:
+    """The words that get codes, the most frequent first. The choice bears on the size of the shuffle only."""
+
+    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            ids, vocabulary = _word_ids(chunk["text"])
+            counts = np.bincount(ids)[1:]
+            yield pa.record_batch({"word": vocabulary.cast(pa.binary()), "count": counts}).filter(counts >= _RECURRING)
+
+    counted = texts.select("text").mapInArrow(recurring, "word binary, count long")
+    totals = counted.where(F.length("word") <= _LONGEST_CODED).groupBy("word").agg(F.sum("count").alias("count"))
+    return totals.orderBy(F.desc("count"), "word").limit(MAX_CODES).toArrow()["word"].to_pylist()
+
+
 def _word_ids(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The ids of all words with a `BREAK` after each piece, and the spelling of each id with a space behind it."""
+    """The ids of all words with a `BREAK` after each piece, and the words of the ids from 1 on."""
     data, bounds = raw_bytes(pc.ascii_lower(texts))
     data = np.insert(data, bounds[1:], _LINE_END)
     in_word = _IN_WORD[data]
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
     pieces = np.searchsorted(np.flatnonzero(_ENDS_PIECE[data]), starts)
-    data[ends], in_word[ends] = ord(" "), True
-    words = cut_bytes(data[in_word], bounds_of(ends - starts + 1)).dictionary_encode()
+    words = cut_bytes(data[in_word], bounds_of(ends - starts)).dictionary_encode()
     ids = np.insert(words.indices.to_numpy() + 1, np.append(np.flatnonzero(np.diff(pieces)) + 1, len(starts)), BREAK)
-    return ids, pa.concat_arrays([pa.array([b" "], pa.large_binary()), words.dictionary])
+    return ids, words.dictionary
 
 
-def _listed_phrases(texts: pa.Array, max_words: int, buckets: int) -> pa.RecordBatch:
+def _listed_phrases(texts: pa.Array, codes: WordCodes, max_words: int, buckets: int) -> pa.RecordBatch:
     """The phrases of one shard, per `bucket` as `lines` and their unsigned 32-bit `counts`."""
-    ids, spellings = _word_ids(texts)
+    ids, vocabulary = _word_ids(texts)
+    spellings = pa.concat_arrays([pa.array([b"\n"], vocabulary.type), codes.encode(vocabulary)])
     levels = [(phrases.words, phrases.counts) for phrases in FmIndex(ids, max_words).all_phrases()]
     levels.append((np.full((1, 1), BREAK, ids.dtype), [np.count_nonzero(ids)]))
-    words = np.vstack([np.pad(own, ((0, 0), (0, max_words - own.shape[1]))) for own, _ in levels])
+    words = np.vstack([np.pad(own, ((0, 0), (0, max_words + 1 - own.shape[1]))) for own, _ in levels])
     hashes, routes = hash_strings(spellings), np.zeros(len(words), np.uint64)
     for column in words.T[:_ROUTING_WORDS]:
         routes = scramble(routes + hashes[column])
     order = np.argsort(routes)
     words, counts = words[order], np.concatenate([own for _, own in levels])[order].astype(np.uint32)
-    spoken = (words != BREAK) | (np.arange(max_words) == 0)
-    spelled, word_bounds = raw_bytes(spellings.take(words[spoken]))
-    lines, line_bounds = spelled.copy(), word_bounds[bounds_of(spoken.sum(axis=1))]
-    lines[line_bounds[1:] - 1] = _LINE_END
+    spoken = words[np.pad(words[:, :-1] != BREAK, ((0, 0), (1, 0)), constant_values=True)]
+    lines, word_bounds = raw_bytes(spellings.take(spoken))
+    line_bounds = np.append(0, word_bounds[1:][spoken == BREAK])
     own_buckets = ((routes[order] >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
     cuts = np.append(np.flatnonzero(np.diff(own_buckets, prepend=-1)), len(words))
     return pa.record_batch(

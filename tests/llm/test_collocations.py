@@ -4,11 +4,13 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carelines.llm.collocations import count_phrases, mine_collocations, score_phrases
 from carelines.llm.fm_index import BREAK, LEFT, RIGHT, FmIndex
 from carelines.llm.queries import TOP_COLLOCATIONS_SQL, top_collocations
+from carelines.llm.word_codes import MAX_CODES, WordCodes
 from carelines.operators import joins
 from carelines.operators.staging import local_frame
 from tests.comparing import assert_same_rows
@@ -40,6 +42,14 @@ def test_extending_to_any_side_counts_every_phrase(seed):
         assert sorted(zip(map(tuple, phrases.words.tolist()), phrases.counts.tolist())) == sorted(expected.items())
 
 
+def test_coded_and_spelled_words_come_back_as_they_were():
+    common = [b"w%d" % number for number in range(MAX_CODES)]
+    words = [*common, b"rare", b"\x00", b"\xff\x80", "é😀".encode(), *common[::-1]]
+    codes = WordCodes(common)
+    line = b"".join(codes.encode(pa.array(words, pa.large_binary())).to_pylist())
+    assert b"\n" not in line and len(line) < 4 * MAX_CODES and codes.decode(line) == b" ".join(words)
+
+
 @pytest.mark.parametrize("max_words, min_count, bytes_per_bucket", [(4, 1, 1 << 30), (5, 3, 5000), (1, 2, 5000)])
 def test_counts_are_summed_exactly_over_shards(spark, max_words, min_count, bytes_per_bucket):
     texts = [*((seed, prose(seed)) for seed in range(60)), *odd_rows(), (77, "A a\tA  a;a:a!a?a\x0ba\x0ca\ra É é")]
