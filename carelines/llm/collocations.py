@@ -17,7 +17,7 @@ from carelines.llm.batches import bounds_of, chunks, cut_bytes, hash_strings, li
 from carelines.llm.columns import whole_text
 from carelines.llm.fm_index import BREAK, FmIndex
 from carelines.llm.word_codes import MAX_CODES, WordCodes
-from carelines.operators.joins import join_on_hot_key
+from carelines.operators.joins import join_on_hot_key, salted_join
 from carelines.operators.staging import materialise, shuffle_partitions
 
 UNKNOWN_LANGUAGE = "und"
@@ -31,6 +31,9 @@ _BUCKETS_PER_TASK = 4
 # A phrase's bucket follows this many of its words, so that longer ones lie beside their start and compress well.
 _ROUTING_WORDS = 3
 
+# A language's top phrases are found in ever fewer heats, so that no task ranks more than the winners of a few.
+_HEATS = (1024, 32, 1)
+
 # No phrase runs across these marks or a line end.
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _IN_WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(b" \t"))
@@ -57,9 +60,9 @@ def mine_collocations(
     scored = score_phrases(materialise(count_phrases(docs, max_words, min_count)))
     absorbed = f"100BD * greatest(left_extension, right_extension) >= {absorbed_percent}BD * count"
     leaders = scored.where(f"({absorbed}) IS NOT TRUE")
-    part_of_language = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(docs.sparkSession)))
-    for group in (["lang", part_of_language], ["lang"]):
-        best_first = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("count"), "phrase")
+    for heats in _HEATS:
+        heat = F.pmod(F.xxhash64("phrase"), F.lit(heats))
+        best_first = Window.partitionBy("lang", heat).orderBy(F.desc("score"), F.desc("count"), "phrase")
         leaders = leaders.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
     return leaders
 
@@ -120,12 +123,15 @@ def score_phrases(counts: DataFrame) -> DataFrame:
     def part(first: str, length: str) -> str:
         return f"named_struct('lang', lang, 'phrase', array_join(slice(words, {first}, {length}), ' '))"
 
-    cuts = split.selectExpr("*", "explode(sequence(1, size(words) - 1)) AS cut").selectExpr(
-        *counts.columns, "cut", f"{part('1', 'cut')} AS head", f"{part('cut + 1', 'size(words)')} AS tail"
+    sides = f"true, {part('1', 'cut')}, false, {part('cut + 1', 'size(words)')}"
+    parts = split.selectExpr("*", "explode(sequence(1, size(words) - 1)) AS cut").selectExpr(
+        *counts.columns, "cut", f"stack(2, {sides}) AS (is_head, part)"
+    )
+    cuts = (
+        salted_join(parts, counts.selectExpr("struct(lang, phrase) AS part", "count AS own"), "part")
+        .groupBy(*counts.columns, "cut")
+        .agg(F.expr("sum(IF(is_head, own, 0)) AS head_count"), F.expr("sum(IF(is_head, 0, own)) AS tail_count"))
     )
-    for side in ("head", "tail"):
-        parts = counts.selectExpr(f"struct(lang, phrase) AS {side}", f"count AS {side}_count")
-        cuts = join_on_hot_key(cuts, parts, side)
     score = "(2000000BD * count) div (1BD * head_count + tail_count) AS score"
     judged = cuts.selectExpr("lang", "phrase", f"struct({score}, cut, count, head_count, tail_count) AS weakest")
     without_an_end = f"{part('2', 'size(words)')}, count, NULL, {part('1', 'size(words) - 1')}, NULL, count"
