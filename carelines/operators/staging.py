@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 
 import pyarrow as pa
@@ -10,14 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carelines.sources.folders import checkpoint_root, scratch_path
+from carelines.sources.folders import checkpoint_root, freeing_steps, step_path
 
 CONCURRENT_JOBS = 8
 
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared scratch folder, where they outlive any executor."""
-    path = scratch_path(rows.sparkSession, "step")
+    return _written(rows, step_path(rows.sparkSession))
+
+
+def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialise` what `build` returns, and free the intermediate tables that it made on the way."""
+    path = step_path(spark)
+    with freeing_steps(spark):
+        return _written(build(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -44,13 +55,13 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames with the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], padded: bool = False) -> DataFrame:
+    """All rows of one or more frames with the same columns, or `padded` with null for those that a frame lacks."""
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=padded), frames)
 
 
 def concurrently[Result](spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [task.result() for task in running]

@@ -7,14 +7,18 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from carelines.sources.fingerprints import file_listing, fingerprint
 from carelines.sources.schemas import SCHEMAS, check_schema
 
+TableSource = Callable[[str], DataFrame]
+
 
 class Database:
     """Health records, vocabulary, study settings and files from other studies.
 
     Each table of `SCHEMAS` is an attribute. `open_table` says where the tables live, so the same jobs
     run on a folder (`Database.at`), on a catalog (`Database(spark, spark.table)`) or on frames at hand.
+    `identify` gives rows that change whenever a table does, by default its own.
     """
 
     person: DataFrame
@@ -31,14 +35,22 @@ class Database:
     scored_population: DataFrame
     site_estimate: DataFrame
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    # Whether all record tables are read in the same partitions by person.
+    lies_by_person = False
+
+    def __init__(self, spark: SparkSession, open_table: TableSource, identify: TableSource | None = None):
         self.spark = spark
         self._open_table = open_table
+        self._identify = identify or open_table
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Database:
         """Read `<folder>/<table>.parquet` with the declared schemas, without looking at the files first."""
-        return cls(spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
+        return cls(
+            spark,
+            lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"),
+            lambda name: file_listing(spark, f"{folder}/{name}.parquet"),
+        )
 
     @classmethod
     def checked(cls, spark: SparkSession, folder: str, *tables: str) -> Database:
@@ -54,7 +66,19 @@ class Database:
         """The same database with some tables swapped, for instance for a newer release."""
         for name, table in tables.items():
             check_schema(name, table.schema, SCHEMAS[name])
-        return Database(self.spark, lambda name: tables[name] if name in tables else getattr(self, name))
+        return Database(
+            self.spark,
+            lambda name: tables[name] if name in tables else getattr(self, name),
+            lambda name: tables[name] if name in tables else self._identify(name),
+        )
+
+    def fingerprint(self, *tables: str) -> str:
+        """A digest that changes with any of these tables: from their files in a folder, and else from their rows."""
+        return fingerprint({name: self._identify(name) for name in tables if self.has(name)})
+
+    def gathered_by_person(self, rows: DataFrame) -> DataFrame:
+        """Rows that come from the records, with those of each subject_id in one partition."""
+        return rows if self.lies_by_person else rows.repartition("subject_id")
 
     def has(self, name: str) -> bool:
         """Whether a table that not every database keeps is there."""

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,6 +15,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDERS: dict[tuple[str, str], str] = {}
+_STEP_FOLDER: ContextVar[Folder | None] = ContextVar("step_folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -77,6 +81,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_RUN_FOLDERS[run]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def step_path(spark: SparkSession) -> str:
+    """A scratch path for an intermediate table, which lasts as long as the innermost `freeing_steps` around it."""
+    folder = _STEP_FOLDER.get()
+    return (folder / uuid.uuid4().hex[:12]).path if folder else scratch_path(spark, "step")
+
+
+@contextmanager
+def freeing_steps(spark: SparkSession) -> Iterator[None]:
+    """Give the intermediate tables made inside a new scratch folder, and remove that folder at the end.
+
+    Put it around work whose results are stored elsewhere by then.
+    """
+    folder = Folder(spark, scratch_path(spark, "steps"))
+    outer = _STEP_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _STEP_FOLDER.reset(outer)
+        folder._file_system.delete(folder._located(), True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names, ready for `checkpoint()`. Only a local session may lack one."""
     context = spark.sparkContext

@@ -6,7 +6,6 @@ can be rebuilt from its own rows. Beside each table lies its schema, which CSV a
 without one was not written here and is never overwritten.
 """
 
-import hashlib
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import batched
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelines.operators.staging import checkpointed
-from carelines.sources.folders import Folder
+from carelines.sources.fingerprints import fingerprint
+from carelines.sources.folders import Folder, freeing_steps
 
 Partition = tuple[int | str, ...]
 
@@ -40,6 +40,8 @@ CSV_READ_OPTIONS = {
 }
 
 _FINISHED = "_SUCCESS"
+_HALF_REPLACED = "_HALF_REPLACED"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTable(LookupError):
@@ -87,18 +89,26 @@ class Store:
         """Replace the listed values of `keys` with `rows` and return the whole table.
 
         Other partitions are neither read nor rewritten, and a listed partition without rows ends up empty.
-        `split_by` adds folder levels inside each partition.
+        `split_by` adds folder levels inside each partition. The new rows are written first, and only then are the
+        folders emptied that got none. While a partition holds both new rows and old, the table reads as unfinished.
         """
-        table = self.root / name
-        stale = {partition for partition in partitions if table.holds(_subfolder(keys, partition))}
-        rows = checkpointed(rows) if stale else rows
-        if stale and not split_by:
-            stale -= set(map(tuple, rows.select(*keys).distinct().collect()))
+        table, layout = self.root / name, [*keys, *split_by]
+        held = [partition for partition in partitions if table.holds(_subfolder(keys, partition))]
+        replaced = stale = {_subfolder(keys, partition) for partition in held}
+        if held:
+            rows = checkpointed(rows)
+            if split_by:
+                stale = _subfolders(in_partitions(self._load(table, rows.schema), keys, held), layout)
+            stale = stale - _subfolders(rows, layout)
         self._declare(name, rows.schema)
-        for partition in stale:
-            emptying = self._writer(rows.drop(*keys).limit(0), split_by)
-            emptying.save((table / _subfolder(keys, partition)).path, mode="overwrite", partitionOverwriteMode="static")
-        self._writer(rows, [*keys, *split_by]).save(table.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        if stale and split_by:
+            table.write_text(_HALF_REPLACED, "\n".join(_half_replaced(table) | replaced), overwrite=True)
+        self._writer(rows, layout).save(table.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        for folder in stale:
+            emptying = self._writer(rows.drop(*layout).limit(0), ())
+            emptying.save((table / folder).path, mode="overwrite", partitionOverwriteMode="static")
+        if mixed := _half_replaced(table):
+            table.write_text(_HALF_REPLACED, "\n".join(mixed - replaced), overwrite=True)
         return self._finish(table, rows.schema)
 
     def complete(
@@ -111,7 +121,8 @@ class Store:
     ) -> DataFrame:
         """Build and store only those `partitions` that no earlier call finished, and return the whole table.
 
-        They are stored `per_job` at a time, which is also the most work that a stop can lose.
+        They are stored `per_job` at a time, which is also the most work that a stop can lose. The intermediate tables
+        that `build` makes are freed as soon as its rows are stored.
         """
         folder = self.root / name
         marks = {partition: f"{_subfolder(keys, partition)}/{_FINISHED}" for partition in partitions}
@@ -119,7 +130,8 @@ class Store:
         if not missing:
             return self.read(name) if self.exists(name) else self.replace(name, build([]), keys, [])
         for some in batched(missing, per_job):
-            table = self.replace(name, build(list(some)), keys, some)
+            with freeing_steps(self.spark):
+                table = self.replace(name, build(list(some)), keys, some)
             for partition in some:
                 folder.write_text(marks[partition], "")
         return table
@@ -127,7 +139,12 @@ class Store:
     def read(self, name: str) -> DataFrame:
         if not self.exists(name):
             raise MissingTable(f"{self.root.path} holds no finished table {name!r}; run the job that writes it")
-        return self._load(self.root / name, StructType.fromJson(json.loads(self.root.read_text(_schema_file(name)))))
+        if mixed := _half_replaced(self.root / name):
+            raise MissingTable(f"a job stopped while replacing {', '.join(sorted(mixed))} of {name!r}; run it again")
+        return self._load(self.root / name, self.schema(name))
+
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(json.loads(self.root.read_text(_schema_file(name))))
 
     def exists(self, name: str) -> bool:
         return self.root.holds(_schema_file(name)) and self.root.holds(f"{name}/{_FINISHED}")
@@ -136,9 +153,8 @@ class Store:
         return [name for name in self.root.names() if self.exists(name)]
 
     def fingerprint(self, name: str) -> str:
-        """A digest of the names of the table's files, which changes whenever any part of it is written."""
-        files = self.read(name).inputFiles() if self.exists(name) else []
-        return hashlib.sha256(" ".join(sorted(file.rpartition("/")[2] for file in files)).encode()).hexdigest()
+        """A digest of the table's rows, which stays the same when the same rows are written again."""
+        return fingerprint({name: self.read(name)} if self.exists(name) else {})
 
     def _declare(self, name: str, schema: StructType) -> Folder:
         table = self.root / name
@@ -174,4 +190,13 @@ def _schema_file(name: str) -> str:
 
 
 def _subfolder(keys: Sequence[str], partition: Partition) -> str:
-    return "/".join(f"{key}={quote(str(value), safe='')}" for key, value in zip(keys, partition))
+    values = (_NULL_PARTITION if value is None else quote(str(value), safe="") for value in partition)
+    return "/".join(f"{key}={value}" for key, value in zip(keys, values))
+
+
+def _subfolders(rows: DataFrame, keys: Sequence[str]) -> set[str]:
+    return {_subfolder(keys, partition) for partition in rows.select(*keys).distinct().collect()}
+
+
+def _half_replaced(table: Folder) -> set[str]:
+    return set(table.read_text(_HALF_REPLACED).split()) if table.holds(_HALF_REPLACED) else set()
