@@ -3,8 +3,6 @@
 A size decides only how rows travel, never which rows come out.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +36,6 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stored)
 
 
-def prefilter(records: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The records that have a partner in `wanted`."""
-    return records.join(lookup(wanted.select(*keys).distinct()), list(keys), "left_semi")
-
-
 def join_on_hot_key(records: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a table that is cheap to count, such as the vocabulary: by broadcast if it is small, else with salts."""
     if stored.count() <= BROADCAST_ROWS:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelines.operators.joins import prefilter
+from carelines.operators.membership import likely_members
 from carelines.operators.staging import fan_out
 
 LOOK_BACK_DAYS = 365
@@ -76,12 +76,14 @@ def _with_block(rows: DataFrame, day: str) -> DataFrame:
 def _cover(events: DataFrame, placed: DataFrame) -> DataFrame:
     """Per person, block and kind of event, a row with held_from and a row with held_until, where they exist.
 
-    The span of the index dates reaches the scan, and the events of other persons and years go before any are doubled.
+    The span of the index dates reaches the scan, and a Bloom filter drops nearly all events of other persons and years
+    before the first shuffle. The few that pass find no index row later.
     """
-    earliest, latest = placed.selectExpr(f"min(index_date) - {LOOK_BACK_DAYS}", "max(index_date)").first()
+    extent = placed.selectExpr(f"min(index_date) - {LOOK_BACK_DAYS}", "max(index_date)", "count(*)")
+    earliest, latest, size = extent.first()
     looked_at = placed.selectExpr("subject_id", "explode(array(block - 1, block)) AS block")
     in_span = events.where(F.col("day").between(earliest, latest))
-    nearby = prefilter(_with_block(in_span, "day"), looked_at, _PERSON_YEAR)
+    nearby = likely_members(_with_block(in_span, "day"), looked_at, _PERSON_YEAR, 2 * size)
     identity = events.drop("day").columns
     own = "struct(block, date(NULL) AS held_until, first_day AS held_from)"
     following = f"struct(block + 1 AS block, last_day + {LOOK_BACK_DAYS} AS held_until, date(NULL) AS held_from)"

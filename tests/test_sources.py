@@ -5,17 +5,18 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from carelines.operators import joins
-from carelines.operators.joins import lookup, prefilter
-from carelines.operators.staging import local_frame, materialise
+from carelines.operators.joins import lookup
+from carelines.operators.staging import concurrently, distil, local_frame, materialise
 from carelines.sources.database import Database
 from carelines.sources.folders import checkpoint_root
 from carelines.sources.keyed_table import KeyedTable
 from carelines.sources.schemas import SchemaError
 from carelines.sources.store import CsvStore, MissingTable, Store, in_partitions
-from tests.building import configured, day, person, rows, spoil_files, table
+from tests.building import configured, day, person, rows, spoil_files, table, write_tables
 from tests.comparing import assert_same_rows, physical_plan
 
 
@@ -89,6 +90,56 @@ def test_a_write_that_fails_leaves_the_old_table(spark, store):
     assert rows(store.write("t", keyed(spark, (2, "b")))) == [(2, "b")]
 
 
+@pytest.mark.parametrize("stopped_mode", ["dynamic", "static"])
+def test_a_stopped_reload_never_reads_as_finished_with_rows_missing(spark, store, monkeypatch, stopped_mode):
+    def stopping(writer, *arguments, save=DataFrameWriter.save, **options):
+        if arguments[0].startswith(store.root.path) and options.get("partitionOverwriteMode") == stopped_mode:
+            raise InterruptedError
+        save(writer, *arguments, **options)
+
+    def load(key, *parts):
+        loaded = local_frame(spark, [(key, part, "row") for part in parts], "key long, part long, value string")
+        return store.replace("t", loaded, ["key"], [(key,)], split_by=["part"])
+
+    load(1, 10, 11, None)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "save", stopping)
+        load(1, 11, 12)
+    assert (1, 11) in rows(load(2, 10), "key", "part")
+    with pytest.raises(MissingTable, match="key=1"):
+        store.read("t")
+    load(1, 11, 12)
+    assert rows(store.read("t"), "key", "part") == [(1, 11), (1, 12), (2, 10)]
+
+
+def test_a_database_is_known_by_its_files_or_else_by_its_rows(spark, tmp_path):
+    def persons(born):
+        return table(spark, "person", [person(1, born), person(2)])
+
+    def on_disk():
+        return Database.at(spark, str(tmp_path))
+
+    write_tables(spark, tmp_path, {"person": [person(1, 1950)]})
+    first = on_disk().fingerprint("person", "concept")
+    assert first == on_disk().fingerprint("person", "concept")
+    write_tables(spark, tmp_path, {"person": [person(1, 1951)]})
+    assert first != on_disk().fingerprint("person", "concept")
+    same, reordered, other = (persons(1950), persons(1950).repartition(2), persons(1951))
+    prints = [on_disk().replacing(person=own).fingerprint("person") for own in (same, reordered, other)]
+    assert prints[0] == prints[1] != prints[2]
+
+
+def test_steps_are_freed_once_their_result_is_stored_but_earlier_ones_stay(spark):
+    earlier, steps = materialise(spark.range(2)), []
+
+    def build():
+        steps.extend([materialise(earlier), *concurrently(spark, lambda: materialise(spark.range(2, 3)))])
+        return steps[0].union(steps[1])
+
+    assert rows(distil(spark, build)) == [(0,), (1,), (2,)] and earlier.count() == 2
+    assert not any(Path(file.removeprefix("file://")).exists() for step in steps for file in step.inputFiles())
+
+
 def test_completing_a_table_builds_only_what_is_missing(spark, store):
     source, asked = keyed(spark, (1, "a"), (3, "c")), []
 
@@ -155,7 +206,6 @@ def test_only_lookups_of_a_checked_size_are_broadcast(spark, monkeypatch, size,
     joined = facts.join(lookup(spark.range(size)), "id")
     assert joined.count() == size
     assert ("strategy=broadcast" in physical_plan(joined, "extended")) == broadcast
-    assert prefilter(facts, spark.range(size).union(spark.range(size)), ["id"]).count() == size
 
 
 def test_a_lookup_beyond_the_limits_is_still_computed_only_once(spark, monkeypatch):
