@@ -37,6 +37,15 @@ def test_merging_in_any_order_and_however_often_gives_the_distinct_rows(spark, a
         merge_site_results(estimates.withColumn("rr", F.lit("high")), store)
 
 
+def test_a_small_delivery_rewrites_only_the_files_of_its_own_database(spark, tmp_path):
+    merged, sent = Store(spark, str(tmp_path)), [estimate(n, database_id=f"db {n % 5}") for n in range(100)]
+    merge_site_results(table(spark, "site_estimate", sent), merged)
+    before = set(tmp_path.rglob("*.parquet"))
+    after = merge_site_results(table(spark, "site_estimate", [estimate(3, log_rr=1.0, database_id="db 3")]), merged)
+    assert rows(after, "outcome_id", "log_rr") == [(number, float(number == 3)) for number in range(100)]
+    assert len(before) == 5 and len(before - set(tmp_path.rglob("*.parquet"))) == 1
+
+
 def test_a_delivery_needs_its_database_list(spark, tmp_path):
     (tmp_path / "analysis.csv").write_bytes(b'analysis_id,description\r\n1,"On treatment, stratified"\r\n2,\r\n')
     with pytest.raises(IncompleteDelivery):
