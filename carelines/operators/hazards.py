@@ -12,7 +12,7 @@ from carelines.functions.arms import max_per_arm, sum_per_arm
 from carelines.functions.persons import FEMALE
 from carelines.functions.privacy import MIN_CELL_COUNT, censor
 from carelines.functions.statistics import ratio_with_bounds, two_sided_p
-from carelines.layout import PERSON_COUNTS
+from carelines.layout import ARM_TOTALS, ARMS, PERSON_COUNTS
 from carelines.operators.joins import salted_join
 from carelines.operators.populations import exits
 
@@ -40,11 +40,6 @@ def hazard_ratios(exit_counts: DataFrame, keys: Sequence[str], strata: Sequence[
     Risk sets are running sums over days, so a model sees one row per stratum, arm and day with an outcome,
     whatever the number of persons. The estimates are null where the likelihood has no finite maximum.
     """
-
-    def fit(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
-        risk_sets = days[["treatment", "outcomes", "target_at_risk", "comparator_at_risk"]].to_numpy(float).T
-        return pd.DataFrame([(*key, *_maximise_likelihood(*risk_sets))])
-
     group = Window.partitionBy(*keys)
     still_followed = Window.partitionBy(*keys, *strata).orderBy(F.desc("survival_time"))
     days = (
@@ -58,8 +53,44 @@ def hazard_ratios(exit_counts: DataFrame, keys: Sequence[str], strata: Sequence[
         )
         .where("outcomes > 0 OR day_no = 1")
     )
-    schema = days.selectExpr(*keys, *PERSON_COUNTS, "double(NULL) AS log_rr", "double(NULL) AS se_log_rr").schema
-    return with_inference(days.groupBy(*keys, *PERSON_COUNTS).applyInPandas(fit, schema))
+    return _fitted(days, [*keys, *PERSON_COUNTS])
+
+
+def risk_set_patterns(stratified: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The subjects, days and outcomes per group, arm and the target_at_risk and comparator_at_risk at their exit.
+
+    The likelihood cannot tell apart risk sets of the same make-up, so millions of matched sets collapse into a
+    handful of rows. Both sizes are 0 for exits that say nothing, having no outcome or nobody of the other arm at risk.
+    """
+    still_followed = Window.partitionBy(*keys, "stratum_id").orderBy(F.desc("survival_time"))
+    contested = "outcomes > 0 AND target_at_risk > 0 AND comparator_at_risk > 0"
+    return (
+        exits(stratified, [*keys, "stratum_id"])
+        .select("*", *sum_per_arm("subjects", "at_risk", still_followed))
+        .groupBy(*keys, "treatment", *(F.expr(f"IF({contested}, {arm}_at_risk, 0) AS {arm}_at_risk") for arm in ARMS))
+        .agg(
+            F.expr("sum(subjects * survival_time) AS days"),
+            F.expr("sum(subjects) AS subjects"),
+            F.expr("sum(outcomes) AS outcomes"),
+        )
+    )
+
+
+def conditional_hazard_ratios(stratified: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group with `ARM_TOTALS` and `ESTIMATES`, for strata of any number and size, matched sets too."""
+    group = Window.partitionBy(*keys)
+    totals = (total for name in ("subjects", "days", "outcomes") for total in sum_per_arm(name, name, group))
+    return _fitted(risk_set_patterns(stratified, keys).select("*", *totals), [*keys, *ARM_TOTALS])
+
+
+def _fitted(risk_sets: DataFrame, described_by: Sequence[str]) -> DataFrame:
+    columns = ["treatment", "outcomes", "target_at_risk", "comparator_at_risk"]
+
+    def fit(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key, *_maximise_likelihood(*own[columns].sort_values(columns).to_numpy(float).T))])
+
+    schema = risk_sets.selectExpr(*described_by, "double(NULL) AS log_rr", "double(NULL) AS se_log_rr").schema
+    return with_inference(risk_sets.groupBy(*described_by).applyInPandas(fit, schema))
 
 
 def _maximise_likelihood(

@@ -78,10 +78,9 @@ def match_variable_ratio(
 
 
 def matched_rows(population: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that are in `pairs`, with the row_id of their pair's target as stratum_id."""
-    strata = pairs.selectExpr(
-        *keys, "target_row_id AS stratum_id", "stack(2, target_row_id, comparator_row_id) AS row_id"
-    )
+    """The rows that are in `pairs`, or in variable-ratio sets, each once with its target's row_id as stratum_id."""
+    target = "IF(match_round = 1, target_row_id, NULL)" if "match_round" in pairs.columns else "target_row_id"
+    strata = pairs.selectExpr(*keys, "target_row_id AS stratum_id", f"stack(2, {target}, comparator_row_id) AS row_id")
     return population.join(strata.hint("merge"), [*keys, "row_id"])
 
 

@@ -43,6 +43,63 @@ def cox(population: pd.DataFrame, stratum=0) -> tuple[float, float]:
     return beta, information**-0.5
 
 
+def risk_sets(population: pd.DataFrame, stratum) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows are events, and for each event which rows are at risk."""
+    time, stratum = population.survival_time.to_numpy(), np.asarray(stratum)
+    event = population.outcome_count.to_numpy() > 0
+    return event, (time >= time[event, None]) & (stratum == stratum[event, None])
+
+
+def cox_with_terms(population: pd.DataFrame, terms) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients and standard errors by short Newton steps; NaN if they do not come to rest."""
+    x = np.column_stack([population[term.split(":")].astype(float).prod(axis=1) for term in terms])
+    x, (event, at_risk), beta = x - x.mean(axis=0), risk_sets(population, population.stratum_id), np.zeros(len(terms))
+    for _ in range(200):
+        shares = at_risk * np.exp(x @ beta)
+        shares /= shares.sum(axis=1, keepdims=True)
+        means = shares @ x
+        information = (x.T * shares.sum(axis=0)) @ x - means.T @ means
+        if abs(beta).max() > 12 or np.linalg.eigvalsh(information)[0] < 1e-9:
+            break
+        step = np.linalg.solve(information, (x[event] - means).sum(axis=0))
+        if abs(step).max() < 1e-10:
+            return beta, np.sqrt(np.linalg.inv(information).diagonal())
+        beta += step / max(2 * abs(step).max(), 1)
+    return np.full((2, len(terms)), math.nan)
+
+
+def profile_interval(population: pd.DataFrame, stratum) -> list[float]:
+    """The ratio and its bounds on the exact log likelihood between -10 and 10, by bisection."""
+    arm, (event, at_risk) = population.treatment.to_numpy(), risk_sets(population, stratum)
+    targets, comparators = at_risk @ arm, at_risk @ (1 - arm)
+    if not (targets * comparators).any():
+        return [math.nan] * 3
+
+    def height(beta):
+        return (beta * arm[event] - np.log(targets * math.exp(beta) + comparators)).sum()
+
+    def slope(beta):
+        return (arm[event] - targets / (targets + comparators * math.exp(-beta))).sum()
+
+    def root(function, inside, end):
+        if function(end) > 0:
+            return math.nan
+        for _ in range(60):
+            middle = (inside + end) / 2
+            inside, end = (middle, end) if function(middle) > 0 else (inside, middle)
+        return inside
+
+    top = -10 if slope(-10) <= 0 else 10 if slope(10) >= 0 else root(slope, -10, 10)
+    bounds = (root(lambda beta: height(beta) - height(top) + 1.920729, top, end) for end in (-10, 10))
+    return np.exp([top if abs(top) < 10 else math.nan, *bounds]).tolist()
+
+
+def arm_totals(population: pd.DataFrame) -> list[int]:
+    """The subjects, days and outcomes, each of the target and then of the comparator arm."""
+    values = (1, population.survival_time, population.outcome_count > 0)
+    return [int((value * (population.treatment == arm)).sum()) for value in values for arm in (1, 0)]
+
+
 def assert_estimates(row, log_rr: float, se: float, ratio: str = "rr") -> None:
     names = (f"log_{ratio}", f"se_log_{ratio}", ratio, "ci95_lb", "ci95_ub", "p")
     bounds = np.exp([log_rr, log_rr - 1.96 * se, log_rr + 1.96 * se])
