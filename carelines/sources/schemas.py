@@ -92,6 +92,7 @@ DELIVERY_SCHEMAS = {
     "preference_density": f"""
         {_PAIR}, grid_no int, preference_score double, target_density double, comparator_density double""",
     "propensity_model": f"{_PAIR}, covariate_id bigint, covariate_name string, coefficient double, magnitude_rank int",
+    "likelihood_curve": "database_id string, study_id bigint, log_rr double, log_likelihood double",
     "survival_curves": f"""
         {_POPULATION}, survival_time int, target_survival double, target_survival_lb double,
         target_survival_ub double, comparator_survival double, comparator_survival_lb double,
