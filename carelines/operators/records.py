@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelines.sources.database import Database
+
 
 def conditions(condition_occurrence: DataFrame, *more: str) -> DataFrame:
     """Diagnoses as events: subject_id, concept_id, day and the expressions in `more`."""
@@ -25,6 +27,23 @@ def procedures(procedure_occurrence: DataFrame, *more: str) -> DataFrame:
     )
 
 
+def spans(database: Database, table: str) -> DataFrame:
+    """The events of a table with record_id, source_concept_id, days_supply and the last_day that they last to.
+
+    That is their end date, or else the start plus the supply, or else the next day, and never before the start.
+    A procedure has no id, so its concept stands in.
+    """
+    as_events, *values = {
+        "drug_exposure": (drugs, "drug_exposure_id", "drug_exposure_end_date", "drug_source_concept_id", "days_supply"),
+        "condition_occurrence": (conditions, "condition_occurrence_id", "condition_end_date", "NULL", "NULL"),
+        "procedure_occurrence": (procedures, "procedure_concept_id", "NULL", "NULL", "NULL"),
+    }[table]
+    columns = {"record_id": "bigint", "end_date": "date", "source_concept_id": "bigint", "days_supply": "int"}
+    more = (f"{cast}({value}) AS {name}" for (name, cast), value in zip(columns.items(), values))
+    last_day = F.expr("greatest(day, coalesce(end_date, day + coalesce(days_supply, 1)))")
+    return as_events(getattr(database, table), *more).withColumn("last_day", last_day).drop("end_date")
+
+
 def periods(observation_period: DataFrame) -> DataFrame:
     """The distinct observation periods: subject_id, period_start and period_end, both ends included."""
     return observation_period.selectExpr(
