@@ -42,7 +42,7 @@ def target_cohorts(diagnosed: DataFrame, persons: DataFrame, periods: DataFrame,
         .groupBy("subject_id", F.expr("first_diagnosis AS cohort_start_date"))
         .agg(F.expr("max(period_end) AS cohort_end_date"))
         .withColumn("year", F.year("cohort_start_date"))
-        .join(years, "year")
+        .join(lookup(years), "year")
         .select(*COHORT_COLUMNS)
     )
 

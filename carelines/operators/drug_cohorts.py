@@ -153,7 +153,7 @@ def _entries(database: Database, roles: DataFrame, criteria: EntryCriteria, peri
             F.expr("max(days_supply) AS days_supply"),
             (F.count_distinct(told_apart) if counted else F.lit(1)).alias("records"),
         )
-        .repartition("subject_id")
+        .transform(database.gathered_by_person)
         .join(
             periods.withColumnRenamed("subject_id", "observed_id"),
             F.expr("subject_id = observed_id AND day BETWEEN period_start AND period_end"),

@@ -1,11 +1,13 @@
 """The tables of a study as attributes, each built from the ones before it when it is first asked for.
 
-`Cohorts` builds from the records and `StoredCohorts` reads what the cohort job stored; `Treatments` and
-`Comparisons` work on either. A table that several later steps read is written once to the scratch folder.
+`Cohorts` builds from the records, `BucketedCohorts` from records that were loaded by person, and `StoredCohorts` reads
+what the cohort job stored; `Treatments` and `Comparisons` work on any of them. A table that several later steps read
+is written once to the scratch folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +24,22 @@ from carelines.operators import (
     populations,
     prescriptions,
     records,
+    timeline,
 )
+from carelines.operators.cohort_specs import CohortSpec
 from carelines.operators.definitions import DRUG_CLASS, NEGATIVE_CONTROL, NEW_USER, OUTCOME, TARGET, DrugClass
 from carelines.operators.joins import lookup
+from carelines.operators.look_back import in_prior_year
 from carelines.operators.rules import STUDY_CRITERIA, EntryCriteria
-from carelines.operators.staging import materialise
-from carelines.operators.vocabulary import resolve_concept_sets
+from carelines.operators.staging import materialise, union_all
+from carelines.operators.vocabulary import named, resolve_concept_sets
 from carelines.protocol import Protocol
 from carelines.sources.database import Database
+from carelines.sources.person_buckets import PersonBuckets
 from carelines.sources.store import Store
 
+KIDNEY_SET = "kidney"
+
 
 class Cohorts:
     """The cohorts that the settings define, built from the records; `criteria` decide who enters a drug cohort."""
@@ -130,11 +138,60 @@ class Cohorts:
         """The persons who are observed across the study's years."""
         return prescriptions.observed_persons(self.persons, self.periods, protocol.start, protocol.end)
 
+    def from_specs(self, specs: Sequence[CohortSpec]) -> DataFrame:
+        """Cohorts that are defined by `specs` rather than by the settings."""
+        return timeline.build_cohorts(specs, self.database, self.concept_sets)
+
+    def with_kidney_disease(self, index: DataFrame) -> DataFrame:
+        """The index rows with a kidney diagnosis in the year up to their date, each marked `kidney`."""
+        diagnoses = self.conditions.join(named(self.concept_sets, KIDNEY_SET), "concept_id")
+        return in_prior_year(index, diagnoses.selectExpr("subject_id", "day", "true AS kidney"))
+
     def reusable(self, table: DataFrame) -> DataFrame:
         """One of this object's tables in a form that is cheap to read several times."""
         return materialise(table)
 
 
+class BucketedCohorts(Cohorts):
+    """The same cohorts from the records in `PersonBuckets`, whose windows and joins on the person need no shuffle.
+
+    No cohort looks beyond one person, so each is built apart for the buckets and for the few busy persons.
+    """
+
+    def __init__(self, database: Database, loaded: PersonBuckets, criteria: EntryCriteria = STUDY_CRITERIA):
+        super().__init__(loaded.whole(database), criteria)
+        self.parts = [Cohorts(part, criteria) for part in loaded.parts(database)]
+        for part in self.parts:
+            part.concept_sets = self.concept_sets
+
+    def _from_parts(self, build: Callable[[Cohorts], DataFrame]) -> DataFrame:
+        return union_all(map(build, self.parts))
+
+    @cached_property
+    def diagnosed(self) -> DataFrame:
+        return self._from_parts(lambda part: part.diagnosed)
+
+    @cached_property
+    def targets(self) -> DataFrame:
+        return self._from_parts(lambda part: part.targets)
+
+    @cached_property
+    def treatment_spans(self) -> DataFrame:
+        return self._from_parts(lambda part: part.treatment_spans)
+
+    def entries(self, criteria: EntryCriteria, *kinds: str) -> DataFrame:
+        return self._from_parts(lambda part: part.entries(criteria, *kinds))
+
+    def qualified_spans(self, *kinds: str) -> DataFrame:
+        return self._from_parts(lambda part: part.qualified_spans(*kinds))
+
+    def outcome_episodes(self, outcomes: DataFrame, episode_days: int = cohorts.OUTCOME_EPISODE_DAYS) -> DataFrame:
+        return self._from_parts(lambda part: part.outcome_episodes(outcomes, episode_days))
+
+    def from_specs(self, specs: Sequence[CohortSpec]) -> DataFrame:
+        return self._from_parts(lambda part: part.from_specs(specs))
+
+
 class StoredCohorts(Cohorts):
     """The cohorts as `create_cohorts` left them in a store. Each kind reads only its own partitions."""
 
