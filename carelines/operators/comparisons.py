@@ -73,18 +73,33 @@ def pair_members(new_users: DataFrame, comparison: DataFrame) -> DataFrame:
     return new_users.join(arms, "cohort_id").withColumn("in_both", arms_of_person > 1)
 
 
-def comparison_covariates(members: DataFrame, database: Database) -> DataFrame:
+def comparison_covariates(members: DataFrame, database: Database, use_lists: bool = True) -> DataFrame:
     """The features for each pair's propensity model: one row per member of one arm only and covariate.
 
-    Condition and drug groups follow the pair's excluded and included concepts, which keep the treatments
-    themselves out of the model. Covariates too rare to learn from are dropped. A person's history is read once per
-    start date, however many pairs they are in. `members` should be stored.
+    Covariates too rare to learn from are dropped, and with `use_lists` those that are not `allowed_by_lists`.
+    A person's history is read once per start date, however many pairs they are in. `members` should be stored.
     """
     index = members.where("NOT in_both").selectExpr(*PAIR, "subject_id", "treatment", "cohort_start_date AS index_date")
     start = ["subject_id", "index_date"]
     held = default_covariates(index.select(*start).distinct(), database).groupBy(*start)
     described = materialise(index.join(held.agg(F.expr("collect_list(covariate_id) AS covariate_ids")), start))
     features = described.withColumn("covariate_id", F.explode("covariate_ids"))
+    common = (
+        features.groupBy(*PAIR, "covariate_id")
+        .agg(F.expr("count(*) AS holders"))
+        .join(index.groupBy(*PAIR).agg(F.expr("count(*) AS members")), list(PAIR))
+        .where(f"holders * {RAREST_COVARIATE} >= members")
+        .select(*PAIR, "covariate_id")
+    )
+    kept = allowed_by_lists(common, database) if use_lists else common
+    return features.join(lookup(kept), kept.columns).select(*PAIR, "subject_id", "covariate_id", "treatment")
+
+
+def allowed_by_lists(rows: DataFrame, database: Database) -> DataFrame:
+    """The rows whose covariate_id the excluded and included concepts of their pair allow.
+
+    The lists bear on condition and drug groups only, and keep the treatments themselves out of a model.
+    """
     listed = database.comparison.selectExpr(
         *PAIR, "stack(2, true, excluded_concept_ids, false, included_concept_ids) AS (excluded, ids)"
     ).select(*PAIR, "excluded", F.explode(listed_ids("ids")).alias("concept_id"))
@@ -94,17 +109,13 @@ def comparison_covariates(members: DataFrame, database: Database) -> DataFrame:
         .agg(F.expr("bool_or(excluded) AS excluded"))
     )
     restricted = listed.groupBy(*PAIR).agg(F.expr("bool_or(NOT excluded) AS unlisted_excluded"))
-    kept = (
-        features.groupBy(*PAIR, "covariate_id")
-        .agg(F.expr("count(*) AS holders"), F.expr(f"{CODE} AS code"))
-        .join(index.groupBy(*PAIR).agg(F.expr("count(*) AS members")), list(PAIR))
-        .where(f"holders * {RAREST_COVARIATE} >= members")
+    return (
+        rows.withColumn("code", F.expr(CODE))
         .join(verdicts, [*PAIR, "code"], "left")
         .join(restricted, list(PAIR), "left")
         .where(f"{ANALYSIS} NOT IN {CONDITION_GROUP, DRUG_GROUP} OR NOT coalesce(excluded, unlisted_excluded, false)")
-        .select(*PAIR, "covariate_id")
+        .select(*rows.columns)
     )
-    return features.join(lookup(kept), kept.columns).select(*PAIR, "subject_id", "covariate_id", "treatment")
 
 
 def exposure_dates(new_users: DataFrame) -> DataFrame:

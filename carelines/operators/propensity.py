@@ -48,6 +48,16 @@ def member_features(members: DataFrame, covariates: DataFrame) -> DataFrame:
     )
 
 
+def narrowed_features(features: DataFrame, kept: DataFrame) -> DataFrame:
+    """`member_features` with only the covariates that `kept` lists for their pair, the `INTERCEPT` among them."""
+    held = features.withColumn("covariate_id", F.explode("covariate_ids"))
+    return (
+        held.join(lookup(kept.select(*PAIR, "covariate_id")), [*PAIR, "covariate_id"])
+        .groupBy(*features.drop("covariate_ids").columns)
+        .agg(F.expr("sort_array(collect_list(covariate_id)) AS covariate_ids"))
+    )
+
+
 def propensity_models(features: DataFrame, penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """The intercept and non-zero coefficients of every pair that has both arms, from stored `member_features`.
 
@@ -82,7 +92,10 @@ def propensity_scores(features: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def penalty_search(
-    features: DataFrame, penalties: Sequence[float] = CANDIDATE_PENALTIES, folds: int = FOLDS
+    features: DataFrame,
+    penalties: Sequence[float] = CANDIDATE_PENALTIES,
+    folds: int = FOLDS,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The cross-validated log loss of each penalty, and the one chosen, for pairs with both arms in two folds."""
     folded = features.selectExpr("*", f"{_fold(folds)} AS fold")
@@ -92,7 +105,7 @@ def penalty_search(
         .groupBy(*PAIR)
         .agg(F.expr("sum(count) AS members"), F.expr("least(sum(treatment), sum(1 - treatment)) AS fewest_folds"))
     )
-    models = _fit(features, sizes.where("fewest_folds >= 2"), penalties, folds, MAX_ITERATIONS)
+    models = _fit(features, sizes.where("fewest_folds >= 2"), penalties, folds, max_iterations)
     best_first = Window.partitionBy(*PAIR).orderBy("log_loss", F.desc("penalty"))
     return (
         _log_odds(folded, models, [*PAIR, "fold"])
@@ -123,22 +136,22 @@ def _log_odds(features: DataFrame, models: DataFrame, keys: Sequence[str]) -> Da
 
 
 def _fit(features: DataFrame, sizes: DataFrame, penalties: Sequence[float], folds: int, limit: int) -> DataFrame:
-    """Fit each pair in `sizes` with each penalty: once without each fold, or once in all if there are none."""
-    spark = features.sparkSession
-    pairs, found = concurrently(spark, sizes.collect, features.selectExpr("explode(covariate_ids)").distinct().collect)
-    if not pairs:
-        return local_frame(spark, [], _MODEL_SCHEMA)
-    vocabulary = sorted(row[0] for row in found)
-    encoder = CountVectorizerModel.from_vocabulary([str(word) for word in vocabulary], "words", "features")
-    words = F.expr(f"CAST(array_remove(covariate_ids, {INTERCEPT}L) AS array<string>)")
-    encoded = encoder.transform(features.withColumn("words", words))
-
-    def design_of(pair) -> DataFrame:
-        rows = in_partitions(encoded, PAIR, [pair[:2]]).select("subject_id", "treatment", "features")
+    """Fit each pair in `sizes` with each penalty: once without each fold, or once in all if there are none.
+
+    Each pair has its own columns and order of rows, so its model is the same whichever others are fitted beside it.
+    """
+    spark, pairs = features.sparkSession, sizes.collect()
+
+    def design_of(pair) -> tuple[list[int], DataFrame]:
+        own = in_partitions(features, PAIR, [pair[:2]])
+        vocabulary = sorted(row[0] for row in own.selectExpr("explode(covariate_ids)").distinct().collect())
+        encoder = CountVectorizerModel.from_vocabulary([str(word) for word in vocabulary], "words", "features")
+        words = F.expr(f"CAST(array_remove(covariate_ids, {INTERCEPT}L) AS array<string>)")
+        rows = encoder.transform(own.withColumn("words", words)).select("subject_id", "treatment", "features")
         tasks = math.ceil(pair.members / _MEMBERS_PER_TASK)
-        return checkpointed(rows.repartition(tasks, "subject_id").sortWithinPartitions("subject_id"))
+        return vocabulary, checkpointed(rows.repartition(tasks, "subject_id").sortWithinPartitions("subject_id"))
 
-    def fit(pair, design: DataFrame, fold: int, penalty: float) -> list[tuple]:
+    def fit(pair, vocabulary: list[int], design: DataFrame, fold: int, penalty: float) -> list[tuple]:
         model = LogisticRegression(
             labelCol="treatment",
             regParam=penalty,
@@ -154,7 +167,7 @@ def _fit(features: DataFrame, sizes: DataFrame, penalties: Sequence[float], fold
 
     designs = concurrently(spark, *(partial(design_of, pair) for pair in pairs))
     fits = [
-        partial(fit, pair, design, fold, penalty)
+        partial(fit, pair, *design, fold, penalty)
         for penalty in sorted(penalties)
         for pair, design in zip(pairs, designs)
         for fold in range(folds) or [_NO_FOLD]
