@@ -44,11 +44,11 @@ def comorbidity_indices(index: DataFrame, database: Database) -> DataFrame:
         .groupBy(*index.columns, "index_name", "component")
         .agg(F.expr("max(points) AS points"))
         .groupBy(*index.columns)
-        .agg(*(F.expr(f"int(sum(IF(index_name = '{name}', points, 0))) AS {name}") for name in INDICES))
+        .agg(*(F.expr(f"sum(IF(index_name = '{name}', points, 0)) AS {name}") for name in INDICES))
         .join(records.persons(database.person), "subject_id", "left")
         .withColumn("age", F.expr("year(index_date) - year_of_birth"))
         .withColumn("chads2_vasc", F.expr(f"chads2_vasc + {_DEMOGRAPHIC_POINTS}"))
-        .selectExpr(*index.columns, *INDICES, *(f"{defined.get(name, 0)} AS {name}_components" for name in INDICES))
+        .selectExpr(*index.columns, *INDICES, *(f"{defined.get(name, 0)}L AS {name}_components" for name in INDICES))
     )
 
 

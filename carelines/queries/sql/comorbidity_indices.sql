@@ -10,16 +10,16 @@ WITH covered AS (
     JOIN covered ON concept_id = condition_concept_id
     WHERE line = 1 GROUP BY ALL
 ), defined AS (
-    SELECT (count(DISTINCT component) FILTER (index_name = 'charlson'))::INT AS charlson_components,
-           (count(DISTINCT component) FILTER (index_name = 'dcsi'))::INT AS dcsi_components,
-           (count(DISTINCT component) FILTER (index_name = 'chads2_vasc'))::INT AS chads2_vasc_components
+    SELECT (count(DISTINCT component) FILTER (index_name = 'charlson'))::BIGINT AS charlson_components,
+           (count(DISTINCT component) FILTER (index_name = 'dcsi'))::BIGINT AS dcsi_components,
+           (count(DISTINCT component) FILTER (index_name = 'chads2_vasc'))::BIGINT AS chads2_vasc_components
     FROM comorbidity_item
 ), scores AS (
     SELECT class_id, subject_id, line_start AS index_date,
-           sum(if(index_name = 'charlson', points, 0))::INT AS charlson,
-           sum(if(index_name = 'dcsi', points, 0))::INT AS dcsi,
+           sum(if(index_name = 'charlson', points, 0))::BIGINT AS charlson,
+           sum(if(index_name = 'dcsi', points, 0))::BIGINT AS dcsi,
            (sum(if(index_name = 'chads2_vasc', points, 0)) + max((gender_concept_id = 8532)::INT
-               + (year(line_start) - year_of_birth >= 65)::INT + (year(line_start) - year_of_birth >= 75)::INT))::INT
+               + (year(line_start) - year_of_birth >= 65)::INT + (year(line_start) - year_of_birth >= 75)::INT))::BIGINT
                AS chads2_vasc
     FROM treatment_ends LEFT JOIN illnesses USING (class_id, subject_id) JOIN person ON person_id = subject_id
     WHERE line = 1 GROUP BY class_id, subject_id, line_start
