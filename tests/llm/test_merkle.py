@@ -75,3 +75,15 @@ def test_null_and_equal_keys_keep_their_place_in_the_order(spark):
     keys = local_frame(spark, zip([None, *[1] * 9, *[5] * 9]), "key long")
     following = [(None, 1), *[(1, 1)] * 8, (1, 5), (5, 1), *[(5, 5)] * 8]
     assert rows(with_successor(keys, "key", wrap=True), "key", "next.key") == following
+
+
+def test_likeness_is_the_plain_share_of_common_sentences_by_length(spark):
+    def plain_likeness(*texts):
+        left, right = (set(re.split("\n|(?<=[.!?]) ", text or "")) for text in texts)
+        return sum(len(own) + 1 for own in left & right) / sum(len(own) + 1 for own in left | right)
+
+    pairs = [(prose(seed), prose(seed)[: 20 * seed] + prose(seed + 1)) for seed in range(30)]
+    pairs += [(text, "one") for _, text in odd_rows()]
+    both = local_frame(spark, [(number, *pair) for number, pair in enumerate(pairs)], "n int, a string, b string")
+    found = both.select("n", likeness(merkle_tree(F.col("a")), merkle_tree(F.col("b"))))
+    assert [value for _, value in rows(found)] == approx([plain_likeness(*pair) for pair in pairs])
