@@ -1,18 +1,33 @@
 """Diagnostics of scored populations that other tools hand over, stored study by study."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carelines.functions.privacy import MIN_CELL_COUNT
 from carelines.operators import survival
 from carelines.operators.balance import balance_from_records
+from carelines.operators.cox import OutcomeModel, fit_outcome_models
+from carelines.operators.hazards import SUBGROUPS
+from carelines.operators.joins import join_on_hot_key
 from carelines.operators.scores import stratify, with_strata
+from carelines.operators.staging import materialise
+from carelines.plans.study import Cohorts
 from carelines.sources.database import Database
 from carelines.sources.store import Store, in_partitions
 
 STUDY = ["study_id"]
 
+# What an outcome model can have as terms besides treatment. Age is in decades.
+TRAITS = {"age": "(year(cohort_start_date) - year_of_birth) / 10", "kidney": "kidney IS NOT NULL", **SUBGROUPS}
+
+_ADJUSTED = ("treatment", "age", "female", "kidney")
+OUTCOME_MODELS = (
+    OutcomeModel("adjusted", _ADJUSTED),
+    OutcomeModel("joint", (*_ADJUSTED, "age_75_plus", "treatment:female", "treatment:kidney", "treatment:age_75_plus")),
+)
+
 
 def _per_study(work: Store, name: str, population: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply `build` to the studies that the stored table lacks, and return it for all studies of `population`."""
@@ -38,3 +53,21 @@ def stored_survival_curves(population: DataFrame, work: Store, min_cell_count: i
         return survival.published_survival_curves(curves, STUDY, min_cell_count)
 
     return _per_study(work, f"study_curves_min_{min_cell_count}", population, build)
+
+
+def with_traits(population: DataFrame, source: Cohorts) -> DataFrame:
+    """The rows whose subject is a known person, with the `TRAITS` of that person at their cohort_start_date."""
+    start = F.struct("subject_id", "cohort_start_date").alias("start")
+    index = materialise(population.selectExpr("subject_id", "cohort_start_date AS index_date").distinct())
+    traits = materialise(
+        index.join(source.persons, "subject_id")
+        .join(source.with_kidney_disease(index), index.columns, "left")
+        .withColumnRenamed("index_date", "cohort_start_date")
+        .select(start, *(F.expr(value).alias(name) for name, value in TRAITS.items()))
+    )
+    return join_on_hot_key(population.select("*", start), traits, "start").drop("start")
+
+
+def adjusted_hazard_ratios(source: Cohorts, models: Sequence[OutcomeModel] = OUTCOME_MODELS) -> DataFrame:
+    """Every term of every model for each study, within its propensity strata, and the status of each fit."""
+    return fit_outcome_models(with_traits(stratify(source.database.scored_population, STUDY), source), STUDY, models)

@@ -1,14 +1,17 @@
 """Queries on records, code lists, cohorts and prescriptions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelines.operators import cohorts, drug_cohorts, prescriptions, records, sketches
+from carelines.operators.cohort_specs import CohortSpec
 from carelines.operators.definitions import DRUG_CLASS, NEW_USER, OUTCOME, cohort_ids
 from carelines.operators.rules import ANY_ENTRY, CONFIRMED_CRITERIA, EntryCriteria
 from carelines.operators.staging import union_all
 from carelines.operators.vocabulary import resolve_concept_sets
-from carelines.plans import cohort_jobs, loading
+from carelines.plans import cohort_definitions, cohort_jobs, loading
 from carelines.plans.outputs import Outputs
 from carelines.plans.study import Cohorts
 from carelines.protocol import DEFAULT_PROTOCOL, Protocol
@@ -79,6 +82,34 @@ def cohorts_from_rules(
     return cohort_jobs.store_rule_cohorts(Cohorts.at(spark, folder), criteria, Outputs.at(spark, output).work)
 
 
+def run_cohort_definitions(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    specs: Sequence[CohortSpec] | None = None,
+    table: str = "defined_cohort",
+) -> DataFrame:
+    """Build cohorts from `specs` and store them in `table`; by default the new fractures of frail persons."""
+    study = Cohorts.at(spark, folder)
+    specs = cohort_definitions.fragility_specs(study.database.cohort_definition) if specs is None else specs
+    stored = cohort_definitions.run_cohort_definitions(specs, study, Outputs.at(spark, output).work, table)
+    return stored.drop("period_end")
+
+
+def study_cohorts_from_specs(spark: SparkSession, folder: str) -> DataFrame:
+    """The study's target, drug and outcome cohorts, stated as specs and built together in one pass over the records."""
+    study = Cohorts.at(spark, folder)
+    specs = cohort_definitions.study_specs(study.database.cohort_definition)
+    return study.from_specs(specs).select(*cohorts.COHORT_COLUMNS)
+
+
+def study_cohorts_from_buckets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The study's target, drug and outcome cohorts without a shuffle, from records that are loaded once by person."""
+    study = loading.cohorts_by_person(Database.at(spark, folder), Outputs.at(spark, output).work)
+    kinds = (study.targets, study.treatment_spans, study.new_users, study.outcomes)
+    return union_all(kind.select(*cohorts.COHORT_COLUMNS) for kind in kinds)
+
+
 def outcome_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Fracture episodes, in which the repeated claims for one fracture are merged."""
     return Cohorts.at(spark, folder).outcomes

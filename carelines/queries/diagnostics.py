@@ -1,13 +1,19 @@
 """Queries on the scored populations of other studies: strata, matches, balance, hazards and survival."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelines.layout import SUBJECT_COUNTS
-from carelines.operators import balance, hazards, matching, records, scores, sketches, survival
-from carelines.plans.diagnostics_jobs import STUDY, stored_balance, stored_survival_curves
+from carelines.operators import balance, hazards, likelihood, matching, records, scores, sketches, survival
+from carelines.operators.cox import OutcomeModel
+from carelines.plans import diagnostics_jobs
+from carelines.plans.diagnostics_jobs import OUTCOME_MODELS, STUDY, stored_balance, stored_survival_curves
 from carelines.plans.outputs import Outputs
+from carelines.plans.study import Cohorts
 from carelines.protocol import DEFAULT_PROTOCOL, Protocol
 from carelines.sources.database import Database
+from carelines.sources.folders import freeing_steps
 
 
 def _population(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +100,31 @@ def matched_hazard_ratios(spark: SparkSession, folder: str, output: str | None =
     return hazards.matched_hazard_ratios(matched, STUDY).drop("p")
 
 
+def variable_ratio_hazard_ratios(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each study's hazard ratio within its variable-ratio sets, which are stored, so that every comparator counts."""
+    with freeing_steps(spark):
+        sets = Outputs.at(spark, output).work.write("matched_sets", variable_ratio_matching(spark, folder))
+    return hazards.conditional_hazard_ratios(matching.matched_rows(_population(spark, folder), sets, STUDY), STUDY)
+
+
+def adjusted_hazard_ratios(
+    spark: SparkSession, folder: str, output: str | None = None, models: Sequence[OutcomeModel] = OUTCOME_MODELS
+) -> DataFrame:
+    """The treatment effect adjusted for age, gender and kidney disease, and all its interactions fitted jointly.
+
+    The published table also has each model's status, which says why it has no estimates if it has none.
+    """
+    with freeing_steps(spark):
+        fits = diagnostics_jobs.adjusted_hazard_ratios(Cohorts.at(spark, folder), models)
+        return Outputs.at(spark, output).results.write("adjusted_hazard_ratios", fits.hint("rebalance")).drop("status")
+
+
+def profile_likelihood_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each study's stratified hazard ratio with bounds from its likelihood; one-sided if an arm has no outcome."""
+    curves = likelihood.likelihood_curves(_stratified(spark, folder), STUDY)
+    return likelihood.profile_intervals(curves, STUDY).drop("informative_sites")
+
+
 def subgroup_interactions(spark: SparkSession, folder: str, protocol: Protocol = DEFAULT_PROTOCOL) -> DataFrame:
     """Whether each study's effect differs for women and for persons aged 75 or more."""
     stratified, persons = _stratified(spark, folder), records.persons(Database.at(spark, folder).person)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelines.analysis_plan import SENSITIVITY_PLAN, AnalysisPlan
 from carelines.layout import PAIR, POPULATION_KEY, QUESTION, SUBJECT_COUNTS
 from carelines.operators import calibration, comparisons, hazards, populations, propensity
 from carelines.operators.staging import fan_out, materialise
-from carelines.plans import effect_jobs, whole_study
+from carelines.plans import effect_jobs, planned_jobs, protected_counts, whole_study
 from carelines.plans.effect_jobs import EffectAnalyses
 from carelines.plans.outputs import Outputs
 from carelines.plans.study import Cohorts, Comparisons
@@ -53,6 +54,13 @@ def attrition_table(
     return Outputs.at(spark, output).results.write("attrition_table", table)
 
 
+def publish_protected_counts(
+    spark: SparkSession, folder: str, output: str | None = None, protocol: Protocol = DEFAULT_PROTOCOL
+) -> DataFrame:
+    """Export pathway and attrition counts so that no small one can be had by subtraction; returns them for review."""
+    return protected_counts.publish_protected_counts(Cohorts.at(spark, folder), Outputs.at(spark, output), protocol)
+
+
 def arm_incidence(spark: SparkSession, folder: str) -> DataFrame:
     """Persons, days at risk, outcomes and their rate in each arm of every population."""
     return populations.arm_incidence(Comparisons.at(spark, folder).exits, POPULATION_KEY)
@@ -87,6 +95,13 @@ def propensity_penalty_search(spark: SparkSession, folder: str, output: str | No
     return propensity.penalty_search(analyses.features)
 
 
+def propensity_diagnostics(
+    spark: SparkSession, folder: str, output: str | None = None, protocol: Protocol = DEFAULT_PROTOCOL
+) -> DataFrame:
+    """Whether each pair's propensity model is usable, with and without its lists of excluded and included concepts."""
+    return planned_jobs.propensity_diagnostics(Cohorts.at(spark, folder), Outputs.at(spark, output), protocol)
+
+
 def crude_hazard_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Hazard ratios without any adjustment, for all pairs, outcomes and controls."""
     estimates = hazards.hazard_ratios(Comparisons.at(spark, folder).exits, POPULATION_KEY)
@@ -116,3 +131,14 @@ def run_subgroup_analyses(
 ) -> DataFrame:
     """Whether each effect differs for the old and for kidney patients. Reuses the populations found in `output`."""
     return effect_jobs.run_subgroup_analyses(Cohorts.at(spark, folder), Outputs.at(spark, output), protocol)
+
+
+def run_planned_analyses(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    protocol: Protocol = DEFAULT_PROTOCOL,
+    plan: AnalysisPlan = SENSITIVITY_PLAN,
+) -> DataFrame:
+    """Calibrated hazard ratios for the analyses of a `plan`; by default trimmed and with cross-validated scores."""
+    return planned_jobs.run_planned_analyses(Cohorts.at(spark, folder), Outputs.at(spark, output), plan, protocol)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from carelines.layout import ESTIMATE_KEY, RESULT_KEY
-from carelines.operators import calibration, reports
+from carelines.operators import calibration, growing_error, reports
 from carelines.plans import export_jobs, network_jobs
 from carelines.plans.outputs import Outputs
 from carelines.plans.study import Comparisons
@@ -54,6 +54,16 @@ def control_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return calibration.control_coverage(calibrated, database.cohort_definition)
 
 
+def left_out_calibration(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Intervals corrected for error that grows with the effect; publishes how often they cover unseen controls."""
+    database, outputs = Database.at(spark, folder), Outputs.at(spark, output)
+    calibrated = growing_error.left_out_calibration(_main_effects(database), database.cohort_definition)
+    fitted = ("true_effect", "controls", *growing_error.PARAMETERS, *growing_error.CALIBRATED, "covered")
+    stored = outputs.work.write("left_out_calibration", calibrated.select(*RESULT_KEY, *fitted))
+    outputs.results.write("left_out_coverage", growing_error.left_out_coverage(stored))
+    return stored
+
+
 def control_results(spark: SparkSession, folder: str) -> DataFrame:
     """Each control's estimate beside its true effect, raw and calibrated: the points of a calibration plot."""
     database = Database.at(spark, folder)

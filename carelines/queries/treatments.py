@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelines.operators import comorbidity, covariates, custom_covariates, lines, pathways, persistence
 from carelines.operators.custom_covariates import STUDY_BUILDERS, CovariateBuilder
 from carelines.operators.definitions import DRUG_CLASS, TARGET, cohort_ids
+from carelines.operators.era_covariates import covariates_from_eras
 from carelines.operators.staging import concurrently, materialise
 from carelines.plans import cohort_jobs, treatment_jobs
 from carelines.plans.outputs import Outputs
@@ -150,6 +151,13 @@ def default_covariates(spark: SparkSession, folder: str, output: str | None = No
     return stored.selectExpr("*", f"{covariates.ANALYSIS} AS analysis_id").drop("index_date")
 
 
+def era_covariates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The drug and condition groups whose eras reach into each first-line starter's last year, month and first day."""
+    study = Treatments.at(spark, folder)
+    features = covariates_from_eras(materialise(study.starters), study.database)
+    return Outputs.at(spark, output).work.write("era_covariates", features).drop("index_date")
+
+
 def binary_covariate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How common every baseline feature is in each first-line class."""
     study = Treatments.at(spark, folder)

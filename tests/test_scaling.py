@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from carelines.cli import named_queries
 from carelines.operators import covariates, joins, records
 from carelines.operators.look_back import in_prior_year
+from carelines.operators.membership import likely_members
 from carelines.operators.staging import local_frame
 from carelines.plans.study import Cohorts, Treatments
 from tests.building import CLASS_A, DIAGNOSIS, DRUG_A, ORIGIN, configured, period, rows, small_database
@@ -65,7 +66,7 @@ def test_the_prescriptions_are_scanned_no_more_often_than_needed(spark, awkward,
     assert sum(scans) == most
 
 
-@pytest.mark.parametrize("name", ["default_covariates", "covariate_balance", "load_health_records"])
+@pytest.mark.parametrize("name", ["default_covariates", "era_covariates", "covariate_balance", "load_health_records"])
 def test_the_rows_are_the_same_when_nothing_is_broadcast_and_hot_keys_are_salted(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
@@ -73,14 +74,25 @@ def test_the_rows_are_the_same_when_nothing_is_broadcast_and_hot_keys_are_salted
         assert_same_rows(named_queries()[name](spark, awkward.folder), awkward.sql.table(name))
 
 
-def test_a_look_back_reads_only_its_years_and_drops_other_persons_at_the_first_shuffle(spark, awkward, monkeypatch):
+def test_a_look_back_reads_only_its_years_and_drops_other_persons_before_any_shuffle(spark, awkward, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     index = local_frame(spark, [(7, ORIGIN)], "subject_id long, index_date date")
     with configured(spark, NOTHING_IS_SMALL | {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(in_prior_year(index, Cohorts.at(spark, awkward.folder).conditions))
     assert "GreaterThanOrEqual(condition_start_date,2014-01-01)" in plan and "ShuffledHashJoin" not in plan
     down_to_the_scan = re.findall("Exchange|Generate|LeftSemi", plan[: plan.index("FileScan")])
-    assert down_to_the_scan[-4:] == ["Exchange", "Generate", "LeftSemi", "Exchange"]
+    assert down_to_the_scan[-4:] == ["Exchange", "Generate", "Exchange", "LeftSemi"]
+
+
+@pytest.mark.parametrize("size", [0, 1, 20_000])
+def test_what_passes_the_bloom_filter_follows_the_cohort_and_not_the_database(spark, size):
+    events = spark.range(1_000_000).selectExpr("id AS subject_id")
+    members = spark.range(size).selectExpr("int(50 * id) AS subject_id")
+    with configured(spark, NOTHING_IS_SMALL):
+        passed = likely_members(events, members.union(members), ["subject_id"], size)
+        is_member = f"subject_id % 50 = 0 AND subject_id < 50 * {size}"
+        own, everybody = passed.selectExpr(f"count_if({is_member})", "count(*)").first()
+    assert own == size and everybody <= size + 2000
 
 
 def test_a_million_records_and_a_thousand_periods_of_one_person_are_not_multiplied(spark):
