@@ -39,7 +39,7 @@ _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _IN_WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(b" \t"))
 _LINE_END = ord("\n")
 
-# A word competes for a short code with the chunks of text in which it occurs this often, if it has at most so many bytes.
+# A word can get a short code if some chunk of text holds it this often, and if it has at most so many bytes.
 _RECURRING = 3
 _LONGEST_CODED = 100
 

@@ -163,6 +163,7 @@ class JaccardJoin:
         size = F.col("size").cast("long")
         prefix = F.floor(size * (100 - self.percent) / 100) + 1 + F.floor(size * EXTRA_PREFIX_PERCENT / 100)
         shareable = size - F.least(prefix, size) + F.sum("count").over(document)
+        reach = shareable * (100 + self.percent) / self.percent - size
         return (
             texts.mapInArrow(lambda batches: shingler.prefixes(batches, CommonShingles(*shared.value)), PREFIXES)
             .selectExpr("IF(anchor IS NULL, shingle, xxhash64(shingle, doc_id)) AS meeting", "doc_id", "size", "anchor")
@@ -170,7 +171,7 @@ class JaccardJoin:
             .where("block IS NOT NULL")
             .groupBy("block", "doc_id", "size")
             .count()
-            .withColumns({"stays": hopeful & essential, "reach": shareable * (100 + self.percent) / self.percent - size})
+            .withColumns({"stays": hopeful & essential, "reach": reach})
             .where("stays")
             .select("block", "doc_id", "size", "reach")
         )

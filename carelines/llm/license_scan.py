@@ -161,8 +161,9 @@ class _Scanner:
 
     def _seeded(self, plain: str) -> set[tuple[int, int, int]]:
         """Start, end and notice of the stretches of words that lie around a seed as the phrase does, but for edits."""
+        aligned = {(number, last + 1 - end) for last, own in self._automaton.iter(plain) for number, end in own}
         stretches = set()
-        for number, at in {(number, last + 1 - end) for last, own in self._automaton.iter(plain) for number, end in own}:
+        for number, at in aligned:
             length, slack = len(self._notices[number].phrase), self._notices[number].max_edits
             for before in _spaces_near(plain, at - 1, slack):
                 ends = _spaces_near(plain, at + length, slack - abs(before + 1 - at))

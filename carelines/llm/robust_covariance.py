@@ -85,7 +85,7 @@ def _starts(points: DataFrame, priors: DataFrame, size: int) -> DataFrame:
 
 
 def _concentrated(fitted: DataFrame, size: int, support: float) -> DataFrame:
-    """The weighted sums of the `support` share of each group that lies nearest its fit; the last shell counts in part."""
+    """The weighted sums of the `support` share of each group nearest its fit; the last shell counts in part."""
     axes = range(size)
     terms = {"n": "1", "w": "weight"} | {f"s{i}": f"weight * x[{i}]" for i in axes}
     terms |= {f"s{i}_{j}": f"weight * x[{i}] * x[{j}]" for i, j in combinations_with_replacement(axes, 2)}

@@ -14,7 +14,7 @@ MAX_CODES = 126 + 128 * len(_BYTES)
 
 
 class WordCodes:
-    """Codes for up to `MAX_CODES` `words`, the shortest for the first. Any list of words gives the same phrases back."""
+    """Codes for up to `MAX_CODES` `words`, the shortest for the first. Any list gives the same phrases back."""
 
     def __init__(self, words: Sequence[bytes]):
         self._word_of = dict(zip(_codes(), words))
