@@ -77,7 +77,7 @@ def _fit(alike: DataFrame, keys: Sequence[str], model: OutcomeModel, max_steps:
     axes = range(len(model.terms))
     values = (" * ".join(f"double(`{column}`)" for column in term.split(":")) for term in model.terms)
     design = alike.dropna(subset=list(model.columns)).selectExpr(
-        *keys, "stratum_id", "survival_time", "subjects", "outcomes", *(f"{own} AS x{i}" for i, own in enumerate(values))
+        *keys, "stratum_id", "survival_time", "subjects", "outcomes", *(f"{x} AS x{i}" for i, x in enumerate(values))
     )
     start = f"struct(NULL, array_repeat(0D, {len(axes)}), NULL, NULL, NULL)"
     running = materialise(
@@ -112,7 +112,7 @@ def _likelihood_sums(design: DataFrame, keys: Sequence[str], axes: range) -> Dat
     moments |= {f"s{i}_{j}": f"weight * x{i} * x{j}" for i, j in combinations_with_replacement(axes, 2)}
     observed = {"outcomes": "outcomes", "o": "outcomes * eta"} | {f"o{i}": f"outcomes * x{i}" for i in axes}
     eta = " + ".join(f"x{i} * fit.beta[{i}]" for i in axes)
-    still_followed = f"(PARTITION BY {', '.join(keys)}, stratum_id ORDER BY survival_time DESC ROWS UNBOUNDED PRECEDING)"
+    at_risk = f"(PARTITION BY {', '.join(keys)}, stratum_id ORDER BY survival_time DESC ROWS UNBOUNDED PRECEDING)"
     vectors = {
         "gradient": [f"o{i} - outcomes * s{i} / s" for i in axes],
         "information": [
@@ -128,7 +128,7 @@ def _likelihood_sums(design: DataFrame, keys: Sequence[str], axes: range) -> Dat
         .withColumn("weight", F.expr("subjects * exp(eta)"))
         .groupBy(*keys, "stratum_id", "survival_time")
         .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in (moments | observed).items()))
-        .selectExpr(*keys, *observed, *(f"sum({name}) OVER {still_followed} AS {name}" for name in moments))
+        .selectExpr(*keys, *observed, *(f"sum({name}) OVER {at_risk} AS {name}" for name in moments))
         .groupBy(*keys)
         .agg(F.expr(sums))
     )

@@ -28,8 +28,8 @@ def treatment_correlations(features: DataFrame) -> DataFrame:
         .groupBy(*PAIR, "covariate_id")
         .agg(*sum_per_arm("1", "holders"))
     )
-    n1, n0 = (F.max(f"{arm}_holders").over(Window.partitionBy(*PAIR)).cast("double") for arm in ("target", "comparator"))
     h1, h0 = F.col("target_holders"), F.col("comparator_holders")
+    n1, n0 = (F.max(own).over(Window.partitionBy(*PAIR)).cast("double") for own in (h1, h0))
     spread = F.sqrt(n1 * n0 * (h1 + h0) * (n1 + n0 - h1 - h0))
     return holders.withColumn("correlation", F.try_divide(h1 * n0 - h0 * n1, spread))
 

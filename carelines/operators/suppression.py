@@ -72,8 +72,10 @@ def protect_attrition(attrition: DataFrame, minimum: int = MIN_CELL_COUNT) -> Da
     offered first, since the results show them too. The settings bound the size of this table.
     """
     unknowns = """array(
-        concat_ws(' ', 'cohort', own), concat_ws(' ', 'both', least(own, other), greatest(own, other)),
-        concat_ws(' ', 'prior', own, other, outcome_id), concat_ws(' ', 'brief', own, other, outcome_id, analysis_id))"""
+        concat_ws(' ', 'cohort', own),
+        concat_ws(' ', 'both', least(own, other), greatest(own, other)),
+        concat_ws(' ', 'prior', own, other, outcome_id),
+        concat_ws(' ', 'brief', own, other, outcome_id, analysis_id))"""
     remaining = "map_from_arrays(slice(unknowns, 1, sequence_number), slice(array(1, -1, -1, -1), 1, sequence_number))"
     cells = (
         attrition.unpivot(list(_STEP), _ATTRITION_COUNTS, "cell", "persons")

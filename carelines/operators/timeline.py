@@ -35,7 +35,8 @@ from carelines.operators.staging import local_frame, union_all
 from carelines.operators.vocabulary import named
 from carelines.sources.database import Database
 
-_SCHEMA = "cohort_id long, subject_id long, cohort_start_date date, cohort_end_date date, entry_dates long, period_end date"
+_SCHEMA = """
+    cohort_id long, subject_id long, cohort_start_date date, cohort_end_date date, entry_dates long, period_end date"""
 _MEMBER = ("subject_id", "cohort_id")
 
 

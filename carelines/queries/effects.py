@@ -20,7 +20,8 @@ def run_study(
 ) -> DataFrame:
     """Run the whole study and return the row counts of its main results.
 
-    Pass `cohorts=False`, `analyses=False` or `export=False` to use what an earlier run stored for that stage.
+    Pass `cohorts=False`, `analyses=False` or `export=False` to use what an earlier run stored for that stage,
+    and `by_person=True` to build the cohorts from records that are stored by person.
     """
     database = Database.checked(spark, folder, *RECORD_TABLES, *VOCABULARY_TABLES, *SETTINGS_TABLES)
     return whole_study.run_study(database, Outputs.at(spark, output), protocol, **stages)

@@ -20,4 +20,4 @@ def fingerprint(tables: Mapping[str, DataFrame]) -> str:
 def file_listing(spark: SparkSession, path: str) -> DataFrame:
     """The name, size and time of every data file under a path. It stands for their rows without reading any."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("path", "length", "unix_micros(modificationTime) AS time").coalesce(shuffle_partitions(spark))
+    return files.selectExpr("path", "length", "unix_micros(modificationTime)").coalesce(shuffle_partitions(spark))

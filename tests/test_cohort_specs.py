@@ -104,7 +104,7 @@ class PlainCohorts:
                 end = self.era_end(spec.exit, who, day) if isinstance(spec.exit, EraEnd) else date.max
                 spans.append((day, min(closes, end, day + timedelta(getattr(spec.exit, "days", 99_999)))))
         merged = chained(spans, 0)
-        return [(spec.cohort_id, who, (start - ORIGIN).days, (end - ORIGIN).days, len(own)) for start, end, own in merged]
+        return [(spec.cohort_id, who, (start - ORIGIN).days, (end - ORIGIN).days, len(on)) for start, end, on in merged]
 
 
 def chained(spans: list[tuple[date, date]], gap: int) -> list[list]:
@@ -139,7 +139,8 @@ def test_nested_groups_and_anchors_match_nested_loops(spark, awkward):
         for n in range(12)
     ]
     plain = PlainCohorts(awkward.expected("FROM concept_sets"))
-    expected = sorted(row for spec in specs for who in {who for _, who in plain.rows} for row in plain.cohort(spec, who))
+    everybody = {who for _, who in plain.rows}
+    expected = sorted(row for spec in specs for who in everybody for row in plain.cohort(spec, who))
     assert len({row[0] for row in expected}) >= 10
     assert rows(Cohorts.at(spark, awkward.folder).from_specs(specs).drop("period_end")) == expected
 

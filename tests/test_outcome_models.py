@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pytest import approx
 
+from carelines import cli
 from carelines.operators import cox, hazards, likelihood
 from carelines.operators.cox import OutcomeModel, fit_outcome_models
 from carelines.operators.staging import local_frame
@@ -17,8 +18,10 @@ from carelines.plans.likelihood_jobs import run_likelihood_pooling
 from carelines.plans.network_jobs import META_ANALYSIS
 from carelines.plans.outputs import Outputs
 from carelines.sources.database import Database
+from carelines.sources.store import CsvStore
 from tests import brute_force
 from tests.building import rows
+from tests.comparing import assert_same_rows
 from tests.test_hazards import STRATIFIED
 
 FOLLOWED = "study_id long, stratum_id long, treatment int, survival_time int, outcome_count int"
@@ -170,6 +173,15 @@ def test_sites_pool_through_their_deliveries_and_a_new_one_replaces_the_last(spa
     assert headers == {"database_id", "database_id,study_id,log_rr,log_likelihood"}
 
 
+@pytest.mark.answers("profile_likelihood_intervals")
+def test_the_command_line_carries_curves_from_a_site_to_the_pool(spark, awkward, tmp_path):
+    cli.main(["curves", "--database", awkward.folder, "--outbox", str(tmp_path / "outbox")])
+    cli.main(["merge", *map(str, tmp_path.glob("outbox/delivery=*")), "--store", str(tmp_path / "store")])
+    cli.main(["pool", "--store", str(tmp_path / "store"), "--output", str(tmp_path)])
+    pooled = CsvStore(spark, str(tmp_path)).read("likelihood_pooling").where(F.col("database_id") == META_ANALYSIS)
+    assert_same_rows(pooled.select("study_id", *RATIOS), awkward.answer("profile_likelihood_intervals"), 1e-7)
+
+
 @pytest.mark.answers("adjusted_hazard_ratios", "variable_ratio_hazard_ratios", "profile_likelihood_intervals")
 def test_no_population_gives_no_models(empty):
     for name in ("adjusted_hazard_ratios", "variable_ratio_hazard_ratios", "profile_likelihood_intervals"):

@@ -113,7 +113,8 @@ def test_a_pair_without_a_model_has_a_reason_and_nothing_else(results):
     assert set(results.status[results.analysis_id < 3]) >= {"ok", "empty_arm"}
     assert "not_converged" in set(results.status[results.analysis_id == 3])
     failed = results[results.status != "ok"]
-    assert not failed[list(ARM_TOTALS)].any(axis=None) and failed[["penalty", "rr", "calibrated_p"]].isna().all(axis=None)
+    assert not failed[list(ARM_TOTALS)].any(axis=None)
+    assert failed[["penalty", "rr", "calibrated_p"]].isna().all(axis=None)
     assert set(results.query("status == 'ok' and analysis_id == 2").penalty) <= set(TUNED.penalty.penalties)
 
 
@@ -131,7 +132,8 @@ def test_each_pair_is_calibrated_against_its_own_controls(results):
 
 def test_the_export_hides_small_counts_and_defines_each_analysis(outputs, results):
     counts = outputs.export.read("planned_result").toPandas().filter(regex="(subjects|outcomes)$")
-    assert len(counts) == len(results) and (counts == -5).any(axis=None) and not counts.isin([1, 2, 3, 4]).any(axis=None)
+    assert len(counts) == len(results) and (counts == -5).any(axis=None)
+    assert not counts.isin([1, 2, 3, 4]).any(axis=None)
     (described,) = outputs.export.read("planned_analysis").where("analysis_id = 2").collect()
     assert json.loads(described.definition)["adjustment"] == {"matching": {"max_ratio": 2, "caliper": 0.2}}
 

@@ -23,9 +23,8 @@ from tests.building import DIAGNOSIS, concept, condition, day, estimate, period,
 
 def test_the_funnel_goes_by_the_first_diagnosis_and_the_year_of_birth(spark):
     persons = [person(1, 1965), person(2, 1966), person(3, 1965), person(4), person(5, gender=8507)]
-    diagnosed = [(0, 1), (0, 2), (-1, 3), (400, 3), (0, 5), (0, 99)]
-    database = small_database(spark, person=persons, condition_occurrence=[condition(DIAGNOSIS, *own) for own in diagnosed])
-    study = Cohorts(database)
+    diagnosed = [condition(DIAGNOSIS, *own) for own in ((0, 1), (0, 2), (-1, 3), (400, 3), (0, 5), (0, 99))]
+    study = Cohorts(small_database(spark, person=persons, condition_occurrence=diagnosed))
     assert rows(cohorts.population_funnel(study.diagnosed, study.persons)) == [(5, 4, 3, 1)]
 
 
@@ -43,9 +42,13 @@ def test_demographics_fill_in_a_birthday_and_name_each_treated_person_once(spark
 
 def test_a_binary_covariate_is_a_share_of_its_whole_group(spark):
     index = local_frame(spark, [(1,)] * 4 + [(2,)], "class_id long")
-    held = local_frame(spark, [(1, 7210), (1, 7210), (1, 7210), (1, 13003), (2, 7210)], "class_id long, covariate_id long")
-    summary = covariates.binary_covariate_summary(held, index, ["class_id"], table(spark, "concept", [concept(7, "Gout")]))
-    assert rows(summary) == [(1, 7210, 210, "Gout", 3, 0.75), (1, 13003, 3, "65-69", 1, 0.25), (2, 7210, 210, "Gout", 1, 1)]
+    held = local_frame(spark, [(1, 7210)] * 3 + [(1, 13003), (2, 7210)], "class_id long, covariate_id long")
+    names = table(spark, "concept", [concept(7, "Gout")])
+    assert rows(covariates.binary_covariate_summary(held, index, ["class_id"], names)) == [
+        (1, 7210, 210, "Gout", 3, 0.75),
+        (1, 13003, 3, "65-69", 1, 0.25),
+        (2, 7210, 210, "Gout", 1, 1),
+    ]
 
 
 def test_percentiles_of_a_measure_and_of_follow_up_are_interpolated(spark):
@@ -69,7 +72,8 @@ def test_a_comparison_spans_the_starts_of_both_arms_or_of_the_one_it_has(spark):
     starts = [(1, day(5)), (1, day(9)), (2, day(7)), (2, day(30))]
     dates = comparisons.exposure_dates(local_frame(spark, starts, "cohort_id long, cohort_start_date date"))
     pairs = local_frame(spark, [(1, 2), (1, 2), (1, 3)], "target_id long, comparator_id long")
-    assert rows(comparisons.comparison_dates(dates, pairs)) == [(1, 2, 5, 9, 7, 30, 5, 30), (1, 3, 5, 9, None, None, 5, 9)]
+    summary = comparisons.comparison_dates(dates, pairs)
+    assert rows(summary) == [(1, 2, 5, 9, 7, 30, 5, 30), (1, 3, 5, 9, None, None, 5, 9)]
 
 
 def test_an_interval_that_touches_one_includes_it_and_one_without_a_bound_is_no_estimate(spark):
