@@ -27,6 +27,7 @@ MIN_COUNT = 30
 # The phrases of about this much text are summed at a time, and a task takes several such buckets in turn.
 BYTES_PER_BUCKET = 4 << 20
 _BUCKETS_PER_TASK = 4
+_LINE_BYTES_PER_BYTE = 4
 
 # A phrase's bucket follows this many of its words, so that longer ones lie beside their start and compress well.
 _ROUTING_WORDS = 3
@@ -91,15 +92,11 @@ def count_phrases(
                 listed = _listed_phrases(shard, codes, max_words, buckets)
                 yield listed.append_column("lang", pa.repeat(lang, len(listed)))
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        lines, counts = (raw_bytes(bucket[name].combine_chunks())[0] for name in ("lines", "counts"))
-        phrases = cut_bytes(lines, np.append(0, np.flatnonzero(lines == _LINE_END) + 1)).dictionary_encode()
-        totals = np.zeros(len(phrases.dictionary), np.int64)
-        np.add.at(totals, phrases.indices.to_numpy(), counts.view(np.uint32).astype(np.int64))
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines, totals = _summed(batches, _LINE_BYTES_PER_BYTE * bytes_per_bucket)
         frequent = np.flatnonzero(totals >= min_count)
-        spelled = [codes.decode(line[:-1]) for line in phrases.dictionary.take(frequent).to_pylist()]
-        langs = pa.repeat(bucket["lang"][0], len(frequent))
-        return pa.table({"lang": langs, "phrase": pa.array(spelled, pa.binary()), "count": totals[frequent]})
+        phrases = pa.array([codes.decode(line[:-1]) for line in lines.take(frequent).to_pylist()], pa.binary())
+        yield pa.record_batch({"lang": pa.repeat(key[1], len(frequent)), "phrase": phrases, "count": totals[frequent]})
 
     return (
         texts.mapInArrow(list_shards, "bucket long, lines binary, counts binary, lang string")
@@ -199,3 +196,23 @@ def _listed_phrases(texts: pa.Array, codes: WordCodes, max_words: int, buckets:
             "counts": cut_bytes(counts, cuts).cast(pa.binary()),
         }
     )
+
+
+def _summed(batches: Iterator[pa.RecordBatch], most_waiting: int) -> tuple[pa.Array, np.ndarray]:
+    """The distinct lines of a bucket with their totals. One that a common phrase has swollen is summed in stages."""
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[pa.Array, np.ndarray]:
+        lines, counts = map(np.concatenate, zip(*parts))
+        distinct = cut_bytes(lines, np.append(0, np.flatnonzero(lines == _LINE_END) + 1)).dictionary_encode()
+        totals = np.zeros(len(distinct.dictionary), np.int64)
+        np.add.at(totals, distinct.indices.to_numpy(), counts.astype(np.int64))
+        return distinct.dictionary, totals
+
+    parts, waiting = [], 0
+    for batch in batches:
+        if waiting > most_waiting:
+            lines, totals = merged(parts)
+            parts, waiting = [(raw_bytes(lines)[0], totals)], 0
+        parts.append((raw_bytes(batch["lines"])[0], raw_bytes(batch["counts"])[0].view(np.uint32)))
+        waiting += len(parts[-1][0])
+    return merged(parts)

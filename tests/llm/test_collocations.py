@@ -13,6 +13,7 @@ from carelines.llm.queries import TOP_COLLOCATIONS_SQL, top_collocations
 from carelines.llm.word_codes import MAX_CODES, WordCodes
 from carelines.operators import joins
 from carelines.operators.staging import local_frame
+from tests.building import configured
 from tests.comparing import assert_same_rows
 from tests.conftest import sample_folder
 from tests.llm.corpus import documents, in_order, odd_rows, prose, words_of
@@ -56,7 +57,8 @@ def test_counts_are_summed_exactly_over_shards(spark, max_words, min_count, byte
     rows = [(*row, ["en", None, "und", "", "de"][number % 5]) for number, row in enumerate(texts)]
     counted = count_phrases(documents(spark, rows).repartition(7), max_words, min_count, bytes_per_bucket)
     expected = [(*key, count) for key, count in plain_counts(rows, max_words).items() if count >= min_count]
-    assert in_order(counted.collect()) == in_order(expected)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert in_order(counted.collect()) == in_order(expected)
 
 
 @pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
