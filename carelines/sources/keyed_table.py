@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +12,15 @@ from carelines.operators.staging import checkpointed, shuffle_partitions
 from carelines.sources.folders import scratch_path
 from carelines.sources.store import Store
 
+# Changing one key rewrites its bucket, so this is about what a key costs however large the table is.
+ROWS_PER_BUCKET = 100_000
+
 _BUCKET = "bucket_of_"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A new table gets a bucket per shuffle partition; the name of its partition column keeps that number."""
+    """A table gets as many buckets as its first rows call for; the name of its partition column keeps that number."""
 
     store: Store
     name: str
@@ -28,7 +30,8 @@ class KeyedTable:
     def copy_of(cls, rows: DataFrame, key: Sequence[str]) -> KeyedTable:
         """`rows` in the scratch folder, to be looked up a few keys at a time."""
         table = cls(Store(rows.sparkSession, scratch_path(rows.sparkSession, "keyed")), "rows", key)
-        table.store.write(table.name, table._bucketed(rows).hint("rebalance", table._column), [table._column])
+        column = table._column(rows)
+        table.store.write(table.name, table._bucketed(rows, column).hint("rebalance", column), [column])
         return table
 
     def exists(self) -> bool:
@@ -37,9 +40,10 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """All rows, or from their buckets alone those of the keys in `only`, which is read twice."""
         rows = self.store.read(self.name)
+        column = self._column(rows)
         if only is not None:
-            rows = self._against(rows.where(F.col(self._column).isin(self._buckets_of(only))), only, "left_semi")
-        return rows.drop(self._column)
+            rows = self._against(rows.where(F.col(column).isin(self._buckets_of(only, column))), only, "left_semi")
+        return rows.drop(column)
 
     def merge(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Make `rows` the only rows of their keys. Keys that are only in `cleared` lose their rows.
@@ -48,24 +52,24 @@ class KeyedTable:
         """
         rows = checkpointed(rows)
         touched = rows.select(*self.key) if cleared is None else rows.select(*self.key).union(cleared.select(*self.key))
-        buckets = self._buckets_of(touched)
-        merged = self._bucketed(rows)
+        column = self._column(rows)
+        buckets, merged = self._buckets_of(touched, column), self._bucketed(rows, column)
         if self.exists():
-            neighbours = self.store.read(self.name).where(F.col(self._column).isin(buckets))
+            neighbours = self.store.read(self.name).where(F.col(column).isin(buckets))
             merged = self._against(neighbours, touched, "left_anti").unionByName(merged)
-        self.store.replace(self.name, merged.hint("rebalance", self._column), [self._column], zip(buckets))
+        self.store.replace(self.name, merged.hint("rebalance", column), [column], zip(buckets))
 
-    @cached_property
-    def _column(self) -> str:
-        stored = self.store.read(self.name).columns if self.exists() else []
-        new = f"{_BUCKET}{shuffle_partitions(self.store.spark)}"
-        return next((column for column in stored if column.startswith(_BUCKET)), new)
+    def _column(self, first_rows: DataFrame) -> str:
+        """The partition column. A new table has at least a bucket per shuffle partition."""
+        if self.exists():
+            return next(column for column in self.store.schema(self.name).names if column.startswith(_BUCKET))
+        return f"{_BUCKET}{max(shuffle_partitions(self.store.spark), first_rows.count() // ROWS_PER_BUCKET)}"
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._column, F.pmod(F.xxhash64(*self.key), int(self._column.removeprefix(_BUCKET))))
+    def _bucketed(self, rows: DataFrame, column: str) -> DataFrame:
+        return rows.withColumn(column, F.pmod(F.xxhash64(*self.key), int(column.removeprefix(_BUCKET))))
 
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return [row[0] for row in self._bucketed(rows).select(self._column).distinct().collect()]
+    def _buckets_of(self, rows: DataFrame, column: str) -> list[int]:
+        return [row[0] for row in self._bucketed(rows, column).select(column).distinct().collect()]
 
     def _against(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         """A join on the whole key, in which null equals null."""

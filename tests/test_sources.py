@@ -176,6 +176,12 @@ def test_a_merge_opens_only_the_buckets_of_its_keys_whatever_the_session_says_by
         assert rows(later.read(only=change)) == [(5, "new")]
 
 
+def test_a_large_keyed_table_gets_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("carelines.sources.keyed_table.ROWS_PER_BUCKET", 50)
+    KeyedTable(Store(spark, str(tmp_path)), "t", ["id"]).merge(spark.range(1000))
+    assert len(list(tmp_path.glob("t/bucket_of_20=*"))) == 20
+
+
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     (file,) = materialise(spark.range(3, numPartitions=1)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
