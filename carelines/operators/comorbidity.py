@@ -13,6 +13,7 @@ from carelines.functions.persons import FEMALE
 from carelines.operators import records
 from carelines.operators.covariates import continuous_covariate_summary
 from carelines.operators.joins import lookup
+from carelines.operators.membership import of_cohort
 from carelines.operators.vocabulary import descendants
 from carelines.sources.database import Database
 
@@ -28,13 +29,13 @@ def comorbidity_indices(index: DataFrame, database: Database) -> DataFrame:
 
     An item covers its concept and, on request, all below it. A component counts once, with the points of its worst
     form. `<index>_components` says how many components the settings define, so that a thin list does not pass for
-    good health. A person's history is first reduced to the onset of each form.
+    good health. A person's history is first reduced to the onset of each form. `index` should be stored.
     """
     items = database.comorbidity_item.where(F.col("index_name").isin(*INDICES))
     defined = dict(items.groupBy("index_name").agg(F.count_distinct("component")).collect())
     covered = items.unionByName(descendants(items.where("include_descendants"), database.concept_ancestor))
     onsets = (
-        records.conditions(database.condition_occurrence)
+        of_cohort(records.conditions(database.condition_occurrence), index)
         .join(lookup(covered.select("concept_id", "index_name", "component", "points").distinct()), "concept_id")
         .groupBy(F.expr("subject_id AS patient_id"), "index_name", "component", "points")
         .agg(F.expr("min(day) AS onset"))

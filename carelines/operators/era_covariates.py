@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carelines.operators import records
 from carelines.operators.intervals import merge_spans
 from carelines.operators.joins import join_on_hot_key
-from carelines.operators.membership import likely_members
+from carelines.operators.membership import of_cohort
 from carelines.operators.rules import CONDITIONS, DRUGS
 from carelines.operators.staging import union_all
 from carelines.sources.database import Database
@@ -46,10 +46,10 @@ def covariates_from_eras(
     Records are chained per concept first, so only their eras are multiplied by the ancestors. Both rounds of chaining
     are keyed by concept as well, which spreads a person with very many records over the cluster.
     """
-    tables, size = sorted({window.table for window in windows}), index.count()
+    tables = sorted({window.table for window in windows})
     spans = union_all(records.spans(database, table).withColumn("table_no", F.lit(n)) for n, table in enumerate(tables))
     days = (
-        likely_members(spans, index, ["subject_id"], size)
+        of_cohort(spans, index)
         .groupBy("subject_id", "table_no", "concept_id", "day")
         .agg(F.expr("max(last_day) AS last_day"))
     )

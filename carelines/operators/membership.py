@@ -31,3 +31,8 @@ def likely_members(records: DataFrame, members: DataFrame, keys: Sequence[str],
     bloom = members.groupBy(F.expr(f"{block} AS bloom_block")).agg(*lanes)
     all_set = " AND ".join(f"{lane} & {bit} != 0" for lane, bit in bits.items())
     return records.join(F.broadcast(bloom), F.expr(f"bloom_block = {block} AND {all_set}"), "left_semi")
+
+
+def of_cohort(records: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The `likely_members` by subject_id of a cohort that is cheap to read."""
+    return likely_members(records, cohort, ["subject_id"], cohort.count())

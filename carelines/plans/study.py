@@ -276,8 +276,8 @@ class Treatments:
 
     @cached_property
     def starters(self) -> DataFrame:
-        """Each first line of therapy as an index row for covariates."""
-        return lines.first_line_starters(self.ends)
+        """Each first line of therapy as a stored index row for covariates."""
+        return materialise(lines.first_line_starters(self.ends))
 
     @cached_property
     def comorbidity(self) -> DataFrame:

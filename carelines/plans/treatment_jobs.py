@@ -87,7 +87,7 @@ def _publish_persistence(
     classes, days_as_text = source.classes, spread_texts("days")
     durations = persistence.duration_summary(ends, classes, study_end)
     whole = persistence.whole_treatment_duration(lines.whole_treatments(therapy, source.prescriptions))
-    fractures = persistence.first_stop_fractures(source.database)
+    fractures = persistence.first_stop_fractures(source.database, ends)
     after_stop = persistence.fractures_after_stop(ends, fractures, classes, study_end)
     tables = {
         "run_line_analysis": durations.withColumns(days_as_text | spread_texts("doses")),

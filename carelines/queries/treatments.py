@@ -103,8 +103,9 @@ def switch_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def fractures_after_stop(spark: SparkSession, folder: str, protocol: Protocol = DEFAULT_PROTOCOL) -> DataFrame:
     """When first spine fractures happen relative to stopping a first-line drug, which shows a rebound."""
     study = Treatments.at(spark, folder)
-    fractures = persistence.first_stop_fractures(study.database)
-    return persistence.fractures_after_stop(materialise(study.ends), fractures, study.cohorts.classes, protocol.end)
+    ends = materialise(study.ends)
+    fractures = persistence.first_stop_fractures(study.database, ends)
+    return persistence.fractures_after_stop(ends, fractures, study.cohorts.classes, protocol.end)
 
 
 def run_line_analysis(
@@ -133,7 +134,7 @@ def custom_covariate_counts(
 ) -> DataFrame:
     """The totals of all custom covariates per first-line class, written as one CSV result per class."""
     study = Treatments.at(spark, folder)
-    counts = custom_covariates.custom_covariate_counts(materialise(study.starters), study.database, BY_CLASS, builders)
+    counts = custom_covariates.custom_covariate_counts(study.starters, study.database, BY_CLASS, builders)
     return Outputs.at(spark, output).results.write("custom_covariate_counts", counts, BY_CLASS)
 
 
@@ -146,7 +147,7 @@ def prior_conditions(spark: SparkSession, folder: str) -> DataFrame:
 def default_covariates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The sparse baseline features of each first-line starter, stored for reuse."""
     study = Treatments.at(spark, folder)
-    features = covariates.default_covariates(materialise(study.starters), study.database)
+    features = covariates.default_covariates(study.starters, study.database)
     stored = Outputs.at(spark, output).work.write("default_covariates", features)
     return stored.selectExpr("*", f"{covariates.ANALYSIS} AS analysis_id").drop("index_date")
 
@@ -154,22 +155,21 @@ def default_covariates(spark: SparkSession, folder: str, output: str | None = No
 def era_covariates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The drug and condition groups whose eras reach into each first-line starter's last year, month and first day."""
     study = Treatments.at(spark, folder)
-    features = covariates_from_eras(materialise(study.starters), study.database)
+    features = covariates_from_eras(study.starters, study.database)
     return Outputs.at(spark, output).work.write("era_covariates", features).drop("index_date")
 
 
 def binary_covariate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How common every baseline feature is in each first-line class."""
     study = Treatments.at(spark, folder)
-    starters = materialise(study.starters)
-    features = covariates.default_covariates(starters, study.database)
-    return covariates.binary_covariate_summary(features, starters, BY_CLASS, study.database.concept)
+    features = covariates.default_covariates(study.starters, study.database)
+    return covariates.binary_covariate_summary(features, study.starters, BY_CLASS, study.database.concept)
 
 
 def continuous_covariate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of age and of care in the prior year in each first-line class."""
     study = Treatments.at(spark, folder)
-    measures = covariates.continuous_covariates(materialise(study.starters), study.database)
+    measures = covariates.continuous_covariates(study.starters, study.database)
     return covariates.continuous_covariate_summary(measures, BY_CLASS)
 
 
