@@ -139,7 +139,11 @@ def _advance_all(fits: pa.Array, sums: pa.Array) -> pa.Array:
 
 
 def _advance(fit: dict, sums: dict) -> dict:
-    """The next coefficients to try, or a status. A step that lowered the likelihood is halved."""
+    """The next coefficients to try, or a status.
+
+    A step that lowered the likelihood is halved. One that is no shorter than the last, as on the way to a maximum that
+    does not exist, is stretched to the longest allowed, which saves passes over the population.
+    """
     beta, best = np.array(fit["beta"]), fit["best_likelihood"]
     if not sums["outcomes"]:
         return {"status": NO_OUTCOMES}
@@ -154,5 +158,7 @@ def _advance(fit: dict, sums: dict) -> dict:
         return {"status": FITTED, "beta": beta + step, "errors": np.sqrt(covariance.diagonal())}
     if ((abs(beta) > MAX_COEFFICIENT) & (beta * step > 0)).any():
         return {"status": UNBOUNDED}
-    step /= max(abs(step).max() / _LONGEST_STEP, 1)
+    keeps_going = best is not None and (beta - fit["best"]) @ (step - 0.9 * (beta - fit["best"])) > 0
+    if abs(step).max() > (0.5 if keeps_going else _LONGEST_STEP):
+        step *= _LONGEST_STEP / abs(step).max()
     return {"beta": beta + step, "best": beta, "best_likelihood": sums["likelihood"]}
