@@ -2,8 +2,10 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -51,3 +53,13 @@ def restored(rows: DataFrame, *added: str) -> DataFrame:
     """The columns that `carried` packed, followed by the `added` ones, which replace any of the same name."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
     return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
+
+
+def with_findings(docs: DataFrame, examine: Callable, findings: pa.StructType) -> DataFrame:
+    """`docs` with the fields of the struct that the Arrow function `examine` makes of each text.
+
+    The function is declared non-deterministic only so that Spark leaves it in a step of its own. Inlined between array
+    functions it could not be evaluated, and copied into a filter it would run twice.
+    """
+    found = F.arrow_udf(examine, from_arrow_type(findings)).asNondeterministic()(whole_text())
+    return restored(docs.select(carried(docs), found.alias("found")).select("row", "found.*"), *findings.names)

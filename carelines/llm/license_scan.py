@@ -19,11 +19,9 @@ import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from carelines.llm.batches import limit_batches
-from carelines.llm.columns import carried, restored, whole_text
+from carelines.llm.columns import with_findings
 
 # Words are made of ASCII letters, digits and everything beyond ASCII. Only A to Z are lower-cased.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -119,8 +117,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     if not notices:
         raise ValueError("a scan needs at least one notice")
     limit_batches(docs.sparkSession)
-    scanned = F.arrow_udf(scan, from_arrow_type(_SCAN))(whole_text())
-    return restored(docs.select(carried(docs), scanned.alias("scan")).select("row", "scan.*"), *_SCAN.names)
+    return with_findings(docs, scan, _SCAN)
 
 
 class _Match(NamedTuple):

@@ -13,11 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from carelines.llm.batches import Words, bounds_of, chunk_slices, limit_batches, split_words
-from carelines.llm.columns import carried, restored, whole_text
+from carelines.llm.columns import with_findings
 from carelines.llm.convolution import exact_matches
 
 MIN_LENGTH = 12
@@ -55,8 +53,7 @@ def find_periodic_runs(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFra
         return pa.concat_arrays([_findings(split_words(texts[rows]), min_length) for rows in chunk_slices(texts)])
 
     limit_batches(docs.sparkSession)
-    found = F.arrow_udf(describe, from_arrow_type(_FINDINGS))(whole_text())
-    return restored(docs.select(carried(docs), found.alias("found")).select("row", "found.*"), *_FINDINGS.names)
+    return with_findings(docs, describe, _FINDINGS)
 
 
 def _findings(words: Words, min_length: int) -> pa.Array:

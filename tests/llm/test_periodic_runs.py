@@ -100,6 +100,12 @@ def test_the_report_names_the_first_of_the_longest_runs(spark):
     ]
 
 
+def test_a_text_made_by_array_functions_can_be_filtered_and_summed_by_its_runs_in_one_pass(spark):
+    docs = spark.range(20).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(0, id), n -> 'ha')) AS text")
+    total = periodic_run_report(docs).where("n_runs > 0").selectExpr("sum(length)")
+    assert physical_plan(total).count("ArrowEvalPython") == 1 and total.first()[0] == sum(range(12, 21))
+
+
 def test_other_columns_stay_and_nothing_is_shuffled(spark):
     docs = documents(spark, [(1, "one")])
     found = find_periodic_runs(docs.selectExpr("*", "1 AS runs", "2 AS found"))
