@@ -48,6 +48,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self.by_word = self._respects_words()
+        added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._opens_word = _SURELY_VISIBLE & ~np.isin(np.arange(256), added)
         self._spelling = self._letter_spelling() if self.by_word else {}
         letters = "".join(map(chr, self._spelling)).strip()
         self._is_plain = re.compile(f" [{letters}]+" if letters else "(?!)").fullmatch
@@ -57,7 +59,7 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by `end_id`, and the bounds of each text in them."""
         data, text_bounds = raw_bytes(texts)
-        cuts = _word_bounds(data, text_bounds) if self.by_word else np.unique(text_bounds)
+        cuts = _word_bounds(data, text_bounds, self._opens_word) if self.by_word else np.unique(text_bounds)
         words = cut_bytes(data, cuts).dictionary_encode()
         encoded = self._recall(words.dictionary).take(words.indices)
         bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
@@ -131,14 +133,15 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     return encoder
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, opens_word: np.ndarray = _SURELY_VISIBLE) -> np.ndarray:
     """Cuts between texts, before the last white space ahead of a word, and between a letter and a stop or comma.
 
-    The white space that ends a text is ahead of no word, whatever the next text begins with.
+    The white space that ends a text is ahead of no word, whatever the next text begins with. An added token ends a
+    text too, so `opens_word` leaves out the bytes that one begins with.
     """
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    is_cut[spaces] = _SURELY_VISIBLE[data[spaces + 1]]
+    is_cut[spaces] = opens_word[data[spaces + 1]]
     is_cut[text_bounds - 1] = False
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[stops + 1] = (data[stops] | 0x20) - np.uint8(ord("a")) < 26

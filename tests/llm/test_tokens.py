@@ -59,6 +59,7 @@ def test_the_end_of_a_text_is_encoded_alike_whatever_text_follows(name):
     endings = ["".join(spaces) for length in range(5) for spaces in product(" \n\t", repeat=length)]
     followers = ["Next", "", " x", ".", "\n", "é"]
     texts = [text for end, other in product(endings, followers) for text in (f"A story.{end}", other, end, "x")]
+    texts += [f"A story.{end}<|endoftext|>{end}Next" for end in endings]
     ids, bounds = plain_and_fast(name)[1].encode(pa.array(texts), 7)
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [ids_of(name, text, 7) for text in texts]
 
