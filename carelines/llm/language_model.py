@@ -9,7 +9,8 @@ learning and scoring then handle each distinct window once instead of each byte.
 """
 
 import math
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -83,7 +84,7 @@ def fit_language_model(docs: DataFrame, slot_bits: int = 23) -> LanguageModel:
     counts = materialise(counted.groupBy("is_token", "key").agg(F.sum("n").alias("n")))
     windows = counts.where("NOT is_token").drop("is_token")
     table = summed_table(windows, 2 << slot_bits, add_windows).astype(np.float32)
-    slots = docs.sparkSession.sparkContext.broadcast(table.reshape(-1, 2))
+    slots = docs.sparkSession.sparkContext.broadcast(_compressed(table.reshape(-1, 2)))
     return LanguageModel(counts.where("is_token").drop("is_token"), slots, _learn_mixer(windows, slots))
 
 
@@ -126,6 +127,21 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_tokens: int = 1 <<
     )
 
 
+class _Call:
+    """Is unpickled as the result of a call."""
+
+    def __init__(self, function: Callable, *arguments: object):
+        self._call = function, arguments
+
+    def __reduce__(self) -> tuple:
+        return self._call
+
+
+def _compressed(table: np.ndarray) -> _Call:
+    """Every executor keeps a broadcast on disk as it was pickled, and many slots are empty."""
+    return _Call(np.ndarray, table.shape, table.dtype, _Call(zlib.decompress, zlib.compress(table, 1)))
+
+
 def _tokenize(texts: pa.Array) -> _Tokenized:
     vocabulary, codes, bounds = split_words(pc.ascii_lower(texts))
     spellings = pa.concat_arrays([pc.binary_join_element_wise(vocabulary.cast(pa.string()), "", " "), pa.array(["\n"])])
