@@ -1,16 +1,12 @@
 """Propensity models: which of two drugs a new user gets, as a sparse logistic regression on their covariates.
 
-The members of a pair are spread over as many partitions as their number calls for and fitted with Spark ML;
-the fits of different pairs, folds and penalties run side by side. Only covariate ids and coefficients, which
-the vocabulary bounds, leave the executors.
+The members of a pair are spread over as many partitions as their number calls for, and the fits of all pairs, folds
+and penalties share their passes over them. Only covariate ids and coefficients, which the vocabulary bounds, leave
+the executors.
 """
 
-import math
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,25 +14,17 @@ from carelines.functions.statistics import preference
 from carelines.layout import PAIR
 from carelines.operators.covariates import with_covariate_names
 from carelines.operators.joins import lookup
-from carelines.operators.staging import checkpointed, concurrently, local_frame
-from carelines.sources.store import in_partitions
+from carelines.operators.logistic import INTERCEPT, NO_FOLD, fit_models
+from carelines.operators.staging import local_frame
 
 PENALTY = 0.005
 CANDIDATE_PENALTIES = (0.1, 0.02, 0.005, 0.001)
 FOLDS = 5
-INTERCEPT = 0
 MAX_ITERATIONS = 1000
 
-_NO_FOLD = -1
-_MEMBERS_PER_TASK = 100_000
-_TOLERANCE = 1e-5
 _MODEL_SCHEMA = "target_id long, comparator_id long, fold int, penalty double, covariate_id long, coefficient double"
 
 
-class NotConverged(RuntimeError):
-    """A fit reached its limit of iterations, so its coefficients are not those of the best model."""
-
-
 def member_features(members: DataFrame, covariates: DataFrame) -> DataFrame:
     """One row per member of one arm only, with their covariate_ids. Everybody has `INTERCEPT`."""
     member = (*PAIR, "subject_id", "treatment")
@@ -64,7 +52,8 @@ def propensity_models(features: DataFrame, penalty: float = PENALTY, max_iterati
     A model minimises the mean log loss plus `penalty` times the sum of its absolute coefficients.
     """
     sizes = features.groupBy(*PAIR).agg(F.expr("count(*) AS members"), F.expr("sum(treatment) AS treated"))
-    models = _fit(features, sizes.where("treated NOT IN (0, members)"), [penalty], 0, max_iterations)
+    in_one_fold = features.withColumn("fold", F.lit(0))
+    models = _fit(in_one_fold, sizes.where("treated NOT IN (0, members)"), [penalty], [NO_FOLD], max_iterations)
     return models.drop("fold", "penalty")
 
 
@@ -98,14 +87,18 @@ def penalty_search(
     max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The cross-validated log loss of each penalty, and the one chosen, for pairs with both arms in two folds."""
-    folded = features.selectExpr("*", f"{_fold(folds)} AS fold")
+    folded = features.selectExpr("*", f"int(pmod(subject_id, {folds})) AS fold")
     sizes = (
         folded.groupBy(*PAIR, "fold", "treatment")
         .count()
         .groupBy(*PAIR)
-        .agg(F.expr("sum(count) AS members"), F.expr("least(sum(treatment), sum(1 - treatment)) AS fewest_folds"))
+        .agg(
+            F.expr("sum(count) AS members"),
+            F.expr("sum(count * treatment) AS treated"),
+            F.expr("least(sum(treatment), sum(1 - treatment)) AS fewest_folds"),
+        )
     )
-    models = _fit(features, sizes.where("fewest_folds >= 2"), penalties, folds, max_iterations)
+    models = _fit(folded, sizes.where("fewest_folds >= 2"), penalties, range(folds), max_iterations)
     best_first = Window.partitionBy(*PAIR).orderBy("log_loss", F.desc("penalty"))
     return (
         _log_odds(folded, models, [*PAIR, "fold"])
@@ -119,10 +112,6 @@ def penalty_search(
     )
 
 
-def _fold(folds: int) -> str:
-    return f"int(pmod(subject_id, {folds}))"
-
-
 def _log_odds(features: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each member's log odds under every model that shares their `keys`.
 
@@ -135,41 +124,8 @@ def _log_odds(features: DataFrame, models: DataFrame, keys: Sequence[str]) -> Da
     return features.join(lookup(maps), list(keys)).withColumn("log_odds", F.expr(f"round({total}, 10)")).drop("terms")
 
 
-def _fit(features: DataFrame, sizes: DataFrame, penalties: Sequence[float], folds: int, limit: int) -> DataFrame:
-    """Fit each pair in `sizes` with each penalty: once without each fold, or once in all if there are none.
-
-    Each pair has its own columns and order of rows, so its model is the same whichever others are fitted beside it.
-    """
-    spark, pairs = features.sparkSession, sizes.collect()
-
-    def design_of(pair) -> tuple[list[int], DataFrame]:
-        own = in_partitions(features, PAIR, [pair[:2]])
-        vocabulary = sorted(row[0] for row in own.selectExpr("explode(covariate_ids)").distinct().collect())
-        encoder = CountVectorizerModel.from_vocabulary([str(word) for word in vocabulary], "words", "features")
-        words = F.expr(f"CAST(array_remove(covariate_ids, {INTERCEPT}L) AS array<string>)")
-        rows = encoder.transform(own.withColumn("words", words)).select("subject_id", "treatment", "features")
-        tasks = math.ceil(pair.members / _MEMBERS_PER_TASK)
-        return vocabulary, checkpointed(rows.repartition(tasks, "subject_id").sortWithinPartitions("subject_id"))
-
-    def fit(pair, vocabulary: list[int], design: DataFrame, fold: int, penalty: float) -> list[tuple]:
-        model = LogisticRegression(
-            labelCol="treatment",
-            regParam=penalty,
-            elasticNetParam=1.0,
-            standardization=False,
-            tol=_TOLERANCE,
-            maxIter=limit,
-        ).fit(design.where(f"{_fold(folds)} != {fold}") if folds else design)
-        if model.summary.totalIterations >= limit:
-            raise NotConverged(f"pair {pair[:2]} with penalty {penalty} needs over {limit} iterations")
-        weights = {word: float(weight) for word, weight in zip(vocabulary, model.coefficients.toArray()) if weight}
-        return [(*pair[:2], fold, penalty, *term) for term in {**weights, INTERCEPT: model.intercept}.items()]
-
-    designs = concurrently(spark, *(partial(design_of, pair) for pair in pairs))
-    fits = [
-        partial(fit, pair, *design, fold, penalty)
-        for penalty in sorted(penalties)
-        for pair, design in zip(pairs, designs)
-        for fold in range(folds) or [_NO_FOLD]
-    ]
-    return local_frame(spark, [row for rows in concurrently(spark, *fits) for row in rows], _MODEL_SCHEMA)
+def _fit(rows: DataFrame, sizes: DataFrame, penalties: Sequence[float], folds: Sequence[int], limit: int) -> DataFrame:
+    """The terms of each pair in `sizes` with each penalty, fitted once without each of the `folds`."""
+    models = fit_models(rows, sorted(sizes.collect()), penalties, folds, limit)
+    terms = [(*model.pair, model.fold, model.penalty, *term) for model in models for term in model.terms]
+    return local_frame(rows.sparkSession, terms, _MODEL_SCHEMA)

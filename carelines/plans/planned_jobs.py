@@ -13,6 +13,7 @@ from carelines.layout import ARM_TOTALS, PAIR, PERSON_COUNTS, POPULATION_KEY, QU
 from carelines.operators import calibration, comparisons, hazards, matching, model_checks, populations, propensity
 from carelines.operators.covariates import with_covariate_names
 from carelines.operators.definitions import NEGATIVE_CONTROL, cohort_ids
+from carelines.operators.logistic import NotConverged
 from carelines.operators.model_checks import OK
 from carelines.operators.scores import stratify
 from carelines.operators.staging import concurrently, fan_out, local_frame, materialise, union_all
@@ -142,7 +143,7 @@ class PlannedWork(PairWork):
                     return failed(TOO_FEW)
                 penalty = best.penalty
             terms = propensity.propensity_models(features, penalty, model.max_iterations).collect()
-        except propensity.NotConverged:
+        except NotConverged:
             return failed(NOT_CONVERGED)
         return [(*pair, OK, penalty, term.covariate_id, term.coefficient) for term in terms]
 

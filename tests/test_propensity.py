@@ -3,6 +3,7 @@ import pytest
 from pytest import approx
 
 from carelines.operators import propensity
+from carelines.operators.logistic import NotConverged
 from carelines.operators.staging import local_frame
 from tests import brute_force
 from tests.comparing import physical_plan
@@ -87,7 +88,7 @@ def features(spark):
 
 
 def test_a_fit_that_runs_out_of_iterations_is_an_error(features):
-    with pytest.raises(propensity.NotConverged, match=r"pair \(1, 2\)"):
+    with pytest.raises(NotConverged, match=r"pair \(1, 2\)"):
         propensity.propensity_models(features, max_iterations=2)
 
 
