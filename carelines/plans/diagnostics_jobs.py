@@ -15,6 +15,8 @@ from carelines.operators.scores import stratify, with_strata
 from carelines.operators.staging import materialise
 from carelines.plans.study import Cohorts
 from carelines.sources.database import Database
+from carelines.sources.fingerprints import group_fingerprints
+from carelines.sources.schemas import RECORD_TABLES, VOCABULARY_TABLES
 from carelines.sources.store import Store, in_partitions
 
 STUDY = ["study_id"]
@@ -29,24 +31,37 @@ OUTCOME_MODELS = (
 )
 
 
-def _per_study(work: Store, name: str, population: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply `build` to the studies that the stored table lacks, and return it for all studies of `population`."""
-    studies = sorted(map(tuple, population.select(*STUDY).distinct().collect()))
-    stored = work.complete(name, lambda missing: build(in_partitions(population, STUDY, missing)), STUDY, studies)
+def _per_study(
+    work: Store, name: str, population: DataFrame, build: Callable[[DataFrame], DataFrame], other_input: str = ""
+) -> DataFrame:
+    """Apply `build` to the studies that the stored table lacks, and return it for all studies of `population`.
+
+    A stored study is built again if its own rows have changed, or the fingerprint of the `other_input` has.
+    """
+    fingerprints = group_fingerprints(population, STUDY)
+    studies = sorted(fingerprints)
+    stored = work.complete(
+        name,
+        lambda missing: build(in_partitions(population, STUDY, missing)),
+        STUDY,
+        studies,
+        version=lambda study: f"{fingerprints[study]}:{other_input}",
+    )
     return in_partitions(stored, STUDY, studies)
 
 
 def stored_balance(database: Database, work: Store) -> DataFrame:
-    """The covariate balance of every study. Studies whose balance is stored already are skipped."""
+    """The covariate balance of every study. Studies stored from the same rows and records are skipped."""
 
     def build(population: DataFrame) -> DataFrame:
         return balance_from_records(with_strata(population, STUDY), STUDY, database)
 
-    return _per_study(work, "study_balance", database.scored_population, build)
+    records = database.fingerprint(*RECORD_TABLES, *VOCABULARY_TABLES)
+    return _per_study(work, "study_balance", database.scored_population, build, records)
 
 
 def stored_survival_curves(population: DataFrame, work: Store, min_cell_count: int = MIN_CELL_COUNT) -> DataFrame:
-    """The publishable curves of every study. Studies whose curve is stored with this minimum are skipped."""
+    """The publishable curves of every study. Studies stored from the same rows with this minimum are skipped."""
 
     def build(missing: DataFrame) -> DataFrame:
         curves = survival.weighted_kaplan_meier(stratify(missing, STUDY), STUDY)

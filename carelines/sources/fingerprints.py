@@ -1,9 +1,9 @@
 """Telling whether tables are still those that some stored work was computed from."""
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelines.operators.staging import shuffle_partitions, union_all
@@ -11,13 +11,23 @@ from carelines.operators.staging import shuffle_partitions, union_all
 
 def fingerprint(tables: Mapping[str, DataFrame]) -> str:
     """A digest of the rows of named tables, whatever their order, from one aggregate over all of them."""
-    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)").alias("hash")
-    hashed = [rows.select(F.lit(name).alias("name"), row_hash) for name, rows in tables.items()]
+    hashed = [rows.select(F.lit(name).alias("name"), _row_hash().alias("hash")) for name, rows in tables.items()]
     sums = union_all(hashed).groupBy("name").agg(F.count("*"), F.sum("hash")).collect() if hashed else []
     return hashlib.sha256(repr([sorted(tables), sorted(map(tuple, sums))]).encode()).hexdigest()
 
 
+def group_fingerprints(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, str]:
+    """For each value of `keys`, a short text that changes with any of its rows but not with their order."""
+    sums = rows.groupBy(*keys).agg(F.concat_ws(":", F.count("*"), F.sum(_row_hash())))
+    return {tuple(key): text for *key, text in sums.collect()}
+
+
 def file_listing(spark: SparkSession, path: str) -> DataFrame:
     """The name, size and time of every data file under a path. It stands for their rows without reading any."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     return files.selectExpr("path", "length", "unix_micros(modificationTime)").coalesce(shuffle_partitions(spark))
+
+
+def _row_hash() -> Column:
+    """Wide enough to be summed. JSON tells which column a null stands in, as the hash alone would not."""
+    return F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)")

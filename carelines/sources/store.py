@@ -118,22 +118,25 @@ class Store:
         keys: Sequence[str],
         partitions: Iterable[Partition],
         per_job: int = 16,
+        version: Callable[[Partition], str] = lambda partition: "",
     ) -> DataFrame:
         """Build and store only those `partitions` that no earlier call finished, and return the whole table.
 
         They are stored `per_job` at a time, which is also the most work that a stop can lose. The intermediate tables
-        that `build` makes are freed as soon as its rows are stored.
+        that `build` makes are freed as soon as its rows are stored. `version` names the input of a partition; one that
+        was finished with another version is built again.
         """
         folder = self.root / name
         marks = {partition: f"{_subfolder(keys, partition)}/{_FINISHED}" for partition in partitions}
-        missing = [partition for partition, mark in marks.items() if not folder.holds(mark)]
+        stored = {partition: folder.read_text(mark) for partition, mark in marks.items() if folder.holds(mark)}
+        missing = [partition for partition in marks if stored.get(partition) != version(partition)]
         if not missing:
             return self.read(name) if self.exists(name) else self.replace(name, build([]), keys, [])
         for some in batched(missing, per_job):
             with freeing_steps(self.spark):
                 table = self.replace(name, build(list(some)), keys, some)
             for partition in some:
-                folder.write_text(marks[partition], "")
+                folder.write_text(marks[partition], version(partition), overwrite=True)
         return table
 
     def read(self, name: str) -> DataFrame:
