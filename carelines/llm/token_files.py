@@ -31,6 +31,9 @@ from carelines.sources.folders import Folder
 # A reading task holds this many tokens at a time, or one document if that is longer.
 TOKENS_PER_BATCH = 1 << 20
 
+# A writing task sorts and encodes about this much text, unless the caller names a number of shards.
+TEXT_BYTES_PER_SHARD = 256 << 20
+
 _LISTING = "shards"
 _SHARD = "shard long, stem string, token_bytes long, n_docs long, n_null_ids long, n_tokens long"
 
@@ -41,8 +44,9 @@ def write_token_files(
     """Tokenize every text, add `end_id`, and write the corpus to `folder`, which must not hold one yet.
 
     Every executor has to reach `folder`, as a mounted path or through one of pyarrow's file systems. There are up
-    to `shards` shards, by default one per shuffle partition. An empty or null text is the end id alone. Null ids
-    come first, and rows with the same id are all written, in the order of their texts' hashes.
+    to `shards` shards; by default the texts are measured first, and get one per `TEXT_BYTES_PER_SHARD` and at least
+    one per shuffle partition. An empty or null text is the end id alone. Null ids come first, and rows with the same
+    id are all written, in the order of their texts' hashes.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)
@@ -58,7 +62,7 @@ def write_token_files(
     order = ("doc_id", "text_hash")
     written = materialise(
         docs.select(F.col("doc_id").cast("long"), whole_text(), F.xxhash64(whole_text()).alias("text_hash"))
-        .repartitionByRange(shards or shuffle_partitions(spark), *order)
+        .repartitionByRange(shards or _shards_for(docs), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(write, _SHARD)
     )
@@ -80,6 +84,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return one_each.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _shards_for(docs: DataFrame) -> int:
+    text_bytes = docs.select(whole_text()).agg(F.expr("coalesce(sum(octet_length(text)), 0)")).first()[0]
+    return max(shuffle_partitions(docs.sparkSession), -(-text_bytes // TEXT_BYTES_PER_SHARD))
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder as Hadoop names it."""
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

@@ -161,6 +161,16 @@ def test_token_files_give_back_every_document_in_the_order_of_ids(spark, tmp_pat
         write_token_files(documents(spark, []), str(folder), tokenizer_file(BYTE_BPE), 2)
 
 
+@pytest.mark.parametrize("texts, shards", [(40, 8), (240, 12), (480, 24)])
+def test_the_number_of_shards_follows_the_size_of_the_corpus(spark, tmp_path, monkeypatch, texts, shards):
+    monkeypatch.setattr(token_files, "TEXT_BYTES_PER_SHARD", 200)
+    given_rows = [(doc_id, "café bars") for doc_id in range(texts)]
+    write_token_files(documents(spark, given_rows), str(tmp_path), tokenizer_file(BYTE_BPE), 2)
+    length = len(ids_of(BYTE_BPE, given_rows[0][1], 2))
+    assert len(list(tmp_path.glob("*.tokens"))) == shards
+    assert rows(read_token_files(spark, str(tmp_path)), "doc_id", "start") == [(at, at * length) for at in range(texts)]
+
+
 def test_large_ids_get_32_bits_and_only_listed_and_whole_files_are_read(spark, tmp_path):
     write_token_files(documents(spark, [(1, "one")]), str(tmp_path), tokenizer_file(BYTE_BPE), 70_000)
     (shard,) = tmp_path.glob("*.tokens")
