@@ -6,7 +6,8 @@
    So is one with too many shingles of its own to link with even the smallest set of the block, as in templated pages.
 3. The whole sets of a block meet in a tile, where `prefix_tree` joins them exactly.
 4. A block too large for one tile is cut into slices. Most of it falls into one group within the slices, and only the
-   documents outside that group then visit the other slices, so no link between groups is lost.
+   documents outside that group then visit the other slices, so no link between groups is lost. Members of a second
+   large group stay at home too if the shingles that it shares with the other large groups are too few for a link.
 """
 
 from dataclasses import dataclass
@@ -190,7 +191,44 @@ class JaccardJoin:
         groups = smallest_linked(within)
         sliced = found.members.where("slices > 1").join(groups, F.expr("doc_id = node"), "left")
         labelled = materialise(sliced.selectExpr("block", "doc_id", "share", "coalesce(other, doc_id) AS known"))
-        return groups.unionByName(self._group_tiles(_crossings(labelled), found.sets))
+        return groups.unionByName(self._group_tiles(_crossings(self._opened(labelled, found.sets)), found.sets))
+
+    def _opened(self, labelled: DataFrame, sets: DataFrame) -> DataFrame:
+        """The members with `is_open`, such that every link between two known groups has an open member at one end.
+
+        A block's largest group is never open. Other groups are, except that one of more than a slice only has those
+        members open that might link to another such group.
+        """
+        groups = materialise(labelled.groupBy("block", "known").agg(F.sum("share").alias("weight")))
+        blocks = groups.groupBy("block").agg(
+            F.expr("max(struct(weight, known)).known AS largest"), F.expr("count_if(weight > 1) AS large_groups")
+        )
+        blocks = broadcast_if_small(materialise(blocks))
+        members = labelled.join(blocks, "block").withColumn("is_open", F.expr("known != largest"))
+        if blocks.where("large_groups > 1").isEmpty():
+            return members
+        large = broadcast_if_small(groups.where("weight > 1"))
+        rivals = materialise(members.where("large_groups > 1").join(large, ["block", "known"], "left_semi"))
+        member = ["block", "doc_id"]
+        apart = rivals.join(self._reaching_across(rivals, sets), member, "left_anti").select(*member).distinct()
+        marked = members.join(apart.withColumn("apart", F.lit(True)), member, "left")
+        return materialise(marked.withColumn("is_open", F.expr("is_open AND apart IS NULL")))
+
+    def _reaching_across(self, rivals: DataFrame, sets: DataFrame) -> DataFrame:
+        """The `rivals` that might link to one of another group; only shingles held in two groups can be shared."""
+        groups = broadcast_if_small(materialise(rivals.select("doc_id", "known").distinct()))
+        held = (
+            sets.join(groups, "doc_id")
+            .selectExpr("doc_id", "known", "shingles", "size(shingles) AS size")
+            .selectExpr("doc_id", "known", "size", "explode(shingles) AS shingle")
+        )
+        contested = held.groupBy("shingle").agg(F.expr("min(known) < max(known) AS contested")).where("contested")
+        reaches = (
+            join_on_hot_key(held, materialise(contested), "shingle")
+            .groupBy("doc_id", "size")
+            .agg((F.count("*") * (100 + self.percent) / self.percent - F.col("size")).alias("reach"))
+        )
+        return _within_reach(materialise(rivals.select("block", "doc_id").join(reaches, "doc_id")))
 
     def _group_tiles(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
         """For each document of each tile, a link to the smallest id of its group there."""
@@ -212,23 +250,16 @@ def _within_reach(members: DataFrame) -> DataFrame:
     return join_on_hot_key(members, materialise(smallest), "block").where("reach >= smallest")
 
 
-def _crossings(labelled: DataFrame) -> DataFrame:
-    """Tiles in which each member outside its block's largest known group meets every other member."""
-    plans = (
-        labelled.groupBy("block", "known")
-        .agg(F.sum("share").alias("share"))
-        .groupBy("block")
-        .agg(
-            F.expr("max(struct(share, known)).known AS largest"),
-            F.expr("ceil(sum(share) - max(share)) AS open"),
-            F.expr("ceil(max(share)) AS settled"),
-        )
+def _crossings(members: DataFrame) -> DataFrame:
+    """Tiles in which each member that `is_open` meets every other member of its block."""
+    plans = members.groupBy("block").agg(
+        F.expr("ceil(sum(IF(is_open, share, 0))) AS open"), F.expr("ceil(sum(IF(is_open, 0, share))) AS settled")
     )
-    own_slice = "IF(known = largest, open + pmod(xxhash64(doc_id), settled), pmod(xxhash64(doc_id), open))"
+    own_slice = "IF(is_open, pmod(xxhash64(doc_id), open), open + pmod(xxhash64(doc_id), settled))"
     return (
-        labelled.join(broadcast_if_small(materialise(plans.where("open > 0"))), "block")
+        members.join(broadcast_if_small(materialise(plans.where("open > 0"))), "block")
         .withColumn("own", F.expr(own_slice))
-        .withColumn("met", F.expr("explode(sequence(0, IF(known = largest, open, open + settled) - 1))"))
+        .withColumn("met", F.expr("explode(sequence(0, IF(is_open, open + settled, open) - 1))"))
         .selectExpr("doc_id", "known", _TILE_OF_TWO_SLICES)
     )
 

@@ -103,21 +103,57 @@ def test_one_document_of_each_group_stays_also_when_nothing_can_be_broadcast(spa
     assert kept.columns == docs.columns and rows(kept, "doc_id") == [(None,), (3,), (4,), (5,)]
 
 
-def test_templated_documents_that_cannot_link_are_not_sent_to_tiles(spark, monkeypatch):
+@pytest.fixture
+def shipped(monkeypatch) -> list[int]:
+    """The number of sets that each step of a join sends to tiles."""
+
     def counting(tiles, sets, fill=jaccard_join._filled):
-        shipped.append(tiles.count())
+        counts.append(tiles.count())
         return fill(tiles, sets)
 
+    counts = []
+    monkeypatch.setattr(jaccard_join, "_filled", counting)
+    return counts
+
+
+def test_templated_documents_that_cannot_link_are_not_sent_to_tiles(spark, shipped):
     def page(number: int, own_words: int) -> tuple:
         return number, " ".join([*(f"t{at}" for at in range(170)), *(f"d{number}w{at}" for at in range(own_words))])
 
-    shipped = []
-    monkeypatch.setattr(jaccard_join, "_filled", counting)
     given_rows = [*(page(number, 30) for number in range(2000)), page(-1, 15), page(-2, 26), page(-3, 27)]
     linked = JaccardJoin().components(documents(spark, given_rows)).where("doc_id != component_id")
     assert rows(linked, "doc_id", "component_id") == [(-1, -2)] and sum(shipped) <= 10
 
 
+def two_families(copies: int) -> list[tuple]:
+    """Near copies of two texts that share 160 of their 180 words, which is just too few for a link between them."""
+    shared = [f"t{at}" for at in range(160)]
+    return [
+        (number, " ".join([*shared, *(f"f{number % 2}w{at}" for at in range(20)), f"own{number}"]))
+        for number in range(2 * copies)
+    ]
+
+
+def test_two_large_groups_that_are_near_but_do_not_link_are_not_compared_slice_by_slice(spark, shipped):
+    found = JaccardJoin(slice_documents=40).components(documents(spark, two_families(1000)))
+    assert rows(found, "doc_id", "component_id") == [(number, number % 2) for number in range(2000)]
+    within_slices, between_slices = shipped
+    assert within_slices <= 4 * 2000 and between_slices == 0
+
+
+def test_the_only_link_between_two_large_groups_is_found(spark, shipped):
+    def cut_short(doc_id: int, text: str) -> tuple:
+        return doc_id, " ".join(words_of(text)[:179])
+
+    families = two_families(150)
+    given_rows = [*families, cut_short(1000, families[0][1]), cut_short(1001, families[1][1])]
+    sets = {doc_id: shingles_of(text) for doc_id, text in given_rows}
+    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert [(a, b) for a, b in links if a % 2 != b % 2] == [(1000, 1001)]
+    found = JaccardJoin(slice_documents=12).components(documents(spark, given_rows))
+    assert set(rows(found, "component_id")) == {(0,)} and 0 < shipped[1] < 2 * len(given_rows)
+
+
 def test_no_documents_give_no_components(spark):
     assert JaccardJoin().components(documents(spark, [])).count() == 0
 
