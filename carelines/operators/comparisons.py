@@ -29,11 +29,24 @@ def with_cohort_names(rows: DataFrame, definitions: DataFrame, *roles: str) -> D
     return rows
 
 
+def pair_controls(comparison: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Every pair with its negative controls: those that its rows list in control_ids, or all if they list no id.
+
+    An outcome that one pair's drugs do not affect may be a side effect of another's. Ids of no control are ignored.
+    """
+    defined = of_kind(definitions, NEGATIVE_CONTROL).agg(F.collect_list("cohort_id")).scalar()
+    return (
+        comparison.groupBy(*PAIR)
+        .agg(F.flatten(F.collect_list(listed_ids("control_ids"))).alias("chosen"))
+        .withColumn("defined", defined)
+        .selectExpr(*PAIR, "explode(IF(size(chosen) = 0, defined, array_intersect(defined, chosen))) AS outcome_id")
+    )
+
+
 def comparison_outcomes(comparison: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Every pair with the outcomes that it lists (of_interest) and all negative controls, named."""
+    """Every pair with the outcomes that it lists (of_interest) and its `pair_controls`, named."""
     listed = comparison.select(*PAIR, F.explode(listed_ids("outcome_ids")).alias("outcome_id"))
-    controls = of_kind(definitions, NEGATIVE_CONTROL).agg(F.collect_list("cohort_id")).scalar()
-    added = comparison.select(*PAIR, F.explode(controls).alias("outcome_id"))
+    added = pair_controls(comparison, definitions)
     outcomes = (
         listed.withColumn("listed", F.lit(True))
         .unionByName(added.withColumn("listed", F.lit(False)))
@@ -47,15 +60,19 @@ def settings_problems(database: Database) -> DataFrame:
     """What a person should fix in the comparisons: pieces that are no id, and ids that name nothing."""
     entries = database.comparison.selectExpr(
         *PAIR,
-        """stack(5,
+        """stack(6,
             'target_id', 'cohort', string(target_id),
             'comparator_id', 'cohort', string(comparator_id),
             'outcome_ids', 'cohort', outcome_ids,
+            'control_ids', 'control', control_ids,
             'excluded_concept_ids', 'concept', excluded_concept_ids,
             'included_concept_ids', 'concept', included_concept_ids) AS (setting, refers_to, text)""",
     )
-    known = database.cohort_definition.selectExpr("'cohort' AS refers_to", "cohort_id AS id").unionByName(
-        database.concept.selectExpr("'concept' AS refers_to", "concept_id AS id")
+    controls = of_kind(database.cohort_definition, NEGATIVE_CONTROL)
+    known = (
+        database.cohort_definition.selectExpr("'cohort' AS refers_to", "cohort_id AS id")
+        .unionByName(controls.selectExpr("'control' AS refers_to", "cohort_id AS id"))
+        .unionByName(database.concept.selectExpr("'concept' AS refers_to", "concept_id AS id"))
     )
     unreadable = entries.withColumn("piece", F.explode(unreadable_pieces("text")))
     undefined = entries.withColumn("id", F.explode(listed_ids("text"))).join(known, ["refers_to", "id"], "left_anti")

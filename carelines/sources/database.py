@@ -6,9 +6,11 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelines.sources.fingerprints import file_listing, fingerprint
-from carelines.sources.schemas import SCHEMAS, check_schema
+from carelines.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, check_schema
 
 TableSource = Callable[[str], DataFrame]
 
@@ -59,13 +61,13 @@ class Database:
         Spark reads a missing column as nulls, so jobs that take in new data start here.
         """
         for name in tables:
-            check_schema(name, spark.read.parquet(f"{folder}/{name}.parquet").schema, SCHEMAS[name])
+            check_schema(name, _padded(name, spark.read.parquet(f"{folder}/{name}.parquet")).schema, SCHEMAS[name])
         return cls.at(spark, folder)
 
     def replacing(self, **tables: DataFrame) -> Database:
         """The same database with some tables swapped, for instance for a newer release."""
         for name, table in tables.items():
-            check_schema(name, table.schema, SCHEMAS[name])
+            check_schema(name, _padded(name, table).schema, SCHEMAS[name])
         return Database(
             self.spark,
             lambda name: tables[name] if name in tables else getattr(self, name),
@@ -92,6 +94,14 @@ class Database:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"no input table is called {name!r}")
-        table = self._open_table(name)
+        table = _padded(name, self._open_table(name))
         setattr(self, name, table)
         return table
+
+
+def _padded(name: str, table: DataFrame) -> DataFrame:
+    """The table with null in the optional columns that it leaves out."""
+    for column in OPTIONAL_COLUMNS.get(name, ()):
+        if column not in map(str.lower, table.columns):
+            table = table.withColumn(column, F.lit(None).cast(StructType.fromDDL(SCHEMAS[name])[column].dataType))
+    return table

@@ -39,7 +39,7 @@ SCHEMAS = {
         stop_group string, effect_size double""",
     "comparison": """
         target_id bigint, comparator_id bigint, outcome_ids string, excluded_concept_ids string,
-        included_concept_ids string""",
+        included_concept_ids string, control_ids string""",
     "comorbidity_item": """
         item_id bigint, index_name string, component string, points int, concept_id bigint,
         include_descendants boolean""",
@@ -53,6 +53,9 @@ SCHEMAS = {
         comparator_days bigint, target_outcomes bigint, comparator_outcomes bigint""",
 }
 
+# Declared columns that a table may leave out; they then read as null.
+OPTIONAL_COLUMNS = {"comparison": ("control_ids",)}
+
 _PAIR = "database_id string, target_id bigint, comparator_id bigint"
 _POPULATION = f"{_PAIR}, outcome_id bigint, analysis_id int"
 _ESTIMATE = """

@@ -1,14 +1,17 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from carelines.operators.comparisons import settings_problems
+from carelines.operators.comparisons import pair_controls, settings_problems
 from carelines.operators.definitions import drug_classes
 from carelines.plans.outputs import Outputs
+from carelines.plans.study import Cohorts, Comparisons
 from carelines.plans.whole_study import run_study
 from carelines.protocol import Protocol
 from carelines.sources.database import Database
 from tests.building import DRUG_A, definition, exposure, rows, small_database, table
+from tests.comparing import assert_same_rows
 
 
 def test_slips_in_the_comparisons_are_reported(spark, awkward):
@@ -24,6 +27,44 @@ def test_slips_in_the_comparisons_are_reported(spark, awkward):
     ]
 
 
+def test_a_pair_gets_the_controls_that_it_lists_and_else_all(spark):
+    lists = [(1, "301; 301;x"), (1, "303;41;999"), (1, None), (2, None), (3, ""), (4, "tbd"), (5, "999")]
+    controls = [definition(control, "negative_control") for control in (301, 302, 303)]
+    database = small_database(
+        spark,
+        comparison=[{"target_id": target, "comparator_id": 9, "control_ids": ids} for target, ids in lists],
+        cohort_definition=[definition(41, "outcome"), *controls],
+    )
+    found = pair_controls(database.comparison, database.cohort_definition)
+    unlimited = [(target, control) for target in (2, 3, 4) for control in (301, 302, 303)]
+    assert rows(found, "target_id", "outcome_id") == [(1, 301), (1, 303), *unlimited]
+    assert rows(settings_problems(database).where("setting = 'control_ids'"), "target_id", "piece", "problem") == [
+        (1, "41", "undefined"),
+        (1, "999", "undefined"),
+        (1, "x", "unreadable"),
+        (4, "tbd", "unreadable"),
+        (5, "999", "undefined"),
+    ]
+
+
+def test_choosing_one_pairs_controls_leaves_all_other_populations_as_they_were(spark, awkward):
+    database = Database.at(spark, awkward.folder)
+    chosen = database.comparison.withColumn("control_ids", F.expr("IF(target_id = 23, '301;304', NULL)"))
+    everything = Comparisons(Cohorts(database)).exits
+    left_out = F.expr("target_id = 23 AND outcome_id NOT IN (41, 301, 304)")
+    assert not everything.where(left_out).isEmpty()
+    assert_same_rows(Comparisons(Cohorts(database.replacing(comparison=chosen))).exits, everything.where(~left_out))
+
+
+def test_comparisons_need_no_column_for_controls(spark, tmp_path):
+    database = small_database(spark)
+    without = database.comparison.drop("control_ids")
+    without.write.parquet(str(tmp_path / "comparison.parquet"))
+    on_disk = Database.checked(spark, str(tmp_path), "comparison")
+    for other in (on_disk, database.replacing(comparison=without), Database(spark, lambda name: without)):
+        assert rows(other.comparison) == rows(database.comparison)
+
+
 def test_more_drug_classes_than_bits_are_refused(spark):
     definitions = table(spark, "cohort_definition", [definition(number, "drug_class") for number in range(63)])
     assert drug_classes(definitions.where("cohort_id > 0"))[-1].bit == 2**61
