@@ -1,5 +1,7 @@
 """The record tables in one shape, so that operators need not know which table an event came from."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,11 +48,20 @@ def spans(database: Database, table: str) -> DataFrame:
 
 def periods(observation_period: DataFrame) -> DataFrame:
     """The distinct observation periods: subject_id, period_start and period_end, both ends included."""
+    return _listed_periods(observation_period).distinct()
+
+
+def gathered_periods(database: Database, tables: Iterable[str]) -> DataFrame:
+    """The `periods` in the partitions that `Database.gathered_by_person` makes for these tables."""
+    return database.gathered_by_person(_listed_periods(database.observation_period), tables).distinct()
+
+
+def _listed_periods(observation_period: DataFrame) -> DataFrame:
     return observation_period.selectExpr(
         "person_id AS subject_id",
         "observation_period_start_date AS period_start",
         "observation_period_end_date AS period_end",
-    ).distinct()
+    )
 
 
 def outermost(distinct_periods: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Storing intermediate results, placing rows, and running independent actions side by side."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -15,6 +16,9 @@ from carelines.sources.folders import checkpoint_root, freeing_steps, step_path
 
 CONCURRENT_JOBS = 8
 
+# How many records' worth of rows `in_shares` gives to one task.
+RECORDS_PER_TASK = 500_000
+
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared scratch folder, where they outlive any executor."""
@@ -55,6 +59,19 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def in_shares(rows: DataFrame, records: int, *keys: str) -> DataFrame:
+    """Partition rows that stem from so many `records` by `keys`, so that more records make more tasks, not larger ones.
+
+    Spark sizes tasks by compressed bytes, and makes no more of them than the session has shuffle partitions. That is
+    too few for narrow rows that multiply and then pass several sorts. Both sides of a join need the same shares,
+    or Spark may deal the rows again to match the other side.
+    """
+    if records <= RECORDS_PER_TASK:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(records / RECORDS_PER_TASK / cores), *keys)
+
+
 def union_all(frames: Iterable[DataFrame], padded: bool = False) -> DataFrame:
     """All rows of one or more frames with the same columns, or `padded` with null for those that a frame lacks."""
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=padded), frames)

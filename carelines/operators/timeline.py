@@ -1,13 +1,14 @@
 """Building any number of `CohortSpec`s from one pass over each record table.
 
-The records are reduced on the map side to a timeline: one row per person and day, with a count for each kind of record
-that a spec names. Every criterion is then a column on that timeline. A count in a window is the difference of two
+The records are reduced on the map side, then to a timeline: one row per person and day, with a count for each kind of
+record that a spec names. Every criterion is a column on that timeline. A count in a window is the difference of two
 running totals, and an anchored criterion is a running total of the days on which another one holds. Records are thus
 never joined to records, however deep the criteria nest, and a person's work is bounded by the calendar.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import batched
 from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,6 +39,7 @@ from carelines.sources.database import Database
 _SCHEMA = """
     cohort_id long, subject_id long, cohort_start_date date, cohort_end_date date, entry_dates long, period_end date"""
 _MEMBER = ("subject_id", "cohort_id")
+_MARKS_PER_WORD = 63
 
 
 def build_cohorts(specs: Sequence[CohortSpec], database: Database, concept_sets: DataFrame) -> DataFrame:
@@ -79,10 +81,11 @@ class _Timeline:
         self._kinds = {kind: f"records_{number}" for number, kind in enumerate(kinds)}
         self._eras = {era: f"era_{number}" for number, era in enumerate(eras)}
         self._told_apart = {criterion.records.table for criterion in counted if criterion.needs_count}
+        self._tables = sorted({kind.table for kind in kinds} | ({DRUGS} if eras else set()))
         self._counts: dict[tuple, str] = {}
         self._days = (
             self._with_first_days(self._with_era_ends(self._record_days(database, concept_sets)))
-            .join(records.periods(database.observation_period), "subject_id")
+            .join(records.gathered_periods(database, self._tables), "subject_id")
             .where("day BETWEEN period_start AND period_end")
             .join(records.persons(database.person), "subject_id", "left")
             .withColumn("day_no", F.unix_date("day"))
@@ -93,18 +96,23 @@ class _Timeline:
         judged = [
             F.struct(
                 F.lit(spec.cohort_id).cast("long").alias("cohort_id"),
-                self._enters(spec).alias("enters"),
                 F.lit(spec.entries is Entries.FIRST_OBSERVED).alias("first_only"),
                 self._verdict(spec.criteria).alias("qualified"),
                 self._exit_day(spec).alias("exit_day"),
             )
             for spec in self._specs
         ]
+        entered = (F.when(self._enters(spec), entry) for spec, entry in zip(self._specs, judged))
         place = ("subject_id", "day", "period_start", "period_end")
-        return self._days.select(*place, F.inline(F.array(*judged))).where("enters")
+        return self._days.select(*place, F.inline(F.array_compact(F.array(*entered))))
 
     def _record_days(self, database: Database, concept_sets: DataFrame) -> DataFrame:
-        """Per person and day, the records of each kind and the last day that the prescriptions of each era reach."""
+        """Per person and day, the records of each kind and the last day that the prescriptions of each era reach.
+
+        A record's kinds and eras travel through the shuffles as bits, and get a column each only in the person's task.
+        """
+        packed = batched([*self._kinds.values(), *self._eras.values()], _MARKS_PER_WORD)
+        words = {f"marks_{number}": names for number, names in enumerate(packed)}
         lists = list(dict.fromkeys(own.sets for own in (*self._kinds, *self._eras) if own.sets is not None))
         in_lists = F.array(*(F.bool_or(F.col("set_name").isin(*names)) for names in lists)).cast("array<boolean>")
         listed = lookup(named(concept_sets, *set().union(*lists)).groupBy("concept_id").agg(in_lists.alias("in_list")))
@@ -117,23 +125,29 @@ class _Timeline:
             marks, matters = {}, F.col("in_list").isNotNull()
             for kind, name in self._kinds.items():
                 if kind.table == table:
-                    marks[name] = F.when(among(kind.sets) & _within(F.col("days_supply"), kind.min_supply, None), 1)
+                    marks[name] = among(kind.sets) & _within(F.col("days_supply"), kind.min_supply, None)
                     matters |= kind.sets is None
             if table == DRUGS and self._eras:
                 rows = rows.join(listed.toDF("source_concept_id", "source_in_list"), "source_concept_id", "left")
                 matters |= F.col("source_in_list").isNotNull()
                 for era, name in self._eras.items():
-                    marks[name] = F.when(among(era.sets) | among(era.sets, "source_in_list"), F.col("last_day"))
-            marked = rows.where(matters).withColumns(marks).select("subject_id", "day", "record_id", *marks)
+                    marks[name] = among(era.sets) | among(era.sets, "source_in_list")
+            bits = (_as_bits(names, marks).alias(word) for word, names in words.items())
+            in_era = reduce(or_, (marks[name] for name in self._eras.values() if name in marks), F.lit(False))
+            last_day = F.when(in_era, F.col("last_day")).alias("last_day")
+            marked = rows.where(matters).select("subject_id", "day", "record_id", last_day, *bits)
             return marked.distinct() if table in self._told_apart else marked
 
-        tables = sorted({kind.table for kind in self._kinds} | ({DRUGS} if self._eras else set()))
+        has = {name: f"{word} & {1 << bit} != 0" for word, names in words.items() for bit, name in enumerate(names)}
         return (
-            union_all(map(marks_of, tables), padded=True)
+            union_all(map(marks_of, self._tables))
+            .groupBy("subject_id", "day", *words)
+            .agg(F.expr("count(*) AS records"), F.expr("max(last_day) AS last_day"))
+            .transform(database.gathered_by_person, self._tables)
             .groupBy("subject_id", "day")
             .agg(
-                *(F.count(name).alias(name) for name in self._kinds.values()),
-                *(F.max(name).alias(name) for name in self._eras.values()),
+                *(F.expr(f"sum(IF({has[name]}, records, 0)) AS {name}") for name in self._kinds.values()),
+                *(F.expr(f"max(IF({has[name]}, last_day, NULL)) AS {name}") for name in self._eras.values()),
             )
         )
 
@@ -212,5 +226,11 @@ class _Timeline:
         return F.col(self._counts[asked])
 
 
+def _as_bits(names: Sequence[str], marks: dict[str, Column]) -> Column:
+    """A bigint with a bit for each of the `names`, set where there is such a mark and it holds."""
+    bits = (F.when(marks[name], 1 << bit).otherwise(0) for bit, name in enumerate(names) if name in marks)
+    return reduce(add, bits, F.expr("0L"))
+
+
 def _within(value: Column, low: int | None, high: int | None) -> Column:
     return (F.lit(True) if low is None else value >= low) & (F.lit(True) if high is None else value <= high)

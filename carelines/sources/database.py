@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carelines.operators.staging import in_shares
 from carelines.sources.fingerprints import file_listing, fingerprint
 from carelines.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, check_schema
 
@@ -44,6 +45,7 @@ class Database:
         self.spark = spark
         self._open_table = open_table
         self._identify = identify or open_table
+        self._sizes: dict[str, int] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Database:
@@ -78,9 +80,15 @@ class Database:
         """A digest that changes with any of these tables: from their files in a folder, and else from their rows."""
         return fingerprint({name: self._identify(name) for name in tables if self.has(name)})
 
-    def gathered_by_person(self, rows: DataFrame) -> DataFrame:
-        """Rows that come from the records, with those of each subject_id in one partition."""
-        return rows if self.lies_by_person else rows.repartition("subject_id")
+    def size(self, name: str) -> int:
+        """The number of rows in a table, counted once. Parquet files tell it without a column being read."""
+        if name not in self._sizes:
+            self._sizes[name] = getattr(self, name).count()
+        return self._sizes[name]
+
+    def gathered_by_person(self, rows: DataFrame, tables: Iterable[str] = ()) -> DataFrame:
+        """The rows of each subject_id in one partition, of as many as the records in `tables` call for."""
+        return rows if self.lies_by_person else in_shares(rows, sum(map(self.size, tables)), "subject_id")
 
     def has(self, name: str) -> bool:
         """Whether a table that not every database keeps is there."""
