@@ -73,6 +73,10 @@ def _coded_exposures(drug_exposure: DataFrame) -> DataFrame:
     )
 
 
+def _tables_read(criteria: EntryCriteria) -> set[str]:
+    return {DRUGS, *(rule.table for *_, rule in criteria.numbered())}
+
+
 def _coded_records(database: Database, criteria: EntryCriteria) -> DataFrame:
     """The coded prescriptions, and the records of the other tables that a rule counts."""
     coded = _coded_exposures(database.drug_exposure)
@@ -80,7 +84,7 @@ def _coded_records(database: Database, criteria: EntryCriteria) -> DataFrame:
         (CONDITIONS, records.conditions, "condition_occurrence_id"),
         (PROCEDURES, records.procedures, "procedure_concept_id"),
     ):
-        if any(rule.table == table for *_, rule in criteria.numbered()):
+        if table in _tables_read(criteria):
             events = as_events(getattr(database, table), _table_no(table), f"{record_id} AS record_id")
             coded = coded.unionByName(events.withColumn("by_source", F.lit(0)), allowMissingColumns=True)
     return coded
@@ -119,7 +123,7 @@ def entry_events(database: Database, roles: DataFrame, criteria: EntryCriteria =
     Each has its period, the end of its era, rule_count, rule_mask (a bit per rule passed) and `qualified`.
     `roles` are the `cohort_roles` under the same criteria.
     """
-    return _entries(database, roles, criteria, records.periods(database.observation_period), "day")
+    return _entries(database, roles, criteria, records.gathered_periods(database, _tables_read(criteria)), "day")
 
 
 def decisive_entries(database: Database, roles: DataFrame, criteria: EntryCriteria) -> DataFrame:
@@ -128,7 +132,7 @@ def decisive_entries(database: Database, roles: DataFrame, criteria: EntryCriter
     A refill adds nothing to an earlier entry of the same era and period that passes the same rules. A nested period
     adds nothing either, unless a drug class has a rule that a shorter look back could help to pass.
     """
-    periods = records.periods(database.observation_period)
+    periods = records.gathered_periods(database, _tables_read(criteria))
     if not any(rule.exactly for rule in criteria.drug_class_rules):
         periods = records.outermost(periods)
     return _entries(database, roles, criteria, periods, era_stretch("day", "gap_days"))
@@ -153,7 +157,7 @@ def _entries(database: Database, roles: DataFrame, criteria: EntryCriteria, peri
             F.expr("max(days_supply) AS days_supply"),
             (F.count_distinct(told_apart) if counted else F.lit(1)).alias("records"),
         )
-        .transform(database.gathered_by_person)
+        .transform(database.gathered_by_person, _tables_read(criteria))
         .join(
             periods.withColumnRenamed("subject_id", "observed_id"),
             F.expr("subject_id = observed_id AND day BETWEEN period_start AND period_end"),

@@ -40,6 +40,10 @@ def test_timelines_are_built_in_small_tasks(crowd):
     assert_in_small_tasks(crowd.from_specs(study_specs(crowd.database.cohort_definition)))
 
 
+def test_entries_are_judged_in_small_tasks(crowd):
+    assert_in_small_tasks(crowd.masks)
+
+
 def test_a_timeline_holds_more_kinds_of_record_than_a_bigint_has_bits(spark):
     study = Cohorts(small_database(spark, drug_exposure=[exposure(DRUG_A, 0, 30, supply=65)]))
     specs = [CohortSpec(supply, [Records(DRUGS, "a", supply)], exit=EraEnd("a", 0)) for supply in range(70)]
