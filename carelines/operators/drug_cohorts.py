@@ -147,15 +147,16 @@ def _entries(database: Database, roles: DataFrame, criteria: EntryCriteria, peri
     if any(rule.min_age is not None or rule.gender is not None for rule in rules):
         periods = periods.join(records.persons(database.person), "subject_id", "left")
     counted = [COUNTED_TABLES.index(rule.table) for rule in rules if rule.needs_count]
-    told_apart = F.when(F.col("table_no").isin(counted), F.col("record_id")).otherwise(0)
+    coded = _coded_records(database, criteria).join(roles, _CODE)
+    if counted:
+        coded = coded.withColumn("told_apart", F.when(F.col("table_no").isin(counted), F.col("record_id")).otherwise(0))
+        coded = database.gathered_by_person(coded, _tables_read(criteria), ["day", "told_apart"])
     person_days = (
-        _coded_records(database, criteria)
-        .join(roles, _CODE)
-        .groupBy("subject_id", "day", "by_source", "table_no", F.expr("stand_in AS concept_id"))
+        coded.groupBy("subject_id", "day", "by_source", "table_no", F.expr("stand_in AS concept_id"))
         .agg(
             F.expr("max(last_day) AS last_day"),
             F.expr("max(days_supply) AS days_supply"),
-            (F.count_distinct(told_apart) if counted else F.lit(1)).alias("records"),
+            (F.count_distinct("told_apart") if counted else F.lit(1)).alias("records"),
         )
         .transform(database.gathered_by_person, _tables_read(criteria))
         .join(

@@ -86,9 +86,14 @@ class Database:
             self._sizes[name] = getattr(self, name).count()
         return self._sizes[name]
 
-    def gathered_by_person(self, rows: DataFrame, tables: Iterable[str] = ()) -> DataFrame:
-        """The rows of each subject_id in one partition, of as many as the records in `tables` call for."""
-        return rows if self.lies_by_person else in_shares(rows, sum(map(self.size, tables)), "subject_id")
+    def gathered_by_person(
+        self, rows: DataFrame, tables: Iterable[str] = (), split_by: Iterable[str] = ()
+    ) -> DataFrame:
+        """The rows of each subject_id in one partition, of as many as the records in `tables` call for.
+
+        A person's rows may lie apart where they differ in the columns `split_by`.
+        """
+        return rows if self.lies_by_person else in_shares(rows, sum(map(self.size, tables)), "subject_id", *split_by)
 
     def has(self, name: str) -> bool:
         """Whether a table that not every database keeps is there."""

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from carelines.operators import staging
 from carelines.operators.cohort_specs import CohortSpec, EraEnd, Records
-from carelines.operators.rules import DRUGS
+from carelines.operators.definitions import NEW_USER
+from carelines.operators.rules import CONFIRMED_CRITERIA, DRUGS
 from carelines.plans.cohort_definitions import study_specs
 from carelines.plans.study import Cohorts
 from tests.building import DIAGNOSIS, DRUG_A, FRACTURE, condition, exposure, rows, small_database
@@ -44,6 +45,10 @@ def test_entries_are_judged_in_small_tasks(crowd):
     assert_in_small_tasks(crowd.masks)
 
 
+def test_entries_under_rules_that_count_records_are_judged_in_small_tasks(crowd):
+    assert_in_small_tasks(crowd.entries(CONFIRMED_CRITERIA, NEW_USER))
+
+
 def test_a_timeline_holds_more_kinds_of_record_than_a_bigint_has_bits(spark):
     study = Cohorts(small_database(spark, drug_exposure=[exposure(DRUG_A, 0, 30, supply=65)]))
     specs = [CohortSpec(supply, [Records(DRUGS, "a", supply)], exit=EraEnd("a", 0)) for supply in range(70)]
