@@ -54,6 +54,25 @@ def test_a_delivery_needs_its_database_list(spark, tmp_path):
     assert rows(read_delivery(spark, str(tmp_path))["analysis"]) == [(1, "On treatment, stratified"), (2, None)]
 
 
+def test_merging_many_deliveries_starts_no_task_per_folder(spark, store, tmp_path):
+    context, sites = spark.sparkContext, 40 + 4 * spark.sparkContext.defaultParallelism
+    folders = [tmp_path / f"site {number}" for number in range(sites)]
+    for folder in folders:
+        folder.mkdir()
+        (folder / "database.csv").write_text(f"database_id\n{folder.name}\n")
+    context.setLocalProperty("spark.jobGroup.id", "many deliveries")
+    try:
+        merge_deliveries(list(map(str, folders)), store)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("many deliveries"))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < sites / 2
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
+    assert rows(store.read("database"), "database_id") == sorted((folder.name,) for folder in folders)
+
+
 def test_loading_a_delivery_again_replaces_it(spark, store):
     def delivery(*outcomes):
         return {"site_estimate": table(spark, "site_estimate", [estimate(outcome) for outcome in outcomes])}
