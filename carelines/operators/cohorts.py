@@ -1,5 +1,7 @@
 """Cohorts that begin with a diagnosis or a procedure: targets, outcomes and negative controls."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,16 +66,22 @@ def outcome_concepts(definitions: DataFrame, concept_sets: DataFrame) -> DataFra
 
 
 def outcome_cohorts(
-    conditions: DataFrame, periods: DataFrame, concepts: DataFrame, episode_days: int = OUTCOME_EPISODE_DAYS
+    conditions: DataFrame,
+    periods: DataFrame,
+    concepts: DataFrame,
+    episode_days: int = OUTCOME_EPISODE_DAYS,
+    gather: Callable[[DataFrame], DataFrame] = lambda claims: claims,
 ) -> DataFrame:
     """Episodes of each outcome in `concepts`, so that one fracture claimed many times counts once.
 
     An observed claim lasts `episode_days` or to the end of its observation period; claims that overlap merge.
+    `gather` may bring the distinct claims into the partitions by person that `periods` lie in.
     """
     spans = (
         conditions.join(concepts, "concept_id")
         .selectExpr("cohort_id", "subject_id", "day AS cohort_start_date")
         .distinct()
+        .transform(gather)
         .join(periods, "subject_id")
         .where("cohort_start_date BETWEEN period_start AND period_end")
         .withColumn("cohort_end_date", F.expr(f"least(cohort_start_date + {episode_days}, period_end)"))

@@ -8,7 +8,7 @@ is written once to the scratch folder.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from carelines.operators.cohort_specs import CohortSpec
 from carelines.operators.definitions import DRUG_CLASS, NEGATIVE_CONTROL, NEW_USER, OUTCOME, TARGET, DrugClass
 from carelines.operators.joins import lookup
 from carelines.operators.look_back import in_prior_year
-from carelines.operators.rules import STUDY_CRITERIA, EntryCriteria
+from carelines.operators.rules import CONDITIONS, STUDY_CRITERIA, EntryCriteria
 from carelines.operators.staging import materialise, union_all
 from carelines.operators.vocabulary import named, resolve_concept_sets
 from carelines.protocol import Protocol
@@ -118,7 +118,9 @@ class Cohorts:
     def outcome_episodes(self, outcomes: DataFrame, episode_days: int = cohorts.OUTCOME_EPISODE_DAYS) -> DataFrame:
         """The cohorts of some outcome definitions, with episodes of a length of choice."""
         concepts = cohorts.outcome_concepts(outcomes, self.concept_sets)
-        return cohorts.outcome_cohorts(self.conditions, records.outermost(self.periods), concepts, episode_days)
+        periods = records.outermost(records.gathered_periods(self.database, [CONDITIONS]))
+        gather = partial(self.database.gathered_by_person, tables=[CONDITIONS])
+        return cohorts.outcome_cohorts(self.conditions, periods, concepts, episode_days, gather)
 
     @cached_property
     def outcomes(self) -> DataFrame:

@@ -49,6 +49,11 @@ def test_entries_under_rules_that_count_records_are_judged_in_small_tasks(crowd)
     assert_in_small_tasks(crowd.entries(CONFIRMED_CRITERIA, NEW_USER))
 
 
+@pytest.mark.parametrize("kind", ["treatment_spans", "new_users", "outcomes"])
+def test_cohorts_are_built_in_small_tasks(crowd, kind):
+    assert_in_small_tasks(getattr(crowd, kind))
+
+
 def test_a_timeline_holds_more_kinds_of_record_than_a_bigint_has_bits(spark):
     study = Cohorts(small_database(spark, drug_exposure=[exposure(DRUG_A, 0, 30, supply=65)]))
     specs = [CohortSpec(supply, [Records(DRUGS, "a", supply)], exit=EraEnd("a", 0)) for supply in range(70)]
