@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelines.operators import staging
+from carelines.operators import joins, staging
 from carelines.operators.cohort_specs import CohortSpec, EraEnd, Records
 from carelines.operators.definitions import NEW_USER
 from carelines.operators.rules import CONFIRMED_CRITERIA, DRUGS
 from carelines.plans.cohort_definitions import study_specs
 from carelines.plans.study import Cohorts
 from tests.building import DIAGNOSIS, DRUG_A, FRACTURE, condition, exposure, rows, small_database
+from tests.comparing import assert_same_rows
 
 PERSONS, RECORDS_PER_TASK = 2000, 200
 
@@ -54,6 +55,13 @@ def test_cohorts_are_built_in_small_tasks(crowd, kind):
     assert_in_small_tasks(getattr(crowd, kind))
 
 
+def test_a_population_meets_the_traits_of_its_persons_in_small_tasks(crowd):
+    population = crowd.persons.selectExpr("subject_id", "explode(sequence(1, 3)) AS outcome_id")
+    described = joins.merge_join(population, crowd.persons, ["subject_id"])
+    assert_in_small_tasks(described)
+    assert_same_rows(described, population.join(crowd.persons, "subject_id"))
+
+
 def test_a_timeline_holds_more_kinds_of_record_than_a_bigint_has_bits(spark):
     study = Cohorts(small_database(spark, drug_exposure=[exposure(DRUG_A, 0, 30, supply=65)]))
     specs = [CohortSpec(supply, [Records(DRUGS, "a", supply)], exit=EraEnd("a", 0)) for supply in range(70)]
