@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carelines.functions.privacy import MIN_CELL_COUNT, censor, is_small
 from carelines.operators.definitions import TARGET, DrugClass, class_property, of_kind
+from carelines.operators.staging import in_shares
 
 STEPS = (1, 2, 3)
 STEP_NAMES = tuple(f"step_{step}" for step in STEPS)
@@ -14,12 +15,12 @@ STEP_NAMES = tuple(f"step_{step}" for step in STEPS)
 _MEMBER = ("target_id", "subject_id")
 
 
-def pathway_segments(targets: DataFrame, spans: DataFrame, classes: Sequence[DrugClass]) -> DataFrame:
+def pathway_segments(targets: DataFrame, spans: DataFrame, classes: Sequence[DrugClass], records: int = 0) -> DataFrame:
     """Cut the treatment spans that start within a person's target cohort into pieces with one combination.
 
     A span adds its class's bit on its first day and takes it away on the day after its last. Spans of one
     class never overlap, so the running sum is the combination, and pieces need no join back to the spans.
-    segment_end is exclusive.
+    segment_end is exclusive. The number of `records` behind the spans decides how many tasks share them.
     """
     members = targets.selectExpr(
         "cohort_id AS target_id", "subject_id", "cohort_start_date AS target_start", "cohort_end_date AS target_end"
@@ -28,8 +29,8 @@ def pathway_segments(targets: DataFrame, spans: DataFrame, classes: Sequence[Dru
     return (
         spans.withColumnRenamed("cohort_id", "class_id")
         .withColumn("bit", class_property(classes, "bit", "bigint"))
-        .repartition("subject_id")
-        .join(members, "subject_id")
+        .transform(in_shares, records, "subject_id")
+        .join(in_shares(members, records, "subject_id"), "subject_id")
         .where("cohort_start_date BETWEEN target_start AND target_end")
         .selectExpr(*_MEMBER, "stack(2, cohort_start_date, bit, cohort_end_date + 1, -bit) AS (segment_start, change)")
         .groupBy(*_MEMBER, "segment_start")

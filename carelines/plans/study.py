@@ -30,7 +30,7 @@ from carelines.operators.cohort_specs import CohortSpec
 from carelines.operators.definitions import DRUG_CLASS, NEGATIVE_CONTROL, NEW_USER, OUTCOME, TARGET, DrugClass
 from carelines.operators.joins import lookup
 from carelines.operators.look_back import in_prior_year
-from carelines.operators.rules import CONDITIONS, STUDY_CRITERIA, EntryCriteria
+from carelines.operators.rules import CONDITIONS, DRUGS, STUDY_CRITERIA, EntryCriteria
 from carelines.operators.staging import materialise, union_all
 from carelines.operators.vocabulary import named, resolve_concept_sets
 from carelines.protocol import Protocol
@@ -81,6 +81,11 @@ class Cohorts:
     def diagnosed(self) -> DataFrame:
         return cohorts.first_diagnoses(self.conditions, self.concept_sets)
 
+    @property
+    def drug_records(self) -> int:
+        """How many records the treatment spans stem from."""
+        return self.database.size(DRUGS)
+
     def drugs(self, *kinds: str) -> DataFrame:
         """The lookup of the products that make up the drug cohorts of these kinds."""
         return drug_cohorts.cohort_roles(self.defined(*kinds), self.concept_sets)
@@ -246,7 +251,8 @@ class Treatments:
 
     @cached_property
     def segments(self) -> DataFrame:
-        return pathways.pathway_segments(self.cohorts.targets, self.cohorts.treatment_spans, self.cohorts.classes)
+        source = self.cohorts
+        return pathways.pathway_segments(source.targets, source.treatment_spans, source.classes, source.drug_records)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -259,7 +265,7 @@ class Treatments:
     def _sequences_of(self, spans: DataFrame) -> DataFrame:
         main = definitions.cohort_ids(self.cohorts.defined(TARGET))[:1]
         members = self.cohorts.targets.where(F.col("cohort_id").isin(main))
-        segments = pathways.pathway_segments(members, spans, self.cohorts.classes)
+        segments = pathways.pathway_segments(members, spans, self.cohorts.classes, self.cohorts.drug_records)
         return pathways.sequences(pathways.pathway_events(segments)).drop("target_id")
 
     @cached_property
