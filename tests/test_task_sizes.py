@@ -9,7 +9,7 @@ from carelines.operators.cohort_specs import CohortSpec, EraEnd, Records
 from carelines.operators.definitions import NEW_USER
 from carelines.operators.rules import CONFIRMED_CRITERIA, DRUGS
 from carelines.plans.cohort_definitions import study_specs
-from carelines.plans.study import Cohorts, Treatments
+from carelines.plans.study import Cohorts, Comparisons, Treatments
 from tests.building import DIAGNOSIS, DRUG_A, FRACTURE, condition, exposure, rows, small_database
 from tests.comparing import assert_same_rows
 
@@ -59,6 +59,10 @@ def test_pathways_are_mined_in_small_tasks(crowd):
     assert_in_small_tasks(Treatments(crowd).sequences)
 
 
+def test_outcome_histories_are_gathered_in_small_tasks(crowd):
+    assert_in_small_tasks(Comparisons(crowd).followed_members)
+
+
 def test_a_population_meets_the_traits_of_its_persons_in_small_tasks(crowd):
     population = crowd.persons.selectExpr("subject_id", "explode(sequence(1, 3)) AS outcome_id")
     described = joins.merge_join(population, crowd.persons, ["subject_id"])
