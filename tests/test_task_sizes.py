@@ -63,6 +63,10 @@ def test_outcome_histories_are_gathered_in_small_tasks(crowd):
     assert_in_small_tasks(Comparisons(crowd).followed_members)
 
 
+def test_steps_are_numbered_in_small_tasks(crowd):
+    assert_in_small_tasks(Treatments(crowd).events)
+
+
 def test_a_population_meets_the_traits_of_its_persons_in_small_tasks(crowd):
     population = crowd.persons.selectExpr("subject_id", "explode(sequence(1, 3)) AS outcome_id")
     described = joins.merge_join(population, crowd.persons, ["subject_id"])
