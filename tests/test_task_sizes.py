@@ -67,6 +67,10 @@ def test_steps_are_numbered_in_small_tasks(crowd):
     assert_in_small_tasks(Treatments(crowd).events)
 
 
+def test_spans_are_cut_into_segments_in_small_tasks(crowd):
+    assert_in_small_tasks(Treatments(crowd).segments)
+
+
 def test_a_population_meets_the_traits_of_its_persons_in_small_tasks(crowd):
     population = crowd.persons.selectExpr("subject_id", "explode(sequence(1, 3)) AS outcome_id")
     described = joins.merge_join(population, crowd.persons, ["subject_id"])
