@@ -1,6 +1,6 @@
 """Cohorts that begin with a prescription: entry events, inclusion rules, eras and exits.
 
-All cohorts share one scan of each record table, reduced on the map side to one row per person, day and kind of
+All cohorts share one scan of each record table, reduced in bounded tasks to one row per person, day and kind of
 concept. No rule joins entries to the records before them: each is a running count along the person's days. The work
 for a person thus grows with the calendar, never with their records squared.
 """
@@ -150,7 +150,7 @@ def _entries(database: Database, roles: DataFrame, criteria: EntryCriteria, peri
     coded = _coded_records(database, criteria).join(roles, _CODE)
     if counted:
         coded = coded.withColumn("told_apart", F.when(F.col("table_no").isin(counted), F.col("record_id")).otherwise(0))
-        coded = database.gathered_by_person(coded, _tables_read(criteria), ["day", "told_apart"])
+    coded = database.gathered_by_person(coded, _tables_read(criteria), ["day", "told_apart" if counted else "stand_in"])
     person_days = (
         coded.groupBy("subject_id", "day", "by_source", "table_no", F.expr("stand_in AS concept_id"))
         .agg(
@@ -176,12 +176,14 @@ def _entries(database: Database, roles: DataFrame, criteria: EntryCriteria, peri
         .agg(F.expr("min(day) AS entry_date"), F.expr("max(last_day) AS last_day"))
     )
     in_order = Window.partitionBy(*_MEMBER).orderBy("entry_date", "period_start", F.desc("period_end"))
+    # Numbered before the other days are dropped, the entries share their sort with the eras.
+    entries_so_far = F.count_if("can_enter").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     rule_count = f"IF(new_user, {len(criteria.new_user_rules)}, {len(criteria.drug_class_rules)})"
     return (
-        with_era_start(days, _MEMBER, "entry_date", "last_day", "gap_days")
+        days.withColumn("ordinal", entries_so_far.cast("int"))
+        .transform(with_era_start, _MEMBER, "entry_date", "last_day", "gap_days")
         .withColumn("era_end", F.max("last_day").over(Window.partitionBy(*_MEMBER, "era_start")))
         .where("can_enter")
-        .withColumn("ordinal", F.row_number().over(in_order))
         .selectExpr("*", f"{rule_count} AS rule_count", f"bit_count(rule_mask) = {rule_count} AS qualified")
     )
 

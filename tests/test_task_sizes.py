@@ -1,5 +1,7 @@
 """More records make more tasks rather than larger ones, whatever the session's number of shuffle partitions."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from carelines.operators.rules import CONFIRMED_CRITERIA, DRUGS
 from carelines.plans.cohort_definitions import study_specs
 from carelines.plans.study import Cohorts, Comparisons, Treatments
 from tests.building import DIAGNOSIS, DRUG_A, FRACTURE, condition, exposure, rows, small_database
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 
 PERSONS, RECORDS_PER_TASK = 2000, 200
 
@@ -38,6 +40,15 @@ def assert_in_small_tasks(persons: DataFrame) -> None:
     assert placed.groupby("task").subject_id.nunique().max() <= 1.2 * RECORDS_PER_TASK
 
 
+def assert_days_in_small_tasks(frame: DataFrame) -> None:
+    tasks = re.findall(r"Exchange hashpartitioning\([^)]*\bday#[^)]* (\d+)\)", physical_plan(frame))
+    assert tasks and min(map(int, tasks)) >= PERSONS / RECORDS_PER_TASK
+
+
+def test_records_are_reduced_to_days_in_small_tasks(crowd):
+    assert_days_in_small_tasks(crowd.masks)
+
+
 def test_timelines_are_built_in_small_tasks(crowd):
     assert_in_small_tasks(crowd.from_specs(study_specs(crowd.database.cohort_definition)))
 
