@@ -13,10 +13,11 @@ from carelines.layout import ARM_TOTALS, PAIR, PERSON_COUNTS, POPULATION_KEY, QU
 from carelines.operators import calibration, comparisons, hazards, matching, model_checks, populations, propensity
 from carelines.operators.covariates import with_covariate_names
 from carelines.operators.definitions import NEGATIVE_CONTROL, cohort_ids
+from carelines.operators.joins import SORTED_ROWS_PER_RECORD
 from carelines.operators.logistic import NotConverged
 from carelines.operators.model_checks import OK
 from carelines.operators.scores import stratify
-from carelines.operators.staging import concurrently, fan_out, local_frame, materialise, union_all
+from carelines.operators.staging import concurrently, in_shares, local_frame, materialise, union_all
 from carelines.plans.outputs import Outputs, labelled, write_all
 from carelines.plans.pair_work import MEMBER, PairFilter, PairWork, named_after, stored_per_pair
 from carelines.plans.study import Cohorts
@@ -91,15 +92,13 @@ class PlannedWork(PairWork):
         def build(only: PairFilter) -> DataFrame:
             kept = only(self.scores(design.model)).where(F.col("preference_score").between(*design.trim_to))
             members = materialise(only(self.followed_members).join(kept.hint("merge"), MEMBER))
-            population = (
-                populations.study_population(fan_out(members, "subject_id"), self.questions(plan), ["propensity_score"])
-                .where(F.col("analysis_id") == design.risk_window)
-                .drop("analysis_id")
-            )
+            questions = self.questions(plan)
+            placed = populations.by_follow_up(members, questions, [design.risk_window])
+            population = populations.study_population(placed, questions, ["propensity_score"]).drop("analysis_id")
             if isinstance(design.adjustment, Strata):
                 return stratify(population, QUESTION, design.adjustment.count)
             candidates = population.withColumn("row_id", F.col("subject_id"))
-            sets = matching.match_variable_ratio(candidates, QUESTION, **asdict(design.adjustment))
+            sets = matching.match_variable_ratio(candidates, QUESTION, **asdict(design.adjustment), with_rows=True)
             return matching.matched_rows(candidates, sets, QUESTION).drop("row_id")
 
         return self.stored(named_after("strata", design, _listed_controls(plan)), build)
@@ -108,7 +107,11 @@ class PlannedWork(PairWork):
         """Status, penalty, counts and estimates of every question, with zero counts where an arm is empty."""
 
         def build(only: PairFilter) -> DataFrame:
-            compared = hazards.conditional_hazard_ratios(only(self.strata(design, plan)), QUESTION)
+            rows = only(self.strata(design, plan))
+            if not isinstance(design.adjustment, Strata):
+                # Matched sets are too small for counting to shrink them before a shuffle.
+                rows = in_shares(rows, rows.count() // SORTED_ROWS_PER_RECORD, "stratum_id", *QUESTION)
+            compared = hazards.conditional_hazard_ratios(rows, QUESTION)
             return (
                 only(self.questions(plan))
                 .join(self.models(design.model).select(*PAIR, "status", "penalty").distinct(), list(PAIR))
