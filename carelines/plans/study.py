@@ -106,7 +106,9 @@ class Cohorts:
         return drug_cohorts.qualified_spans(drug_cohorts.decisive_entries(self.database, roles, criteria))
 
     def targets_among(self, diagnosed: DataFrame) -> DataFrame:
-        return cohorts.target_cohorts(diagnosed, self.persons, self.periods, self.defined(TARGET))
+        gather = partial(self.database.gathered_by_person, tables=[CONDITIONS])
+        periods = records.gathered_periods(self.database, [CONDITIONS])
+        return cohorts.target_cohorts(gather(diagnosed), gather(self.persons), periods, self.defined(TARGET))
 
     @cached_property
     def targets(self) -> DataFrame:

@@ -66,6 +66,10 @@ def test_cohorts_are_built_in_small_tasks(crowd, kind):
     assert_in_small_tasks(getattr(crowd, kind))
 
 
+def test_targets_are_chosen_in_small_tasks(crowd):
+    assert_in_small_tasks(crowd.targets)
+
+
 def test_pathways_are_mined_in_small_tasks(crowd):
     assert_in_small_tasks(Treatments(crowd).sequences)
 
