@@ -31,7 +31,8 @@ def with_outcome_history(members: DataFrame, outcome_rows: DataFrame, records: i
 
     The number of `records` behind the outcome rows decides how many tasks share the members.
     """
-    dates = outcome_rows.selectExpr("cohort_id AS outcome_id", "subject_id", "cohort_start_date AS day").distinct()
+    dates = outcome_rows.selectExpr("cohort_id AS outcome_id", "subject_id", "cohort_start_date AS day")
+    dates = in_shares(dates, records, *dates.columns).distinct()
     entry = """struct(
         bool_or(day < cohort_start_date) AS prior,
         min(IF(day > cohort_start_date, datediff(day, cohort_start_date), NULL)) AS first_day,
@@ -43,8 +44,9 @@ def with_outcome_history(members: DataFrame, outcome_rows: DataFrame, records: i
         .join(in_shares(dates, records, "subject_id"), "subject_id", "left")
         .groupBy(*members.columns, "outcome_id")
         .agg(F.expr(f"{entry} AS outcome"))
-        .groupBy(*members.columns)
+        .groupBy("subject_id", *members.drop("subject_id").columns)
         .agg(F.expr(f"map_from_entries({entries}) AS history"))
+        .select(*members.columns, "history")
     )
 
 

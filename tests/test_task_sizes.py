@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelines.operators import joins, staging
+from carelines.operators import joins, populations, staging
 from carelines.operators.cohort_specs import CohortSpec, EraEnd, Records
 from carelines.operators.definitions import NEW_USER
 from carelines.operators.rules import CONFIRMED_CRITERIA, DRUGS
@@ -78,6 +78,10 @@ def test_outcome_histories_are_gathered_in_small_tasks(crowd):
     assert_in_small_tasks(Comparisons(crowd).followed_members)
 
 
+def test_outcome_dates_are_made_distinct_in_small_tasks(crowd):
+    assert_days_in_small_tasks(populations.with_outcome_history(crowd.new_users, crowd.outcomes, PERSONS))
+
+
 def test_steps_are_numbered_in_small_tasks(crowd):
     assert_in_small_tasks(Treatments(crowd).events)
 
