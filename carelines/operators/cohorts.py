@@ -16,10 +16,17 @@ DIAGNOSIS_SET = "diagnosis"
 OUTCOME_EPISODE_DAYS = 365
 
 
-def first_diagnoses(conditions: DataFrame, concept_sets: DataFrame) -> DataFrame:
-    """Each person's first ever study diagnosis: subject_id, first_diagnosis. Also works on a stream."""
+def first_diagnoses(
+    conditions: DataFrame, concept_sets: DataFrame, gather: Callable[[DataFrame], DataFrame] = lambda days: days
+) -> DataFrame:
+    """Each person's first ever study diagnosis: subject_id, first_diagnosis. Also works on a stream.
+
+    `gather` may bring the days with a diagnosis into partitions by person, and drop their repeats.
+    """
     return (
         conditions.join(named(concept_sets, DIAGNOSIS_SET), "concept_id")
+        .select("subject_id", "day")
+        .transform(gather)
         .groupBy("subject_id")
         .agg(F.expr("min(day) AS first_diagnosis"))
     )

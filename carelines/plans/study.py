@@ -79,7 +79,8 @@ class Cohorts:
 
     @cached_property
     def diagnosed(self) -> DataFrame:
-        return cohorts.first_diagnoses(self.conditions, self.concept_sets)
+        gather = partial(self.database.distinct_by_person, tables=[CONDITIONS])
+        return cohorts.first_diagnoses(self.conditions, self.concept_sets, gather)
 
     @property
     def drug_records(self) -> int:

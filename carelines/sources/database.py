@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +95,11 @@ class Database:
         """
         return rows if self.lies_by_person else in_shares(rows, sum(map(self.size, tables)), "subject_id", *split_by)
 
+    def distinct_by_person(self, rows: DataFrame, tables: Collection[str]) -> DataFrame:
+        """The distinct rows, `gathered_by_person`. As many tasks drop the repeats first, and share a busy person's."""
+        spread = self.gathered_by_person(rows, tables, rows.drop("subject_id").columns)
+        return self.gathered_by_person(spread.distinct(), tables)
+
     def has(self, name: str) -> bool:
         """Whether a table that not every database keeps is there."""
         try:

@@ -45,6 +45,11 @@ def assert_days_in_small_tasks(frame: DataFrame) -> None:
     assert tasks and min(map(int, tasks)) >= PERSONS / RECORDS_PER_TASK
 
 
+def assert_every_shuffle_of_persons_makes_small_tasks(frame: DataFrame) -> None:
+    tasks = re.findall(r"Exchange hashpartitioning\(.*\bsubject_id#.* (\d+)\), [A-Z]", physical_plan(frame))
+    assert tasks and min(map(int, tasks)) >= PERSONS / RECORDS_PER_TASK
+
+
 def test_records_are_reduced_to_days_in_small_tasks(crowd):
     assert_days_in_small_tasks(crowd.masks)
 
@@ -66,6 +71,14 @@ def test_cohorts_are_built_in_small_tasks(crowd, kind):
     assert_in_small_tasks(getattr(crowd, kind))
 
 
+def test_first_diagnoses_are_found_in_small_tasks(crowd):
+    assert_in_small_tasks(crowd.diagnosed)
+
+
+def test_no_step_on_the_way_to_the_segments_has_a_fixed_number_of_tasks(crowd):
+    assert_every_shuffle_of_persons_makes_small_tasks(Treatments(crowd).segments)
+
+
 def test_targets_are_chosen_in_small_tasks(crowd):
     assert_in_small_tasks(crowd.targets)
 
