@@ -132,9 +132,10 @@ def decisive_entries(database: Database, roles: DataFrame, criteria: EntryCriter
     A refill adds nothing to an earlier entry of the same era and period that passes the same rules. A nested period
     adds nothing either, unless a drug class has a rule that a shorter look back could help to pass.
     """
-    periods = records.gathered_periods(database, _tables_read(criteria))
-    if not any(rule.exactly for rule in criteria.drug_class_rules):
-        periods = records.outermost(periods)
+    if any(rule.exactly for rule in criteria.drug_class_rules):
+        periods = records.gathered_periods(database, _tables_read(criteria))
+    else:
+        periods = records.outermost_periods(database, _tables_read(criteria))
     return _entries(database, roles, criteria, periods, era_stretch("day", "gap_days"))
 
 

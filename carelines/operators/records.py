@@ -64,16 +64,20 @@ def _listed_periods(observation_period: DataFrame) -> DataFrame:
     )
 
 
-def outermost(distinct_periods: DataFrame) -> DataFrame:
-    """The periods that lie within no other period of their person.
+def outermost_periods(database: Database, tables: Iterable[str]) -> DataFrame:
+    """The `gathered_periods` that have an end and lie within no other period of their person.
 
     A nested period observes no other day, looks back less far and ends no later, so it decides nothing about a
-    cohort. Leaving it out keeps a person with very many periods from multiplying their events.
+    cohort. Leaving it out keeps a person with very many periods from multiplying their events. A repeat lies within
+    its twin, so the one sort drops it too and the task needs no hash table for that.
     """
     in_order = Window.partitionBy("subject_id").orderBy("period_start", F.desc("period_end"))
     latest_end = F.max("period_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        distinct_periods.withColumn("latest_end", latest_end)
+        _listed_periods(database.observation_period)
+        .where("period_end IS NOT NULL")
+        .transform(database.gathered_by_person, tables)
+        .withColumn("latest_end", latest_end)
         .where("latest_end IS NULL OR period_end > latest_end")
         .drop("latest_end")
     )

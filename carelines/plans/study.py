@@ -126,7 +126,7 @@ class Cohorts:
     def outcome_episodes(self, outcomes: DataFrame, episode_days: int = cohorts.OUTCOME_EPISODE_DAYS) -> DataFrame:
         """The cohorts of some outcome definitions, with episodes of a length of choice."""
         concepts = cohorts.outcome_concepts(outcomes, self.concept_sets)
-        periods = records.outermost(records.gathered_periods(self.database, [CONDITIONS]))
+        periods = records.outermost_periods(self.database, [CONDITIONS])
         gather = partial(self.database.gathered_by_person, tables=[CONDITIONS])
         return cohorts.outcome_cohorts(self.conditions, periods, concepts, episode_days, gather)
 

@@ -12,7 +12,7 @@ from carelines.operators.definitions import NEW_USER
 from carelines.operators.rules import CONFIRMED_CRITERIA, DRUGS
 from carelines.plans.cohort_definitions import study_specs
 from carelines.plans.study import Cohorts, Comparisons, Treatments
-from tests.building import DIAGNOSIS, DRUG_A, FRACTURE, condition, exposure, rows, small_database
+from tests.building import DIAGNOSIS, DRUG_A, FRACTURE, condition, exposure, period, rows, small_database
 from tests.comparing import assert_same_rows, physical_plan
 
 PERSONS, RECORDS_PER_TASK = 2000, 200
@@ -71,6 +71,19 @@ def test_cohorts_are_built_in_small_tasks(crowd, kind):
     assert_in_small_tasks(getattr(crowd, kind))
 
 
+@pytest.mark.parametrize("kind, span", [("treatment_spans", (0, 30)), ("new_users", (0, 30)), ("outcomes", (20, 385))])
+def test_repeated_and_nested_periods_are_dropped_without_a_hash_table(spark, kind, span):
+    database = small_database(
+        spark,
+        observation_period=[period(), period(), period(-500, 25), period(-2500, None), period(-2500, None)],
+        drug_exposure=[exposure(DRUG_A, 0, 30)],
+        condition_occurrence=[condition(DIAGNOSIS, -100), condition(FRACTURE, 20)],
+    )
+    cohort = getattr(Cohorts(database), kind)
+    assert not re.search(r"Aggregate\(keys=\[subject_id#\w+, period_start#\w+, period_end#\w+]", physical_plan(cohort))
+    assert rows(cohort, "cohort_start_date", "cohort_end_date") == [span]
+
+
 def test_first_diagnoses_are_found_in_small_tasks(crowd):
     assert_in_small_tasks(crowd.diagnosed)
 
