@@ -77,17 +77,16 @@ def outcome_cohorts(
     periods: DataFrame,
     concepts: DataFrame,
     episode_days: int = OUTCOME_EPISODE_DAYS,
-    gather: Callable[[DataFrame], DataFrame] = lambda claims: claims,
+    gather: Callable[[DataFrame], DataFrame] = lambda claims: claims.distinct(),
 ) -> DataFrame:
     """Episodes of each outcome in `concepts`, so that one fracture claimed many times counts once.
 
     An observed claim lasts `episode_days` or to the end of its observation period; claims that overlap merge.
-    `gather` may bring the distinct claims into the partitions by person that `periods` lie in.
+    `gather` drops repeated claims, and may bring the others into the partitions by person that `periods` lie in.
     """
     spans = (
         conditions.join(concepts, "concept_id")
         .selectExpr("cohort_id", "subject_id", "day AS cohort_start_date")
-        .distinct()
         .transform(gather)
         .join(periods, "subject_id")
         .where("cohort_start_date BETWEEN period_start AND period_end")

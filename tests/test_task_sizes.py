@@ -104,6 +104,10 @@ def test_outcome_histories_are_gathered_in_small_tasks(crowd):
     assert_in_small_tasks(Comparisons(crowd).followed_members)
 
 
+def test_repeated_claims_are_dropped_in_small_tasks(crowd):
+    assert_every_shuffle_of_persons_makes_small_tasks(crowd.outcomes)
+
+
 def test_outcome_dates_are_made_distinct_in_small_tasks(crowd):
     assert_days_in_small_tasks(populations.with_outcome_history(crowd.new_users, crowd.outcomes, PERSONS))
 
