@@ -84,10 +84,13 @@ def settings_problems(database: Database) -> DataFrame:
 
 
 def pair_members(new_users: DataFrame, comparison: DataFrame) -> DataFrame:
-    """The new users of both arms of every pair, with treatment (1 for the target) and in_both."""
+    """The new users of both arms of every pair, with treatment (1 for the target) and in_both.
+
+    The arms are a lookup, so new users stay in their partitions by person and no task gets a whole cohort.
+    """
     arms = pairs(comparison).selectExpr(*PAIR, "stack(2, target_id, 1, comparator_id, 0) AS (cohort_id, treatment)")
     arms_of_person = F.count("*").over(Window.partitionBy(*PAIR, "subject_id"))
-    return new_users.join(arms, "cohort_id").withColumn("in_both", arms_of_person > 1)
+    return new_users.join(lookup(arms), "cohort_id").withColumn("in_both", arms_of_person > 1)
 
 
 def comparison_covariates(members: DataFrame, database: Database, use_lists: bool = True) -> DataFrame:

@@ -12,7 +12,7 @@ from carelines.operators.definitions import NEW_USER
 from carelines.operators.rules import CONFIRMED_CRITERIA, DRUGS
 from carelines.plans.cohort_definitions import study_specs
 from carelines.plans.study import Cohorts, Comparisons, Treatments
-from tests.building import DIAGNOSIS, DRUG_A, FRACTURE, condition, exposure, period, rows, small_database
+from tests.building import DIAGNOSIS, DRUG_A, FRACTURE, condition, configured, exposure, period, rows, small_database
 from tests.comparing import assert_same_rows, physical_plan
 
 PERSONS, RECORDS_PER_TASK = 2000, 200
@@ -100,6 +100,13 @@ def test_pathways_are_mined_in_small_tasks(crowd):
     assert_in_small_tasks(Treatments(crowd).sequences)
 
 
+def test_new_users_join_their_pairs_in_small_tasks_when_nothing_is_broadcast_unasked(spark, crowd):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        study = Comparisons(crowd)
+        assert_in_small_tasks(study.members)
+        assert_every_shuffle_of_persons_makes_small_tasks(study.followed_members)
+
+
 def test_outcome_histories_are_gathered_in_small_tasks(crowd):
     assert_in_small_tasks(Comparisons(crowd).followed_members)
 
