@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carelines.operators import records
 from carelines.operators.cohorts import COHORT_COLUMNS
 from carelines.operators.definitions import NEW_USER
-from carelines.operators.intervals import era_stretch, merge_spans, with_era_start
+from carelines.operators.intervals import era_stretch, merge_days, with_era_start
 from carelines.operators.joins import lookup
 from carelines.operators.rules import (
     ANY_ENTRY,
@@ -216,7 +216,7 @@ def qualified_spans(entries: DataFrame) -> DataFrame:
 
 def drug_class_cohorts(spans: DataFrame) -> DataFrame:
     """Treatment spans: each of the `qualified_spans` lasts to the end of its era or period, and overlaps merge."""
-    merged = merge_spans(spans.where("NOT new_user"), _MEMBER, "cohort_start_date", "cohort_end_date")
+    merged = merge_days(spans.where("NOT new_user"), _MEMBER, "cohort_start_date", "cohort_end_date")
     return merged.select(*COHORT_COLUMNS)
 
 

@@ -36,8 +36,13 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap
     stretches = spans.groupBy(*keys, F.expr(era_stretch(start, gap))).agg(
         F.expr(f"min({start}) AS {start}"), F.expr(f"max({end}) AS {end}")
     )
+    return merge_days(stretches, keys, start, end, gap)
+
+
+def merge_days(days: DataFrame, keys: Sequence[str], start: str, end: str, gap: str = "0") -> DataFrame:
+    """`merge_spans` in less memory, for spans of which a key has only a few per day already."""
     return (
-        with_era_start(stretches, keys, start, end, gap)
+        with_era_start(days, keys, start, end, gap)
         .groupBy(*keys, F.expr(f"era_start AS {start}"))
         .agg(F.expr(f"max({end}) AS {end}"))
     )

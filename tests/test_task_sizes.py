@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelines.operators import joins, populations, staging
+from carelines.operators import drug_cohorts, joins, populations, staging
 from carelines.operators.cohort_specs import CohortSpec, EraEnd, Records
-from carelines.operators.definitions import NEW_USER
+from carelines.operators.definitions import DRUG_CLASS, NEW_USER
 from carelines.operators.rules import CONFIRMED_CRITERIA, DRUGS
 from carelines.plans.cohort_definitions import study_specs
 from carelines.plans.study import Cohorts, Comparisons, Treatments
@@ -84,6 +84,17 @@ def test_repeated_and_nested_periods_are_dropped_without_a_hash_table(spark, kin
     assert rows(cohort, "cohort_start_date", "cohort_end_date") == [span]
 
 
+def test_entries_of_one_day_merge_into_treatment_spans_with_a_single_aggregate(spark):
+    database = small_database(
+        spark,
+        observation_period=[period(-2000, 10), period(-1000, 20), period(-500, 3000)],
+        drug_exposure=[exposure(DRUG_A, -90, -80), exposure(DRUG_A, 0, 30), exposure(DRUG_A, 40, 70)],
+    )
+    spans = drug_cohorts.drug_class_cohorts(staging.materialise(Cohorts(database).qualified_spans(DRUG_CLASS)))
+    assert physical_plan(spans).count("functions=[partial_") == 1
+    assert rows(spans, "cohort_start_date", "cohort_end_date") == [(-90, -80), (0, 70)]
+
+
 def test_first_diagnoses_are_found_in_small_tasks(crowd):
     assert_in_small_tasks(crowd.diagnosed)
 
