@@ -74,7 +74,7 @@ def _coded_exposures(drug_exposure: DataFrame) -> DataFrame:
 
 
 def _tables_read(criteria: EntryCriteria) -> set[str]:
-    return {DRUGS, *(rule.table for *_, rule in criteria.numbered())}
+    return {DRUGS, records.PERIODS, *(rule.table for *_, rule in criteria.numbered())}
 
 
 def _coded_records(database: Database, criteria: EntryCriteria) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from carelines.sources.database import Database
 
+PERSONS, PERIODS = "person", "observation_period"
+
 
 def conditions(condition_occurrence: DataFrame, *more: str) -> DataFrame:
     """Diagnoses as events: subject_id, concept_id, day and the expressions in `more`."""

@@ -40,6 +40,10 @@ from carelines.sources.store import Store
 
 KIDNEY_SET = "kidney"
 
+# The tables whose rows decide how many tasks build a kind of cohort. An extract may hold more persons than records.
+_BEHIND_TARGETS = (CONDITIONS, records.PERSONS)
+_BEHIND_OUTCOMES = (CONDITIONS, records.PERIODS)
+
 
 class Cohorts:
     """The cohorts that the settings define, built from the records; `criteria` decide who enters a drug cohort."""
@@ -79,13 +83,13 @@ class Cohorts:
 
     @cached_property
     def diagnosed(self) -> DataFrame:
-        gather = partial(self.database.distinct_by_person, tables=[CONDITIONS])
+        gather = partial(self.database.distinct_by_person, tables=_BEHIND_TARGETS)
         return cohorts.first_diagnoses(self.conditions, self.concept_sets, gather)
 
     @property
-    def drug_records(self) -> int:
-        """How many records the treatment spans stem from."""
-        return self.database.size(DRUGS)
+    def pathway_records(self) -> int:
+        """How many records the treatment spans and the members of the targets stem from."""
+        return self.database.size(DRUGS) + self.database.size(records.PERSONS)
 
     def drugs(self, *kinds: str) -> DataFrame:
         """The lookup of the products that make up the drug cohorts of these kinds."""
@@ -107,8 +111,8 @@ class Cohorts:
         return drug_cohorts.qualified_spans(drug_cohorts.decisive_entries(self.database, roles, criteria))
 
     def targets_among(self, diagnosed: DataFrame) -> DataFrame:
-        gather = partial(self.database.gathered_by_person, tables=[CONDITIONS])
-        periods = records.gathered_periods(self.database, [CONDITIONS])
+        gather = partial(self.database.gathered_by_person, tables=_BEHIND_TARGETS)
+        periods = records.gathered_periods(self.database, _BEHIND_TARGETS)
         return cohorts.target_cohorts(gather(diagnosed), gather(self.persons), periods, self.defined(TARGET))
 
     @cached_property
@@ -126,8 +130,8 @@ class Cohorts:
     def outcome_episodes(self, outcomes: DataFrame, episode_days: int = cohorts.OUTCOME_EPISODE_DAYS) -> DataFrame:
         """The cohorts of some outcome definitions, with episodes of a length of choice."""
         concepts = cohorts.outcome_concepts(outcomes, self.concept_sets)
-        periods = records.outermost_periods(self.database, [CONDITIONS])
-        gather = partial(self.database.distinct_by_person, tables=[CONDITIONS])
+        periods = records.outermost_periods(self.database, _BEHIND_OUTCOMES)
+        gather = partial(self.database.distinct_by_person, tables=_BEHIND_OUTCOMES)
         return cohorts.outcome_cohorts(self.conditions, periods, concepts, episode_days, gather)
 
     @cached_property
@@ -255,7 +259,7 @@ class Treatments:
     @cached_property
     def segments(self) -> DataFrame:
         source = self.cohorts
-        return pathways.pathway_segments(source.targets, source.treatment_spans, source.classes, source.drug_records)
+        return pathways.pathway_segments(source.targets, source.treatment_spans, source.classes, source.pathway_records)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -268,7 +272,7 @@ class Treatments:
     def _sequences_of(self, spans: DataFrame) -> DataFrame:
         main = definitions.cohort_ids(self.cohorts.defined(TARGET))[:1]
         members = self.cohorts.targets.where(F.col("cohort_id").isin(main))
-        segments = pathways.pathway_segments(members, spans, self.cohorts.classes, self.cohorts.drug_records)
+        segments = pathways.pathway_segments(members, spans, self.cohorts.classes, self.cohorts.pathway_records)
         return pathways.sequences(pathways.pathway_events(segments)).drop("target_id")
 
     @cached_property

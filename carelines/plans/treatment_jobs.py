@@ -37,7 +37,7 @@ def run_pathway_analysis(source: StoredCohorts, outputs: Outputs, target_ids: Se
             return work.write(name, rows, ["target_id"])
         return work.replace(name, rows, ["target_id"], [(target_id,) for target_id in chosen])
 
-    segments = pathways.pathway_segments(targets, source.treatment_spans, source.classes, source.drug_records)
+    segments = pathways.pathway_segments(targets, source.treatment_spans, source.classes, source.pathway_records)
     events = store("pathway_events", pathways.pathway_events(segments)).where(F.col("target_id").isin(chosen))
 
     def publish_paths() -> DataFrame:

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelines.operators import drug_cohorts, joins, populations, staging
+from carelines.operators import drug_cohorts, joins, pathways, populations, staging
 from carelines.operators.cohort_specs import CohortSpec, EraEnd, Records
 from carelines.operators.definitions import DRUG_CLASS, NEW_USER
-from carelines.operators.rules import CONFIRMED_CRITERIA, DRUGS
+from carelines.operators.rules import CONDITIONS, CONFIRMED_CRITERIA, DRUGS
 from carelines.plans.cohort_definitions import study_specs
 from carelines.plans.study import Cohorts, Comparisons, Treatments
 from tests.building import DIAGNOSIS, DRUG_A, FRACTURE, condition, configured, exposure, period, rows, small_database
@@ -111,6 +111,15 @@ def test_pathways_are_mined_in_small_tasks(crowd):
     assert_in_small_tasks(Treatments(crowd).sequences)
 
 
+def test_many_persons_with_few_records_make_small_tasks_too(crowd):
+    few = {name: getattr(crowd.database, name).where("person_id < 7") for name in (DRUGS, CONDITIONS)}
+    extract = Cohorts(crowd.database.replacing(**few))
+    top = pathways.top_pathways(pathways.cleaned_pathways(Treatments(extract).paths), crowd.database.cohort_definition)
+    assert_every_shuffle_of_persons_makes_small_tasks(top)
+    assert_every_shuffle_of_persons_makes_small_tasks(extract.outcomes)
+    assert rows(top, "step_1", "persons", "share") == [("A", 7, 1)]
+
+
 def test_new_users_join_their_pairs_in_small_tasks_when_nothing_is_broadcast_unasked(spark, crowd):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         study = Comparisons(crowd)
