@@ -34,6 +34,12 @@ def crowd(spark, monkeypatch) -> Cohorts:
     return Cohorts(one.replacing(**{name: for_everybody(name) for name in tables}))
 
 
+@pytest.fixture
+def scattered(crowd) -> Cohorts:
+    """The crowd with its diagnoses in several partitions, so that aggregating them takes a shuffle."""
+    return Cohorts(crowd.database.replacing(condition_occurrence=crowd.database.condition_occurrence.repartition(2)))
+
+
 def assert_in_small_tasks(persons: DataFrame) -> None:
     placed = persons.select("subject_id", F.spark_partition_id().alias("task")).toPandas()
     assert placed.subject_id.nunique() == PERSONS
@@ -99,8 +105,8 @@ def test_first_diagnoses_are_found_in_small_tasks(crowd):
     assert_in_small_tasks(crowd.diagnosed)
 
 
-def test_no_step_on_the_way_to_the_segments_has_a_fixed_number_of_tasks(crowd):
-    assert_every_shuffle_of_persons_makes_small_tasks(Treatments(crowd).segments)
+def test_no_step_on_the_way_to_the_segments_has_a_fixed_number_of_tasks(scattered):
+    assert_every_shuffle_of_persons_makes_small_tasks(Treatments(scattered).segments)
 
 
 def test_targets_are_chosen_in_small_tasks(crowd):
@@ -131,8 +137,8 @@ def test_outcome_histories_are_gathered_in_small_tasks(crowd):
     assert_in_small_tasks(Comparisons(crowd).followed_members)
 
 
-def test_repeated_claims_are_dropped_in_small_tasks(crowd):
-    assert_every_shuffle_of_persons_makes_small_tasks(crowd.outcomes)
+def test_repeated_claims_are_dropped_in_small_tasks(scattered):
+    assert_every_shuffle_of_persons_makes_small_tasks(scattered.outcomes)
 
 
 def test_outcome_dates_are_made_distinct_in_small_tasks(crowd):
