Update the state once per batch in stream_target_cohorts

Symptom: stream_target_cohorts took 1186 CPU seconds a GB to keep one date per person and judge those persons anew.
Evidence: Wherever a plan named the cached batch a second time, Spark missed the cache and ran the stateful aggregate again: 14 runs for 3 batches, over half of the JVM time.
Fix: The persons of a batch are stored once and used for the lookups and for clearing old rows, so each plan names the batch only once.
Effect: at 1 GB of input CPU 2992 -> 2238 s, shuffle 1.40 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.99 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5609 -> 3642 s, shuffle 8.29 -> 8.29 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 5.07 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 2752 -> 2220 s, shuffle 1.31 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.93 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 192 -> 192 MB.

@@ -36,8 +36,10 @@ class TargetCohorts(FeedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            persons, periods = (side.read(only=batch) for side in self._persons_and_periods)
-            self.table.merge(target_cohorts(batch, persons, periods, self.study.defined(TARGET)), cleared=batch)
+            # Where a plan names the batch a second time, Spark misses the cache and updates the state all over again.
+            touched = checkpointed(batch.select("subject_id"))
+            persons, periods = (side.read(only=touched) for side in self._persons_and_periods)
+            self.table.merge(target_cohorts(batch, persons, periods, self.study.defined(TARGET)), cleared=touched)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*COHORT_COLUMNS)

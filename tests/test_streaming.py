@@ -117,6 +117,22 @@ def test_an_earlier_diagnosis_moves_or_withdraws_an_entry(spark, deliver):
     assert rows(judged_anew) == [(TARGET, 2, -400, 3000), (TARGET, 3, 0, 3000)]
 
 
+def test_a_batch_updates_the_state_of_each_person_once(spark, tmp_path):
+    persons, periods = [person(n) for n in (1, 2, 2, 3)], [period(person_id=n) for n in (1, 2, 2, 3)]
+    study = Cohorts(small_database(spark, person=persons, observation_period=periods))
+    nameless = {**condition(DIAGNOSIS, 0), "person_id": None}
+    undated = {**condition(DIAGNOSIS, 0, 3), "condition_start_date": None}
+    (feed := tmp_path / "feed").mkdir()
+    for start in (0, -400):
+        records = [condition(DIAGNOSIS, start, 1), *[condition(DIAGNOSIS, 9, 2)] * 2, nameless, undated]
+        pq.write_table(table(spark, "condition_occurrence", records).toArrow(), feed / f"{start}.parquet")
+    job = TargetCohorts(Store(spark, str(tmp_path / "store")), study)
+    query = job.start(read_feed(spark, str(feed), "condition_occurrence", files_per_batch=1))
+    query.awaitTermination()
+    assert rows(job.read()) == [(TARGET, 1, -400, 3000), (TARGET, 2, 9, 3000)]
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [4, 4]
+
+
 def test_claims_during_treatment_are_counted_once(spark, deliver):
     study = Cohorts(small_database(spark, drug_exposure=[exposure(DRUG_A, 300, 400)]))
     send = partial(deliver, partial(OutcomeWatch, study=study), "condition_occurrence")
