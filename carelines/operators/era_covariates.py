Chain eras in small tasks in era_covariates

Symptom: The tasks that chain eras in era_covariates grew with the input, so they run out of memory and spill on larger tables.
Evidence: On 0.10 GB the last stage sorted and grouped 5.7 million eras in the session's 12 partitions, 319 MB in a task, and the stage that chains by concept held 244 MB. Records after the index day were shuffled too.
Fix: Records after the index day are dropped before any shuffle, and each round of chaining takes one shuffle into a number of tasks that follows the records and their ancestors.
Effect: at 1 GB of input CPU 1955 -> 1570 s, shuffle 7.04 -> 4.33 GB, spill 0.73 -> 0.00 GB, read 1.91 -> 2.06 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 1443 -> 482 MB; at 6 GB of input CPU 8846 -> 7647 s, shuffle 49.23 -> 33.16 GB, spill 4.60 -> 0.00 GB, read 15.01 -> 15.73 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 1678 -> 587 MB; with hot keys, at 1 GB of input CPU 1419 -> 1497 s, shuffle 5.27 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.82 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 1376 -> 429 MB.

@@ -11,7 +11,7 @@ from carelines.operators.intervals import merge_spans
 from carelines.operators.joins import join_on_hot_key
 from carelines.operators.membership import of_cohort
 from carelines.operators.rules import CONDITIONS, DRUGS
-from carelines.operators.staging import union_all
+from carelines.operators.staging import in_shares, union_all
 from carelines.sources.database import Database
 
 GAP_DAYS = 30
@@ -44,26 +44,32 @@ def covariates_from_eras(
     window. `index` has distinct rows with subject_id and index_date, and should be stored.
 
     Records are chained per concept first, so only their eras are multiplied by the ancestors. Both rounds of chaining
-    are keyed by concept as well, which spreads a person with very many records over the cluster.
+    are keyed by concept as well, which spreads a person with very many records over the cluster. A round takes one
+    shuffle, into as many tasks as its rows call for, and sees no more than one record per concept and day.
     """
     tables = sorted({window.table for window in windows})
+    size = sum(map(database.size, tables))
     spans = union_all(records.spans(database, table).withColumn("table_no", F.lit(n)) for n, table in enumerate(tables))
+    own_spans = of_cohort(spans, index).select("subject_id", "table_no", "concept_id", "day", "last_day")
     days = (
-        of_cohort(spans, index)
-        .groupBy("subject_id", "table_no", "concept_id", "day")
+        join_on_hot_key(own_spans, index, "subject_id")
+        .where("day <= index_date")
+        .transform(in_shares, size, "subject_id", "concept_id", "day")
+        .groupBy(*index.columns, "table_no", "concept_id", "day")
         .agg(F.expr("max(last_day) AS last_day"))
     )
     ancestors = database.concept_ancestor.where("ancestor_concept_id != 0").selectExpr(
         "descendant_concept_id AS concept_id", "ancestor_concept_id AS code"
     )
 
-    def chained(rows: DataFrame, concept: str) -> DataFrame:
-        return merge_spans(rows, [*index.columns, "table_no", concept], "day", "last_day", str(gap_days))
+    def chained(rows: DataFrame, concept: str, expected: int) -> DataFrame:
+        gathered = in_shares(rows, expected, "subject_id", concept)
+        return merge_spans(gathered, [*index.columns, "table_no", concept], "day", "last_day", str(gap_days))
 
-    own_eras = chained(join_on_hot_key(days, index, "subject_id").where("day <= index_date"), "concept_id")
+    own_eras = chained(days, "concept_id", size)
     listed = ", ".join(f"{own.analysis_id}, {tables.index(own.table)}, index_date - {own.days_back}" for own in windows)
     return (
-        chained(join_on_hot_key(own_eras, ancestors, "concept_id"), "code")
+        chained(join_on_hot_key(own_eras, ancestors, "concept_id"), "code", int(size * _mean_ancestors(ancestors)))
         .selectExpr("*", f"stack({len(windows)}, {listed}) AS (analysis_id, window_table_no, window_start)")
         .where("table_no = window_table_no AND last_day >= window_start")
         .groupBy(*index.columns, "table_no", "code", "analysis_id")
@@ -74,3 +80,8 @@ def covariates_from_eras(
         .withColumn("covariate_id", F.expr("1000 * code + analysis_id"))
         .select(*index.columns, "covariate_id", "analysis_id", "era_start", "covered_days")
     )
+
+
+def _mean_ancestors(ancestors: DataFrame) -> float:
+    """Under how many groups a concept counts on average, which is about how many rows one of its eras turns into."""
+    return ancestors.groupBy("concept_id").count().agg(F.avg("count")).first()[0] or 0.0

@@ -30,3 +30,25 @@ def test_eras_at_the_borders_of_the_windows_and_the_gap(spark):
     index = local_frame(spark, [(who, day(0)) for who in range(10)], "subject_id long, index_date date")
     found = covariates_from_eras(index, database)
     assert rows(found, "subject_id", "covariate_id", "era_start", "covered_days") == sorted(expected)
+
+
+def test_each_index_row_has_its_own_eras_and_incomplete_rows_add_nothing(spark):
+    early, late = exposure(DRUG_A, -50, -40), exposure(DRUG_A, -20, -10)
+    incomplete = [{**late, column: None} for column in ("person_id", "drug_concept_id", "drug_exposure_start_date")]
+    shorter = {**late, "drug_exposure_end_date": day(-15)}
+    database = small_database(
+        spark,
+        drug_exposure=[early, early, late, shorter, *incomplete],
+        condition_occurrence=[],
+        concept_ancestor=[link(GROUP, DRUG_A), link(GROUP, DRUG_A), link(None, DRUG_A), link(GROUP, None)],
+    )
+    starts = [(None, 1, day(0)), (2, 1, day(-35)), (3, 1, None), (4, None, day(0))]
+    index = local_frame(spark, starts, "class_id long, subject_id long, index_date date")
+    assert rows(covariates_from_eras(index, database), "class_id", "analysis_id", "era_start", "covered_days") == [
+        (None, 410, -50, 41),
+        (None, 412, -50, 21),
+        (2, 410, -50, 11),
+        (2, 412, -50, 11),
+    ]
+    without_groups = database.replacing(concept_ancestor=database.concept_ancestor.limit(0))
+    assert rows(covariates_from_eras(index, without_groups)) == []

@@ -9,10 +9,24 @@ from pyspark.sql import functions as F
 from carelines.operators import drug_cohorts, joins, pathways, populations, staging
 from carelines.operators.cohort_specs import CohortSpec, EraEnd, Records
 from carelines.operators.definitions import DRUG_CLASS, NEW_USER
+from carelines.operators.era_covariates import covariates_from_eras
 from carelines.operators.rules import CONDITIONS, CONFIRMED_CRITERIA, DRUGS
 from carelines.plans.cohort_definitions import study_specs
 from carelines.plans.study import Cohorts, Comparisons, Treatments
-from tests.building import DIAGNOSIS, DRUG_A, FRACTURE, condition, configured, exposure, period, rows, small_database
+from tests.building import (
+    DIAGNOSIS,
+    DRUG_A,
+    FRACTURE,
+    ORIGIN,
+    condition,
+    configured,
+    exposure,
+    link,
+    period,
+    rows,
+    small_database,
+    table,
+)
 from tests.comparing import assert_same_rows, physical_plan
 
 PERSONS, RECORDS_PER_TASK = 2000, 200
@@ -164,3 +178,13 @@ def test_a_timeline_holds_more_kinds_of_record_than_a_bigint_has_bits(spark):
     study = Cohorts(small_database(spark, drug_exposure=[exposure(DRUG_A, 0, 30, supply=65)]))
     specs = [CohortSpec(supply, [Records(DRUGS, "a", supply)], exit=EraEnd("a", 0)) for supply in range(70)]
     assert rows(study.from_specs(specs), "cohort_id", "cohort_end_date") == [(supply, 30) for supply in range(66)]
+
+
+def test_each_round_of_chaining_eras_takes_one_shuffle_into_small_tasks(spark, crowd):
+    groups = [link(group, DRUG_A) for group in (5, 6, 7)]
+    database = crowd.database.replacing(concept_ancestor=table(spark, "concept_ancestor", groups))
+    index = spark.range(PERSONS).select(F.col("id").alias("subject_id"), F.lit(ORIGIN).alias("index_date"))
+    features = covariates_from_eras(index, database)
+    assert_every_shuffle_of_persons_makes_small_tasks(features)
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(.*\bcode#.* (\d+)\), [A-Z]", physical_plan(features))
+    assert int(tasks) >= len(groups) * PERSONS / RECORDS_PER_TASK
