@@ -44,14 +44,17 @@ class ExposureIngest(FeedJob):
         return feed
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.add(batch, batch_id, self._judged)
+
+    def _judged(self, batch: DataFrame) -> DataFrame:
+        """A stored batch with the status and destination of each row."""
         named = checkpointed(batch.select("person_id").distinct())
         strangers = checkpointed(named.join(self._known_persons.read(only=named), "person_id", "left_anti"))
-        judged = (
+        return (
             batch.join(broadcast_if_small(strangers.selectExpr("*", "true AS stranger")), "person_id", "left")
             .selectExpr(*batch.columns, f"{_STATUS} AS status")
             .selectExpr("*", "IF(status = 'accepted', status, 'quarantine') AS destination")
         )
-        self.table.add(judged, batch_id)
 
     def accepted(self) -> DataFrame:
         return self.table.read().where("destination = 'accepted'").drop("destination")

Read each batch of the feed once in stream_exposure_ingest

Symptom: stream_exposure_ingest read 23.6 million rows to store 4.45 million, and went over each batch again and again.
Evidence: A batch was scanned from the feed twice, counted in a pass of its own, shuffled whole to drop under 1% of its rows as repeats, and computed a second time to sample the ranges for writing.
Fix: A batch is stored once and judged from that copy. One count by month gives its size and the layout for writing, and the repeated keys are broadcast while they are within the usual limit.
Effect: at 1 GB of input CPU 1627 -> 1376 s, shuffle 6.99 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.56 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 438 -> 369 MB; at 6 GB of input CPU 6814 -> 5584 s, shuffle 43.00 -> 34.27 GB, spill 9.16 -> 0.00 GB, read 20.31 -> 14.95 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 987 -> 839 MB; with hot keys, at 1 GB of input CPU 1852 -> 1506 s, shuffle 6.91 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.56 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 438 -> 369 MB.

@@ -1,13 +1,14 @@
 """Dropping the repeats in a feed by looking them up in what was stored before."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelines.operators.joins import broadcast_if_small
-from carelines.operators.staging import checkpointed, shuffle_partitions
+from carelines.operators.joins import BROADCAST_ROWS, broadcast_if_small
+from carelines.operators.staging import RECORDS_PER_TASK, checkpointed, local_frame, shuffle_partitions
 from carelines.sources.store import Store
 
 # Once in this many batches, the parts that a batch touches are rewritten into few files.
@@ -29,18 +30,23 @@ class FirstSightings:
     part: Column
     split_by: Sequence[str] = ()
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the new rows of a batch and return all rows of its parts. A batch that comes again adds nothing."""
+    def add(
+        self, rows: DataFrame, batch_id: int, label: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    ) -> DataFrame:
+        """Store the new rows of a batch and return all rows of its parts. A batch that comes again adds nothing.
+
+        `rows` are read once, into a copy without repeats. `label` may add columns to that copy.
+        """
         layout = ["part", *self.split_by]
-        new = batch = checkpointed(rows.distinct().withColumn("part", self.part))
-        touched = F.col("part").isin([row.part for row in batch.select("part").distinct().collect()])
+        batch = checkpointed(rows.distinct().withColumn("part", self.part))
+        sizes = dict(batch.groupBy("part").count().collect())
+        touched = F.col("part").isin(list(sizes))
+        new = label(batch)
         if self.store.exists(self.name):
-            nearby = self.store.read(self.name).where(touched).select(*self.key)
-            seen = nearby.join(broadcast_if_small(batch.select(*self.key)), list(self.key), "left_semi")
-            new = batch.join(seen, list(self.key), "left_anti").select(*batch.columns)
+            seen = self._stored_keys(batch.select(*self.key), sum(sizes.values()), touched)
+            new = new.join(broadcast_if_small(seen), list(self.key), "left_anti").select(*new.columns)
         save = self.store.append if self.store.exists(self.name) else self.store.write
-        in_ranges = new.repartitionByRange(shuffle_partitions(rows.sparkSession), "part", *self.key)
-        stored = save(self.name, in_ranges, layout).where(touched)
+        stored = save(self.name, self._in_even_tasks(new, sizes), layout).where(touched)
         if batch_id > 0 and batch_id % BATCHES_PER_COMPACTION == 0:
             folders = map(tuple, stored.select(*layout).distinct().collect())
             stored = self.store.replace(self.name, stored.hint("rebalance", *layout), layout, folders).where(touched)
@@ -48,3 +54,30 @@ class FirstSightings:
 
     def read(self) -> DataFrame:
         return self.store.read(self.name).drop("part")
+
+    def _stored_keys(self, keys: DataFrame, size: int, touched: Column) -> DataFrame:
+        """Those of `size` keys that the touched parts hold already, gathered from their many files to be counted."""
+        nearby = self.store.read(self.name).where(touched).select(*self.key)
+        seen = nearby.join(F.broadcast(keys) if size <= BROADCAST_ROWS else keys, list(self.key), "left_semi")
+        return checkpointed(seen.hint("rebalance", *self.key))
+
+    def _in_even_tasks(self, rows: DataFrame, sizes: Mapping[object, int]) -> DataFrame:
+        """Lay the parts end to end and cut them into equal tasks, so a small part gets one file and a large one many.
+
+        `repartitionByRange` would compute all rows a second time, only to estimate the `sizes` that are known here.
+        """
+        total = sum(sizes.values())
+        tasks = max(shuffle_partitions(rows.sparkSession), total // RECORDS_PER_TASK)
+        widths = {part: tasks * size / total for part, size in sizes.items()}
+        starts = dict(zip(widths, accumulate(widths.values(), initial=0.0)))
+        schema = f"part {rows.schema['part'].dataType.simpleString()}, part_start double, part_width double"
+        parts = local_frame(self.store.spark, [(part, starts[part], widths[part]) for part in sizes], schema)
+        within_part = (F.hash(*self.key) + 2**31) / 2**32
+        task = (F.col("part_start") + within_part * F.col("part_width")).cast("int")
+        return (
+            rows.join(F.broadcast(parts), "part", "left")
+            .fillna({"part_start": starts.get(None, 0.0), "part_width": widths.get(None, 0.0)})
+            .select(*rows.columns, task.alias("writing_task"))
+            .repartitionById(tasks, "writing_task")
+            .drop("writing_task")
+        )

@@ -5,13 +5,17 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from carelines.operators import joins
+from carelines.operators.staging import shuffle_partitions
 from carelines.plans.study import Cohorts
 from carelines.sources.store import Store
+from carelines.streaming import sightings
 from carelines.streaming.diagnoses import OutcomeWatch, TargetCohorts
 from carelines.streaming.feeds import read_feed
 from carelines.streaming.prescriptions import DrugEras, ExposureIngest, MonthlyPrescriptions
-from carelines.streaming.sightings import BATCHES_PER_COMPACTION
+from carelines.streaming.sightings import BATCHES_PER_COMPACTION, FirstSightings
 from tests.building import (
     BREAK,
     CLASS_A,
@@ -69,6 +73,45 @@ def test_each_prescription_is_stored_once_with_its_status(spark, deliver, tmp_pa
     assert make_job(Store(spark, str(tmp_path / "store"))).quarantine().count() == 3
 
 
+def test_ingesting_reads_each_row_of_the_feed_once(spark, tmp_path):
+    (feed := tmp_path / "feed").mkdir()
+    records = [exposure(DRUG_A, 0), exposure(DRUG_A, 0), exposure(DRUG_A, 40, person_id=9)]
+    pq.write_table(table(spark, "drug_exposure", records).toArrow(), feed / "0.parquet")
+    job = ExposureIngest(Store(spark, str(tmp_path / "store")), small_database(spark).person)
+    query = job.start(read_feed(spark, str(feed), "drug_exposure"))
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [len(records)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, -1])
+def test_prescriptions_that_lack_an_id_person_or_start_are_kept(spark, tmp_path, monkeypatch, broadcast_rows):
+    for module in (joins, sightings):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", broadcast_rows, raising=False)
+    job = ExposureIngest(Store(spark, str(tmp_path)), small_database(spark).person)
+    sound = {**exposure(DRUG_A, 0), "drug_exposure_id": 1}
+    nameless = {**sound, "drug_exposure_id": 2, "person_id": None}
+    undated = {**sound, "drug_exposure_id": 3, "drug_exposure_start_date": None}
+    unnumbered = {**sound, "drug_exposure_id": None}
+    first = [sound, {**sound, "days_supply": -1}, nameless, undated, unnumbered] * 2
+    for batch_id, records in enumerate([first, [], [sound, nameless, unnumbered]]):
+        job.apply(table(spark, "drug_exposure", records), batch_id)
+    assert rows(job.read(), "drug_exposure_id", "status") == [
+        *[(None, "accepted")] * 2,
+        (1, "accepted"),
+        (1, "negative_supply"),
+        (2, "accepted"),
+        (3, "accepted"),
+    ]
+
+
+def test_a_large_part_is_written_by_several_tasks_and_small_ones_by_few(spark, tmp_path):
+    ids = FirstSightings(Store(spark, str(tmp_path)), "ids", ["id"], F.expr("IF(id < 6000, NULL, id % 20)"))
+    ids.add(spark.range(8000), 0)
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("ids/*/*.parquet")]
+    tasks = shuffle_partitions(spark)
+    assert sum(sizes) == 8000 and max(sizes) <= 1.2 * 8000 / tasks and len(sizes) <= 20 + tasks
+
+
 def test_a_late_prescription_updates_its_own_month(spark, deliver):
     send = partial(deliver, partial(MonthlyPrescriptions, study=Cohorts(small_database(spark))), "drug_exposure")
     send(exposure(DRUG_A, 0), exposure(DRUG_A, 731))
